@@ -1,0 +1,103 @@
+"""Forests that MLlib cannot grow: those too large for one machine, and one per city.
+
+A tree of unlimited depth has about as many nodes as its sample has rows, so it can be neither
+collected nor broadcast. Here all trees share their top splits, which cut the series, in order of
+branch and service, into *blocks* of a bounded number of rows. Below those splits each block's
+trees are grown by one task, with every feature open and with depth counted from the block.
+
+This takes one shuffle of day rows whatever the number of trees, and both the work and the model's
+capacity grow in step with the network. A city with a third of all branches is just more blocks.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from dataclasses import asdict
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from branchcast.models import trees
+from branchcast.models.features import FEATURES, LABEL
+from branchcast.operators.panel import DemandPanel
+from branchcast.operators.skew import running_total
+from branchcast.schemas import BRANCH_SERVICE, DOUBLE, INT, extended
+from branchcast.settings import ForestSettings
+from branchcast.sources.scratch import materialize
+
+ROWS_PER_BLOCK = 100_000
+BLOCKS_PER_TASK = 16
+
+cloudpickle.register_pickle_by_value(trees)
+
+
+class BlockForest:
+    """A forest over a panel's training rows, grown block by block while it predicts.
+
+    Args:
+        per: Series columns whose values each get a forest of their own, such as ``["city"]``.
+    """
+
+    def __init__(
+        self,
+        panel: DemandPanel,
+        settings: ForestSettings,
+        per: Sequence[str] = (),
+        rows_per_block: int = ROWS_PER_BLOCK,
+    ) -> None:
+        panel.require_training_rows()
+        self._panel = panel
+        self._per = list(per)
+        self._block_key = [*per, "block"]
+        self._trees = trees.BlockTrees(FEATURES, LABEL, **asdict(settings))
+        series_per_block = max(1, rows_per_block // panel.training_hours)
+        self._series = materialize(self._cut_into_blocks(series_per_block))
+        self._tasks = max(
+            4 * panel.series.sparkSession.sparkContext.defaultParallelism,
+            math.ceil(panel.n_located_series / series_per_block / BLOCKS_PER_TASK),
+        )
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add ``raw_prediction`` to rows of the panel's series."""
+        key, block_trees = self._block_key, self._trees
+        route = [*self._per, *BRANCH_SERVICE]
+        blocks = self._series.groupBy(*route).agg(F.max("block").alias("block"))
+        routed = rows.join(blocks, route).repartition(self._tasks, *key)
+
+        def predict(group: tuple, training: pa.Table, asked: pa.Table) -> pa.Table:
+            return block_trees.predict(group[-1].as_py(), training, asked)
+
+        return (
+            self._training_rows(*key, *FEATURES, LABEL)
+            .groupBy(*key)
+            .cogroup(routed.groupBy(*key))
+            .applyInArrow(predict, extended(routed.schema, raw_prediction=DOUBLE))
+            .drop("block")
+        )
+
+    def out_of_bag(self) -> DataFrame:
+        """The training rows with ``oob_trees`` and ``oob_total``."""
+        block_trees = self._trees
+        rows = self._training_rows("block", "city", "hour_ts", *FEATURES, LABEL)
+
+        def predict(group: tuple, training: pa.Table) -> pa.Table:
+            return block_trees.out_of_bag(group[-1].as_py(), training)
+
+        schema = extended(rows.schema, oob_trees=INT, oob_total=DOUBLE)
+        return rows.groupBy(*self._block_key).applyInArrow(predict, schema).drop("block")
+
+    def _cut_into_blocks(self, series_per_block: int) -> DataFrame:
+        """A series without a city has no training rows and joins the block before it."""
+        order = [name for name in (*BRANCH_SERVICE, "city") if name not in self._per]
+        is_trained = F.col("city").isNotNull().cast("int")
+        numbered = running_total(self._panel.series, self._per, order, is_trained, "position")
+        block = F.floor(F.greatest(F.col("position") - 1, F.lit(0)) / series_per_block)
+        return numbered.withColumn("block", block).drop("position")
+
+    def _training_rows(self, *columns: str) -> DataFrame:
+        panel = self._panel.with_series(self._series)
+        days = panel.training_days().repartition(self._tasks, *self._block_key)
+        return panel.fill_hours(days, panel.trained_through).select(*columns)
