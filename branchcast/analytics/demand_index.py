@@ -50,28 +50,30 @@ def like_for_like_index(
     def fit(margins: pd.DataFrame) -> pd.DataFrame:
         spans = margins[margins["is_span"]].sort_values(["first", "last"])
         days = margins[~margins["is_span"]]
-        first, last = spans["first"].to_numpy(), spans["last"].to_numpy()
-        demand = np.zeros(n_days, np.int64)
+        first, end = spans["first"].to_numpy(), spans["last"].to_numpy() + 1
+        totals, demand = spans["demand"].to_numpy(), np.zeros(n_days, np.int64)
         demand[days["first"]] = days["demand"]
 
         def sum_over_active(values: np.ndarray) -> np.ndarray:
-            grid = np.zeros((n_days, n_days), values.dtype)
-            grid[first, last] = values
-            return np.triu(grid.cumsum(axis=0)).sum(axis=1)
+            steps = np.zeros(n_days + 1, values.dtype)
+            np.add.at(steps, first, values)
+            np.subtract.at(steps, end, values)
+            return steps.cumsum()[:-1]
 
         active = sum_over_active(spans["branches"].to_numpy())
-        is_open, index = active > 0, np.ones(n_days)
+        # Extended precision, because a large branch that closes is subtracted from a running sum.
+        is_open, index = active > 0, np.ones(n_days, np.longdouble)
         for _ in range(iterations):
-            span_sums = np.triu(np.tile(index, (n_days, 1))).cumsum(axis=1)[first, last]
-            sizes = sum_over_active(spans["demand"].to_numpy() / span_sums)
-            index = np.divide(demand, sizes, out=np.zeros(n_days), where=is_open)
+            before = np.insert(index.cumsum(), 0, 0)
+            sizes = sum_over_active(totals / (before[end] - before[first]))
+            index[is_open] = demand[is_open] / sizes[is_open]
         return pd.DataFrame(
             {
                 "city": margins["city"].iloc[0],
                 "day": np.flatnonzero(is_open),
                 "active_branches": active[is_open],
                 "demand": demand[is_open],
-                "demand_index": index[is_open] / index[is_open].mean(),
+                "demand_index": (index[is_open] / index[is_open].mean()).astype(float),
             }
         )
 

@@ -22,6 +22,11 @@ def at_hour(day: date | Column, hour: int | Column) -> Column:
     return F.timestamp_add("HOUR", F.lit(hour), midnight(day))
 
 
+def hours_of(day: Column) -> Column:
+    """The array of the 24 hours of ``day``."""
+    return F.sequence(midnight(day), at_hour(day, 23), F.expr("INTERVAL 1 HOUR"))
+
+
 def floor_hour(time: Column | str) -> Column:
     """``time`` rounded down to the hour."""
     return at_hour(F.to_date(time), F.hour(time))

@@ -74,13 +74,9 @@ class CountTable(Table):
         """Add signed counts, once per ``batch``. Only the weeks that they touch are rewritten."""
         if self.has_batch(batch):
             return
-        counts = net_counts(counts, *self.grain.keys)
-        if not self.current().folders:
-            self.append(counts, batch)
-            return
-        counts = materialize(counts)
-        weeks = self.partitions_of(counts)
-        self.replace(net_counts(self.read(weeks).unionByName(counts), *self.grain.keys), weeks, batch)
+        weeks = self.partitions_of(counts) if self.exists() else []
+        both = self.read(weeks).unionByName(counts.select(*self.schema.names))
+        self.replace(net_counts(both, *self.grain.keys), weeks, batch)
 
 
 class NetDemand:

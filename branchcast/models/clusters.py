@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +36,10 @@ def weekly_profiles(demand: DataFrame) -> DataFrame:
     )
 
 
+def _with_vector(profiles: DataFrame) -> DataFrame:
+    return profiles.withColumn("features", array_to_vector(F.col("profile")))
+
+
 def _distance(left: str, right: str) -> Column:
     squares = F.zip_with(left, right, lambda a, b: (a - b) * (a - b))
     return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
@@ -55,20 +60,16 @@ def _with_distances(assigned: DataFrame) -> DataFrame:
     )
 
 
-def _best_k_means(profiles: DataFrame, clusters: int, starts: int) -> KMeansModel:
+def _best_k_means(points: DataFrame, n_points: int, clusters: int, starts: int) -> KMeansModel:
     """The tightest of several fits. A fixed layout of the points makes each one repeatable."""
-    points = materialize(
-        profiles.groupBy("profile").agg(
-            F.count("*").alias("weight"), F.min("branch_id").alias("branch_id")
-        )
-    )
-    tasks = max(MIN_TASKS, math.ceil(points.count() / PROFILES_PER_TASK))
-    points = points.repartition(tasks, "branch_id").sortWithinPartitions("branch_id")
+    tasks = max(MIN_TASKS, math.ceil(n_points / PROFILES_PER_TASK))
+    points = _with_vector(points.repartition(tasks, "branch_id").sortWithinPartitions("branch_id"))
 
     def fit(seed: int) -> KMeansModel:
+        # MLlib fails if its seeding finds too few centres; each seeding step adds at least one.
         return KMeans(
             k=clusters,
-            featuresCol="profile",
+            initSteps=clusters,
             weightCol="weight",
             predictionCol="cluster",
             maxIter=100,
@@ -76,7 +77,7 @@ def _best_k_means(profiles: DataFrame, clusters: int, starts: int) -> KMeansMode
             seed=seed,
         ).fit(points)
 
-    models = run_concurrently(profiles.sparkSession, fit, range(starts))
+    models = run_concurrently(points.sparkSession, fit, range(starts))
     return min(models, key=lambda model: round(model.summary.trainingCost, 9))
 
 
@@ -104,9 +105,16 @@ def fill_empty_clusters(assigned: DataFrame, clusters: int) -> DataFrame:
 def cluster_branches(demand: DataFrame, clusters: int = 5, starts: int = 4) -> DataFrame:
     """Each branch with its cluster, named by its smallest branch id, and its distance from it."""
     profiles = materialize(weekly_profiles(demand))
-    if profiles.isEmpty():
-        assigned = profiles.withColumn("cluster", F.lit(0))
+    points = materialize(
+        profiles.groupBy("profile").agg(
+            F.count("*").alias("weight"), F.min("branch_id").alias("branch_id")
+        )
+    )
+    n_points = points.count()
+    if n_points <= clusters:
+        own_cluster = points.select("profile", F.col("branch_id").alias("cluster"))
+        assigned = profiles.join(F.broadcast(own_cluster), "profile")
     else:
-        model = _best_k_means(profiles, clusters, starts)
-        assigned = fill_empty_clusters(model.transform(profiles), clusters)
+        model = _best_k_means(points, n_points, clusters, starts)
+        assigned = fill_empty_clusters(model.transform(_with_vector(profiles)), clusters)
     return _with_distances(assigned).select("branch_id", "demand", "cluster_id", "distance")

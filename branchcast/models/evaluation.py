@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate, product
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from branchcast.errors import NoTrainingRowsError
 from branchcast.functions.numbers import or_zero, quotient
 from branchcast.models.block_forest import BlockForest
-from branchcast.models.features import LABEL, with_features
+from branchcast.models.features import FEATURES, LABEL, with_features
 from branchcast.models.forest import (
     is_compact,
     report_settings,
@@ -24,12 +25,24 @@ from branchcast.models.forest import (
 )
 from branchcast.operators.panel import DemandPanel
 from branchcast.operators.skew import join_skewed
-from branchcast.schemas import SERIES
+from branchcast.schemas import BIGINT, BOOLEAN, DOUBLE, INT, SERIES, TEXT, schema_of, small_table
 from branchcast.session import run_concurrently
 from branchcast.settings import ForestSettings
 from branchcast.sources.scratch import materialize
 
 OBSERVATION = [*SERIES, "hour_ts", LABEL]
+IMPORTANCES = schema_of(
+    feature=TEXT, importance=DOUBLE, importance_rank=INT, training_rows=BIGINT, label_total=BIGINT
+)
+SEARCH_RESULTS = schema_of(
+    max_depth=INT,
+    min_leaf_rows=INT,
+    n_train=BIGINT,
+    n_test=BIGINT,
+    rmse=DOUBLE,
+    baseline_rmse=DOUBLE,
+    is_best=BOOLEAN,
+)
 
 
 @dataclass(frozen=True)
@@ -82,39 +95,39 @@ def city_holdout(holdout: Holdout, settings: ForestSettings) -> DataFrame:
     )
 
 
-def times_sampled(tree: int, settings: ForestSettings) -> Column:
-    """How often a training row is in a tree's bootstrap sample: a Poisson draw from its key."""
-    rate = settings.sample_fraction
+def _lot(tree: int, seed: int) -> Column:
+    """A number between 0 and 1 that depends only on the training row's key and the tree."""
+    return F.xxhash64(F.lit(seed), F.lit(tree), "city", *FEATURES) / 2.0**64 + 0.5
+
+
+def _poisson(lot: Column, rate: float) -> Column:
+    """The Poisson count that a uniform ``lot`` stands for."""
     chances = (math.exp(-rate) * rate**k / math.factorial(k) for k in range(16))
-    uniform = F.xxhash64(F.lit(settings.seed), F.lit(tree), *SERIES, "hour_ts") / 2.0**64 + 0.5
-    limits = list(accumulate(chances))
-    draw = F.when(uniform < limits[0], 0)
-    for times, limit in enumerate(limits[1:], start=1):
-        draw = draw.when(uniform < limit, times)
-    return draw.otherwise(len(limits))
+    return sum((lot >= limit).cast("int") for limit in accumulate(chances))
 
 
 def _compact_out_of_bag(panel: DemandPanel, settings: ForestSettings) -> DataFrame:
     """MLlib's forest hides its samples, so the same trees are fitted singly to known samples."""
-    rows = with_features(panel.training_table())
+    rows, rate = with_features(panel.training_table()), settings.sample_fraction
+    lots = [_lot(tree, settings.seed) for tree in range(settings.trees)]
+    is_unseen = [lot < math.exp(-rate) for lot in lots]
+    times = _poisson(F.col("lot"), rate)
 
     def fit(tree: int) -> DecisionTreeRegressionModel:
-        sample = rows.withColumn("times", times_sampled(tree, settings)).where("times > 0")
+        sample = rows.where(~is_unseen[tree]).withColumn("lot", lots[tree])
         return DecisionTreeRegressor(
             weightCol="times", predictionCol=f"tree_{tree}", **tree_parameters(panel, settings)
-        ).fit(sample)
+        ).fit(sample.withColumn("times", times))
 
     models = run_concurrently(rows.sparkSession, fit, range(settings.trees))
-    scored = rows.withColumns({"oob_trees": F.lit(0), "oob_total": F.lit(0.0)})
-    for tree, model in enumerate(models):
-        unseen = (times_sampled(tree, settings) == 0).cast("int")
-        scored = model.transform(scored).withColumns(
-            {
-                "oob_trees": F.col("oob_trees") + unseen,
-                "oob_total": F.col("oob_total") + unseen * F.col(f"tree_{tree}"),
-            }
-        )
-    return scored
+    votes = (F.when(unseen, F.col(f"tree_{tree}")) for tree, unseen in enumerate(is_unseen))
+    return (
+        PipelineModel(models)
+        .transform(rows)
+        .withColumn("votes", F.array_compact(F.array(*votes)))
+        .withColumn("oob_trees", F.size("votes"))
+        .withColumn("oob_total", F.aggregate("votes", F.lit(0.0), lambda total, vote: total + vote))
+    )
 
 
 def out_of_bag_score(panel: DemandPanel, settings: ForestSettings) -> DataFrame:
@@ -146,11 +159,8 @@ def feature_importance(panel: DemandPanel, settings: ForestSettings) -> DataFram
     importances = train_forest(panel, settings).importances()
     ranked = sorted(importances, key=lambda feature: (-importances[feature], feature))
     totals = panel.training_rows, label_total(panel)
-    return panel.days.sparkSession.createDataFrame(
-        [(name, importances[name], rank, *totals) for rank, name in enumerate(ranked, start=1)],
-        "feature string, importance double, importance_rank int, "
-        "training_rows bigint, label_total bigint",
-    )
+    rows = [(name, importances[name], rank, *totals) for rank, name in enumerate(ranked, start=1)]
+    return small_table(panel.days.sparkSession, rows, IMPORTANCES)
 
 
 def settings_search(
@@ -174,11 +184,8 @@ def settings_search(
     pairs = list(product(depths, leaf_sizes))
     errors = dict(zip(pairs, run_concurrently(spark, rmse, pairs)))
     best = min(errors, key=lambda pair: (errors[pair], pair[0], -pair[1]))
-    return spark.createDataFrame(
-        [
-            (*pair, earlier.training_rows, n_test, error, baseline, pair == best)
-            for pair, error in errors.items()
-        ],
-        "max_depth int, min_leaf_rows int, n_train bigint, n_test bigint, "
-        "rmse double, baseline_rmse double, is_best boolean",
-    )
+    rows = [
+        (*pair, earlier.training_rows, n_test, error, baseline, pair == best)
+        for pair, error in errors.items()
+    ]
+    return small_table(spark, rows, SEARCH_RESULTS)

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from branchcast.errors import NoTrainingRowsError
 from branchcast.functions.dates import (
-    at_hour,
     each_day,
+    hours_of,
     iso_parts,
     iso_weekday,
     week_index,
@@ -201,9 +201,8 @@ class DemandPanel:
         return (
             series_days.select("*", *iso_parts(day))
             .withColumn("week_index", week_index(day, self.first_day))
-            .withColumn("hour", each_hour())
+            .select("*", F.posexplode(hours_of(day)).alias("hour", "hour_ts"))
             .where((day < through.date()) | (hour <= through.hour))
-            .withColumn("hour_ts", at_hour(day, hour))
             .withColumn("order_count", or_zero(F.get("by_hour", hour)) * F.col("lookup_rows"))
         )
 

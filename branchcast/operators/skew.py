@@ -14,7 +14,8 @@ from branchcast.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 MAX_INLINE_VALUES = 1024
-HOT_KEY_SHARE = 0.001
+HOT_KEY_ROWS = 1_000_000
+SAMPLED_ROWS_PER_HOT_KEY = 100
 ROWS_PER_TASK = 4_000_000
 
 
@@ -28,10 +29,6 @@ def spread(rows: DataFrame, keys: Sequence[str], expanded_rows: int) -> DataFram
     return rows.repartition(max(cores, math.ceil(expanded_rows / ROWS_PER_TASK)), *keys)
 
 
-def _lane_count(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _measured_bytes(rows: DataFrame) -> int:
     """In-memory size of a table of scalar columns."""
     texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
@@ -39,29 +36,39 @@ def _measured_bytes(rows: DataFrame) -> int:
     return rows.agg(or_zero(F.sum(width))).first()[0]
 
 
+def _hot_values(rows: DataFrame, value: Column, hot_rows: int) -> list[int]:
+    """The most frequent values among those that a sample shows on about ``hot_rows`` or more."""
+    fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
+    counts = rows.select(value.alias("value")).sample(fraction, seed=0).groupBy("value").count()
+    hot = counts.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count"))
+    return [row.value for row in hot.take(MAX_INLINE_VALUES)]
+
+
 def join_skewed(
     rows: DataFrame,
     side: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    hot_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Inner, left, semi or anti join in which any key may hold a large share of ``rows``.
 
-    ``side`` is measured and broadcast if it is small. Otherwise a frequent-items sketch names
-    the hot keys, of which there are at most 1 / ``HOT_KEY_SHARE``. Their rows are dealt out
-    over all shuffle partitions and only their rows of ``side`` are copied to each.
+    ``side`` is measured and broadcast if it is small. Otherwise only its part for the hot keys
+    is, so that their rows are joined where they lie and just the other keys are shuffled. The
+    sample that finds hot keys decides the route of a row, never whether it is kept.
     """
+    keys = list(keys)
     if _measured_bytes(side) <= max_broadcast_bytes:
-        return rows.join(F.broadcast(side), list(keys), how)
-    key_hash = F.xxhash64(*keys)
-    hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    lanes = F.when(key_hash.isin(hot_hashes), _lane_count(rows)).otherwise(1)
-    # The lane depends on the row alone, so a repeated task deals it out the same way. Exact
-    # copies share a lane; adaptive execution splits such a partition further.
-    dealt = rows.withColumn("lane", F.pmod(F.hash(*rows.columns), lanes))
-    copied = side.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return dealt.join(copied, [*keys, "lane"], how).drop("lane")
+        return rows.join(F.broadcast(side), keys, how)
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    hot_hashes = _hot_values(rows, key_hash, hot_rows)
+    is_hot = key_hash.isin(hot_hashes)
+    if not hot_hashes or _measured_bytes(side.where(is_hot)) > max_broadcast_bytes:
+        # A key that is hot on both sides is left to adaptive execution, which splits both.
+        return rows.join(side, keys, how)
+    in_place = rows.where(is_hot).join(F.broadcast(side.where(is_hot)), keys, how)
+    return in_place.unionByName(rows.where(~is_hot).join(side.where(~is_hot), keys, how))
 
 
 def with_each_value(
@@ -78,7 +85,7 @@ def with_each_value(
     if len(listed) <= max_inline:
         literal = F.lit(sorted(listed)).cast(f"array<{field.dataType.simpleString()}>")
         return rows.withColumn(field.name, F.explode(literal))
-    lanes = _lane_count(rows)
+    lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = rows.withColumn("lane", F.pmod(F.hash(*rows.columns), F.lit(lanes)))
     copied = values.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     return dealt.join(copied, "lane").drop("lane")

@@ -36,7 +36,8 @@ SELECT * FROM ({HOURLY_DEMAND}) JOIN (
     SELECT branch_id, service_type_id, forecast_date + to_hours(hour) AS hour_ts, forecast, run_date
     FROM forecast_history WHERE detail_level = 'hourly' AND hour BETWEEN 0 AND 23
     QUALIFY row_number() OVER (
-        PARTITION BY branch_id, service_type_id, hour_ts ORDER BY run_date DESC, forecast DESC
+        PARTITION BY branch_id, service_type_id, forecast_date, hour
+        ORDER BY run_date DESC, forecast DESC
     ) = 1
 ) USING (branch_id, service_type_id, hour_ts)
 WHERE order_count >= 5 AND order_count > 2 * forecast

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import (
+    BooleanType,
     ByteType,
     DataType,
     DateType,
@@ -19,7 +24,7 @@ from pyspark.sql.types import (
 
 from branchcast.errors import SchemaError
 
-BIGINT, INT, DOUBLE = LongType(), IntegerType(), DoubleType()
+BIGINT, INT, DOUBLE, BOOLEAN = LongType(), IntegerType(), DoubleType(), BooleanType()
 TEXT, DATE, LOCAL_TIME = StringType(), DateType(), TimestampNTZType()
 
 BRANCH_SERVICE = ["branch_id", "service_type_id"]
@@ -96,3 +101,9 @@ def conform(rows: DataFrame, declared: StructType, table: str, exact: bool = Fal
     return rows.selectExpr(
         *(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in declared)
     )
+
+
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:
+    """A DataFrame of a few Python rows. Going through Arrow spares starting Python workers."""
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

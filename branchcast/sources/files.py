@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+from contextlib import ExitStack
+from copy import copy
 from typing import Any
 from uuid import uuid4
 
@@ -15,16 +17,21 @@ class SharedPath:
     """A location that every machine of the cluster can reach."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._spark = spark
+        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
         self._location = str(location).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self._location)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
         return self._location
 
     def __truediv__(self, name: str) -> SharedPath:
-        return SharedPath(self._spark, f"{self._location}/{name}")
+        child = copy(self)
+        child._location = f"{self._location}/{name}"
+        return child
+
+    @property
+    def _path(self) -> Any:
+        return self._to_path(self._location)
 
     def exists(self) -> bool:
         """Whether a file or folder is there."""
@@ -37,11 +44,15 @@ class SharedPath:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def new_temporary_folder(self, prefix: str) -> SharedPath:
-        """Make a uniquely named subfolder, which is removed when the application ends."""
+    def new_temporary_folder(self, prefix: str, scope: ExitStack | None = None) -> SharedPath:
+        """Make a uniquely named subfolder that is removed with ``scope``, or with the application."""
         folder = self / f"{prefix}-{uuid4().hex}"
-        folder._fs.mkdirs(folder._path)
-        folder._fs.deleteOnExit(folder._path)
+        made = folder._path
+        self._fs.mkdirs(made)
+        if scope is None:
+            self._fs.deleteOnExit(made)
+        else:
+            scope.callback(self._fs.delete, made, True)
         return folder
 
     def rename_to(self, target: SharedPath) -> None:

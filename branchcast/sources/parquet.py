@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from branchcast import schemas
+from branchcast.sources.tables import Table
 
 
 class Source(Protocol):
@@ -20,14 +21,17 @@ class Source(Protocol):
 
 @dataclass(frozen=True)
 class ParquetSource:
-    """A Parquet file or folder."""
+    """A Parquet file or folder, or a stored ``Table`` that another job has written."""
 
     path: str
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """Check the stored columns first, because Spark would read a missing one as nulls."""
-        schemas.check_schema(spark.read.parquet(self.path).schema, schema, self.path)
-        return spark.read.schema(schema).parquet(self.path).select(*schema.names)
+        table = Table(spark, self.path, schema)
+        paths = table.folders() if table.exists() else [self.path]
+        if paths:
+            schemas.check_schema(spark.read.parquet(paths[0]).schema, schema, self.path)
+        return spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
 
 @dataclass(frozen=True)

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from branchcast.errors import SettingsError
 from branchcast.sources.files import SharedPath
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -22,8 +27,17 @@ def _checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return str(SharedPath(spark, _checkpoint_root(spark)).new_temporary_folder("branchcast"))
+    """A new folder under ``spark.checkpoint.dir``, kept until its scope or the application ends."""
+    root = SharedPath(spark, _checkpoint_root(spark))
+    return str(root.new_temporary_folder("branchcast", _scope.get()))
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes in the block, as a long-lived job must."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:

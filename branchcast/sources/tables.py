@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from branchcast.errors import WriteError
 from branchcast.schemas import FORECAST, conform
 from branchcast.sources.files import SharedPath
 
@@ -37,6 +38,10 @@ class Commit:
     folders: dict[str, list[str]] = field(default_factory=dict)
 
 
+def _file_name(commit_number: int) -> str:
+    return f"{commit_number:012d}.json"
+
+
 class Table:
     """A stored table, created by its first write and empty until then.
 
@@ -52,12 +57,26 @@ class Table:
         self.schema = schema
         self._root = SharedPath(spark, path)
         self._partition = F.coalesce(F.lit(partition).cast("string"), F.lit("none"))
+        self._commits = self._root / "commits"
         self._commit_lock = Lock()
+        self._known = Commit()
 
     def current(self) -> Commit:
-        """The newest commit."""
-        names = (self._root / "commits").names()
-        return Commit(**(self._root / f"commits/{names[-1]}").read_json()) if names else Commit()
+        """The newest commit. Numbers have no gaps, so it is found without listing them all."""
+        known = self._known
+        number, step = known.number, 1
+        while step:
+            if (self._commits / _file_name(number + step)).exists():
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        if number > known.number:
+            known = self._known = Commit(**(self._commits / _file_name(number)).read_json())
+        return known
+
+    def exists(self) -> bool:
+        """Whether anything has been committed."""
+        return self.current().number > 0
 
     def has_batch(self, batch: int) -> bool:
         """Whether a write with this batch number, or a later one, has been committed."""
@@ -67,11 +86,15 @@ class Table:
         """The partitions that ``rows`` belong to."""
         return sorted(row[0] for row in rows.select(self._partition).distinct().collect())
 
+    def folders(self, partitions: Iterable[str] | None = None) -> list[str]:
+        """The Parquet folders that make up the table now, or some of its partitions."""
+        listed = self.current().folders
+        wanted = sorted(listed if partitions is None else set(partitions))
+        return [f"{self._root}/{folder}" for name in wanted for folder in listed.get(name, [])]
+
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The table as it stands now, or some of its partitions."""
-        folders = self.current().folders
-        wanted = folders if partitions is None else set(partitions)
-        return self._scan(folder for name in sorted(wanted) for folder in folders.get(name, []))
+        """The rows of the table as it stands now, or of some of its partitions."""
+        return self._scan(self.folders(partitions))
 
     def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Add ``rows`` and return them as read back."""
@@ -94,7 +117,7 @@ class Table:
             The added rows, as read back.
         """
         written = self._write(conform(rows, self.schema, str(self._root), exact=True))
-        added = self._scan(written.values())
+        added = self._scan(f"{self._root}/{folder}" for folder in written.values())
         if check is not None:
             check(added)
         with self._commit_lock:
@@ -104,25 +127,26 @@ class Table:
             for name, folder in written.items():
                 folders[name] = [*folders.get(name, []), folder]
             new = Commit(old.number + 1, old.last_batch if batch is None else batch, folders)
-            (self._root / "commits").publish_json(f"{new.number:012d}.json", asdict(new))
+            self._commits.publish_json(_file_name(new.number), asdict(new))
         return added
 
     def unused_folders(self) -> list[str]:
         """Replaced or abandoned folders, which a retention job may remove while nothing runs."""
-        used = {folder for folders in self.current().folders.values() for folder in folders}
         data = self._root / "data"
-        found = [f"data/{write}/{part}" for write in data.names() for part in (data / write).names()]
-        return [f"{self._root}/{folder}" for folder in found if folder not in used]
+        writes = [data / name for name in data.names()]
+        found = {f"{write}/{part}" for write in writes for part in write.names()}
+        return sorted(found - set(self.folders()))
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
+        if set(self._root.names()) - {"commits", "data"}:
+            raise WriteError(f"{self._root} holds other files; a table needs a folder of its own")
         folder = f"data/{uuid4().hex}"
         target = self._root / folder
         rows.withColumn("part", self._partition).write.partitionBy("part").parquet(str(target))
         return {name.removeprefix("part="): f"{folder}/{name}" for name in target.names()}
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:
-        paths = [f"{self._root}/{folder}" for folder in folders]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
 
 class ForecastHistory(Protocol):

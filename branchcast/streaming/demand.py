@@ -11,7 +11,7 @@ from branchcast.errors import SettingsError
 from branchcast.functions.dates import monday_of, week_index
 from branchcast.jobs.counts import DAY, HOUR, CountTable, NetDemand
 from branchcast.operators.lookup import city_listings
-from branchcast.operators.orders import demand_orders, hourly_counts
+from branchcast.operators.orders import demand_orders
 from branchcast.operators.trend import solve_lines
 from branchcast.schemas import BIGINT, BRANCH_SERVICE, CITY_SERVICE, DOUBLE, INT, TEXT, schema_of
 from branchcast.settings import RunSettings
@@ -32,7 +32,7 @@ class HourlyDemandJob(StreamJob):
         self.counts = CountTable(spark, f"{folder}/counts", HOUR)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        self.counts.add(hourly_counts(demand_orders(rows, self.since)), batch)
+        self.counts.add(HOUR.units(demand_orders(rows, self.since)), batch)
 
     def result(self) -> DataFrame:
         return self.counts.read()

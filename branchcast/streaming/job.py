@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from branchcast.sources.scratch import scratch_scope
+
 
 def landed_parquet(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
@@ -35,15 +37,15 @@ class StreamJob(ABC):
         """The table that the job keeps current."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow ``stream`` at an interval such as ``"5 minutes"``, or else until it is drained."""
+        """Process ``stream`` at an interval such as ``"5 minutes"``, or just what has arrived."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            stream.writeStream.foreachBatch(self.process)
+            stream.writeStream.foreachBatch(scratch_scope()(self.process))
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()
         )
 
-    def catch_up(self, stream: DataFrame) -> None:
-        """Process all that has arrived since the job last ran, then stop."""
-        self.start(stream).awaitTermination()
+    def follow(self, stream: DataFrame, every: str | None = None) -> None:
+        """``start`` the job from where it last stopped, and wait for it to end."""
+        self.start(stream, every).awaitTermination()

@@ -27,8 +27,8 @@ def delivery_starts(rows: DataFrame, arrived: str, deliveries: int) -> list[date
 def replay(job: StreamJob, rows: DataFrame, arrived: str, deliveries: int = 3) -> DataFrame:
     """Stream all ``rows`` through ``job`` in order of column ``arrived``, and return its result.
 
-    The job resumes from its checkpoint for each delivery, as it does when run on a schedule.
-    Rows without an arrival time come first.
+    Each delivery lands as one folder of files and becomes one micro-batch. Rows without an
+    arrival time come first.
     """
     scratch = SharedPath(job.spark, scratch_folder(job.spark))
     waiting, landing = scratch / "waiting", scratch.new_temporary_folder("landing")
@@ -39,7 +39,11 @@ def replay(job: StreamJob, rows: DataFrame, arrived: str, deliveries: int = 3) -
     numbered.write.partitionBy("delivery").parquet(str(waiting))
 
     stream = landed_parquet(job.spark, str(landing), rows.schema)
-    for name in waiting.names():
-        (waiting / name).rename_to(landing / name)
-        job.catch_up(stream)
+    query = job.start(stream, every="50 milliseconds")
+    try:
+        for name in waiting.names():
+            (waiting / name).rename_to(landing / name)
+            query.processAllAvailable()
+    finally:
+        query.stop()
     return job.result()

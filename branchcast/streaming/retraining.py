@@ -13,9 +13,9 @@ from branchcast.functions.numbers import or_zero, quotient
 from branchcast.jobs.counts import HOUR, CountTable
 from branchcast.jobs.forecast import forecast_demand
 from branchcast.operators.history import FORECAST_DAY, newest_day_forecasts
-from branchcast.operators.orders import demand_orders, hourly_counts
+from branchcast.operators.orders import demand_orders
 from branchcast.operators.panel import DemandPanel
-from branchcast.schemas import BIGINT, BRANCH_SERVICE, DATE, DOUBLE, TEXT, schema_of
+from branchcast.schemas import BIGINT, BRANCH_SERVICE, DATE, DOUBLE, TEXT, schema_of, small_table
 from branchcast.settings import ForestSettings, RunSettings
 from branchcast.sources.tables import ForecastHistory, Table
 from branchcast.streaming.job import StreamJob
@@ -78,7 +78,7 @@ class RetrainingJob(StreamJob):
     def process(self, rows: DataFrame, batch: int) -> None:
         if self.checks.has_batch(batch):
             return
-        self.counts.add(hourly_counts(demand_orders(rows, self.run.since)), batch)
+        self.counts.add(HOUR.units(demand_orders(rows, self.run.since)), batch)
         recorded = F.to_date("created_ts")
         (today,) = rows.where(recorded <= self.run.run_date).agg(F.max(recorded)).first()
         if today is None:
@@ -87,7 +87,7 @@ class RetrainingJob(StreamJob):
         finding = self.rule.finding(error)
         run_rows = self._retrain(today) if finding in ("no_forecast", "drifted") else 0
         check = batch, today, error.forecast_total, error.actual_total, error.wape, finding, run_rows
-        self.checks.append(self.spark.createDataFrame([check], DRIFT_CHECKS), batch)
+        self.checks.append(small_table(self.spark, [check], DRIFT_CHECKS), batch)
 
     def result(self) -> DataFrame:
         return self.checks.read()

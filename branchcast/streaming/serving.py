@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from branchcast.functions.dates import week_start
 from branchcast.jobs.counts import HOUR, CountTable
 from branchcast.operators.history import latest_forecast, standing_hourly_forecasts
-from branchcast.operators.orders import demand_orders, hourly_counts
+from branchcast.operators.orders import demand_orders
 from branchcast.schemas import BIGINT, DATE, FORECAST, extended
-from branchcast.sources.scratch import materialize
+from branchcast.sources.scratch import scratch_folder
 from branchcast.sources.tables import Table
 from branchcast.streaming.job import StreamJob
 
@@ -45,7 +45,7 @@ class OverrunAlertJob(StreamJob):
     """Alerts on hours with ``min_orders`` or more that exceed ``ratio`` times their forecast.
 
     An alert is stored by the batch that crosses the limit, and later batches keep its count
-    current. Only hours that have a standing forecast are counted at all.
+    current. Hours without a forecast never alert.
     """
 
     def __init__(
@@ -59,22 +59,22 @@ class OverrunAlertJob(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self.since, self.min_orders, self.ratio = since, min_orders, ratio
-        self.standing = materialize(standing_hourly_forecasts(history))
         self.counts = CountTable(spark, f"{folder}/counts", HOUR)
         self.alerts = Table(spark, f"{folder}/alerts", ALERTS, week_start("hour_ts"))
+        standing = standing_hourly_forecasts(history)
+        self.standing = Table(spark, scratch_folder(spark), standing.schema, week_start("hour_ts"))
+        self.standing.append(standing)
 
     def process(self, rows: DataFrame, batch: int) -> None:
         if self.alerts.has_batch(batch):
             return
-        arrived = materialize(
-            hourly_counts(demand_orders(rows, self.since)).join(self.standing, HOUR.keys, "semi")
-        )
+        arrived = HOUR.units(demand_orders(rows, self.since))
         self.counts.add(arrived, batch)
         weeks, orders = self.alerts.partitions_of(arrived), F.col("order_count")
         overruns = (
             self.counts.read(weeks)
             .where(orders >= self.min_orders)
-            .join(self.standing, HOUR.keys)
+            .join(self.standing.read(weeks), HOUR.keys)
             .where(orders > F.col("forecast") * self.ratio)
         )
         self.alerts.replace(overruns, weeks, batch)
