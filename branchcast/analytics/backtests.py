@@ -31,7 +31,7 @@ def replay_runs(
         earlier = panel.on(run_date)
         return daily_outlook(earlier, model(earlier)).withColumn("run_date", F.lit(run_date))
 
-    outlooks = run_concurrently(panel.days.sparkSession, replay, run_dates)
+    outlooks = run_concurrently(panel.spark, replay, run_dates)
     actuals = (
         panel.past_days.where(F.col("ready_date") >= min(run_dates))
         .join(panel.branches, "branch_id")
@@ -51,7 +51,7 @@ def replay_runs(
 
 
 def growth_effect(replayed: DataFrame, hourly_days: int) -> DataFrame:
-    """Per city and service, the error of the scaled days of ``replay_runs`` with and without growth."""
+    """Per city and service, the error of the later replayed days with and without growth."""
     return (
         replayed.where(F.col("lead_days") >= hourly_days)
         .groupBy(*CITY_SERVICE)

@@ -45,7 +45,8 @@ def series_catalog(orders: DataFrame, lookup: DataFrame, run: RunSettings) -> Da
         .groupBy(*BRANCH_SERVICE)
         .agg(*(measure.alias(name) for name, measure in measures.items()))
     )
-    branches = offered.select("branch_id").distinct().join(city_listings(lookup), "branch_id", "left")
+    trading = offered.select("branch_id").distinct()
+    branches = trading.join(city_listings(lookup), "branch_id", "left")
     return (
         with_each_value(branches, offered.select("service_type_id"))
         .join(offered, BRANCH_SERVICE, "left")

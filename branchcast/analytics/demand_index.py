@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from branchcast.operators.lookup import city_members
 from branchcast.operators.orders import daily_counts, demand_orders
+from branchcast.operators.skew import spread
 from branchcast.settings import RunSettings
 from branchcast.sources.scratch import materialize
 
@@ -78,7 +79,7 @@ def like_for_like_index(
         )
 
     return (
-        _city_margins(orders, lookup, run)
+        spread(_city_margins(orders, lookup, run), ["city"])
         .groupBy("city")
         .applyInPandas(
             fit, "city string, day int, active_branches bigint, demand bigint, demand_index double"

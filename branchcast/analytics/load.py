@@ -1,8 +1,8 @@
-"""Summaries of load for sizing capacity: distinct orders, hourly quantiles and the busiest slots."""
+"""Summaries for sizing capacity: distinct orders, hourly quantiles and the busiest slots."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
@@ -62,18 +62,19 @@ def hourly_load_quantiles(panel: DemandPanel) -> DataFrame:
         .agg(F.sum("count").alias("hours"))
     )
     from_the_top = Window.partitionBy(*CITY_SERVICE).orderBy(F.desc("load"))
-    hours_below = F.col("n_hours") - F.col("at_or_above")
-    percentiles = (
-        or_zero(F.max(F.when(hours_below * 100 < F.col("n_hours") * p, F.col("load")))).alias(f"p{p}")
-        for p in LOAD_PERCENTILES
-    )
+    histogram = histogram.withColumn("at_or_above", F.sum("hours").over(from_the_top))
+
+    def percentile(percent: int) -> Column:
+        few_below = (F.col("n_hours") - F.col("at_or_above")) * 100 < F.col("n_hours") * percent
+        return or_zero(F.max(F.when(few_below, F.col("load")))).alias(f"p{percent}")
+
     return (
         panel.located_series.groupBy(*CITY_SERVICE)
         .agg((F.count("*") * panel.training_hours).alias("n_hours"))
         .where(F.col("n_hours") > 0)
-        .join(histogram.withColumn("at_or_above", F.sum("hours").over(from_the_top)), CITY_SERVICE, "left")
+        .join(histogram, CITY_SERVICE, "left")
         .groupBy(*CITY_SERVICE, "n_hours")
-        .agg(*percentiles, or_zero(F.max("load")).alias("max_count"))
+        .agg(*map(percentile, LOAD_PERCENTILES), or_zero(F.max("load")).alias("max_count"))
     )
 
 

@@ -75,8 +75,9 @@ def _surplus_counts(places: DataFrame) -> DataFrame:
         .groupBy("footprint", "crowded", "peer")
         .agg(F.count("*").alias("elsewhere"))
         .join(in_crowded, ["peer", "crowded"], "left")
-        .select("footprint", "peer", (F.col("elsewhere") + or_zero("in_crowded") - 1).alias("surplus"))
+        .withColumn("surplus", F.col("elsewhere") + or_zero("in_crowded") - 1)
         .where(F.col("surplus") > 0)
+        .select("footprint", "peer", "surplus")
     )
 
 
@@ -103,9 +104,8 @@ def new_branch_forecast(
     demand = materialize(
         _recent_demand(orders, run, weeks).join(_footprints(members), "branch_id", "left")
     )
-    places = materialize(
-        demand.join(members, "branch_id").select("footprint", "n_cities", "is_new", "city").distinct()
-    )
+    located = demand.join(members, "branch_id")
+    places = materialize(located.select("footprint", "n_cities", "is_new", "city").distinct())
     established, measures = demand.where(~F.col("is_new")), F.struct(*MEASURES)
     in_city = _peer_totals(established, places).select(
         "footprint", "service_type_id", measures.alias("in_city")

@@ -64,7 +64,7 @@ def clashing_cities(lookup: DataFrame) -> DataFrame:
 
 
 def lookup_audit(orders: DataFrame, lookup: DataFrame, since: date) -> DataFrame:
-    """Per branch of either table: its demand, and whether the lookup drops, doubles or splits it."""
+    """Per branch of either table: its demand, and if the lookup drops, doubles or splits it."""
     demand = (
         orders.where(F.col("branch_id").isNotNull())
         .groupBy("branch_id")

@@ -57,6 +57,7 @@ OPTIONS = {
 }
 RUN_OPTIONS = "run-date since horizon-days hourly-days blend-days"
 FOREST_OPTIONS = "trees max-depth min-leaf-rows sample-fraction seed"
+PUBLISH_OPTIONS = f"cities history {RUN_OPTIONS} {FOREST_OPTIONS} baseline"
 STREAM_OPTIONS = "landing target every"
 
 
@@ -183,12 +184,13 @@ def _stream_retraining(spark: SparkSession, args: Namespace) -> None:
     lookup = _source(args.cities).read(spark, schemas.BRANCH_CITIES)
     run, history = _run_settings(args), _history(spark, args)
     orders = landed_parquet(spark, args.landing, schemas.RECORDED_ORDERS)
-    RetrainingJob(spark, args.target, run, lookup, history, _forest(args)).follow(orders, args.every)
+    job = RetrainingJob(spark, args.target, run, lookup, history, _forest(args))
+    job.follow(orders, args.every)
 
 
 COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], str]] = {
-    "forecast": (_forecast, f"orders cities history {RUN_OPTIONS} {FOREST_OPTIONS} baseline restart"),
-    "backfill": (_backfill, f"orders cities history {RUN_OPTIONS} through {FOREST_OPTIONS} baseline"),
+    "forecast": (_forecast, f"orders {PUBLISH_OPTIONS} restart"),
+    "backfill": (_backfill, f"orders {PUBLISH_OPTIONS} through"),
     "train": (_train, f"orders cities model {RUN_OPTIONS} {FOREST_OPTIONS}"),
     "score": (_score, f"orders cities model history {RUN_OPTIONS}"),
     "validate": (_validate, f"orders cities quarantine {RUN_OPTIONS}"),
@@ -200,10 +202,7 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], str]] = {
     "stream-alerts": (_stream_alerts, f"{STREAM_OPTIONS} history since"),
     "stream-serving": (_stream_serving, STREAM_OPTIONS),
     "stream-exports": (_stream_exports, STREAM_OPTIONS),
-    "stream-retraining": (
-        _stream_retraining,
-        f"{STREAM_OPTIONS} cities history {RUN_OPTIONS} {FOREST_OPTIONS} baseline",
-    ),
+    "stream-retraining": (_stream_retraining, f"{STREAM_OPTIONS} {PUBLISH_OPTIONS}"),
 }
 
 

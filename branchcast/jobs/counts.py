@@ -50,7 +50,8 @@ class Grain:
 
     def units(self, demand: DataFrame) -> DataFrame:
         """Each order row as a count of 1 in its period."""
-        return demand.withColumns({self.column: self.period_of("ready_ts"), "order_count": F.lit(1)})
+        period = self.period_of("ready_ts")
+        return demand.withColumns({self.column: period, "order_count": F.lit(1)})
 
 
 HOUR = Grain("hour_ts", LOCAL_TIME, floor_hour)
@@ -106,7 +107,7 @@ class NetDemand:
             self.counts.add(self.journal.read([str(entry + 1)]), batch=entry + 1)
 
     def apply(self, changes: DataFrame) -> DataFrame:
-        """Apply a feed, and return the counts that it moved with ``old_count`` and ``new_count``."""
+        """Apply a feed; return the ``old_count`` and ``new_count`` wherever they differ."""
         entry = self.journal.current().number + 1
         posted = self.journal.append(self._postings(changes).withColumn("entry", F.lit(entry)))
         self.settle()
@@ -134,9 +135,8 @@ class NetDemand:
             .where(F.isnull("applied_seq") | (F.col("change_seq") > F.col("applied_seq")))
         )
         counted = self._opening.unionByName(journal.select(*self._opening.columns))
-        taken_back = join_skewed(counted, fresh.select("order_id"), ["order_id"], "semi").withColumn(
-            "order_count", -F.col("order_count")
-        )
+        replaced = join_skewed(counted, fresh.select("order_id"), ["order_id"], "semi")
+        taken_back = replaced.withColumn("order_count", -F.col("order_count"))
         moves = taken_back.unionByName(self._units(surviving_orders(fresh)))
         return net_counts(moves, "order_id", *self._grain.keys).unionByName(
             fresh.select("order_id", "change_seq"), allowMissingColumns=True

@@ -51,12 +51,12 @@ class BlockForest:
         panel.require_training_rows()
         self._panel = panel
         self._per = list(per)
-        self._block_key = [*per, "block"]
+        self._block_key = ["task", *per, "block"]
         self._trees = trees.BlockTrees(FEATURES, LABEL, **asdict(settings))
         series_per_block = max(1, rows_per_block // panel.training_hours)
         self._series = materialize(self._cut_into_blocks(series_per_block))
         self._tasks = max(
-            4 * panel.series.sparkSession.sparkContext.defaultParallelism,
+            4 * panel.spark.sparkContext.defaultParallelism,
             math.ceil(panel.n_located_series / series_per_block / BLOCKS_PER_TASK),
         )
 
@@ -65,7 +65,7 @@ class BlockForest:
         key, block_trees = self._block_key, self._trees
         route = [*self._per, *BRANCH_SERVICE]
         blocks = self._series.groupBy(*route).agg(F.max("block").alias("block"))
-        routed = rows.join(blocks, route).repartition(self._tasks, *key)
+        routed = self._deal(rows.join(blocks, route))
 
         def predict(group: tuple, training: pa.Table, asked: pa.Table) -> pa.Table:
             return block_trees.predict(group[-1].as_py(), training, asked)
@@ -75,19 +75,19 @@ class BlockForest:
             .groupBy(*key)
             .cogroup(routed.groupBy(*key))
             .applyInArrow(predict, extended(routed.schema, raw_prediction=DOUBLE))
-            .drop("block")
+            .drop("task", "block")
         )
 
     def out_of_bag(self) -> DataFrame:
         """The training rows with ``oob_trees`` and ``oob_total``."""
         block_trees = self._trees
-        rows = self._training_rows("block", "city", "hour_ts", *FEATURES, LABEL)
+        rows = self._training_rows("task", "block", "city", "hour_ts", *FEATURES, LABEL)
 
         def predict(group: tuple, training: pa.Table) -> pa.Table:
             return block_trees.out_of_bag(group[-1].as_py(), training)
 
         schema = extended(rows.schema, oob_trees=INT, oob_total=DOUBLE)
-        return rows.groupBy(*self._block_key).applyInArrow(predict, schema).drop("block")
+        return rows.groupBy(*self._block_key).applyInArrow(predict, schema).drop("task", "block")
 
     def _cut_into_blocks(self, series_per_block: int) -> DataFrame:
         """A series without a city has no training rows and joins the block before it."""
@@ -97,7 +97,13 @@ class BlockForest:
         block = F.floor(F.greatest(F.col("position") - 1, F.lit(0)) / series_per_block)
         return numbered.withColumn("block", block).drop("position")
 
+    def _deal(self, rows: DataFrame) -> DataFrame:
+        """Deal blocks to tasks in turn. Hashing would leave some tasks several and others none."""
+        first_task = F.hash(*self._per) if self._per else F.lit(0)
+        task = F.pmod(first_task + F.col("block"), F.lit(self._tasks)).cast("int")
+        return rows.withColumn("task", task).repartitionById(self._tasks, "task")
+
     def _training_rows(self, *columns: str) -> DataFrame:
         panel = self._panel.with_series(self._series)
-        days = panel.training_days().repartition(self._tasks, *self._block_key)
+        days = self._deal(panel.training_days())
         return panel.fill_hours(days, panel.trained_through).select(*columns)

@@ -119,7 +119,7 @@ def _compact_out_of_bag(panel: DemandPanel, settings: ForestSettings) -> DataFra
             weightCol="times", predictionCol=f"tree_{tree}", **tree_parameters(panel, settings)
         ).fit(sample.withColumn("times", times))
 
-    models = run_concurrently(rows.sparkSession, fit, range(settings.trees))
+    models = run_concurrently(panel.spark, fit, range(settings.trees))
     votes = (F.when(unseen, F.col(f"tree_{tree}")) for tree, unseen in enumerate(is_unseen))
     return (
         PipelineModel(models)
@@ -160,14 +160,14 @@ def feature_importance(panel: DemandPanel, settings: ForestSettings) -> DataFram
     ranked = sorted(importances, key=lambda feature: (-importances[feature], feature))
     totals = panel.training_rows, label_total(panel)
     rows = [(name, importances[name], rank, *totals) for rank, name in enumerate(ranked, start=1)]
-    return small_table(panel.days.sparkSession, rows, IMPORTANCES)
+    return small_table(panel.spark, rows, IMPORTANCES)
 
 
 def settings_search(
     holdout: Holdout, settings: ForestSettings, depths: Sequence[int], leaf_sizes: Sequence[int]
 ) -> DataFrame:
     """The held-out error of each pair of depth and leaf size. Ties go to the simpler forest."""
-    earlier, spark = holdout.earlier, holdout.panel.days.sparkSession
+    earlier, spark = holdout.earlier, holdout.panel.spark
     earlier.require_training_rows()
     test = materialize(holdout.rows())
     mean_label = F.lit(label_total(earlier) / earlier.training_rows)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from branchcast.functions.numbers import or_zero, quotient
+from branchcast.operators.skew import spread
 from branchcast.operators.trend import complete_weeks
 from branchcast.schemas import CITY_SERVICE
 
@@ -18,14 +19,15 @@ def _weighted_line(weeks: Column, weights: Column) -> Column:
         weeks, weights, lambda p, w: F.array(w, w * p.x, w * p.y, w * p.x * p.x, w * p.x * p.y)
     )
 
+    def add(sums: Column, term: Column) -> Column:
+        return F.zip_with(sums, term, lambda total, value: total + value)
+
     def solve(sums: Column) -> Column:
         n, x, y, xx, xy = (sums[i] for i in range(5))
         slope = or_zero(quotient(n * xy - x * y, n * xx - x * x))
         return F.struct(slope.alias("slope"), ((y - slope * x) / n).alias("intercept"))
 
-    return F.aggregate(
-        terms, F.lit([0.0] * 5), lambda sums, term: F.zip_with(sums, term, lambda a, b: a + b), solve
-    )
+    return F.aggregate(terms, F.lit([0.0] * 5), add, solve)
 
 
 def _misses(weeks: Column, line: Column) -> Column:
@@ -55,7 +57,7 @@ def robust_trends(weekly: DataFrame, iterations: int = 20) -> DataFrame:
         return _weighted_line(weeks, weights)
 
     return (
-        complete_weeks(weekly)
+        spread(complete_weeks(weekly), CITY_SERVICE)
         .groupBy(*CITY_SERVICE)
         .agg(F.sort_array(F.collect_list(point)).alias("weeks"))
         .withColumn("n_weeks", F.size(weeks))

@@ -17,6 +17,12 @@ def is_skipped() -> Column:
     return (F.col("raw_line") == "") | F.col("raw_line").startswith(HEADER_START)
 
 
+def _computed_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add columns through a generator, so that later filters cannot copy their expressions."""
+    record = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.select("*", F.inline(F.array(record)))
+
+
 def parse_export_lines(lines: DataFrame) -> DataFrame:
     """Add the typed fields of each ``raw_line`` and its ``error``. No line can fail the job.
 
@@ -24,17 +30,15 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     error has no values. The remark is all that follows the fifth semicolon, as written.
     """
     n_fields, fields = len(EXPORTED_ORDERS), F.col("fields")
-    texts = {field.name: F.trim(F.get(fields, i)) for i, field in enumerate(ORDER_FACTS)}
-    values = {field.name: parse_strictly(texts[field.name], field.dataType) for field in ORDER_FACTS}
+    values, error = {}, F.when(F.size(fields) < n_fields, "field_count")
+    for position, field in enumerate(ORDER_FACTS):
+        text = F.trim(F.get(fields, position))
+        values[field.name] = parse_strictly(text, field.dataType)
+        error = error.when(F.col(field.name).isNull() & ~spells_null(text), field.name)
     values["remark"] = F.nullif(F.get(fields, n_fields - 1), F.lit(""))
-    error = F.when(F.size(fields) < n_fields, "field_count")
-    for name, text in texts.items():
-        error = error.when(F.col(name).isNull() & ~spells_null(text), name)
-    # A generator stops later filters from being pushed below the split and repeating it per use.
-    split_once = F.explode(F.array(F.split("raw_line", ";", n_fields)))
+    split = _computed_once(lines, {"fields": F.split("raw_line", ";", n_fields)})
     return (
-        lines.withColumn("fields", split_once)
-        .withColumns(values)
+        _computed_once(split, values)
         .withColumn("error", error)
         .withColumns({name: F.when(F.col("error").isNull(), F.col(name)) for name in values})
         .drop("fields")

@@ -18,11 +18,14 @@ from branchcast.schemas import BRANCH_SERVICE
 
 
 def is_live(since: date) -> Column:
-    """True for live orders and false, never null, for all others."""
+    """True for live orders and false, never null, for all others.
+
+    Every condition can be pushed down to Parquet or, with the time bound as text, to a database.
+    """
     return (
         F.col("cancel_ts").isNull()
         & F.col("ready_ts").isNotNull()
-        & (F.col("ready_ts") >= midnight(since))
+        & (F.col("ready_ts") >= f"{since} 00:00:00")
         & F.col("branch_id").isNotNull()
         & F.col("service_type_id").isNotNull()
     )
@@ -34,7 +37,7 @@ def is_demand(since: date) -> Column:
 
 
 def live_orders(orders: DataFrame, since: date) -> DataFrame:
-    """The live rows. Every condition is pushed down to a Parquet or JDBC source."""
+    """The live rows."""
     return orders.where(is_live(since))
 
 

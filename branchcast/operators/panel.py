@@ -13,7 +13,7 @@ import math
 from dataclasses import dataclass, replace
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchcast.errors import NoTrainingRowsError
@@ -35,8 +35,8 @@ from branchcast.settings import RunSettings
 from branchcast.sources.scratch import materialize
 
 CALENDAR_COLUMNS = ["iso_year", "iso_week", "weekday", "hour", "week_index"]
-TRAINING_ROWS_PER_TASK = 1_000_000
-MIN_TRAINING_TASKS = 8
+HOURS_PER_TASK = 2_000_000
+MIN_TASKS = 8
 
 
 def pack_days(counts: DataFrame) -> DataFrame:
@@ -137,6 +137,11 @@ class DemandPanel:
         """The same panel with further columns on its series, which its rows then carry."""
         return replace(self, series=series)
 
+    @property
+    def spark(self) -> SparkSession:
+        """The session that the panel lives in."""
+        return self.days.sparkSession
+
     @property
     def located_series(self) -> DataFrame:
         """The series that have a city."""
@@ -180,17 +185,19 @@ class DemandPanel:
     def series_days(self, first: date, last: date) -> DataFrame:
         """One row per series with a city and day of a period, with the day's ``order_count``.
 
-        ``by_hour`` is not yet weighted by ``lookup_rows`` and is null on empty days.
+        ``by_hour`` is not yet weighted by ``lookup_rows`` and is null on empty days. Tasks are
+        sized for the hours that the days expand to. The counts compress so well that Spark would
+        misjudge them as small enough to broadcast, hence the hint.
         """
         n_hours = self.n_located_series * ((last - first).days + 1) * HOURS_PER_DAY
+        tasks = max(MIN_TASKS, math.ceil(n_hours / HOURS_PER_TASK))
+        key = [*BRANCH_SERVICE, "ready_date"]
+        counts = self.days.where(F.col("ready_date").between(first, last))
         return (
-            spread(self.located_series, SERIES, n_hours)
+            spread(self.located_series, SERIES, n_hours // HOURS_PER_DAY)
             .withColumn("ready_date", each_day(first, last))
-            .join(
-                self.days.where(F.col("ready_date").between(first, last)),
-                [*BRANCH_SERVICE, "ready_date"],
-                "left",
-            )
+            .repartition(tasks, *key)
+            .join(counts.repartition(tasks, *key).hint("merge"), key, "left")
             .withColumn("order_count", or_zero("day_count") * F.col("lookup_rows"))
             .drop("day_count", "last_ready_ts")
         )
@@ -223,12 +230,7 @@ class DemandPanel:
         bootstrap samples by position, so this is what makes a forest repeatable on any cluster
         and after any lost task.
         """
-        tasks = max(MIN_TRAINING_TASKS, math.ceil(self.training_rows / TRAINING_ROWS_PER_TASK))
-        days = (
-            self.training_days(first)
-            .repartition(tasks, *SERIES, "ready_date")
-            .sortWithinPartitions(*SERIES, "ready_date")
-        )
+        days = self.training_days(first).sortWithinPartitions(*SERIES, "ready_date")
         return self.fill_hours(days, self.trained_through).select(
             *SERIES, "hour_ts", *CALENDAR_COLUMNS, "order_count"
         )

@@ -19,12 +19,18 @@ SAMPLED_ROWS_PER_HOT_KEY = 100
 ROWS_PER_TASK = 4_000_000
 
 
-def spread(rows: DataFrame, keys: Sequence[str], expanded_rows: int) -> DataFrame:
-    """Partition ``rows`` for the size that they are about to be expanded to.
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    Adaptive execution sizes tasks by their input and would leave a small table that explodes
-    into a large one to a handful of them.
+
+def spread(rows: DataFrame, keys: Sequence[str], expanded_rows: int | None = None) -> DataFrame:
+    """Partition ``rows`` for the work ahead: by the size they will expand to, if that is known.
+
+    Adaptive execution sizes tasks by their input, and would leave a small table that explodes
+    into a large one, or that is costly per row, to a handful of them.
     """
+    if expanded_rows is None:
+        return rows.repartition(_shuffle_partitions(rows), *keys)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(max(cores, math.ceil(expanded_rows / ROWS_PER_TASK)), *keys)
 
@@ -85,7 +91,7 @@ def with_each_value(
     if len(listed) <= max_inline:
         literal = F.lit(sorted(listed)).cast(f"array<{field.dataType.simpleString()}>")
         return rows.withColumn(field.name, F.explode(literal))
-    lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = _shuffle_partitions(rows)
     dealt = rows.withColumn("lane", F.pmod(F.hash(*rows.columns), F.lit(lanes)))
     copied = values.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     return dealt.join(copied, "lane").drop("lane")
@@ -109,15 +115,16 @@ def running_total(
     sliced = materialize(
         rows.repartitionByRange(*groups, *order).withColumn("slice", F.spark_partition_id())
     )
-    earlier = Window.partitionBy(*groups).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    by_slice = Window.partitionBy(*groups).orderBy("slice")
+    offset = F.sum("slice_total").over(by_slice) - F.col("slice_total")
     offsets = (
         sliced.groupBy(*slice_key)
         .agg(F.sum(value).alias("slice_total"))
-        .select(*slice_key, or_zero(F.sum("slice_total").over(earlier)).alias("slice_offset"))
+        .select(*slice_key, offset.alias("slice_offset"))
     )
-    so_far = Window.partitionBy(*slice_key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    within_slice = Window.partitionBy(*slice_key).orderBy(*order)
     return (
         sliced.join(offsets, slice_key)
-        .withColumn(name, F.col("slice_offset") + F.sum(value).over(so_far))
+        .withColumn(name, F.col("slice_offset") + F.sum(value).over(within_slice))
         .drop("slice", "slice_offset")
     )

@@ -14,8 +14,9 @@ from branchcast.sources.tables import ParquetHistory
 
 RUN = RunSettings(run_date=date(2021, 1, 15), since=date(2020, 9, 21))
 
-# Far smaller than the jobs' default of 600 trees of unlimited depth, to answer in seconds.
+# Both are far smaller than the jobs' default of 600 trees of unlimited depth, to answer in seconds.
 QUICK_FOREST = ForestSettings(trees=10, max_depth=10)
+FULL_DEPTH_FOREST = ForestSettings(trees=30)
 
 
 def load_panel(spark: SparkSession, data_dir: str, run: RunSettings) -> DemandPanel:

@@ -46,7 +46,8 @@ NEW_BRANCH_FORECAST = f"""
 WITH {DEMAND}, {MEMBERS}, {HORIZON_DAYS},
 ages AS (SELECT branch_id, min(ready_date) >= {RUN_DATE} - 28 AS is_new FROM demand GROUP BY ALL),
 neighbours AS (
-    SELECT DISTINCT a.branch_id, b.branch_id AS peer FROM members AS a JOIN members AS b USING (city)
+    SELECT DISTINCT a.branch_id, b.branch_id AS peer
+    FROM members AS a JOIN members AS b USING (city)
 ),
 peers AS (
     SELECT a.branch_id, b.branch_id AS peer, if(n.peer IS NULL, 'network', 'city') AS basis
@@ -72,8 +73,9 @@ fits AS (
     SELECT 0 AS step, city, branch_id, ready_date, demand, 1::DOUBLE AS day_index
     FROM (
         SELECT * FROM branch_days
-        QUALIFY ready_date BETWEEN min(if(demand > 0, ready_date, NULL)) OVER (PARTITION BY branch_id)
-                               AND max(if(demand > 0, ready_date, NULL)) OVER (PARTITION BY branch_id)
+        WINDOW branch AS (PARTITION BY branch_id)
+        QUALIFY ready_date BETWEEN min(if(demand > 0, ready_date, NULL)) OVER branch
+                               AND max(if(demand > 0, ready_date, NULL)) OVER branch
     ) JOIN members USING (branch_id)
     UNION ALL
     SELECT step + 1, city, branch_id, ready_date, demand,

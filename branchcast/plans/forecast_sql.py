@@ -147,7 +147,8 @@ FROM predictions
 WEEKLY_CITY_TOTALS = f"{stages()} SELECT * FROM weekly"
 
 CITY_TREND_LINES = f"""{stages()}
-SELECT city, service_type_id, n_weeks, b::DOUBLE / divisor AS slope, a::DOUBLE / divisor AS intercept
+SELECT city, service_type_id, n_weeks,
+       b::DOUBLE / divisor AS slope, a::DOUBLE / divisor AS intercept
 FROM lines
 """
 

@@ -44,7 +44,8 @@ SELECT run_date, branch_id, service_type_id, count(*) AS n_rows,
        count(DISTINCT slot) FILTER (forecast < largest) AS conflicting_slots,
        count(*) - count(slot) AS stray_rows, count(*) FILTER (forecast < 0) AS negative_rows
 FROM (
-    SELECT *, max(forecast) OVER (PARTITION BY run_date, branch_id, service_type_id, slot) AS largest
+    SELECT *,
+           max(forecast) OVER (PARTITION BY run_date, branch_id, service_type_id, slot) AS largest
     FROM placed
 ) GROUP BY ALL
 """
@@ -74,7 +75,8 @@ FROM (
 
 WORST_FORECAST_BRANCHES = f"""{_TABLES}, {MEMBERS}
 SELECT city,
-       (row_number() OVER (PARTITION BY city ORDER BY abs_error DESC, branch_id))::INT AS error_rank,
+       (row_number() OVER (PARTITION BY city ORDER BY abs_error DESC, branch_id))::INT
+       AS error_rank,
        branch_id, n_forecasts, actual_total, abs_error
 FROM members JOIN (
     SELECT branch_id, count(*) AS n_forecasts, sum(actual)::BIGINT AS actual_total,
@@ -115,6 +117,24 @@ SELECT *, booked - forecast AS excess FROM (
 ) WHERE booked > forecast AND booked > 0
 """
 
+BOOKING_ADJUSTED_FORECAST = f"""{_TABLES},
+current_days AS (SELECT * FROM days WHERE forecast_date >= {RUN_DATE} {_NEWEST_RUN}),
+shares AS (
+    SELECT service_type_id, forecast_date,
+           avg((ready_date - created_ts::DATE > forecast_date - {RUN_DATE})::INT) AS share
+    FROM (SELECT DISTINCT forecast_date FROM current_days WHERE forecast_date < {RUN_DATE} + 21)
+    JOIN demand ON isodow(ready_date) = isodow(forecast_date) AND ready_date < {RUN_DATE}
+    GROUP BY ALL
+)
+SELECT *, booked + (1 - usual_share) * greatest(forecast, 0) AS expected_orders FROM (
+    SELECT branch_id, service_type_id, forecast_date, forecast,
+           (SELECT count(*) FROM demand AS d WHERE {_SAME_SERIES} AND ready_date = forecast_date
+            AND coalesce(created_ts < {RUN_DATE}, true)) AS booked,
+           coalesce(share, 0) AS usual_share
+    FROM current_days AS f LEFT JOIN shares USING (service_type_id, forecast_date)
+)
+"""
+
 FORECAST_PEAK_WINDOWS = f"""{_TABLES}
 SELECT branch_id, forecast_date, start::INT AS peak_start,
        sum(if(hour BETWEEN start AND start + 2, forecast, 0))::BIGINT AS peak_forecast,

@@ -15,11 +15,12 @@ from branchcast.models.evaluation import Holdout
 from branchcast.models.forest import forest_week, train_forest
 from branchcast.models.intervals import interval_holdout
 from branchcast.models.lagged import lagged_holdout
+from branchcast.models.leaderboard import leaderboard
 from branchcast.models.saved import load_forest, save_forest, saved_forest_week
 from branchcast.models.smoothing import smoothed_forecast
 from branchcast.operators.horizon import horizon_hours
 from branchcast.operators.orders import demand_orders
-from branchcast.plans.defaults import QUICK_FOREST, RUN, load_panel
+from branchcast.plans.defaults import FULL_DEPTH_FOREST, QUICK_FOREST, RUN, load_panel
 from branchcast.schemas import SERIES
 from branchcast.settings import ForestSettings, RunSettings
 from branchcast.sources.parquet import DataFolder
@@ -39,6 +40,13 @@ def forest_hourly_predictions(
     )
 
 
+def full_depth_forest_predictions(
+    spark: SparkSession, data_dir: str, run: RunSettings = RUN
+) -> DataFrame:
+    """Every hour of the horizon, predicted by trees deep enough to tell all branches apart."""
+    return forest_hourly_predictions(spark, data_dir, run, FULL_DEPTH_FOREST)
+
+
 def forest_out_of_bag_score(
     spark: SparkSession,
     data_dir: str,
@@ -136,6 +144,12 @@ def lagged_demand_model(spark: SparkSession, data_dir: str, run: RunSettings = R
     return lagged_holdout(Holdout(load_panel(spark, data_dir, run)))
 
 
+def model_leaderboard(spark: SparkSession, data_dir: str, run: RunSettings = RUN) -> DataFrame:
+    """The hourly models ranked per service by their error on the last week of history."""
+    forests = {"quick_forest": QUICK_FOREST, "full_depth_forest": FULL_DEPTH_FOREST}
+    return leaderboard(Holdout(load_panel(spark, data_dir, run)), forests)
+
+
 def daily_forecast_intervals(
     spark: SparkSession, data_dir: str, run: RunSettings = RUN
 ) -> DataFrame:

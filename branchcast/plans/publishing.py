@@ -36,7 +36,7 @@ def forecast_history_append(
 
 
 def forecast_run_restart(spark: SparkSession, data_dir: str, run: RunSettings = RUN) -> DataFrame:
-    """The history after restarting the previous day's run twice; the second time changes nothing."""
+    """The history after restarting the previous day's run twice, the second time to no effect."""
     data = DataFolder(spark, data_dir)
     history, stopped = copy_history(data), run.on(run.day(-1))
     for _ in range(2):

@@ -95,14 +95,19 @@ def check_schema(found: StructType, declared: StructType, table: str, exact: boo
         raise SchemaError(f"{table}: {'; '.join(faults)}")
 
 
-def conform(rows: DataFrame, declared: StructType, table: str, exact: bool = False) -> DataFrame:
-    """``rows`` with just the declared columns, in their order and types, after checking them."""
-    check_schema(rows.schema, declared, table, exact)
+def cast_to(rows: DataFrame, declared: StructType) -> DataFrame:
+    """``rows`` with just the declared columns, in their order and types."""
     return rows.selectExpr(
         *(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in declared)
     )
 
 
+def conform(rows: DataFrame, declared: StructType, table: str) -> DataFrame:
+    """``rows`` ready to be written to ``table``; they must have its columns and no others."""
+    check_schema(rows.schema, declared, table, exact=True)
+    return cast_to(rows, declared)
+
+
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:
     """A DataFrame of a few Python rows. Going through Arrow spares starting Python workers."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -15,7 +15,9 @@ Result = TypeVar("Result")
 CONCURRENT_JOBS = 4
 
 
-def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, config: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session for the jobs. Sizing is left to ``spark-submit`` and the cluster's defaults."""
     builder = (
         SparkSession.builder.appName("branchcast")

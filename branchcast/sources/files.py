@@ -45,7 +45,7 @@ class SharedPath:
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def new_temporary_folder(self, prefix: str, scope: ExitStack | None = None) -> SharedPath:
-        """Make a uniquely named subfolder that is removed with ``scope``, or with the application."""
+        """Make a uniquely named subfolder that ends with ``scope``, or with the application."""
         folder = self / f"{prefix}-{uuid4().hex}"
         made = folder._path
         self._fs.mkdirs(made)

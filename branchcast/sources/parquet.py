@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from branchcast import schemas
@@ -15,8 +15,10 @@ from branchcast.sources.tables import Table
 class Source(Protocol):
     """Anything that a job can read a table from."""
 
-    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """The columns of ``schema``; raises ``SchemaError`` if the table cannot supply them."""
+    def read(
+        self, spark: SparkSession, schema: StructType, where: Column | None = None
+    ) -> DataFrame:
+        """The rows that pass ``where``; raises ``SchemaError`` if they do not fit ``schema``."""
 
 
 @dataclass(frozen=True)
@@ -25,13 +27,16 @@ class ParquetSource:
 
     path: str
 
-    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+    def read(
+        self, spark: SparkSession, schema: StructType, where: Column | None = None
+    ) -> DataFrame:
         """Check the stored columns first, because Spark would read a missing one as nulls."""
         table = Table(spark, self.path, schema)
         paths = table.folders() if table.exists() else [self.path]
         if paths:
             schemas.check_schema(spark.read.parquet(paths[0]).schema, schema, self.path)
-        return spark.read.schema(schema).parquet(*paths).select(*schema.names)
+        rows = spark.read.schema(schema).parquet(*paths).select(*schema.names)
+        return rows if where is None else rows.where(where)
 
 
 @dataclass(frozen=True)

@@ -116,7 +116,7 @@ class Table:
         Returns:
             The added rows, as read back.
         """
-        written = self._write(conform(rows, self.schema, str(self._root), exact=True))
+        written = self._write(conform(rows, self.schema, str(self._root)))
         added = self._scan(f"{self._root}/{folder}" for folder in written.values())
         if check is not None:
             check(added)

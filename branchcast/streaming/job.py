@@ -22,7 +22,7 @@ def landed_parquet(
 
 
 class StreamJob(ABC):
-    """A job whose tables and checkpoint share one folder, since neither is valid without the other."""
+    """A job whose tables and checkpoint share a folder, as neither is valid without the other."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -30,7 +30,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def process(self, rows: DataFrame, batch: int) -> None:
-        """Apply a micro-batch. After a stop Spark repeats the last one, which must change nothing."""
+        """Apply a micro-batch. Spark may repeat one after a stop; that must change nothing."""
 
     @abstractmethod
     def result(self) -> DataFrame:

@@ -86,7 +86,8 @@ class RetrainingJob(StreamJob):
         error = self._recent_error(today)
         finding = self.rule.finding(error)
         run_rows = self._retrain(today) if finding in ("no_forecast", "drifted") else 0
-        check = batch, today, error.forecast_total, error.actual_total, error.wape, finding, run_rows
+        measured = error.forecast_total, error.actual_total, error.wape
+        check = batch, today, *measured, finding, run_rows
         self.checks.append(small_table(self.spark, [check], DRIFT_CHECKS), batch)
 
     def result(self) -> DataFrame:

@@ -11,12 +11,13 @@ from tests.support import write_folder
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session whose clocks skip 02:00 on 2020-10-04, so that any use of its zone shows."""
+    """A session in two far-off time zones, one of which skips 02:00 on 2020-10-04."""
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Australia/Sydney",
+            "spark.driver.extraJavaOptions": "-Duser.timezone=Pacific/Honolulu",
             "spark.driver.memory": "4g",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",

@@ -47,7 +47,7 @@ LOOKUP = [
     (13, "Brook"),
     (HUGE_ID, "Brook"),
     (HUGE_ID, "Café"),
-    (90, "CAFÉ "),
+    (90, "CAFE\u0301 "),
     (91, "Idle"),
     (None, " arden"),
     (None, None),
@@ -124,7 +124,8 @@ def _orders(rng):
         for offset in range(n_days):
             if branch == 2 and 40 <= offset < 49:
                 continue
-            for _ in range(round((start + (end - start) * offset / n_days) * rng.uniform(0.5, 1.5))):
+            level = start + (end - start) * offset / n_days
+            for _ in range(round(level * rng.uniform(0.5, 1.5))):
                 hour = rng.choice([10, 10, 10, 18, 18, rng.randrange(24)])
                 ready = opened + timedelta(days=offset, hours=hour, minutes=rng.randrange(60))
                 created = ready - timedelta(hours=rng.choice([1, 5, 30, 200, 600, -20, -100]))

@@ -40,7 +40,8 @@ def change(seq, kind, row):
 
 def forecast_row(run_date, day, hour, value, branch=1, service=1):
     level = "daily" if hour is None else "hourly"
-    return branch, service, level, date.fromisoformat(day), hour, value, date.fromisoformat(run_date)
+    day, run_date = date.fromisoformat(day), date.fromisoformat(run_date)
+    return branch, service, level, day, hour, value, run_date
 
 
 def arrow_table(rows, schema):

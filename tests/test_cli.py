@@ -47,7 +47,7 @@ def test_train_and_score(spark, run, tmp_path):
 def test_merge_and_validate(run, capsys):
     feed = "--orders {data}/delivery_orders.parquet --changes {data}/order_changes.parquet"
     assert run(f"merge {feed} --target {{out}}/orders --quarantine {{out}}/changes") == 0
-    assert run(f"validate {INPUTS} {DATES} --orders {{out}}/orders --quarantine {{out}}/faulty") == 0
+    assert run(f"validate {INPUTS} {DATES} --orders {{out}}/orders --quarantine {{out}}/bad") == 0
     assert capsys.readouterr().out == "no_ready_time\t1\ntrained\t5\n"
 
 
@@ -61,7 +61,8 @@ def test_merge_and_validate(run, capsys):
         ("stream-serving", "forecast_*", "serving"),
         ("stream-exports", "*.txt", "orders"),
         (
-            f"stream-retraining {DATES} --cities {{data}}/branch_* --history {{out}}/runs --baseline",
+            f"stream-retraining {DATES} --baseline "
+            "--cities {data}/branch_* --history {out}/history",
             "delivery_*",
             "checks",
         ),

@@ -18,11 +18,12 @@ def apply(spark, function, values):
 
 def test_iso_parts_and_week_index_over_forty_years(spark):
     first, day = date(2000, 1, 5), F.col("day")
+    parts = map(F.col, ["iso_year", "iso_week", "weekday"])
     rows = (
         spark.range(1)
         .select(dates.each_day(date(1999, 12, 1), date(2040, 12, 31)).alias("day"))
         .select(day, *dates.iso_parts(day), dates.week_index(day, first).alias("running"))
-        .withColumn("rebuilt", dates.iso_week_date(*map(F.col, ["iso_year", "iso_week", "weekday"])))
+        .withColumn("rebuilt", dates.iso_week_date(*parts))
         .collect()
     )
     assert [row.day for row in rows] == dates.date_range(date(1999, 12, 1), date(2040, 12, 31))
@@ -39,7 +40,8 @@ def test_week_index_runs_on_through_week_53():
 
 def test_an_hour_that_the_session_zone_skips_is_kept(spark):
     rows = frame(spark, [(datetime(2020, 10, 4, 2, 59, 59),)], schema_of(time=LOCAL_TIME))
-    floored, hours = rows.select(dates.floor_hour("time"), dates.hours_of(F.to_date("time"))).first()
+    day = F.to_date("time")
+    floored, hours = rows.select(dates.floor_hour("time"), dates.hours_of(day)).first()
     assert floored == datetime(2020, 10, 4, 2)
     assert hours == [datetime(2020, 10, 4, hour) for hour in range(24)]
 
@@ -70,9 +72,10 @@ def test_median_of_four(spark):
 
 def test_ids_are_ascii_digits_only(spark):
     fields = ["007", "7\n", "-7", "7.0", "7e0", "７", str(2**63)]
-    assert apply(spark, lambda field: text.parse_strictly(field, BIGINT), fields) == [7] + [None] * 6
+    parsed = apply(spark, lambda field: text.parse_strictly(field, BIGINT), fields)
+    assert parsed == [7] + [None] * 6
 
 
 def test_spellings_that_differ_in_case_spaces_or_form_agree(spark):
-    spellings = ["Café", " CAFÉ ", "\tcafé"]
+    spellings = ["Café", " CAFE\u0301 ", "\tcafé"]
     assert apply(spark, text.canonical_spelling, spellings) == ["café"] * 2 + ["\tcafé"]

@@ -161,7 +161,11 @@ def test_counts_follow_a_feed_once(spark, tmp_path):
     demand = NetDemand(frame(spark, ORDERS), str(tmp_path), HOUR, RUN.since)
     changes = frame(spark, CHANGES, ORDER_CHANGES)
     assert bag(demand.apply(changes).drop("branch_id", "service_type_id")) == bag(
-        [(at("2021-01-04 10:00"), 2, 0), (at("2021-01-12 10:00"), 1, 2), (at("2021-01-20 08:00"), 0, 1)]
+        [
+            (at("2021-01-04 10:00"), 2, 0),
+            (at("2021-01-12 10:00"), 1, 2),
+            (at("2021-01-20 08:00"), 0, 1),
+        ]
     )
     assert demand.apply(changes).isEmpty()
     assert bag(demand.counts.read().select("hour_ts", "order_count")) == bag(

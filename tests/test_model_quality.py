@@ -49,8 +49,11 @@ def assert_fits_recent_weeks(predictions, training):
     assert (predictions.predicted == predictions.raw_prediction.round()).all()
 
 
-def test_forest_predictions(spark, sample_dir, training):
-    rows = pandas_of(models.forest_hourly_predictions(spark, sample_dir))
+@pytest.mark.parametrize(
+    "query", [models.forest_hourly_predictions, models.full_depth_forest_predictions]
+)
+def test_forest_predictions(spark, sample_dir, training, query):
+    rows = pandas_of(query(spark, sample_dir))
     grid = run_sql(forecast_sql.SEASONAL_MEAN_PREDICTIONS, sample_dir).to_pandas()
     key = [*HOUR_KEY, "week_index"]
     assert bag(rows[key].to_numpy()) == bag(grid[key].to_numpy())
@@ -66,10 +69,12 @@ def test_a_week_old_saved_forest(spark, sample_dir, training):
 
 
 def test_the_daily_run_follows_from_its_own_first_week(spark, sample_dir):
-    rows, panel = publishing.daily_forecast_run(spark, sample_dir), load_panel(spark, sample_dir, RUN)
+    rows = publishing.daily_forecast_run(spark, sample_dir)
+    panel = load_panel(spark, sample_dir, RUN)
     slot = [*BRANCH_SERVICE, "forecast_date", "hour"]
     predicted = rows.selectExpr(*slot, "forecast AS predicted").distinct()
-    assert bag(rows) == bag(published_forecast(panel, panel.first_week_hours().join(predicted, slot)))
+    first_week = panel.first_week_hours().join(predicted, slot)
+    assert bag(rows) == bag(published_forecast(panel, first_week))
     assert rows.count() == 264 * panel.n_series + 21 * panel.n_located_series
 
 
@@ -81,7 +86,8 @@ def test_forests_beat_the_mean_of_an_unseen_week(spark, sample_dir, training, qu
 
 
 def test_earlier_runs_beat_the_mean(spark, sample_dir, day_totals):
-    rows = pandas_of(models.forest_rolling_backtest(spark, sample_dir)).merge(day_totals, how="left")
+    replayed = pandas_of(models.forest_rolling_backtest(spark, sample_dir))
+    rows = replayed.merge(day_totals, how="left")
     assert sorted(map(str, rows.run_date.unique())) == ["2020-11-13", "2020-11-27", "2020-12-11"]
     assert (rows.actual == rows.order_count).all()
     assert (rows.groupby(["run_date", *SERIES]).lead_days.nunique() == 32).all()
@@ -100,6 +106,22 @@ def test_the_lag_model_beats_repeating_last_week(spark, sample_dir, training):
     assert mean_square(rows.raw_prediction - counts) < mean_square(rows.lag_7 - counts)
 
 
+def test_the_leaderboard_scores_every_model_on_the_same_hours(spark, sample_dir, training):
+    board = pandas_of(models.model_leaderboard(spark, sample_dir))
+    is_held_out = training.hour_ts >= HELD_OUT_FROM
+    slots = training[~is_held_out].groupby([*BRANCH_SERVICE, "weekday", "hour"], as_index=False)
+    scored = training[is_held_out].merge(slots.agg(guess=("order_count", "mean")))
+    for service, rows in scored.groupby("service_type_id"):
+        ranked = board[board.service_type_id == service].sort_values("hourly_rmse")
+        assert list(ranked.model_rank) == [1, 2, 3, 4] and set(ranked.n_hours) == {len(rows)}
+        assert ranked.hourly_rmse.max() < rows.order_count.std(ddof=0)
+        baseline = ranked.set_index("model").loc["seasonal_mean"]
+        misses = rows.assign(miss=rows.guess.round() - rows.order_count)
+        missed = misses.groupby([*SERIES, "forecast_date"]).miss.sum().abs().sum()
+        assert baseline.hourly_rmse**2 == pytest.approx(mean_square(rows.guess - rows.order_count))
+        assert baseline.daily_wape == pytest.approx(missed / rows.order_count.sum())
+
+
 def test_intervals_cover_an_unseen_week(spark, sample_dir, day_totals):
     def pinball(estimates, share):
         misses = rows.actual - estimates

@@ -7,7 +7,7 @@ import pytest
 from branchcast import NoTrainingRowsError, RunSettings
 from branchcast.operators.orders import live_orders
 from branchcast.operators.panel import DemandPanel
-from branchcast.schemas import BRANCH_CITIES
+from branchcast.schemas import BRANCH_CITIES, SERIES
 from branchcast.sources.parquet import DataFolder
 from tests.support import at, bag, frame, order
 
@@ -44,7 +44,7 @@ def test_the_lookup_can_double_split_or_drop_a_branch(spark):
     orders.append(order(4, "2024-01-20 09:00", branch=4, service=2))
     lookup = [(1, "Arden"), (1, "Arden"), (2, "Arden"), (2, "arden"), (4, ""), (5, "Idle")]
     panel = panel_of(spark, orders, lookup)
-    totals = panel.training_table().groupBy("branch_id", "city", "service_type_id").sum("order_count")
+    totals = panel.training_table().groupBy(*SERIES).sum("order_count")
     first_service = [(1, "Arden", 1, 2), (2, "Arden", 1, 1), (2, "arden", 1, 1), (4, "", 1, 0)]
     assert bag(totals) == bag(first_service + [(*row[:2], 2, 0) for row in first_service])
     assert (panel.n_series, panel.n_located_series, panel.training_rows) == (10, 8, 8 * 24)

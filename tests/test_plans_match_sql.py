@@ -56,6 +56,7 @@ STATEMENTS = {
     history.forecast_revisions: history_sql.FORECAST_REVISIONS,
     history.forecast_city_rollup: history_sql.FORECAST_CITY_ROLLUP,
     history.bookings_above_forecast: history_sql.BOOKINGS_ABOVE_FORECAST,
+    history.booking_adjusted_forecast: history_sql.BOOKING_ADJUSTED_FORECAST,
     history.forecast_peak_windows: history_sql.FORECAST_PEAK_WINDOWS,
     demand.demand_gaps: demand_sql.DEMAND_GAPS,
     demand.demand_anomalies: demand_sql.DEMAND_ANOMALIES,

@@ -30,7 +30,13 @@ def test_invalid_run_settings_are_refused(change):
 
 @pytest.mark.parametrize(
     "change",
-    [{"trees": 0}, {"trees": 2.5}, {"max_depth": 0}, {"min_leaf_rows": 0}, {"sample_fraction": 1.1}],
+    [
+        {"trees": 0},
+        {"trees": 2.5},
+        {"max_depth": 0},
+        {"min_leaf_rows": 0},
+        {"sample_fraction": 1.1},
+    ],
     ids=str,
 )
 def test_invalid_forest_settings_are_refused(change):

@@ -72,7 +72,9 @@ def test_hourly_counts_take_late_orders_and_survive_a_crash(spark, state, landin
     feed = Feed(HourlyDemandJob(spark, state, SINCE), landing, ORDERS)
     early, late = at("2021-01-05 10:00"), at("2021-03-01 08:00")
     assert feed.deliver([order(None, early)]) == bag([])
-    assert feed.deliver([order(1, late), order(2, early)]) == bag([(1, 1, early, 1), (1, 1, late, 1)])
+    assert feed.deliver([order(1, late), order(2, early)]) == bag(
+        [(1, 1, early, 1), (1, 1, late, 1)]
+    )
     assert feed.deliver_twice([order(2, "2021-01-05 10:59")]) == bag(
         [(1, 1, early, 2), (1, 1, late, 1)]
     )
@@ -100,14 +102,17 @@ def test_trend_lines_move_with_each_batch(spark, state, landing):
     job = CityTrendJob(spark, state, RunSettings(date(2021, 1, 27), SINCE), lookup)
     feed = Feed(job, landing, ORDERS)
     ignored = [order(8, "2021-01-25 00:00"), order(9, "2021-01-05 10:00", branch=2)]
-    assert feed.deliver([order(1, "2021-01-12 10:00")] * 3 + ignored) == bag([("Arden", 1, 6, 0, 2)])
+    assert feed.deliver([order(1, "2021-01-12 10:00")] * 3 + ignored) == bag(
+        [("Arden", 1, 6, 0, 2)]
+    )
     assert feed.deliver_twice([order(2, "2021-01-24 23:59")] * 6) == bag([("Arden", 1, 18, 6, -6)])
 
 
 def test_an_alert_appears_when_the_limit_is_crossed_and_stays_current(spark, state, landing):
     forecasts = [("2021-01-04", 9), ("2021-01-05", 1), ("2021-01-05", 3)]
     history = [forecast_row(run, "2021-01-06", 10, value) for run, value in forecasts]
-    feed = Feed(OverrunAlertJob(spark, state, SINCE, frame(spark, history, FORECAST)), landing, ORDERS)
+    job = OverrunAlertJob(spark, state, SINCE, frame(spark, history, FORECAST))
+    feed = Feed(job, landing, ORDERS)
     hour, run_date = at("2021-01-06 10:00"), date(2021, 1, 5)
     assert feed.deliver([order(1, hour)] * 6 + [order(2, "2021-01-06 11:00")] * 50) == bag([])
     assert feed.deliver_twice([order(3, hour)]) == bag([(1, 1, hour, 7, 3, run_date)])
@@ -136,7 +141,8 @@ def test_each_export_file_is_loaded_once(spark, state, landing):
     assert bag(job.result()) == bag(
         [("a.txt", 3, 2, 0, 1, ready, ready), ("b 1+1%.txt", 2, 0, 1, 1, None, None)]
     )
-    assert bag(job.loader.orders.read().select("order_id", "remark")) == bag([(1, None), (2, "двор")])
+    loaded = job.loader.orders.read().select("order_id", "remark")
+    assert bag(loaded) == bag([(1, None), (2, "двор")])
     assert bag(job.loader.quarantine.read()) == bag([("b 1+1%.txt", "x;;1;1;;", "order_id")])
 
 

@@ -22,6 +22,7 @@ WEEKLY = schema_of(
     city=TEXT, service_type_id=INT, week_index=INT, total_orders=BIGINT, is_complete=BOOLEAN
 )
 RUN = RunSettings(run_date=date(2024, 1, 22), since=date(2024, 1, 1))
+WEEKLY_TOTALS = st.lists(st.integers(0, 10**16), min_size=2, max_size=30)
 
 # Trend over five weeks, and the growth that it gives.
 GROWTH_CASES = {
@@ -93,7 +94,8 @@ def test_growth_at_the_edges(spark):
     lines = fit_trends(weekly(spark, {name: case[0] for name, case in GROWTH_CASES.items()}))
     rows = growth_factors(lines, 1, 5).orderBy("week_index").collect()
     for name, (trend, growth) in GROWTH_CASES.items():
-        assert [(row.trend, row.growth) for row in rows if row.city == name] == [*zip(trend, growth)]
+        assert [row.trend for row in rows if row.city == name] == trend
+        assert [row.growth for row in rows if row.city == name] == growth
 
 
 def test_a_single_week_gives_a_flat_line(spark):
@@ -102,7 +104,7 @@ def test_a_single_week_gives_a_flat_line(spark):
 
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.lists(st.integers(0, 10**16), min_size=2, max_size=30), min_size=10, max_size=20))
+@given(st.lists(WEEKLY_TOTALS, min_size=10, max_size=20))
 def test_lines_equal_exact_least_squares(spark, cities):
     for line in fit_trends(weekly(spark, dict(enumerate(cities)))).collect():
         totals = cities[int(line.city)]
