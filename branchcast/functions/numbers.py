@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,3 +36,9 @@ def exact(value: Column) -> Column:
 def median_of_four(a: Column, b: Column, c: Column, d: Column) -> Column:
     """The mean of the middle two values; null if any is null."""
     return (a + b + c + d - F.least(a, b, c, d) - F.greatest(a, b, c, d)) / 2
+
+
+def constant_array(values: Iterable[float], kind: str) -> Column:
+    """An array literal of SQL type ``kind``, built in one call to the JVM however long it is."""
+    texts = ", ".join(f"'{value}'" for value in values)
+    return F.expr(f"CAST(array({texts}) AS array<{kind}>)")

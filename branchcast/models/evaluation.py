@@ -1,28 +1,19 @@
-"""Testing forests on rows that they did not learn from."""
+"""Testing forests on held-out days, and telling which features and settings matter."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import accumulate, product
+from itertools import product
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from branchcast.errors import NoTrainingRowsError
 from branchcast.functions.numbers import or_zero, quotient
 from branchcast.models.block_forest import BlockForest
-from branchcast.models.features import FEATURES, LABEL, with_features
-from branchcast.models.forest import (
-    is_compact,
-    report_settings,
-    score_forest,
-    train_forest,
-    tree_parameters,
-)
+from branchcast.models.features import LABEL
+from branchcast.models.forest import report_settings, score_forest, train_forest
 from branchcast.operators.panel import DemandPanel
 from branchcast.operators.skew import join_skewed
 from branchcast.schemas import BIGINT, BOOLEAN, DOUBLE, INT, SERIES, TEXT, schema_of, small_table
@@ -95,57 +86,6 @@ def city_holdout(holdout: Holdout, settings: ForestSettings) -> DataFrame:
     )
 
 
-def _lot(tree: int, seed: int) -> Column:
-    """A number between 0 and 1 that depends only on the training row's key and the tree."""
-    return F.xxhash64(F.lit(seed), F.lit(tree), "city", *FEATURES) / 2.0**64 + 0.5
-
-
-def _poisson(lot: Column, rate: float) -> Column:
-    """The Poisson count that a uniform ``lot`` stands for."""
-    chances = (math.exp(-rate) * rate**k / math.factorial(k) for k in range(16))
-    return sum((lot >= limit).cast("int") for limit in accumulate(chances))
-
-
-def _compact_out_of_bag(panel: DemandPanel, settings: ForestSettings) -> DataFrame:
-    """MLlib's forest hides its samples, so the same trees are fitted singly to known samples."""
-    rows, rate = with_features(panel.training_table()), settings.sample_fraction
-    lots = [_lot(tree, settings.seed) for tree in range(settings.trees)]
-    is_unseen = [lot < math.exp(-rate) for lot in lots]
-    times = _poisson(F.col("lot"), rate)
-
-    def fit(tree: int) -> DecisionTreeRegressionModel:
-        sample = rows.where(~is_unseen[tree]).withColumn("lot", lots[tree])
-        return DecisionTreeRegressor(
-            weightCol="times", predictionCol=f"tree_{tree}", **tree_parameters(panel, settings)
-        ).fit(sample.withColumn("times", times))
-
-    models = run_concurrently(panel.spark, fit, range(settings.trees))
-    votes = (F.when(unseen, F.col(f"tree_{tree}")) for tree, unseen in enumerate(is_unseen))
-    return (
-        PipelineModel(models)
-        .transform(rows)
-        .withColumn("votes", F.array_compact(F.array(*votes)))
-        .withColumn("oob_trees", F.size("votes"))
-        .withColumn("oob_total", F.aggregate("votes", F.lit(0.0), lambda total, vote: total + vote))
-    )
-
-
-def out_of_bag_score(panel: DemandPanel, settings: ForestSettings) -> DataFrame:
-    """Every training row as predicted by the trees whose samples lack it, with their ``r2``."""
-    report_settings(panel, settings)
-    if is_compact(settings):
-        scored = _compact_out_of_bag(panel, settings)
-    else:
-        scored = BlockForest(panel, settings).out_of_bag()
-    scored = scored.select(
-        *OBSERVATION,
-        "oob_trees",
-        quotient(F.col("oob_total"), F.col("oob_trees")).alias("oob_prediction"),
-        F.lit(settings.trees).alias("n_trees"),
-    )
-    return with_r2(scored, "oob_prediction")
-
-
 def label_total(panel: DemandPanel) -> int:
     """The summed order count of the training table, taken from the sparse counts."""
     per_branch = panel.past_days.groupBy("branch_id").agg(F.sum("day_count").alias("orders"))

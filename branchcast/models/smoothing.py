@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from branchcast.errors import SettingsError
 from branchcast.functions.dates import each_day
+from branchcast.functions.numbers import constant_array
 from branchcast.operators.orders import demand_orders
 from branchcast.schemas import BRANCH_SERVICE
 from branchcast.settings import RunSettings
@@ -57,7 +58,7 @@ def smoothed_forecast(
     if n_days < 7:
         raise SettingsError("smoothing needs a week of history")
     level, trend, *offsets = (
-        F.expr(f"sum(array({', '.join(f'{w!r}D' for w in weights)})[day])")
+        F.sum(F.get(constant_array(weights, "double"), F.col("day")))
         for weights in state_weights(n_days, rates).tolist()
     )
     day = F.datediff("forecast_date", F.lit(run.since))

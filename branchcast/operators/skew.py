@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from branchcast.functions.numbers import or_zero
+from branchcast.schemas import small_table
 from branchcast.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -97,6 +100,17 @@ def with_each_value(
     return dealt.join(copied, "lane").drop("lane")
 
 
+def _carried_over(sliced: DataFrame, groups: Sequence[str], value: Column) -> DataFrame:
+    """What each slice takes over from earlier ones. Only the group at its start can have any."""
+    totals = sliced.groupBy("slice", *groups).agg(F.sum(value).alias("carried"))
+    last_groups = totals.groupBy("slice").agg(F.max(F.struct(*groups, "carried"))).collect()
+    so_far, carried = Counter(), []
+    for (_, (*group, total)), (next_slice, _) in pairwise(sorted(last_groups)):
+        so_far[tuple(group)] += total
+        carried.append((next_slice, *group, so_far[tuple(group)]))
+    return small_table(sliced.sparkSession, carried, totals.schema)
+
+
 def running_total(
     rows: DataFrame,
     groups: Sequence[str],
@@ -106,25 +120,18 @@ def running_total(
 ) -> DataFrame:
     """Add the running sum of ``value`` within each group, for groups of any size.
 
-    A plain window sorts a whole group in one task. Here the rows are cut into ordered slices,
-    each slice is summed up on its own, and the totals of the earlier slices are added. The
-    slices are written down first, because their sampled boundaries could differ between two
-    evaluations. ``order`` must leave no ties and group keys must not be null.
+    A plain window sorts a whole group in one task. Here the rows are cut into one ordered slice
+    per shuffle partition, each is summed up on its own, and a broadcast table with a row per
+    slice adds what came before. The slices are written down first, because their sampled bounds
+    could differ between evaluations. ``order`` must leave no ties, and groups must not be null.
     """
     slice_key = [*groups, "slice"]
     sliced = materialize(
         rows.repartitionByRange(*groups, *order).withColumn("slice", F.spark_partition_id())
     )
-    by_slice = Window.partitionBy(*groups).orderBy("slice")
-    offset = F.sum("slice_total").over(by_slice) - F.col("slice_total")
-    offsets = (
-        sliced.groupBy(*slice_key)
-        .agg(F.sum(value).alias("slice_total"))
-        .select(*slice_key, offset.alias("slice_offset"))
-    )
     within_slice = Window.partitionBy(*slice_key).orderBy(*order)
     return (
-        sliced.join(offsets, slice_key)
-        .withColumn(name, F.col("slice_offset") + F.sum(value).over(within_slice))
-        .drop("slice", "slice_offset")
+        sliced.join(F.broadcast(_carried_over(sliced, groups, value)), slice_key, "left")
+        .withColumn(name, or_zero("carried") + F.sum(value).over(within_slice))
+        .drop("slice", "carried")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from branchcast.functions.dates import date_range, week_index
-from branchcast.functions.numbers import exact, or_zero, quotient
+from branchcast.functions.numbers import constant_array, exact, or_zero, quotient
 from branchcast.operators.horizon import repeat_weekly
 from branchcast.operators.panel import DemandPanel
 from branchcast.schemas import BRANCH_SERVICE, CITY_SERVICE
@@ -47,8 +47,8 @@ def weekly_city_totals(panel: DemandPanel, predicted_days: DataFrame) -> DataFra
         predicted_days: The ``daily_totals`` of a model's first week.
     """
     calendar = week_calendar(panel)
-    weeks = F.lit(list(calendar)).cast("array<int>")
-    days_by_week = F.map_from_arrays(weeks, F.lit(list(calendar.values())).cast("array<int>"))
+    weeks = constant_array(calendar, "int")
+    days_by_week = F.map_from_arrays(weeks, constant_array(calendar.values(), "int"))
     empty_weeks = panel.located_series.select(
         *CITY_SERVICE, F.explode(weeks).alias("week_index"), F.lit(0).alias("order_count")
     )

@@ -16,6 +16,7 @@ from branchcast.models.forest import forest_week, train_forest
 from branchcast.models.intervals import interval_holdout
 from branchcast.models.lagged import lagged_holdout
 from branchcast.models.leaderboard import leaderboard
+from branchcast.models.out_of_bag import out_of_bag_score
 from branchcast.models.saved import load_forest, save_forest, saved_forest_week
 from branchcast.models.smoothing import smoothed_forecast
 from branchcast.operators.horizon import horizon_hours
@@ -54,7 +55,7 @@ def forest_out_of_bag_score(
     forest: ForestSettings = QUICK_FOREST,
 ) -> DataFrame:
     """Each training row as predicted by the trees that did not see it, with the R squared."""
-    return evaluation.out_of_bag_score(load_panel(spark, data_dir, run), forest)
+    return out_of_bag_score(load_panel(spark, data_dir, run), forest)
 
 
 def forest_holdout_score(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from branchcast.plans.defaults import QUICK_FOREST, RUN, copy_history
+from branchcast.plans.defaults import FULL_DEPTH_FOREST, RUN, copy_history
 from branchcast.schemas import RECORDED_ORDERS
 from branchcast.settings import ForestSettings, RunSettings
 from branchcast.sources.parquet import DataFolder
@@ -56,7 +56,7 @@ def stream_forest_retraining(
     spark: SparkSession,
     data_dir: str,
     run: RunSettings = RUN,
-    forest: ForestSettings = QUICK_FOREST,
+    forest: ForestSettings = FULL_DEPTH_FOREST,
 ) -> DataFrame:
     """The drift checks made as orders arrive, and the size of each new run that they set off."""
     data = DataFolder(spark, data_dir)

@@ -32,10 +32,11 @@ class ParquetSource:
     ) -> DataFrame:
         """Check the stored columns first, because Spark would read a missing one as nulls."""
         table = Table(spark, self.path, schema)
-        paths = table.folders() if table.exists() else [self.path]
-        if paths:
-            schemas.check_schema(spark.read.parquet(paths[0]).schema, schema, self.path)
-        rows = spark.read.schema(schema).parquet(*paths).select(*schema.names)
+        if table.exists():
+            rows = table.read()
+        else:
+            schemas.check_schema(spark.read.parquet(self.path).schema, schema, self.path)
+            rows = spark.read.schema(schema).parquet(self.path).select(*schema.names)
         return rows if where is None else rows.where(where)
 
 

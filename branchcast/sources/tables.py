@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from branchcast.errors import WriteError
-from branchcast.schemas import FORECAST, conform
+from branchcast.schemas import FORECAST, check_schema, conform
 from branchcast.sources.files import SharedPath
 
 
@@ -35,6 +35,7 @@ class Commit:
 
     number: int = 0
     last_batch: int = -1
+    columns: str = ""
     folders: dict[str, list[str]] = field(default_factory=dict)
 
 
@@ -62,7 +63,10 @@ class Table:
         self._known = Commit()
 
     def current(self) -> Commit:
-        """The newest commit. Numbers have no gaps, so it is found without listing them all."""
+        """The newest commit; raises ``SchemaError`` if it does not have the declared columns.
+
+        Commit numbers have no gaps, so the newest is found without listing them all.
+        """
         known = self._known
         number, step = known.number, 1
         while step:
@@ -71,7 +75,9 @@ class Table:
             else:
                 step //= 2
         if number > known.number:
-            known = self._known = Commit(**(self._commits / _file_name(number)).read_json())
+            known = Commit(**(self._commits / _file_name(number)).read_json())
+            check_schema(StructType.fromDDL(known.columns), self.schema, str(self._root))
+            self._known = known
         return known
 
     def exists(self) -> bool:
@@ -126,7 +132,8 @@ class Table:
             folders = {name: kept for name, kept in old.folders.items() if name not in dropped}
             for name, folder in written.items():
                 folders[name] = [*folders.get(name, []), folder]
-            new = Commit(old.number + 1, old.last_batch if batch is None else batch, folders)
+            last_batch = old.last_batch if batch is None else batch
+            new = Commit(old.number + 1, last_batch, self.schema.toDDL(), folders)
             self._commits.publish_json(_file_name(new.number), asdict(new))
         return added
 

@@ -19,6 +19,7 @@ def spark():
             "spark.sql.session.timeZone": "Australia/Sydney",
             "spark.driver.extraJavaOptions": "-Duser.timezone=Pacific/Honolulu",
             "spark.driver.memory": "4g",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },

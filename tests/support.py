@@ -84,14 +84,13 @@ def _in_order(table):
     return ordered.to_pandas(integer_object_nulls=True)
 
 
-def assert_same_rows(actual, expected):
-    """Two Arrow tables have the same columns, types and rows; doubles agree to nine digits."""
-    assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
-    pd.testing.assert_frame_equal(_in_order(actual), _in_order(expected), rtol=1e-9, atol=1e-9)
-
-
 def assert_matches_sql(rows, sql, data_dir):
-    assert_same_rows(rows.toArrow(), run_sql(sql, data_dir))
+    """Both give the same columns, types and rows; doubles agree to nine digits."""
+    actual, expected = rows.toArrow(), run_sql(sql, data_dir)
+    assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
+    pd.testing.assert_frame_equal(
+        _in_order(actual), _in_order(expected), rtol=1e-9, atol=1e-9, obj=f"Rows of {data_dir}"
+    )
 
 
 def stop_at(monkeypatch, owner, method):

@@ -13,6 +13,7 @@ from branchcast.models import evaluation
 from branchcast.models.block_forest import BlockForest
 from branchcast.models.evaluation import Holdout
 from branchcast.models.forest import forest_week, is_compact, train_forest
+from branchcast.models.out_of_bag import out_of_bag_score
 from branchcast.models.saved import load_forest, save_forest, saved_forest_week
 from branchcast.operators.horizon import repeat_weekly
 from branchcast.operators.panel import DemandPanel
@@ -120,7 +121,7 @@ def test_held_out_counts_do_not_reach_the_forest(panel, spiked, settings):
 
 @BOTH
 def test_a_row_is_out_of_bag_only_for_trees_that_never_saw_it(spiked, settings):
-    rows = pandas_of(evaluation.out_of_bag_score(spiked, settings))
+    rows = pandas_of(out_of_bag_score(spiked, settings))
     assert len(rows) == spiked.training_rows
     assert rows.oob_trees.mean() / settings.trees == pytest.approx(0.449, abs=0.01)
     assert (rows.oob_prediction.isna() == (rows.oob_trees == 0)).all()

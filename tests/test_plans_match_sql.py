@@ -18,6 +18,7 @@ from branchcast.plans import (
     streams,
     streams_sql,
 )
+from branchcast.session import run_concurrently
 from tests.messy_data import messy_tables
 from tests.support import assert_matches_sql, at, order, write_folder
 
@@ -87,13 +88,11 @@ def name_of(query):
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=name_of)
-def test_on_messy_tables(spark, messy_dir, query):
-    assert_matches_sql(query(spark, messy_dir), STATEMENTS[query], messy_dir)
+def test_on_messy_and_sample_tables(spark, messy_dir, sample_dir, query):
+    def compare(folder):
+        assert_matches_sql(query(spark, folder), STATEMENTS[query], folder)
 
-
-@pytest.mark.parametrize("query", STATEMENTS, ids=name_of)
-def test_on_sample_tables(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), STATEMENTS[query], sample_dir)
+    run_concurrently(spark, compare, [messy_dir, sample_dir])
 
 
 @pytest.mark.parametrize("query", STAGES, ids=name_of)
