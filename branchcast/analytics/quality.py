@@ -21,37 +21,54 @@ from branchcast.settings import RunSettings
 from branchcast.sources.scratch import materialize
 
 
-def with_status(orders: DataFrame, lookup: DataFrame, run: RunSettings) -> DataFrame:
-    """Add each row's ``status``: the first reason that keeps it from training, or ``trained``."""
-    located = home_cities(lookup).select("branch_id", F.col("city").isNotNull().alias("has_city"))
-    status = (
+def _own_status(run: RunSettings) -> Column:
+    """A row's status as far as it can be told without the lookup."""
+    return (
         F.when(F.col("cancel_ts").isNotNull(), "cancelled")
         .when(F.col("ready_ts").isNull(), "no_ready_time")
         .when(F.col("ready_ts") < midnight(run.since), "too_early")
         .when(F.col("branch_id").isNull(), "no_branch")
         .when(F.col("service_type_id").isNull(), "no_service")
         .when(F.col("order_id").isNull(), "no_order_id")
-        .when(~F.col("has_city").eqNullSafe(True), "no_city")
         .when(F.col("ready_ts") >= midnight(run.run_date), "after_cutoff")
         .otherwise("trained")
     )
-    return join_skewed(orders, located, ["branch_id"], "left").select(
-        *orders.columns, status.alias("status")
-    )
 
 
-def is_faulty() -> Column:
-    """True for the statuses that mean missing data rather than a business rule."""
-    return F.col("status").startswith("no_")
+def _needs_city() -> Column:
+    return F.col("status").isin("after_cutoff", "trained")
 
 
-def status_counts(orders: DataFrame) -> DataFrame:
-    """Rows and their time range per branch and status of ``with_status``."""
-    return orders.groupBy("branch_id", "status").agg(
-        F.count("*").alias("n_rows"),
-        F.min("ready_ts").alias("first_ready_ts"),
-        F.max("ready_ts").alias("last_ready_ts"),
-    )
+def status_counts(orders: DataFrame, lookup: DataFrame, run: RunSettings) -> DataFrame:
+    """Rows and their time range per branch and ``status``.
+
+    The status is the first reason that keeps a row from training, or else ``trained``.
+    """
+
+    def total(rows: DataFrame, status: Column) -> DataFrame:
+        return rows.groupBy("branch_id", status.alias("status")).agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.min("first_ready_ts").alias("first_ready_ts"),
+            F.max("last_ready_ts").alias("last_ready_ts"),
+        )
+
+    ready = F.col("ready_ts")
+    rows = orders.withColumns({"n_rows": F.lit(1), "first_ready_ts": ready, "last_ready_ts": ready})
+    located = total(rows, _own_status(run)).join(home_cities(lookup), "branch_id", "left")
+    lacks_city = _needs_city() & F.col("city").isNull()
+    return total(located, F.when(lacks_city, "no_city").otherwise(F.col("status")))
+
+
+def faulty_orders(orders: DataFrame, counts: DataFrame, run: RunSettings) -> DataFrame:
+    """The rows whose status means missing data, whole and with that ``status``.
+
+    Args:
+        counts: The orders' ``status_counts``, which name the few branches without a city.
+    """
+    judged = orders.withColumn("status", _own_status(run))
+    cityless = counts.where(F.col("status") == "no_city").select("branch_id", "status")
+    without_city = join_skewed(judged.where(_needs_city()).drop("status"), cityless, ["branch_id"])
+    return judged.where(F.col("status").startswith("no_")).unionByName(without_city)
 
 
 def clashing_cities(lookup: DataFrame) -> DataFrame:

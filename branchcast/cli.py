@@ -11,6 +11,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from branchcast import schemas
@@ -225,7 +226,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("branchcast").setLevel(logging.INFO)
     try:
         args.job(build_session(), args)
-    except ForecastError as error:
+    except (ForecastError, AnalysisException) as error:
         print(f"branchcast: {error}", file=sys.stderr)
         return 1
     return 0

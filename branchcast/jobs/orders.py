@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchcast.analytics.quality import is_faulty, status_counts, with_status
+from branchcast.analytics.quality import faulty_orders, status_counts
 from branchcast.functions.dates import week_start
 from branchcast.operators.changes import latest_changes, surviving_orders
 from branchcast.operators.skew import join_skewed
@@ -27,9 +27,10 @@ def validate_orders(
     spark: SparkSession, run: RunSettings, orders: Source, cities: Source, quarantine_path: str
 ) -> DataFrame:
     """Set the currently faulty rows aside, and return the count of every status per branch."""
-    judged = with_status(orders.read(spark, ORDERS), cities.read(spark, BRANCH_CITIES), run)
-    Table(spark, quarantine_path, FAULTY_ORDERS).replace(judged.where(is_faulty()))
-    return status_counts(judged)
+    rows = orders.read(spark, ORDERS)
+    counts = materialize(status_counts(rows, cities.read(spark, BRANCH_CITIES), run))
+    Table(spark, quarantine_path, FAULTY_ORDERS).replace(faulty_orders(rows, counts, run))
+    return counts
 
 
 def merge_changes(orders: Table, changes: DataFrame, quarantine_path: str) -> None:

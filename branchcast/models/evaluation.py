@@ -77,13 +77,12 @@ def city_holdout(holdout: Holdout, settings: ForestSettings) -> DataFrame:
     """The held-out rows as predicted by a forest that has seen only their own city."""
     earlier = holdout.earlier
     report_settings(earlier, settings)
-    scored = BlockForest(earlier, settings, per=["city"]).score(holdout.rows())
+    forests = BlockForest(earlier, settings, per=["city"])
     sizes = earlier.located_series.groupBy("city").agg(
         (F.count("*") * earlier.training_hours).alias("city_training_rows")
     )
-    return join_skewed(scored, sizes, ["city"]).select(
-        *OBSERVATION, "city_training_rows", "raw_prediction"
-    )
+    scored = forests.score(join_skewed(holdout.rows(), sizes, ["city"]))
+    return scored.select(*OBSERVATION, "city_training_rows", "raw_prediction")
 
 
 def label_total(panel: DemandPanel) -> int:

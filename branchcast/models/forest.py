@@ -36,13 +36,13 @@ def tree_parameters(panel: DemandPanel, settings: ForestSettings) -> dict[str, o
     With MLlib's default of 32 bins no split could tell neighbouring branches apart, so there is
     a bin per value of the richest feature, up to ``MAX_BINS``.
     """
-    n_services = panel.n_series // panel.n_branches
+    n_branches = panel.n_series // panel.n_services
     n_weeks = panel.week_of(panel.trained_through.date())
     return {
         "labelCol": LABEL,
         "maxDepth": settings.max_depth,
         "minInstancesPerNode": settings.min_leaf_rows,
-        "maxBins": min(MAX_BINS, max(panel.n_branches, n_services, n_weeks, HOURS_PER_DAY) + 1),
+        "maxBins": min(MAX_BINS, max(n_branches, panel.n_services, n_weeks, HOURS_PER_DAY) + 1),
         "seed": settings.seed,
     }
 

@@ -7,9 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from branchcast.functions.dates import floor_hour
-from branchcast.operators.orders import live_orders
-from branchcast.schemas import BRANCH_SERVICE
+from branchcast.operators.panel import live_counts, merge_days, pack_days
 
 DELETE = "delete"
 
@@ -34,12 +32,12 @@ def surviving_orders(changes: DataFrame) -> DataFrame:
     return changes.where(F.col("change_type") != DELETE)
 
 
-def counts_over_time(orders: DataFrame, since: date, first: date, last: date) -> DataFrame:
-    """Hourly counts, each with the run dates of a range on which its orders were live.
+def days_over_time(orders: DataFrame, since: date, first: date, last: date) -> DataFrame:
+    """``pack_days``, split by the run dates of a range on which the orders were live.
 
     A run sees the orders created, and not yet cancelled, before 00:00 on its date. Clipping both
-    dates to the range keeps the result about as small as plain hourly counts, so a single scan
-    of the orders serves every run in it.
+    dates to the range keeps the result about as small as plain day counts, so a single scan of
+    the orders serves every run in it.
     """
     known = orders.withColumns(
         {
@@ -48,16 +46,11 @@ def counts_over_time(orders: DataFrame, since: date, first: date, last: date) ->
             "cancel_ts": F.lit(None),
         }
     )
-    return (
-        live_orders(known, since)
-        .where(F.col("live_from") <= F.col("live_through"))
-        .groupBy(
-            *BRANCH_SERVICE, floor_hour("ready_ts").alias("ready_ts"), "live_from", "live_through"
-        )
-        .agg(F.count("order_id").alias("order_count"))
-    )
+    ever_live = live_counts(known, since).where(F.col("live_from") <= F.col("live_through"))
+    return pack_days(ever_live, "live_from", "live_through")
 
 
-def counts_known_on(counts: DataFrame, run_date: date) -> DataFrame:
-    """The part of ``counts_over_time`` that a run on ``run_date`` saw."""
-    return counts.where(F.lit(run_date).between(F.col("live_from"), F.col("live_through")))
+def days_known_on(days: DataFrame, run_date: date) -> DataFrame:
+    """From ``days_over_time``, the day counts that a run on ``run_date`` saw."""
+    was_live = F.lit(run_date).between(F.col("live_from"), F.col("live_through"))
+    return merge_days(days.where(was_live))

@@ -18,14 +18,16 @@ from pyspark.sql import functions as F
 
 from branchcast.errors import NoTrainingRowsError
 from branchcast.functions.dates import (
+    at_hour,
     each_day,
     hours_of,
     iso_parts,
     iso_weekday,
+    midnight,
     week_index,
     week_index_of,
 )
-from branchcast.functions.hours import HOURS_PER_DAY, each_hour, sum_by_hour
+from branchcast.functions.hours import HOURS_PER_DAY, each_hour, sum_by_hour, sum_hour_arrays
 from branchcast.functions.numbers import or_zero
 from branchcast.operators.lookup import city_listings
 from branchcast.operators.orders import live_orders
@@ -39,27 +41,43 @@ HOURS_PER_TASK = 2_000_000
 MIN_TASKS = 8
 
 
-def pack_days(counts: DataFrame) -> DataFrame:
+def live_counts(orders: DataFrame, since: date) -> DataFrame:
+    """The live orders with an ``order_count`` of 1, or of 0 if they have no id."""
+    has_id = F.col("order_id").isNotNull()
+    return live_orders(orders, since).withColumn("order_count", has_id.cast("int"))
+
+
+def pack_days(counts: DataFrame, *also_by: str) -> DataFrame:
     """Sum ``order_count`` per branch, service and day of ``ready_ts``, in all and ``by_hour``."""
     return (
         counts.withColumn("hour", F.hour("ready_ts"))
-        .groupBy(*BRANCH_SERVICE, F.to_date("ready_ts").alias("ready_date"))
+        .groupBy(*BRANCH_SERVICE, F.to_date("ready_ts").alias("ready_date"), *also_by)
         .agg(
             F.sum("order_count").alias("day_count"),
             sum_by_hour("order_count").alias("by_hour"),
-            F.max("ready_ts").alias("last_ready_ts"),
+            F.max("hour").alias("last_hour"),
         )
     )
 
 
+def merge_days(days: DataFrame) -> DataFrame:
+    """Add up the rows of ``pack_days`` that share a branch, service and day."""
+    return days.groupBy(*BRANCH_SERVICE, "ready_date").agg(
+        F.sum("day_count").alias("day_count"),
+        sum_hour_arrays("by_hour").alias("by_hour"),
+        F.max("last_hour").alias("last_hour"),
+    )
+
+
 def distinct_branches(days: DataFrame, lookup: DataFrame) -> DataFrame:
     """The branches of ``pack_days`` with each of their cities, or with null if they are unlisted.
 
     An order counts once per lookup row of its branch, so ``lookup_rows`` is the pair's weight.
     """
+    last_hour = at_hour(F.col("ready_date"), F.col("last_hour"))
     return (
         days.groupBy("branch_id")
-        .agg(F.min("ready_date").alias("first_day"), F.max("last_ready_ts").alias("last_ready_ts"))
+        .agg(F.min("ready_date").alias("first_day"), F.max(last_hour).alias("last_hour"))
         .join(city_listings(lookup), "branch_id", "left")
         .fillna({"lookup_rows": 1})
     )
@@ -76,7 +94,7 @@ class DemandPanel:
         series: ``branches`` times the network's services; the city may be null.
         first_day: Day of the earliest live order; its week is week 1.
         last_hour: Hour of the latest live order.
-        n_branches: Rows of ``branches``.
+        n_services: The network's services.
         n_series: Rows of ``series``.
         n_located_series: Series with a city, which are the ones that models learn from.
     """
@@ -87,46 +105,34 @@ class DemandPanel:
     series: DataFrame
     first_day: date
     last_hour: datetime
-    n_branches: int
+    n_services: int
     n_series: int
     n_located_series: int
 
     @classmethod
     def from_orders(cls, orders: DataFrame, lookup: DataFrame, run: RunSettings) -> DemandPanel:
         """Count the live orders. Both inputs are read exactly once."""
-        has_id = F.col("order_id").isNotNull().cast("int")
-        counts = live_orders(orders, run.since).withColumn("order_count", has_id)
-        return cls.from_counts(counts, lookup, run)
+        return cls.from_days(pack_days(live_counts(orders, run.since)), lookup, run)
 
     @classmethod
-    def from_counts(cls, counts: DataFrame, lookup: DataFrame, run: RunSettings) -> DemandPanel:
-        """Start from partial counts: branch, service, ``ready_ts`` and ``order_count``."""
-        days = materialize(pack_days(counts))
+    def from_days(cls, days: DataFrame, lookup: DataFrame, run: RunSettings) -> DemandPanel:
+        """Start from the output of ``pack_days``."""
+        days = materialize(days)
         branches = materialize(distinct_branches(days, lookup))
         series = with_each_value(branches, days.select("service_type_id"))
-        per_service = series.groupBy("service_type_id").agg(
-            F.min("first_day").alias("first_day"),
-            F.max("last_ready_ts").alias("last_ready_ts"),
+        extent = series.agg(
+            F.coalesce(F.min("first_day"), F.lit(run.run_date)).alias("first_day"),
+            F.coalesce(F.max("last_hour"), midnight(run.run_date)).alias("last_hour"),
+            F.count_distinct("service_type_id").alias("n_services"),
             F.count("*").alias("n_series"),
-            F.count("city").alias("n_located"),
+            F.count("city").alias("n_located_series"),
         )
-        first_day, last_ready, *sizes = per_service.agg(
-            F.min("first_day"),
-            F.max("last_ready_ts"),
-            or_zero(F.max("n_series")),
-            or_zero(F.sum("n_series")),
-            or_zero(F.sum("n_located")),
-        ).first()
-        if first_day is None:
-            first_day, last_ready = run.run_date, datetime.combine(run.run_date, time())
         return cls(
-            run,
-            days,
-            branches.select("branch_id", "city", "lookup_rows"),
-            series.select(*SERIES, "lookup_rows"),
-            first_day,
-            last_ready.replace(minute=0, second=0, microsecond=0),
-            *sizes,
+            run=run,
+            days=days,
+            branches=branches.select("branch_id", "city", "lookup_rows"),
+            series=series.select(*SERIES, "lookup_rows"),
+            **extent.first().asDict(),
         )
 
     def on(self, run_date: date) -> DemandPanel:
@@ -199,7 +205,7 @@ class DemandPanel:
             .repartition(tasks, *key)
             .join(counts.repartition(tasks, *key).hint("merge"), key, "left")
             .withColumn("order_count", or_zero("day_count") * F.col("lookup_rows"))
-            .drop("day_count", "last_ready_ts")
+            .drop("day_count", "last_hour")
         )
 
     def fill_hours(self, series_days: DataFrame, through: datetime) -> DataFrame:

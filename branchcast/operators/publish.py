@@ -33,7 +33,7 @@ def apply_growth(days: DataFrame, growth: DataFrame, run: RunSettings) -> DataFr
 
 def daily_outlook(panel: DemandPanel, first_week: DataFrame) -> DataFrame:
     """Every day of the horizon for each series with a city, before and after growth."""
-    predicted_days = daily_totals(first_week.where(F.col("city").isNotNull()))
+    predicted_days = materialize(daily_totals(first_week.where(F.col("city").isNotNull())))
     days = repeat_weekly(predicted_days, panel.run.last_day)
     return apply_growth(days, horizon_growth(panel, predicted_days), panel.run).select(
         *SERIES, "forecast_date", "base_forecast", "factor", "forecast"

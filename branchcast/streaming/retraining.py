@@ -14,7 +14,7 @@ from branchcast.jobs.counts import HOUR, CountTable
 from branchcast.jobs.forecast import forecast_demand
 from branchcast.operators.history import FORECAST_DAY, newest_day_forecasts
 from branchcast.operators.orders import demand_orders
-from branchcast.operators.panel import DemandPanel
+from branchcast.operators.panel import DemandPanel, pack_days
 from branchcast.schemas import BIGINT, BRANCH_SERVICE, DATE, DOUBLE, TEXT, schema_of, small_table
 from branchcast.settings import ForestSettings, RunSettings
 from branchcast.sources.tables import ForecastHistory, Table
@@ -120,7 +120,7 @@ class RetrainingJob(StreamJob):
     def _retrain(self, today: date) -> int:
         if today not in self.history.run_dates():
             counts = self.counts.read().withColumnRenamed("hour_ts", "ready_ts")
-            panel = DemandPanel.from_counts(counts, self.lookup, self.run.on(today))
+            panel = DemandPanel.from_days(pack_days(counts), self.lookup, self.run.on(today))
             if panel.training_rows:
                 self.history.append(forecast_demand(panel, self.forest))
         return self.history.read([today]).count()

@@ -4,20 +4,24 @@ import json
 import logging
 from dataclasses import replace
 from datetime import date, datetime, timedelta
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from branchcast import ForestSettings, ModelError, RunSettings, SettingsError
+from branchcast.analytics.backtests import replay_runs
 from branchcast.models import evaluation
 from branchcast.models.block_forest import BlockForest
 from branchcast.models.evaluation import Holdout
 from branchcast.models.forest import forest_week, is_compact, train_forest
+from branchcast.models.leaderboard import leaderboard
 from branchcast.models.out_of_bag import out_of_bag_score
 from branchcast.models.saved import load_forest, save_forest, saved_forest_week
 from branchcast.operators.horizon import repeat_weekly
-from branchcast.operators.panel import DemandPanel
-from branchcast.schemas import BIGINT, BRANCH_CITIES, INT, LOCAL_TIME, schema_of
+from branchcast.operators.panel import DemandPanel, pack_days
+from branchcast.plans import models
+from branchcast.schemas import BIGINT, BRANCH_CITIES, INT, LOCAL_TIME, SERIES, schema_of
 from tests.support import bag, frame, pandas_of
 
 RUN = RunSettings(run_date=date(2024, 2, 12), since=date(2024, 1, 1))
@@ -44,8 +48,8 @@ def planted_panel(spark, extra=()):
         if 9 <= time.hour <= 18
     ]
     counts += [(6, 1, datetime(2024, 2, 20, 9), 1), *extra]
-    return DemandPanel.from_counts(
-        frame(spark, counts, COUNTS), frame(spark, LOOKUP, BRANCH_CITIES), RUN
+    return DemandPanel.from_days(
+        pack_days(frame(spark, counts, COUNTS)), frame(spark, LOOKUP, BRANCH_CITIES), RUN
     )
 
 
@@ -163,6 +167,40 @@ def test_the_search_prefers_the_simplest_of_equally_good_forests(panel):
     assert (rows[2, 1].n_train, rows[2, 1].n_test) == (12 * 5 * 168, 12 * 168)
 
 
+def test_a_replayed_run_knows_nothing_from_its_own_date_on(panel, spiked):
+    model, run_dates = partial(forest_week, settings=DEEP), [RUN.day(-14), RUN.day(-7)]
+    calm, wild = (replay_runs(orders, run_dates, model) for orders in (panel, spiked))
+    assert bag(calm.drop("actual")) == bag(wild.drop("actual"))
+    assert wild.count() == 2 * 12 * 32
+    misses = wild.where((F.col("forecast_date") < RUN.run_date) & F.expr("forecast != actual"))
+    assert bag(misses.select("branch_id", "lead_days", "forecast", "actual")) == bag(
+        [(1, 9, 10, 100_010), (1, 2, 10, 100_010)]
+    )
+
+
+def test_a_stump_comes_last_on_the_leaderboard(panel):
+    forests = {"deep": DEEP, "stump": ForestSettings(trees=1, max_depth=1)}
+    board = leaderboard(Holdout(panel), forests).collect()
+    assert len(board) == 2 * 4
+    for row in board:
+        assert (row.model_rank == 4) == (row.daily_wape > 0) == (row.model == "stump")
+
+
+@pytest.mark.parametrize(
+    ("query", "key"),
+    [
+        (models.forest_out_of_bag_score, [*SERIES, "hour_ts"]),
+        (models.forest_feature_importance, ["feature"]),
+        (partial(models.forest_settings_search, depths=[2]), ["max_depth", "min_leaf_rows"]),
+    ],
+    ids=["out of bag", "importance", "search"],
+)
+def test_diagnostics_cope_with_messy_tables(spark, messy_dir, query, key):
+    rows = pandas_of(query(spark, messy_dir, forest=ForestSettings(trees=2, max_depth=3)))
+    assert len(rows) > 1 and not rows.duplicated(key).any()
+    assert rows.drop(columns="oob_prediction", errors="ignore").notna().all(axis=None)
+
+
 def test_a_saved_forest_comes_back_unchanged(spark, panel, forest, tmp_path):
     save_forest(spark, forest, str(tmp_path))
     loaded = load_forest(spark, str(tmp_path))

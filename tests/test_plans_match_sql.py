@@ -1,5 +1,7 @@
 """Every query whose result SQL can state, against that SQL in DuckDB."""
 
+import re
+
 import pytest
 
 from branchcast.plans import (
@@ -20,7 +22,7 @@ from branchcast.plans import (
 )
 from branchcast.session import run_concurrently
 from tests.messy_data import messy_tables
-from tests.support import assert_matches_sql, at, order, write_folder
+from tests.support import assert_matches_sql, at, order, physical_plan, write_folder
 
 STATEMENTS = {
     forecast.live_orders_with_city: forecast_sql.LIVE_ORDERS_WITH_CITY,
@@ -90,7 +92,9 @@ def name_of(query):
 @pytest.mark.parametrize("query", STATEMENTS, ids=name_of)
 def test_on_messy_and_sample_tables(spark, messy_dir, sample_dir, query):
     def compare(folder):
-        assert_matches_sql(query(spark, folder), STATEMENTS[query], folder)
+        rows = query(spark, folder)
+        assert_matches_sql(rows, STATEMENTS[query], folder)
+        assert not re.search("CartesianProduct|NestedLoopJoin", physical_plan(rows))
 
     run_concurrently(spark, compare, [messy_dir, sample_dir])
 
