@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 from branchcast import schemas
 from branchcast.errors import ForecastError, SettingsError
 from branchcast.jobs.compaction import compact_history
+from branchcast.jobs.counts import HOUR, NetDemand
 from branchcast.jobs.forecast import backfill, run_forecast
 from branchcast.jobs.orders import merge_changes, order_table, validate_orders
 from branchcast.jobs.saved_model import run_saved_model, train_model
@@ -137,6 +138,14 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
     merge_changes(table, changes, args.quarantine)
 
 
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    """Bring the stored hourly counts of an order snapshot up to date with a change feed."""
+    snapshot = ParquetSource(args.orders).read(spark, schemas.ORDER_FACTS)
+    changes = _source(args.changes, "change_seq").read(spark, schemas.ORDER_CHANGES)
+    moved = NetDemand(snapshot, args.target, HOUR, args.since).apply(changes)
+    print(f"changed hours\t{moved.count()}")
+
+
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Copy the history without the repeats that second runs left in it."""
     compact_history(_source(args.history, "branch_id").read(spark, schemas.FORECAST), args.target)
@@ -196,6 +205,7 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], str]] = {
     "score": (_score, f"orders cities model history {RUN_OPTIONS}"),
     "validate": (_validate, f"orders cities quarantine {RUN_OPTIONS}"),
     "merge": (_merge, "orders changes target quarantine"),
+    "refresh": (_refresh, "orders changes target since"),
     "compact": (_compact, "history target"),
     "stream-counts": (_stream_counts, f"{STREAM_OPTIONS} since"),
     "stream-changes": (_stream_changes, f"{STREAM_OPTIONS} orders since"),

@@ -83,6 +83,10 @@ def distinct_branches(days: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
+def _tasks_for(n_hours: int) -> int:
+    return max(MIN_TASKS, math.ceil(n_hours / HOURS_PER_TASK))
+
+
 @dataclass(frozen=True)
 class DemandPanel:
     """The counted history behind a run. Build it with ``from_orders``.
@@ -196,8 +200,7 @@ class DemandPanel:
         misjudge them as small enough to broadcast, hence the hint.
         """
         n_hours = self.n_located_series * ((last - first).days + 1) * HOURS_PER_DAY
-        tasks = max(MIN_TASKS, math.ceil(n_hours / HOURS_PER_TASK))
-        key = [*BRANCH_SERVICE, "ready_date"]
+        tasks, key = _tasks_for(n_hours), [*BRANCH_SERVICE, "ready_date"]
         counts = self.days.where(F.col("ready_date").between(first, last))
         return (
             spread(self.located_series, SERIES, n_hours // HOURS_PER_DAY)
@@ -236,7 +239,11 @@ class DemandPanel:
         bootstrap samples by position, so this is what makes a forest repeatable on any cluster
         and after any lost task.
         """
-        days = self.training_days(first).sortWithinPartitions(*SERIES, "ready_date")
+        days = (
+            self.training_days(first)
+            .repartition(_tasks_for(self.training_rows), *SERIES, "ready_date")
+            .sortWithinPartitions(*SERIES, "ready_date")
+        )
         return self.fill_hours(days, self.trained_through).select(
             *SERIES, "hour_ts", *CALENDAR_COLUMNS, "order_count"
         )

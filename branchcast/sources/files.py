@@ -37,6 +37,10 @@ class SharedPath:
         """Whether a file or folder is there."""
         return self._fs.exists(self._path)
 
+    def is_folder(self) -> bool:
+        """Whether a folder is there."""
+        return self._fs.isDirectory(self._path)
+
     def names(self) -> list[str]:
         """The visible entries of this folder, sorted; none if it does not exist."""
         if not self.exists():

@@ -82,7 +82,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return self.current().number > 0
+        return self._root.is_folder() and self.current().number > 0
 
     def has_batch(self, batch: int) -> bool:
         """Whether a write with this batch number, or a later one, has been committed."""

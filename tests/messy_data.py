@@ -87,6 +87,7 @@ ODD_HISTORY = [
     (78, 1, "hourly", date(2021, 1, 17), 0, -3, date(2021, 1, 8)),
 ]
 
+# Made up for the tests; most are malformed on purpose.
 EXPORT_LINES = [
     "order_id;ready_ts;branch_id;service_type_id;cancel_ts;remark",
     "",

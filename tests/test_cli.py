@@ -44,11 +44,12 @@ def test_train_and_score(spark, run, tmp_path):
     assert ParquetHistory(spark, f"{tmp_path}/history").run_dates() == {date(2021, 1, 15)}
 
 
-def test_merge_and_validate(run, capsys):
+def test_merge_refresh_and_validate(run, capsys):
     feed = "--orders {data}/delivery_orders.parquet --changes {data}/order_changes.parquet"
     assert run(f"merge {feed} --target {{out}}/orders --quarantine {{out}}/changes") == 0
+    assert run(f"refresh {feed} --target {{out}}/counts --since 2021-01-04") == 0
     assert run(f"validate {INPUTS} {DATES} --orders {{out}}/orders --quarantine {{out}}/bad") == 0
-    assert capsys.readouterr().out == "no_ready_time\t1\ntrained\t5\n"
+    assert capsys.readouterr().out == "changed hours\t1\nno_ready_time\t1\ntrained\t5\n"
 
 
 @pytest.mark.parametrize(

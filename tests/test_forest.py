@@ -91,9 +91,10 @@ def test_the_pattern_is_recovered(panel, settings, caplog):
 
 
 @BOTH
-def test_predictions_do_not_depend_on_how_the_work_is_partitioned(spark, spiked, settings):
+@pytest.mark.parametrize("partitions", [3, 13])
+def test_predictions_do_not_depend_on_the_session(spark, spiked, settings, partitions):
     other = spark.newSession()
-    other.conf.set("spark.sql.shuffle.partitions", 3)
+    other.conf.set("spark.sql.shuffle.partitions", partitions)
     other.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     again = planted_panel(other, [(1, 1, datetime(2024, 2, 7, 12), 100_000)])
     assert bag(forest_week(spiked, settings)) == bag(forest_week(again, settings))
