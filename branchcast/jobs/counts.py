@@ -71,11 +71,16 @@ class CountTable(Table):
         super().__init__(spark, path, grain.schema, week_start(grain.column))
         self.grain = grain
 
-    def add(self, counts: DataFrame, batch: int) -> None:
-        """Add signed counts, once per ``batch``. Only the weeks that they touch are rewritten."""
+    def add(self, counts: DataFrame, batch: int, weeks: list[str] | None = None) -> None:
+        """Add signed counts, once per ``batch``. Only the weeks that they touch are rewritten.
+
+        Args:
+            weeks: The ``partitions_of`` the counts, if the caller has them already.
+        """
         if self.has_batch(batch):
             return
-        weeks = self.partitions_of(counts) if self.exists() else []
+        if weeks is None:
+            weeks = self.partitions_of(counts) if self.exists() else []
         both = self.read(weeks).unionByName(counts.select(*self.schema.names))
         self.replace(net_counts(both, *self.grain.keys), weeks, batch)
 

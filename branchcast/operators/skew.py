@@ -9,7 +9,7 @@ from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DataType, StringType, StructType
 
 from branchcast.functions.numbers import or_zero
 from branchcast.schemas import small_table
@@ -17,6 +17,7 @@ from branchcast.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 MAX_INLINE_VALUES = 1024
+MAX_HOT_KEYS = 1024
 HOT_KEY_ROWS = 1_000_000
 SAMPLED_ROWS_PER_HOT_KEY = 100
 ROWS_PER_TASK = 4_000_000
@@ -38,28 +39,28 @@ def spread(rows: DataFrame, keys: Sequence[str], expanded_rows: int | None = Non
     return rows.repartition(max(cores, math.ceil(expanded_rows / ROWS_PER_TASK)), *keys)
 
 
+def _width(value: Column, kind: DataType) -> Column | int:
+    if isinstance(kind, StructType):
+        return sum((_width(value[field.name], field.dataType) for field in kind), 16)
+    return or_zero(F.octet_length(value)) + 8 if isinstance(kind, StringType) else 8
+
+
 def _measured_bytes(rows: DataFrame) -> int:
-    """In-memory size of a table of scalar columns."""
-    texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
-    width = sum((or_zero(F.octet_length(t)) for t in texts), F.lit(16 + 8 * len(rows.columns)))
-    return rows.agg(or_zero(F.sum(width))).first()[0]
+    """In-memory size of a table of numbers, times, texts and structs of them."""
+    row_width = F.lit(_width(F.struct(*rows.columns), rows.schema))
+    return rows.agg(or_zero(F.sum(row_width))).first()[0]
 
 
-def _hot_values(rows: DataFrame, value: Column, hot_rows: int) -> list[int]:
-    """The most frequent values among those that a sample shows on about ``hot_rows`` or more."""
-    fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
+def _hot_values(rows: DataFrame, value: Column) -> list[int]:
+    """The most frequent values of those that a sample puts at ``HOT_KEY_ROWS`` or more."""
+    fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
     counts = rows.select(value.alias("value")).sample(fraction, seed=0).groupBy("value").count()
-    hot = counts.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count"))
-    return [row.value for row in hot.take(MAX_INLINE_VALUES)]
+    hot = counts.where(F.col("count") >= HOT_KEY_ROWS * fraction).orderBy(F.desc("count"))
+    return [row.value for row in hot.take(MAX_HOT_KEYS)]
 
 
 def join_skewed(
-    rows: DataFrame,
-    side: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
-    hot_rows: int = HOT_KEY_ROWS,
+    rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Inner, left, semi or anti join in which any key may hold a large share of ``rows``.
 
@@ -68,21 +69,19 @@ def join_skewed(
     sample that finds hot keys decides the route of a row, never whether it is kept.
     """
     keys = list(keys)
-    if _measured_bytes(side) <= max_broadcast_bytes:
+    if _measured_bytes(side) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(side), keys, how)
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    hot_hashes = _hot_values(rows, key_hash, hot_rows)
+    hot_hashes = _hot_values(rows, key_hash)
     is_hot = key_hash.isin(hot_hashes)
-    if not hot_hashes or _measured_bytes(side.where(is_hot)) > max_broadcast_bytes:
+    if not hot_hashes or _measured_bytes(side.where(is_hot)) > MAX_BROADCAST_BYTES:
         # A key that is hot on both sides is left to adaptive execution, which splits both.
         return rows.join(side, keys, how)
     in_place = rows.where(is_hot).join(F.broadcast(side.where(is_hot)), keys, how)
     return in_place.unionByName(rows.where(~is_hot).join(side.where(~is_hot), keys, how))
 
 
-def with_each_value(
-    rows: DataFrame, values: DataFrame, max_inline: int = MAX_INLINE_VALUES
-) -> DataFrame:
+def with_each_value(rows: DataFrame, values: DataFrame) -> DataFrame:
     """Repeat every row once per distinct value of the one-column table ``values``.
 
     A short list, such as the network's services, becomes an array literal and needs no join.
@@ -90,8 +89,8 @@ def with_each_value(
     """
     (field,) = values.schema
     values = values.distinct()
-    listed = [row[0] for row in values.limit(max_inline + 1).collect()]
-    if len(listed) <= max_inline:
+    listed = [row[0] for row in values.limit(MAX_INLINE_VALUES + 1).collect()]
+    if len(listed) <= MAX_INLINE_VALUES:
         literal = F.lit(sorted(listed)).cast(f"array<{field.dataType.simpleString()}>")
         return rows.withColumn(field.name, F.explode(literal))
     lanes = _shuffle_partitions(rows)

@@ -12,6 +12,7 @@ from branchcast.sources.parquet import DataFolder
 from branchcast.sources.scratch import scratch_folder
 from branchcast.sources.tables import ParquetHistory
 
+# Fixed dates keep a query's result the same from day to day; pass ``run`` for any other.
 RUN = RunSettings(run_date=date(2021, 1, 15), since=date(2020, 9, 21))
 
 # Both are far smaller than the jobs' default of 600 trees of unlimited depth, to answer in seconds.

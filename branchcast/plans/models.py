@@ -1,4 +1,7 @@
-"""The forest, its tests and its rivals."""
+"""The forest, its tests and its rivals.
+
+Unless they are given other settings, these queries grow the small ``QUICK_FOREST`` and log so.
+"""
 
 from __future__ import annotations
 

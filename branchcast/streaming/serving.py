@@ -69,8 +69,8 @@ class OverrunAlertJob(StreamJob):
         if self.alerts.has_batch(batch):
             return
         arrived = HOUR.units(demand_orders(rows, self.since))
-        self.counts.add(arrived, batch)
-        weeks, orders = self.alerts.partitions_of(arrived), F.col("order_count")
+        weeks, orders = self.counts.partitions_of(arrived), F.col("order_count")
+        self.counts.add(arrived, batch, weeks)
         overruns = (
             self.counts.read(weeks)
             .where(orders >= self.min_orders)

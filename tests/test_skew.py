@@ -5,10 +5,27 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from branchcast.operators import skew
 from branchcast.operators.skew import join_skewed, running_total, with_each_value
-from tests.support import bag, physical_plan
+from branchcast.plans import demand, forecast, history, orders
+from tests.support import assert_matches_sql, bag, physical_plan
+from tests.test_plans_match_sql import STATEMENTS, name_of
 
-ONLY_HOT_KEYS_FIT = {"max_broadcast_bytes": 500, "hot_rows": 200}
+
+@pytest.fixture
+def limits(monkeypatch):
+    """Lowers the sizes at which the operators change their ways."""
+
+    def lower(**constants):
+        for name, value in constants.items():
+            monkeypatch.setattr(skew, name, value)
+
+    return lower
+
+
+@pytest.fixture
+def only_hot_keys_fit(limits):
+    limits(MAX_BROADCAST_BYTES=500, HOT_KEY_ROWS=200)
 
 
 @pytest.fixture(scope="module")
@@ -38,25 +55,26 @@ def largest_partition_share(rows):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_a_split_join_equals_a_plain_one(rows, side, how):
-    split = join_skewed(rows, side, ["key"], how, **ONLY_HOT_KEYS_FIT)
+def test_a_split_join_equals_a_plain_one(rows, side, only_hot_keys_fit, how):
+    split = join_skewed(rows, side, ["key"], how)
     assert bag(split) == bag(rows.join(side, "key", how))
     assert "BroadcastHashJoin" in physical_plan(split) and "SortMergeJoin" in physical_plan(split)
 
 
-def test_a_hot_key_is_spread_over_all_partitions(rows, side):
+def test_a_hot_key_is_spread_over_all_partitions(rows, side, only_hot_keys_fit):
     assert largest_partition_share(rows.join(side, "key", "left")) > 0.5
-    split = join_skewed(rows, side, ["key"], "left", **ONLY_HOT_KEYS_FIT)
+    split = join_skewed(rows, side, ["key"], "left")
     assert largest_partition_share(split) < 0.2
 
 
-def test_exact_copies_are_spread_as_well(rows, side):
-    split = join_skewed(rows.select("key"), side, ["key"], "left", **ONLY_HOT_KEYS_FIT)
+def test_exact_copies_are_spread_as_well(rows, side, only_hot_keys_fit):
+    split = join_skewed(rows.select("key"), side, ["key"], "left")
     assert largest_partition_share(split) < 0.2
 
 
-def test_nothing_too_large_is_broadcast(rows, side):
-    joined = join_skewed(rows, side, ["key"], max_broadcast_bytes=0, hot_rows=200)
+def test_nothing_too_large_is_broadcast(rows, side, limits):
+    limits(MAX_BROADCAST_BYTES=0, HOT_KEY_ROWS=200)
+    joined = join_skewed(rows, side, ["key"])
     assert bag(joined) == bag(rows.join(side, "key"))
     assert "Broadcast" not in physical_plan(joined)
 
@@ -66,9 +84,10 @@ def test_a_side_that_measures_small_is_broadcast(rows, side):
 
 
 @pytest.mark.parametrize("max_inline", [2, 3])
-def test_every_row_meets_every_value_however_long_the_list(cluster_like, max_inline):
+def test_every_row_meets_every_value_however_long_the_list(cluster_like, limits, max_inline):
+    limits(MAX_INLINE_VALUES=max_inline)
     values = cluster_like.range(9).selectExpr("id % 3 AS value")
-    paired = with_each_value(cluster_like.range(20), values, max_inline)
+    paired = with_each_value(cluster_like.range(20), values)
     assert bag(paired) == bag([(row, value) for row in range(20) for value in range(3)])
     assert ("Join" in physical_plan(paired)) == (max_inline < 3)
 
@@ -86,3 +105,21 @@ def test_running_totals_continue_across_slices(rows):
 def test_a_running_total_needs_no_group(rows):
     numbered = running_total(rows, [], ["id"], F.lit(1), "position")
     assert all(row.position == row.id + 1 for row in numbered.collect())
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        forecast.live_orders_with_city,
+        forecast.trend_adjusted_forecast,
+        forecast.top_down_weekly_forecast,
+        orders.order_changes_merge,
+        orders.hourly_demand_refresh,
+        history.booking_adjusted_forecast,
+        demand.new_branch_forecast,
+    ],
+    ids=name_of,
+)
+def test_queries_give_the_same_rows_when_nothing_is_small(cluster_like, messy_dir, limits, query):
+    limits(MAX_BROADCAST_BYTES=450, HOT_KEY_ROWS=2, MAX_HOT_KEYS=1, MAX_INLINE_VALUES=1)
+    assert_matches_sql(query(cluster_like, messy_dir), STATEMENTS[query], messy_dir)
