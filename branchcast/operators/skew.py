@@ -9,7 +9,7 @@ from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from branchcast.functions.numbers import or_zero
 from branchcast.schemas import small_table
@@ -42,11 +42,14 @@ def spread(rows: DataFrame, keys: Sequence[str], expanded_rows: int | None = Non
 def _width(value: Column, kind: DataType) -> Column | int:
     if isinstance(kind, StructType):
         return sum((_width(value[field.name], field.dataType) for field in kind), 16)
-    return or_zero(F.octet_length(value)) + 8 if isinstance(kind, StringType) else 8
+    if isinstance(kind, ArrayType):
+        header = F.lit(16).cast("long")
+        return or_zero(F.aggregate(value, header, lambda n, x: n + _width(x, kind.elementType)))
+    return or_zero(F.octet_length(value)) + 8 if isinstance(kind, StringType | BinaryType) else 8
 
 
 def _measured_bytes(rows: DataFrame) -> int:
-    """In-memory size of a table of numbers, times, texts and structs of them."""
+    """In-memory size of a table of numbers, times, texts and bytes, and of nests of them."""
     row_width = F.lit(_width(F.struct(*rows.columns), rows.schema))
     return rows.agg(or_zero(F.sum(row_width))).first()[0]
 

@@ -74,10 +74,14 @@ class SharedPath:
 
     def publish_json(self, name: str, content: Any) -> None:
         """Add a JSON file to this folder such that readers find all of it or no file."""
+        self.publish(name, json.dumps(content, indent=1).encode())
+
+    def publish(self, name: str, content: bytes) -> None:
+        """Add a small file to this folder such that readers find all of it or no file."""
         draft = self / f"_{uuid4().hex}"
         stream = self._fs.create(draft._path, False)
         try:
-            stream.write(json.dumps(content, indent=1).encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.rename_to(self / name)
