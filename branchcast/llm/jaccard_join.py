@@ -1,8 +1,8 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
 Documents are compared in tiles of one size band. Hashed bitmaps bound each pair's overlap from
-above, and the pairs that remain are intersected exactly (``shingles.label_linked``). Three steps,
-none of which can lose a link, keep the number of tiles from growing with the square of the corpus:
+above. Only documents with a pair left are sent to the tile in full, and intersected exactly. Three
+steps, none of which can lose a link, keep the tiles from growing with the square of the corpus:
 
 1. Of several documents with the same set, only the first takes part.
 2. With all shingles in one order, rare ones first, two similar sets share a shingle among their
@@ -21,7 +21,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched, groupby
+from itertools import batched, compress, groupby
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -36,14 +36,17 @@ from pyspark.sql import functions as F
 from branchcast.errors import SettingsError
 from branchcast.llm.batches import TextBatch, per_text, ship_package, text_slices, whole_text
 from branchcast.llm.components import connected_components, open_tiles
-from branchcast.llm.shingles import label_linked, shingle_sets
+from branchcast.llm.shingles import bitmap, label_linked, may_link, shingle_sets
 from branchcast.operators.skew import join_skewed, spread
 from branchcast.sources.scratch import materialize
 
 COUNTING_BATCH_BYTES = 4 << 20
 COMMON_FROM = 3
 ROWS_PER_RESULT_BATCH = 10_000
+# Bitmaps are so much smaller than texts that one task can screen a cell of this many chunks.
+SCREENED_CHUNKS = 8
 CELL = ["hub", "band"]
+MEMBER = ["tile", "doc_id", "settled"]
 
 
 @dataclass(frozen=True)
@@ -120,11 +123,11 @@ def _common_shingles(texts: DataFrame, settings: JaccardSettings) -> CommonShing
 
 
 def _describe(settings: JaccardSettings, shared: Broadcast, texts: TextBatch) -> list[list]:
-    """Per text: its set's size and digest, its share of rare shingles, and its first shingles.
+    """Per text: its set's size, digest, bitmap and share of rare shingles, and its first shingles.
 
     Those of the first shingles that are common are given as their hubs.
     """
-    common, columns = shared.value, [[], [], [], [], []]
+    common, columns = shared.value, [[] for _ in range(6)]
     for shingles in shingle_sets(texts, settings.words):
         size = len(shingles)
         prefix = size - -(-size * settings.percent // 100) + 1
@@ -137,7 +140,8 @@ def _describe(settings: JaccardSettings, shared: Broadcast, texts: TextBatch) ->
             least_common = at[np.argsort(common.counts[at], kind="stable")[: prefix - len(rare)]]
             hubs = np.unique(common.hubs[least_common])
         digest = xxhash.xxh3_128_digest(shingles.tobytes())
-        row = size, digest, len(rare) / max(size, 1), rare[:prefix].view(np.int64), hubs
+        signature, rarity = bitmap(shingles, size).tobytes(), len(rare) / max(size, 1)
+        row = size, digest, signature, rarity, rare[:prefix].view(np.int64), hubs
         for column, value in zip(columns, row):
             column.append(value)
     return columns
@@ -183,10 +187,43 @@ def _leader_tiles(members: DataFrame, settings: JaccardSettings) -> DataFrame:
             "doc_id",
             is_leader.alias("settled"),
             F.when(n_chunks > 1, F.struct(*CELL)).alias("split_cell"),
+            F.when(n_chunks <= SCREENED_CHUNKS, F.xxhash64(*CELL)).alias("screen"),
         )
     )
 
 
+def _record_batches(rows: Iterator[tuple], names: list[str]) -> Iterator[pa.RecordBatch]:
+    for some in batched(rows, ROWS_PER_RESULT_BATCH):
+        yield pa.record_batch([list(column) for column in zip(*some)], names)
+
+
+def _screen_cells(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows in cell order, those whose bitmap leaves them a possible partner in their cell."""
+
+    def survivors() -> Iterator[tuple]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for _, cell in groupby(rows, itemgetter(0)):
+            _, sizes, signatures, *members = zip(*cell)
+            yield from compress(zip(*members), may_link(signatures, np.array(sizes), percent))
+
+    return _record_batches(survivors(), MEMBER)
+
+
+def _screened(sets: DataFrame, tiles: DataFrame, settings: JaccardSettings) -> DataFrame:
+    """The members that need their text. Most others merely share a phrase or a passage.
+
+    The members of a cell that is too large to screen all stay.
+    """
+    is_screened = F.isnotnull("screen")
+    signed = join_skewed(sets, tiles.where(is_screened).select("screen", *MEMBER), ["doc_id"])
+    in_cells = spread(signed.select("screen", "n_shingles", "bitmap", *MEMBER), ["screen"])
+    unscreened = tiles.where(~is_screened).select(*MEMBER)
+    survivors = in_cells.sortWithinPartitions("screen").mapInArrow(
+        partial(_screen_cells, settings.percent), unscreened.schema
+    )
+    return materialize(survivors.union(unscreened))
+
+
 def _link_tiles(
     settings: JaccardSettings, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -195,7 +232,7 @@ def _link_tiles(
     def members() -> Iterator[tuple]:
         for batch in batches:
             for rows in text_slices(batch["text"]):
-                keys = (batch[name][rows].to_pylist() for name in ("tile", "doc_id", "settled"))
+                keys = (batch[name][rows].to_pylist() for name in MEMBER)
                 yield from zip(*keys, shingle_sets(TextBatch(batch["text"][rows]), settings.words))
 
     def results() -> Iterator[tuple]:
@@ -208,13 +245,12 @@ def _link_tiles(
             reaches_settled = (labels == labels[0]) & settled[0]
             yield from zip(tiles, ids, smallest[labels].tolist(), reaches_settled.tolist())
 
-    for rows in batched(results(), ROWS_PER_RESULT_BATCH):
-        yield pa.record_batch(list(map(list, zip(*rows))), ["tile", "doc_id", "other", "settled"])
+    return _record_batches(results(), ["tile", "doc_id", "other", "settled"])
 
 
 def _compare(texts: DataFrame, tiles: DataFrame, settings: JaccardSettings) -> DataFrame:
     """Run the tiles. They receive texts, which are half as large as their sets when shuffled."""
-    filled = join_skewed(texts, tiles.select("tile", "doc_id", "settled"), ["doc_id"])
+    filled = join_skewed(texts, tiles.select(*MEMBER), ["doc_id"])
     ordered = spread(filled, ["tile"]).sortWithinPartitions("tile", F.desc("settled"), "doc_id")
     columns = "tile long, doc_id long, other long, settled boolean"
     return materialize(ordered.mapInArrow(partial(_link_tiles, settings), columns))
@@ -223,7 +259,7 @@ def _compare(texts: DataFrame, tiles: DataFrame, settings: JaccardSettings) -> D
 def _near_links(texts: DataFrame, sets: DataFrame, settings: JaccardSettings) -> DataFrame:
     """(doc_id, other): enough links between the distinct ``sets`` to connect all that link."""
     tiles = materialize(_leader_tiles(materialize(_cell_members(sets, settings)), settings))
-    links = _compare(texts, tiles, settings)
+    links = _compare(texts, _screened(sets, tiles, settings), settings)
     split_tiles = tiles.where(F.col("settled") & F.isnotnull("split_cell"))
     outcomes = materialize(
         links.join(split_tiles.select("tile", "split_cell.*"), "tile")
@@ -244,7 +280,8 @@ def jaccard_components(docs: DataFrame, settings: JaccardSettings = JaccardSetti
     rows = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
     texts = rows.where(F.isnotnull("doc_id"))
     common = spark.sparkContext.broadcast(_common_shingles(texts, settings))
-    fields = "n_shingles long, digest binary, rarity float, rare array<long>, hubs array<long>"
+    fields = "n_shingles long, digest binary, bitmap binary, rarity float, "
+    fields += "rare array<long>, hubs array<long>"
     description = per_text(partial(_describe, settings, common), fields, "text").alias("set")
     described = materialize(rows.select("doc_id", description).select("doc_id", "set.*"))
     common.unpersist()

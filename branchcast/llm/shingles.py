@@ -8,7 +8,7 @@ import numpy as np
 
 from branchcast.llm.batches import TextBatch, eight_bytes_at, mix, offsets_of, ranges
 
-BITMAP_BITS_PER_SHINGLE = 8
+BITMAP_BITS_PER_SHINGLE = 4
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _WORD_STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -57,18 +57,42 @@ def shingle_sets(texts: TextBatch, width: int) -> list[np.ndarray]:
     return [_distinct(hashes[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
 
 
-def bitmaps(sets: Sequence[np.ndarray]) -> np.ndarray:
-    """A row of 64-bit words per set, with one bit on for each of its shingles.
+def bitmap(shingles: np.ndarray, least_bits: int) -> np.ndarray:
+    """A power of two of bits, as 64-bit words, in which each shingle flips one bit.
 
-    A bit in which two rows differ stands for at least one shingle that only one of the sets has.
+    A bit in which two bitmaps differ stands for at least one shingle that only one set has. Folding
+    the halves of a bitmap onto each other gives that of half the width.
     """
-    n_bits = max(64, 1 << (BITMAP_BITS_PER_SHINGLE * max(map(len, sets)) - 1).bit_length())
-    rows = np.empty((len(sets), n_bits // 8), np.uint8)
-    for row, shingles in zip(rows, sets):
-        bits = np.zeros(n_bits, bool)
-        bits[shingles.view(np.int64) & (n_bits - 1)] = True
-        row[:] = np.packbits(bits)
-    return rows.view(np.uint64)
+    n_bits = max(64, 1 << least_bits.bit_length())
+    flips = np.bincount(shingles.view(np.int64) & (n_bits - 1), minlength=n_bits)
+    return np.packbits(flips.astype(np.uint8) & 1).view(np.uint64)
+
+
+def _needed_overlap(both_sizes: np.ndarray, percent: int) -> np.ndarray:
+    return np.maximum(-(-percent * both_sizes // (100 + percent)), 1)
+
+
+def _hopeful(
+    bitmaps: np.ndarray, sizes: np.ndarray, one: int, others: np.ndarray, percent: int
+) -> np.ndarray:
+    """Those of ``others`` whose sizes and bit counts allow enough overlap with ``one``."""
+    both = sizes[others] + sizes[one]
+    apart = np.bitwise_count(bitmaps[others] ^ bitmaps[one]).sum(axis=1, dtype=np.int64)
+    at_most = np.minimum((both - apart) // 2, np.minimum(sizes[others], sizes[one]))
+    return others[at_most >= _needed_overlap(both, percent)]
+
+
+def may_link(signatures: Sequence[bytes], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """For each set, known by its size and bitmap alone: whether another one could link with it."""
+    width = min(map(len, signatures)) // 8
+    folds = (np.frombuffer(each, np.uint64).reshape(-1, width) for each in signatures)
+    bitmaps = np.array([np.bitwise_xor.reduce(each) for each in folds])
+    has_partner = np.zeros(len(sizes), bool)
+    for one in range(len(sizes) - 1):
+        partners = _hopeful(bitmaps, sizes, one, np.arange(one + 1, len(sizes)), percent)
+        if len(partners):
+            has_partner[partners] = has_partner[one] = True
+    return has_partner
 
 
 def overlap(left: np.ndarray, right: np.ndarray) -> int:
@@ -82,18 +106,16 @@ def label_linked(sets: Sequence[np.ndarray], labels: np.ndarray, percent: int) -
     Pairs that share a label already are skipped. For the others, sizes and bit counts bound the
     overlap from above, and only those that could still reach the threshold are intersected.
     """
-    labels, signatures = labels.copy(), bitmaps(sets)
-    sizes = np.array([len(shingles) for shingles in sets])
+    labels, sizes = labels.copy(), np.array([len(shingles) for shingles in sets])
+    least_bits = BITMAP_BITS_PER_SHINGLE * int(sizes.max())
+    bitmaps = np.array([bitmap(shingles, least_bits) for shingles in sets])
     for one in range(len(sets) - 1):
         others = one + 1 + np.flatnonzero(labels[one + 1 :] != labels[one])
         if not len(others):
             break
-        both = sizes[others] + sizes[one]
-        needed = np.maximum(-(-percent * both // (100 + percent)), 1)
-        apart = np.bitwise_count(signatures[others] ^ signatures[one]).sum(axis=1, dtype=np.int64)
-        at_most = np.minimum((both - apart) // 2, np.minimum(sizes[others], sizes[one]))
-        hopeful = at_most >= needed
-        for other, least in zip(others[hopeful].tolist(), needed[hopeful].tolist()):
+        others = _hopeful(bitmaps, sizes, one, others, percent)
+        needed = _needed_overlap(sizes[others] + sizes[one], percent)
+        for other, least in zip(others.tolist(), needed.tolist()):
             if labels[other] != labels[one] and overlap(sets[one], sets[other]) >= least:
                 labels[labels == labels[other]] = labels[one]
     return labels

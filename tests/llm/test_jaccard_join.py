@@ -8,7 +8,7 @@ import pytest
 
 from branchcast import SettingsError
 from branchcast.llm import jaccard_join, shingles
-from branchcast.llm.batches import TextBatch
+from branchcast.llm.batches import TextBatch, mix
 from branchcast.llm.jaccard_join import JaccardSettings, drop_near_duplicates, jaccard_components
 from branchcast.llm.queries import near_duplicate_documents
 from branchcast.operators import skew
@@ -65,6 +65,14 @@ def test_bitmaps_spare_unlike_sets_their_intersection(monkeypatch):
     assert labels.tolist() == list(range(50))
 
 
+def test_stored_bitmaps_of_different_widths_find_who_may_link():
+    spans = [(0, 1000), (0, 1100), (500, 1500), (5000, 6100)]
+    sets = [mix(np.arange(start, end, dtype=np.uint64)) for start, end in spans]
+    signatures = [shingles.bitmap(each, len(each)).tobytes() for each in sets]
+    sizes = np.array([len(each) for each in sets])
+    assert shingles.may_link(signatures, sizes, 80).tolist() == [True, True, False, False]
+
+
 @pytest.mark.parametrize(
     "settings",
     [JaccardSettings(), JaccardSettings(words=2, percent=70, tile_documents=16, max_common=40)],
