@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from branchcast.errors import NoTrainingRowsError
 from branchcast.functions.numbers import or_zero, quotient
-from branchcast.models.block_forest import BlockForest
+from branchcast.models.city_forest import score_by_city
 from branchcast.models.features import LABEL
 from branchcast.models.forest import report_settings, score_forest, train_forest
 from branchcast.operators.panel import DemandPanel
@@ -77,11 +77,11 @@ def city_holdout(holdout: Holdout, settings: ForestSettings) -> DataFrame:
     """The held-out rows as predicted by a forest that has seen only their own city."""
     earlier = holdout.earlier
     report_settings(earlier, settings)
-    forests = BlockForest(earlier, settings, per=["city"])
+    scored = score_by_city(earlier.training_table(), holdout.rows(), settings)
     sizes = earlier.located_series.groupBy("city").agg(
         (F.count("*") * earlier.training_hours).alias("city_training_rows")
     )
-    scored = forests.score(join_skewed(holdout.rows(), sizes, ["city"]))
+    scored = join_skewed(scored, materialize(sizes), ["city"])
     return scored.select(*OBSERVATION, "city_training_rows", "raw_prediction")
 
 

@@ -3,46 +3,51 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 
-from branchcast.errors import SettingsError
 from branchcast.functions.dates import monday_of
 from branchcast.functions.hours import HOURS_PER_DAY
-from branchcast.models.block_forest import BlockForest
 from branchcast.models.features import FEATURES, LABEL, with_features
 from branchcast.operators.horizon import with_rounded_prediction
 from branchcast.operators.panel import DemandPanel
 from branchcast.settings import ForestSettings
 
-MAX_MODEL_NODES = 2_000_000
-MAX_BINS = 1024
+MLLIB_MAX_DEPTH = 30
+# MLlib finds split points in a sample of bins squared rows, and holds that number in 32 bits.
+MLLIB_MAX_EXACT_BINS = 46_340
 
 log = logging.getLogger(__name__)
 
 
-def is_compact(settings: ForestSettings) -> bool:
-    """Whether the settings bound the forest to a size that can be sent to every executor."""
-    depth = settings.max_depth
-    return depth is not None and settings.trees * 2 ** (depth + 1) <= MAX_MODEL_NODES
+def as_mllib_grows(settings: ForestSettings) -> ForestSettings:
+    """The settings within MLlib's limit on depth. Lowering them is logged."""
+    if settings.max_depth is not None and settings.max_depth <= MLLIB_MAX_DEPTH:
+        return settings
+    log.warning("Lowering the depth to %d, the most that MLlib grows", MLLIB_MAX_DEPTH)
+    return replace(settings, max_depth=MLLIB_MAX_DEPTH)
 
 
 def tree_parameters(panel: DemandPanel, settings: ForestSettings) -> dict[str, object]:
     """MLlib's parameters for a tree.
 
     With MLlib's default of 32 bins no split could tell neighbouring branches apart, so there is
-    a bin per value of the richest feature, up to ``MAX_BINS``.
+    a bin per value of the richest feature.
     """
     n_branches = panel.n_series // panel.n_services
     n_weeks = panel.week_of(panel.trained_through.date())
+    bins = max(n_branches, panel.n_services, n_weeks, HOURS_PER_DAY) + 1
+    if bins > MLLIB_MAX_EXACT_BINS:
+        log.warning("MLlib may not tell all of %d feature values apart", bins - 1)
     return {
         "labelCol": LABEL,
         "maxDepth": settings.max_depth,
         "minInstancesPerNode": settings.min_leaf_rows,
-        "maxBins": min(MAX_BINS, max(n_branches, panel.n_services, n_weeks, HOURS_PER_DAY) + 1),
+        "maxBins": bins,
+        "cacheNodeIds": True,
         "seed": settings.seed,
     }
 
@@ -78,13 +83,9 @@ class Forest:
 
 
 def train_forest(panel: DemandPanel, settings: ForestSettings) -> Forest:
-    """Fit a compact forest to the whole training table with MLlib."""
-    if not is_compact(settings):
-        raise SettingsError(
-            f"a forest that is kept as one model may have {MAX_MODEL_NODES} nodes; "
-            f"set max_depth or lower it for {settings.describe()}"
-        )
-    training = with_features(panel.training_table())
+    """Fit one forest to the whole training table with MLlib. The driver must hold all its nodes."""
+    training = with_features(panel.training_table(repeatable=True))
+    settings = as_mllib_grows(settings)
     report_settings(panel, settings)
     estimator = RandomForestRegressor(
         numTrees=settings.trees,
@@ -97,14 +98,8 @@ def train_forest(panel: DemandPanel, settings: ForestSettings) -> Forest:
 
 
 def score_forest(panel: DemandPanel, rows: DataFrame, settings: ForestSettings) -> DataFrame:
-    """Learn from the panel and add ``raw_prediction`` to ``rows``.
-
-    A compact forest is fitted by MLlib and broadcast. Any other is grown in blocks.
-    """
-    if is_compact(settings):
-        return train_forest(panel, settings).score(rows)
-    report_settings(panel, settings)
-    return BlockForest(panel, settings).score(rows)
+    """Learn from the panel and add ``raw_prediction`` to ``rows``."""
+    return train_forest(panel, settings).score(rows)
 
 
 def forest_week(panel: DemandPanel, settings: ForestSettings) -> DataFrame:

@@ -13,7 +13,7 @@ from branchcast.schemas import SERIES
 from branchcast.sources.scratch import materialize
 
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
-LARGEST_MISS = 100.0
+QUANTILE_ACCURACY = 100_000
 
 
 def with_expectation(days: DataFrame) -> DataFrame:
@@ -33,14 +33,13 @@ def with_expectation(days: DataFrame) -> DataFrame:
 def miss_quantiles(days: DataFrame) -> DataFrame:
     """Per band, the quantiles of the miss in units of noise.
 
-    Misses are rounded and clipped, so that the exact percentile tracks a bounded set of values.
+    A sketch keeps the state of a band bounded; its error in rank is ``1 / QUANTILE_ACCURACY``.
     """
-    miss = F.rint((F.col("order_count") - F.col("expected")) / F.col("noise") * 100) / 100
-    clipped = F.greatest(F.least(miss, F.lit(LARGEST_MISS)), F.lit(-LARGEST_MISS))
+    miss = (F.col("order_count") - F.col("expected")) / F.col("noise")
     return (
         days.where(F.col("expected").isNotNull())
         .groupBy("band")
-        .agg(F.percentile(clipped, list(QUANTILES.values())).alias("misses"))
+        .agg(F.percentile_approx(miss, list(QUANTILES.values()), QUANTILE_ACCURACY).alias("misses"))
     )
 
 

@@ -2,78 +2,58 @@
 
 from __future__ import annotations
 
-import math
-from bisect import bisect
-from itertools import accumulate
+from itertools import batched
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from branchcast.functions.numbers import constant_array, quotient
-from branchcast.models.block_forest import BlockForest
+from branchcast.functions.numbers import or_zero, quotient
+from branchcast.models.bootstrap import draws
 from branchcast.models.evaluation import OBSERVATION, with_r2
-from branchcast.models.features import FEATURES, with_features
-from branchcast.models.forest import is_compact, report_settings, tree_parameters
+from branchcast.models.features import with_features
+from branchcast.models.forest import as_mllib_grows, report_settings, tree_parameters
 from branchcast.operators.panel import DemandPanel
 from branchcast.session import run_concurrently
 from branchcast.settings import ForestSettings
 from branchcast.sources.scratch import materialize
 
-LOTS = 4096
+TREES_AT_ONCE = 20
 
 
-def poisson_lots(rate: float) -> list[int]:
-    """``LOTS`` equally likely counts that follow a Poisson distribution."""
-    limits = list(accumulate(math.exp(-rate) * rate**k / math.factorial(k) for k in range(12)))
-    return [bisect(limits, (lot + 0.5) / LOTS) for lot in range(LOTS)]
+def _with_vote(
+    rows: DataFrame, tree: int, model: DecisionTreeRegressionModel, settings: ForestSettings
+) -> DataFrame:
+    """Add one tree's predictions to the running totals of the rows that its sample lacks."""
+    vote = F.when(draws(tree, settings) == 0, F.col("prediction"))
+    totals = {
+        "oob_trees": F.col("oob_trees") + F.isnotnull("vote").cast("int"),
+        "oob_total": F.col("oob_total") + or_zero("vote"),
+    }
+    return model.transform(rows).withColumn("vote", vote).withColumns(totals).select(*rows.columns)
 
 
-def with_samples(rows: DataFrame, settings: ForestSettings) -> DataFrame:
-    """Add ``draws_0``, ``draws_1`` and so on: how often each tree's sample holds the row.
+def out_of_bag_score(panel: DemandPanel, settings: ForestSettings) -> DataFrame:
+    """Every training row as predicted by the trees whose samples lack it, with their ``r2``.
 
-    A hash of the row's key picks the lot, so no task's retry changes it.
+    MLlib's forest hides its samples, so its trees are fitted singly to known ones. They vote and
+    are dropped a few at a time, which keeps the plan and the driver small for any number of trees.
     """
-    lots = constant_array(poisson_lots(settings.sample_fraction), "int")
-    key = F.xxhash64(F.lit(settings.seed), "city", *FEATURES)
-    return rows.withColumns(
-        {
-            f"draws_{tree}": F.get(lots, F.pmod(F.hash(key, F.lit(tree)), F.lit(LOTS)))
-            for tree in range(settings.trees)
-        }
-    )
-
-
-def _compact_out_of_bag(panel: DemandPanel, settings: ForestSettings) -> DataFrame:
-    """MLlib's forest hides its samples, so the same trees are fitted singly to known samples."""
-    rows = with_features(materialize(with_samples(panel.training_table(), settings)))
+    training = materialize(panel.training_table(repeatable=True))
+    settings = as_mllib_grows(settings)
+    report_settings(panel, settings)
 
     def fit(tree: int) -> DecisionTreeRegressionModel:
-        draws = f"draws_{tree}"
-        estimator = DecisionTreeRegressor(
-            weightCol=draws, predictionCol=f"tree_{tree}", **tree_parameters(panel, settings)
-        )
-        return estimator.fit(rows.where(F.col(draws) > 0))
-
-    models = run_concurrently(panel.spark, fit, range(settings.trees))
-    votes = (F.when(F.col(m.getWeightCol()) == 0, F.col(m.getPredictionCol())) for m in models)
-    return (
-        PipelineModel(models)
-        .transform(rows)
-        .withColumn("votes", F.array_compact(F.array(*votes)))
-        .withColumn("oob_trees", F.size("votes"))
-        .withColumn("oob_total", F.aggregate("votes", F.lit(0.0), lambda total, vote: total + vote))
-    )
-
-
-def out_of_bag_score(panel: DemandPanel, settings: ForestSettings) -> DataFrame:
-    """Every training row as predicted by the trees whose samples lack it, with their ``r2``."""
-    report_settings(panel, settings)
-    if is_compact(settings):
-        scored = _compact_out_of_bag(panel, settings)
-    else:
-        scored = BlockForest(panel, settings).out_of_bag()
+        sample = training.withColumn("draws", draws(tree, settings)).where(F.col("draws") > 0)
+        estimator = DecisionTreeRegressor(weightCol="draws", **tree_parameters(panel, settings))
+        return estimator.fit(with_features(sample))
+
+    scored = training.withColumns({"oob_trees": F.lit(0), "oob_total": F.lit(0.0)})
+    for trees in batched(range(settings.trees), TREES_AT_ONCE):
+        scored = with_features(scored)
+        for tree, model in zip(trees, run_concurrently(panel.spark, fit, trees)):
+            scored = _with_vote(scored, tree, model, settings)
+        scored = materialize(scored.drop("features"))
     scored = scored.select(
         *OBSERVATION,
         "oob_trees",

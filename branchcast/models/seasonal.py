@@ -20,6 +20,16 @@ def _times_trained(panel: DemandPanel) -> Column:
     return F.ceil(hours_left / HOURS_PER_WEEK)
 
 
+def _mean_label_week(panel: DemandPanel) -> DataFrame:
+    """Labels with fractions are averaged to six decimals, so float noise cannot decide a tie."""
+    slot = [*BRANCH_SERVICE, "weekday", "hour"]
+    means = panel.training_table().groupBy(*slot).agg(F.avg("order_count").alias("raw_prediction"))
+    hours = panel.first_week_hours().join(means, slot, "left")
+    return with_rounded_prediction(
+        hours.withColumn("raw_prediction", F.round(or_zero("raw_prediction"), 6))
+    )
+
+
 def seasonal_mean_week(panel: DemandPanel) -> DataFrame:
     """Predict the first week by the mean training count of each branch, service, weekday and hour.
 
@@ -27,6 +37,8 @@ def seasonal_mean_week(panel: DemandPanel) -> DataFrame:
     Empty hours only enlarge its denominator, which the calendar gives, so the zero-filled
     training table is never built.
     """
+    if panel.labels is not None:
+        return _mean_label_week(panel)
     listings = (
         panel.branches.where(F.col("city").isNotNull())
         .groupBy("branch_id")

@@ -37,6 +37,7 @@ from branchcast.settings import RunSettings
 from branchcast.sources.scratch import materialize
 
 CALENDAR_COLUMNS = ["iso_year", "iso_week", "weekday", "hour", "week_index"]
+TRAINING_COLUMNS = [*SERIES, "hour_ts", *CALENDAR_COLUMNS, "order_count"]
 HOURS_PER_TASK = 2_000_000
 MIN_TASKS = 8
 
@@ -101,6 +102,7 @@ class DemandPanel:
         n_services: The network's services.
         n_series: Rows of ``series``.
         n_located_series: Series with a city, which are the ones that models learn from.
+        labels: A training table that models and trends use in place of the counted one.
     """
 
     run: RunSettings
@@ -112,6 +114,7 @@ class DemandPanel:
     n_services: int
     n_series: int
     n_located_series: int
+    labels: DataFrame | None = None
 
     @classmethod
     def from_orders(cls, orders: DataFrame, lookup: DataFrame, run: RunSettings) -> DemandPanel:
@@ -143,9 +146,10 @@ class DemandPanel:
         """The same orders as seen by a run on another date, without counting them again."""
         return replace(self, run=self.run.on(run_date))
 
-    def with_series(self, series: DataFrame) -> DemandPanel:
-        """The same panel with further columns on its series, which its rows then carry."""
-        return replace(self, series=series)
+    def with_labels(self, training: DataFrame, label: str) -> DemandPanel:
+        """The same panel, learning from column ``label`` of a stored copy of its training table."""
+        labels = training.withColumn("order_count", F.col(label)).select(*TRAINING_COLUMNS)
+        return replace(self, labels=labels)
 
     @property
     def spark(self) -> SparkSession:
@@ -232,20 +236,36 @@ class DemandPanel:
         self.require_training_rows()
         return self.series_days(max(first or date.min, self.first_day), self.trained_through.date())
 
-    def training_table(self, first: date | None = None) -> DataFrame:
+    def training_table(self, first: date | None = None, repeatable: bool = False) -> DataFrame:
         """The hours before the run date, optionally from ``first`` on, with calendar features.
 
-        Which task holds which row, and in what order, depends on the data alone. MLlib draws
-        bootstrap samples by position, so this is what makes a forest repeatable on any cluster
-        and after any lost task.
+        Args:
+            repeatable: Spend a shuffle so that the data alone decides which task holds which row,
+                and in what order. MLlib draws bootstrap samples by position, so this is what makes
+                a forest the same on any cluster and after any lost task.
         """
-        days = (
-            self.training_days(first)
-            .repartition(_tasks_for(self.training_rows), *SERIES, "ready_date")
-            .sortWithinPartitions(*SERIES, "ready_date")
-        )
-        return self.fill_hours(days, self.trained_through).select(
-            *SERIES, "hour_ts", *CALENDAR_COLUMNS, "order_count"
+
+        def laid_out(rows: DataFrame, *key: str) -> DataFrame:
+            if not repeatable:
+                return rows
+            return rows.repartition(_tasks_for(self.training_rows), *key).sortWithinPartitions(*key)
+
+        if self.labels is not None:
+            is_due = F.to_date("hour_ts").between(first or self.first_day, self.run.day(-1))
+            return laid_out(self.labels.where(is_due), *SERIES, "hour_ts")
+        days = laid_out(self.training_days(first), *SERIES, "ready_date")
+        return self.fill_hours(days, self.trained_through).select(*TRAINING_COLUMNS)
+
+    def past_weeks(self) -> DataFrame:
+        """Rows whose ``order_count`` adds up to the labels of each series and ``week_index``."""
+        if self.labels is not None:
+            return self.training_table()
+        week = week_index("ready_date", self.first_day).alias("week_index")
+        return (
+            self.past_days.groupBy(*BRANCH_SERVICE, week)
+            .agg(F.sum("day_count").alias("week_count"))
+            .join(self.branches, "branch_id")
+            .withColumn("order_count", F.col("week_count") * F.col("lookup_rows"))
         )
 
     def first_week_days(self) -> DataFrame:

@@ -7,13 +7,15 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from branchcast.functions.dates import date_range, week_index
+from branchcast.functions.dates import date_range
 from branchcast.functions.numbers import constant_array, exact, or_zero, quotient
 from branchcast.operators.horizon import repeat_weekly
 from branchcast.operators.panel import DemandPanel
-from branchcast.schemas import BRANCH_SERVICE, CITY_SERVICE
+from branchcast.schemas import CITY_SERVICE, DOUBLE
 
 CITY_WEEK = [*CITY_SERVICE, "week_index"]
+# Totals with fractions are fitted as whole numbers of such parts of an order.
+PARTS_PER_ORDER = 10**12
 
 
 def week_calendar(panel: DemandPanel) -> Counter[int]:
@@ -26,14 +28,7 @@ def week_calendar(panel: DemandPanel) -> Counter[int]:
 
 def blend_history(panel: DemandPanel, predicted_days: DataFrame) -> DataFrame:
     """Each series' past weeks, followed by its first predicted days as if they had happened."""
-    past = (
-        panel.past_days.groupBy(
-            *BRANCH_SERVICE, week_index("ready_date", panel.first_day).alias("week_index")
-        )
-        .agg(F.sum("day_count").alias("week_count"))
-        .join(panel.branches, "branch_id")
-        .select(*CITY_WEEK, (F.col("week_count") * F.col("lookup_rows")).alias("order_count"))
-    )
+    past = panel.past_weeks().select(*CITY_WEEK, "order_count")
     ahead = repeat_weekly(predicted_days, panel.run.day(panel.run.blend_days - 1)).select(
         *CITY_WEEK, F.col("base_forecast").alias("order_count")
     )
@@ -67,11 +62,12 @@ def complete_weeks(weekly: DataFrame) -> DataFrame:
     return weekly.where("is_complete")
 
 
-def solve_lines(sums: DataFrame) -> DataFrame:
+def solve_lines(sums: DataFrame, parts: int = 1) -> DataFrame:
     """Add the least-squares line to rows of ``n_weeks`` and ``sum_x``, ``_xx``, ``_y``, ``_xy``.
 
     Growth depends on whether a trend is exactly zero, which floats cannot tell. So the line is
-    also kept in integers, as ``(level + rise * week_index) / scale``.
+    also kept in integers, as ``(level + rise * week_index) / scale``. The sums count
+    ``parts`` for each order.
     """
     n, x, xx, y, xy = (exact(F.col(c)) for c in ("n_weeks", "sum_x", "sum_xx", "sum_y", "sum_xy"))
     is_single = F.col("n_weeks") == 1
@@ -79,7 +75,7 @@ def solve_lines(sums: DataFrame) -> DataFrame:
         {
             "level": F.when(is_single, y).otherwise(y * xx - x * xy),
             "rise": n * xy - x * y,
-            "scale": F.when(is_single, 1).otherwise(n * xx - x * x),
+            "scale": F.when(is_single, 1).otherwise(n * xx - x * x) * parts,
         }
     ).withColumns(
         {
@@ -91,7 +87,8 @@ def solve_lines(sums: DataFrame) -> DataFrame:
 
 def fit_trends(weekly: DataFrame) -> DataFrame:
     """The line through the complete weeks of every city and service, in one aggregation."""
-    x, y = F.col("week_index").cast("long"), F.col("total_orders")
+    parts = PARTS_PER_ORDER if weekly.schema["total_orders"].dataType == DOUBLE else 1
+    x, y = F.col("week_index").cast("long"), exact(F.col("total_orders") * parts)
     return solve_lines(
         complete_weeks(weekly)
         .groupBy(*CITY_SERVICE)
@@ -100,8 +97,9 @@ def fit_trends(weekly: DataFrame) -> DataFrame:
             F.sum(x).alias("sum_x"),
             F.sum(x * x).alias("sum_xx"),
             F.sum(y).alias("sum_y"),
-            F.sum(exact(y) * x).alias("sum_xy"),
-        )
+            F.sum(y * x).alias("sum_xy"),
+        ),
+        parts,
     )
 
 

@@ -15,9 +15,9 @@ from branchcast.sources.tables import ParquetHistory
 # Fixed dates keep a query's result the same from day to day; pass ``run`` for any other.
 RUN = RunSettings(run_date=date(2021, 1, 15), since=date(2020, 9, 21))
 
-# Both are far smaller than the jobs' default of 600 trees of unlimited depth, to answer in seconds.
-QUICK_FOREST = ForestSettings(trees=10, max_depth=10)
-FULL_DEPTH_FOREST = ForestSettings(trees=30)
+# Both are far smaller than the jobs' default of 600 trees of full depth, which needs a cluster.
+QUICK_FOREST = ForestSettings(trees=10, max_depth=12)
+FULL_DEPTH_FOREST = ForestSettings(trees=3)
 
 
 def load_panel(spark: SparkSession, data_dir: str, run: RunSettings) -> DemandPanel:

@@ -1,20 +1,23 @@
-"""Both kinds of forest on a planted pattern, with odd rows around it."""
+"""Forests on a planted pattern, with odd rows around it."""
 
 import json
 import logging
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 from functools import partial
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
-from branchcast import ForestSettings, ModelError, RunSettings, SettingsError
+from branchcast import ForestSettings, ModelError, RunSettings
 from branchcast.analytics.backtests import replay_runs
 from branchcast.models import evaluation
-from branchcast.models.block_forest import BlockForest
+from branchcast.models.bootstrap import draws, poisson_limits
+from branchcast.models.city_forest import score_by_city
 from branchcast.models.evaluation import Holdout
-from branchcast.models.forest import forest_week, is_compact, train_forest
+from branchcast.models.features import FEATURES
+from branchcast.models.forest import forest_week, train_forest
 from branchcast.models.leaderboard import leaderboard
 from branchcast.models.out_of_bag import out_of_bag_score
 from branchcast.models.saved import load_forest, save_forest, saved_forest_week
@@ -38,6 +41,12 @@ def planted(branch, service, weekday, hour):
     return branch * service * (9 <= hour) * (hour <= 18) * (1 + (weekday > 5))
 
 
+def counted_panel(spark, counts, lookup):
+    return DemandPanel.from_days(
+        pack_days(frame(spark, counts, COUNTS)), frame(spark, lookup, BRANCH_CITIES), RUN
+    )
+
+
 def planted_panel(spark, extra=()):
     hours = [datetime(2024, 1, 1) + timedelta(hours=n) for n in range(6 * 168)]
     counts = [
@@ -48,9 +57,7 @@ def planted_panel(spark, extra=()):
         if 9 <= time.hour <= 18
     ]
     counts += [(6, 1, datetime(2024, 2, 20, 9), 1), *extra]
-    return DemandPanel.from_days(
-        pack_days(frame(spark, counts, COUNTS)), frame(spark, LOOKUP, BRANCH_CITIES), RUN
-    )
+    return counted_panel(spark, counts, LOOKUP)
 
 
 @pytest.fixture(scope="module")
@@ -69,23 +76,41 @@ def forest(panel):
     return train_forest(panel, COMPACT)
 
 
-def test_only_a_bounded_forest_counts_as_compact(panel):
-    assert is_compact(ForestSettings(trees=600, max_depth=10))
-    assert not is_compact(ForestSettings(trees=600, max_depth=20))
-    with pytest.raises(SettingsError, match="max_depth"):
-        train_forest(panel, ForestSettings())
+def test_unlimited_depth_is_lowered_aloud_and_serves_every_use(spark, panel, tmp_path, caplog):
+    deep = train_forest(panel, ForestSettings(trees=2))
+    assert "Lowering the depth to 30" in caplog.text
+    assert sum(deep.importances().values()) == pytest.approx(1)
+    save_forest(spark, deep, str(tmp_path))
+    assert load_forest(spark, str(tmp_path)).settings.max_depth == 30
+
+
+def test_thousands_of_branches_are_told_apart(spark):
+    branches, hours = range(3000), [datetime(2024, 2, 11, hour) for hour in range(16)]
+    counts = [(branch, 1, time, branch) for branch in branches for time in hours]
+    wide = counted_panel(spark, counts, [(branch, "Arden") for branch in branches])
+    week = forest_week(wide, ForestSettings(trees=1, sample_fraction=1.0))
+    assert bag(week.select("branch_id", "predicted").distinct()) == bag(zip(branches, branches))
+
+
+def test_a_branch_in_two_cities_learns_from_both(spark):
+    hours = [datetime(2024, 1, 1) + timedelta(hours=n) for n in range(6 * 168)]
+    lookup = [(1, "Arden")] * 3 + [(1, "Brook")]
+    split = counted_panel(spark, [(1, 1, time, 10) for time in hours], lookup)
+    week = pandas_of(forest_week(split, replace(DEEP, min_leaf_rows=200)))
+    assert week.raw_prediction.between(19, 21).all()
 
 
 @BOTH
 def test_the_pattern_is_recovered(panel, settings, caplog):
     with caplog.at_level(logging.WARNING):
         week = pandas_of(forest_week(panel, settings))
-    assert settings.describe() in caplog.text
+    assert replace(settings, max_depth=settings.max_depth or 30).describe() in caplog.text
     assert len(week) == 7 * 2 * 168
     assert week.raw_prediction.between(0, 16).all()
     known = week[week.branch_id <= 4]
     truth = planted(known.branch_id, known.service_type_id, known.weekday, known.hour)
     assert (known.predicted == truth).mean() > 0.99
+    assert week[week.branch_id == 6].predicted.sum() == 0
     slots = week.groupby(["branch_id", "service_type_id", "forecast_date", "hour"])
     assert slots.raw_prediction.nunique().max() == 1
 
@@ -102,20 +127,11 @@ def test_predictions_do_not_depend_on_the_session(spark, spiked, settings, parti
 
 def test_scoring_one_week_equals_scoring_the_whole_horizon(spiked):
     week = spiked.first_week_hours()
-    for model in (train_forest(spiked, COMPACT), BlockForest(spiked, DEEP)):
+    for model in (train_forest(spiked, COMPACT), train_forest(spiked, DEEP)):
         repeated = repeat_weekly(model.score(week), RUN.last_day)
         assert bag(repeated) == bag(model.score(repeat_weekly(week, RUN.last_day)))
 
 
-def test_many_small_blocks_recover_the_pattern_too(panel):
-    blocks = BlockForest(panel, DEEP, rows_per_block=3 * panel.training_hours)
-    week = pandas_of(blocks.score(panel.first_week_hours()))
-    known = week[week.branch_id <= 4]
-    assert len(week) == 7 * 2 * 168 and week.raw_prediction.notna().all()
-    truth = planted(known.branch_id, known.service_type_id, known.weekday, known.hour)
-    assert (known.raw_prediction.round() == truth).mean() > 0.99
-
-
 @BOTH
 def test_held_out_counts_do_not_reach_the_forest(panel, spiked, settings):
     calm, wild = (evaluation.holdout_score(Holdout(p), settings) for p in (panel, spiked))
@@ -152,6 +168,43 @@ def test_a_city_forest_sees_only_its_city(spark, panel):
     assert peaks[:2] == (8, 12) and peaks[2] > 16 and peaks[3] == 0
 
 
+def test_a_large_city_is_fitted_as_one(spark):
+    """No split is allowed, so every prediction is the mean of all the rows that were fitted."""
+    ends = [datetime(2024, 1, 1), datetime(2024, 2, 11, 23)]
+    counts = [(branch, 1, time, 1) for branch in range(130) for time in ends]
+    counts += [(129, 1, ends[0] + timedelta(hours=n), 130) for n in range(840)]
+    city = counted_panel(spark, counts, [(branch, "Arden") for branch in range(130)])
+    scored = evaluation.city_holdout(Holdout(city), ForestSettings(trees=3, min_leaf_rows=60_000))
+    ((rows, prediction),) = scored.select("city_training_rows", "raw_prediction").distinct().collect()
+    assert rows == 130 * 840 > 100_000
+    assert prediction == pytest.approx(1, abs=0.08)
+
+
+def test_city_trees_equal_those_of_an_exhaustive_search(spark):
+    def spread(rows):
+        return ((rows.order_count - rows.order_count.mean()) ** 2).sum()
+
+    def predict(rows, asked, depth):
+        cuts = [(f, (a + b) / 2) for f in FEATURES for a, b in pairwise(sorted(set(rows[f])))]
+        if depth == 0 or not cuts:
+            return rows.order_count.mean()
+        name, cut = min(cuts, key=lambda c: sum(spread(g) for _, g in rows.groupby(rows[c[0]] <= c[1])))
+        return predict(rows[(rows[name] <= cut) == (asked[name] <= cut)], asked, depth - 1)
+
+    values = [F.pmod(F.hash("id", F.lit(name)), F.lit(4)).alias(name) for name in FEATURES]
+    label = F.pmod(F.hash("id"), F.lit(100_000)).alias("order_count")
+    rows = spark.range(400).select("id", (F.col("id") % 2).cast("string").alias("city"), *values, label)
+    settings = ForestSettings(trees=1, max_depth=2)
+    sample = pandas_of(rows.withColumn("draws", draws(0, settings)))
+    sample = sample.loc[sample.index.repeat(sample.draws)].reset_index()
+    for row in score_by_city(rows, rows.where("id < 12"), settings).collect():
+        assert row.raw_prediction == pytest.approx(predict(sample[sample.city == row.city], row, 2))
+
+
+def test_the_poisson_tail_is_not_cut():
+    assert sum(1 - limit for limit in poisson_limits(0.8)) == pytest.approx(0.8, abs=1e-13)
+
+
 def test_importance_goes_to_the_features_that_matter(panel):
     rows = evaluation.feature_importance(panel, COMPACT).orderBy("importance_rank").collect()
     assert (rows[0].feature, rows[-1].feature) == ("hour", "week_index")
