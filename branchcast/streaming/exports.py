@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from branchcast.jobs.exports import ExportLoader
 from branchcast.operators.exports import load_report
+from branchcast.operators.skew import join_skewed
 from branchcast.schemas import BIGINT, LOCAL_TIME, TEXT, schema_of
+from branchcast.sources.scratch import materialize
 from branchcast.sources.tables import Table
 from branchcast.streaming.job import StreamJob
 
+BYTE_ORDER_MARK = "\ufeff"
 FILE_LINES = schema_of(file_name=TEXT, raw_line=TEXT)
 LOAD_REPORT = schema_of(
     file_name=TEXT,
@@ -23,24 +26,37 @@ LOAD_REPORT = schema_of(
 )
 
 
-def landed_lines(
-    spark: SparkSession,
-    folder: str,
-    files_per_batch: int | None = None,
-    line_end: str | None = None,
-) -> DataFrame:
-    """A stream of ``file_name`` and ``raw_line`` from the UTF-8 text files that land in ``folder``.
-
-    Args:
-        line_end: By default a line ends at CR, LF or both.
-    """
-    reader = spark.readStream
+def landed_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the UTF-8 text files that land in or below ``folder``, cut at line feeds."""
+    reader = spark.readStream.option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # Spark reports names percent-encoded, and its decoder would read a plus sign as a space.
     encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return reader.text(folder, lineSep=line_end).select(
-        F.url_decode(encoded).alias("file_name"), F.col("value").alias("raw_line")
+    return reader.text(folder, lineSep="\n").select(
+        F.url_decode(encoded).alias("file_name"),
+        "value",
+        *(f"_metadata.{name}" for name in ("file_path", "file_size", "file_block_start")),
+    )
+
+
+def as_written(landed: DataFrame) -> DataFrame:
+    """``file_name`` and ``raw_line`` for a batch of ``landed_lines``. CR, LF or both end a line.
+
+    Spark drops a file's byte-order mark, which a load from a table of lines would see. It is put
+    back wherever the lines add up to three bytes less than their file, or to two if the last one
+    has no line feed.
+    """
+    numbered = materialize(landed.withColumn("line", F.monotonically_increasing_id()))
+    files = numbered.groupBy("file_path").agg(
+        F.min(F.when(F.col("file_block_start") == 0, F.col("line"))).alias("line"),
+        (F.max("file_size") - F.sum(F.octet_length("value") + 1)).alias("lost_bytes"),
+    )
+    marked = materialize(files.where(F.col("lost_bytes").isin(2, 3)).drop("file_path"))
+    whole = F.concat_ws("", F.when(F.isnotnull("lost_bytes"), BYTE_ORDER_MARK), "value")
+    lines = F.split(F.regexp_replace(whole, r"\r\z", ""), r"\r")
+    return join_skewed(numbered, marked, ["line"], "left").select(
+        "file_name", F.explode(lines).alias("raw_line")
     )
 
 
@@ -53,9 +69,11 @@ class ExportIngestJob(StreamJob):
         self.report = Table(spark, f"{folder}/report", LOAD_REPORT)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        self.loader.load(rows, batch)
-        if not self.report.has_batch(batch):
-            self.report.append(load_report(rows), batch)
+        if self.report.has_batch(batch):
+            return
+        lines = as_written(rows)
+        self.loader.load(lines, batch)
+        self.report.append(load_report(lines), batch)
 
     def result(self) -> DataFrame:
         return self.report.read()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -29,6 +30,9 @@ DRIFT_CHECKS = schema_of(
     finding=TEXT,
     run_rows=BIGINT,
 )
+LONGEST_SILENCE = timedelta(days=31)
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -50,13 +54,15 @@ class DriftRule:
 class RetrainingJob(StreamJob):
     """Checks the forecast after every batch of orders and publishes a new run if it has drifted.
 
-    Today, for this job, is the latest day on which an order of the batch was recorded. The forest
-    learns from the counts of all batches so far, and no day gets a second run. The result has a
-    row per check; ``run_rows`` is the size of the run that answers it, or 0 if none was needed.
+    Today, for this job, is the latest day on which any order so far was recorded, so it only moves
+    forward. A day more than ``LONGEST_SILENCE`` after all others is taken for a fault and logged.
+    The forest learns from the counts of all batches so far, and no day gets a second run. The
+    result has a row per batch; ``run_rows`` is the size of the run that answers it, or 0 if none
+    was needed. Until a first order has a recording time, the finding is ``no_clock``.
 
     Args:
-        run: Settings for the published runs. Its run date is the latest day that the job will
-            believe, so that one order with a wild recording time cannot move the clock.
+        run: Settings for the published runs. Any day up to its run date is believed, so a restart
+            with a later date gets the job over a long silence.
     """
 
     def __init__(
@@ -79,20 +85,30 @@ class RetrainingJob(StreamJob):
         if self.checks.has_batch(batch):
             return
         self.counts.add(HOUR.units(demand_orders(rows, self.run.since)), batch)
-        recorded = F.to_date("created_ts")
-        (today,) = rows.where(recorded <= self.run.run_date).agg(F.max(recorded)).first()
-        if today is None:
-            return
-        error = self._recent_error(today)
-        finding = self.rule.finding(error)
-        run_rows = self._retrain(today) if finding in ("no_forecast", "drifted") else 0
-        measured = error.forecast_total, error.actual_total, error.wape
-        check = batch, today, *measured, finding, run_rows
-        self.checks.append(small_table(self.spark, [check], DRIFT_CHECKS), batch)
+        today = self._advance_clock(rows)
+        outcome = (None, None, None, "no_clock", 0) if today is None else self._check(today)
+        self.checks.append(small_table(self.spark, [(batch, today, *outcome)], DRIFT_CHECKS), batch)
 
     def result(self) -> DataFrame:
         return self.checks.read()
 
+    def _advance_clock(self, rows: DataFrame) -> date | None:
+        """The clock is the date of the last check, so it survives restarts."""
+        (today,) = self.checks.read().agg(F.max("check_date")).first()
+        recorded = rows.select(F.to_date("created_ts")).dropna().distinct()
+        for (day,) in sorted(recorded.collect()):
+            if day - max(today or date.min, self.run.run_date) > LONGEST_SILENCE:
+                log.warning("Orders recorded on %s or later do not move the clock", day)
+                break
+            today = max(today or day, day)
+        return today
+
+    def _check(self, today: date) -> tuple:
+        error = self._recent_error(today)
+        finding = self.rule.finding(error)
+        run_rows = self._retrain(today) if finding in ("no_forecast", "drifted") else 0
+        return error.forecast_total, error.actual_total, error.wape, finding, run_rows
+
     def _recent_error(self, today: date) -> Row:
         """Demand without a forecast is missed in full, so new branches count as drift too."""
         days = date_range(today - timedelta(self.rule.days), today - timedelta(1))

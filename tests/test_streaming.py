@@ -152,7 +152,7 @@ def test_the_forest_is_retrained_only_when_demand_drifts(spark, state, landing,
         return [order(1, time, created=time) for time in times for _ in range(per_day)]
 
     history = ParquetHistory(spark, str(tmp_path / "history"))
-    run, lookup = RunSettings(date(2021, 3, 1), SINCE), frame(spark, [(1, "Arden")], BRANCH_CITIES)
+    run, lookup = RunSettings(date(2021, 1, 5), SINCE), frame(spark, [(1, "Arden")], BRANCH_CITIES)
     job = RetrainingJob(spark, state, run, lookup, history, ForestSettings(trees=3, max_depth=4))
     feed = Feed(job, landing, ORDERS)
     feed.deliver(steady(range(15), 4) + [order(None, None, created="2999-01-01")])
@@ -164,10 +164,34 @@ def test_the_forest_is_retrained_only_when_demand_drifts(spark, state, landing,
             (2, date(2021, 2, 2), 28, 70, 0.6, "drifted", 285),
         ]
     )
+    feed.deliver(steady([2], 1))
+    late_check = job.result().where("batch_id = 3").first()
+    assert late_check.check_date == date(2021, 2, 2)
     assert history.run_dates() == {date(2021, 1, 18), date(2021, 2, 2)}
     assert history.read().count() == 2 * 285
 
 
+def test_a_batch_without_recording_times_still_leaves_a_check(spark, state, landing, tmp_path):
+    history, lookup = ParquetHistory(spark, str(tmp_path / "history")), frame(spark, [], BRANCH_CITIES)
+    job = RetrainingJob(spark, state, RunSettings(date(2021, 1, 5), SINCE), lookup, history)
+    checks = Feed(job, landing, ORDERS).deliver([order(1, "2021-01-04 10:00")])
+    assert checks == bag([(0, None, None, None, None, "no_clock", 0)])
+
+
+def test_a_byte_order_mark_and_every_kind_of_line_end(spark, state, landing):
+    landing.mkdir()
+    # The lines are made up for the test.
+    files = {"a": "\ufeff1;;;;;\n2;;;;;\n", "b": "\ufeff3;;;;;", "c": "4;;;;;\r5;;;;;\r\n6;;;;;\r"}
+    for name, content in files.items():
+        (landing / name).write_bytes(content.encode())
+    job = ExportIngestJob(spark, state)
+    job.follow(landed_lines(spark, str(landing)))
+    assert bag(job.result().select("file_name", "n_lines")) == bag([("a", 2), ("b", 1), ("c", 3)])
+    assert bag(job.loader.quarantine.read()) == bag(
+        [("a", "\ufeff1;;;;;", "order_id"), ("b", "\ufeff3;;;;;", "order_id")]
+    )
+
+
 def test_a_replay_delivers_every_row_once_in_order_of_arrival(spark, state):
     class Recorder(StreamJob):
         batches = []
