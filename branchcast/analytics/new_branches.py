@@ -15,7 +15,7 @@ from branchcast.functions.dates import each_day, iso_weekday, midnight
 from branchcast.functions.numbers import or_zero
 from branchcast.operators.lookup import city_members
 from branchcast.operators.orders import demand_orders
-from branchcast.operators.skew import join_skewed, with_each_value
+from branchcast.operators.skew import join_skewed, spread, with_each_value
 from branchcast.schemas import BRANCH_SERVICE
 from branchcast.settings import RunSettings
 from branchcast.sources.scratch import materialize
@@ -57,6 +57,11 @@ def _footprints(members: DataFrame) -> DataFrame:
     )
 
 
+def meetings(new: DataFrame, peers: DataFrame) -> DataFrame:
+    """Match footprints by city. Each new one finds its peers in its own task, not in its city's."""
+    return join_skewed(spread(new, ["footprint"]), peers, ["city"])
+
+
 def _surplus_counts(places: DataFrame) -> DataFrame:
     """New and established footprints with several cities in common, and the ``surplus`` over one.
 
@@ -65,13 +70,12 @@ def _surplus_counts(places: DataFrame) -> DataFrame:
     """
     several = places.where(F.col("n_cities") > 1)
     peers = several.where(~F.col("is_new")).select(F.col("footprint").alias("peer"), "city")
-    new = several.where("is_new").join(peers.groupBy("city").count(), "city")
+    new = join_skewed(several.where("is_new"), materialize(peers.groupBy("city").count()), ["city"])
     crowded = new.groupBy("footprint").agg(F.max(F.struct("count", "city")).city.alias("crowded"))
     in_crowded = peers.select("peer", F.col("city").alias("crowded"), F.lit(1).alias("in_crowded"))
+    elsewhere = new.join(crowded, "footprint").where(F.col("city") != F.col("crowded"))
     return (
-        new.join(crowded, "footprint")
-        .where(F.col("city") != F.col("crowded"))
-        .join(peers, "city")
+        meetings(elsewhere, peers)
         .groupBy("footprint", "crowded", "peer")
         .agg(F.count("*").alias("elsewhere"))
         .join(in_crowded, ["peer", "crowded"], "left")
@@ -85,7 +89,7 @@ def _peer_totals(established: DataFrame, places: DataFrame) -> DataFrame:
     """Per new footprint and service, the measures summed over its peers, each taken once."""
     by_footprint = _totals(established, "footprint")
     by_city = _totals(by_footprint.join(places.where(~F.col("is_new")), "footprint"), "city")
-    counted = places.where("is_new").join(by_city, "city")
+    counted = join_skewed(places.where("is_new"), materialize(by_city), ["city"])
     overcounted = _surplus_counts(places).join(
         by_footprint.withColumnRenamed("footprint", "peer"), "peer"
     )
@@ -114,7 +118,7 @@ def new_branch_forecast(
 
     new = demand.where("is_new").select(*BRANCH_SERVICE, "footprint")
     new = join_skewed(new, materialize(in_city), ["footprint", "service_type_id"], "left")
-    new = join_skewed(new, in_network, ["service_type_id"])
+    new = join_skewed(new, materialize(in_network), ["service_type_id"])
     peers = F.coalesce("in_city", "in_network")
     orders_that_day = F.get(F.array(*(peers[day] for day in WEEKDAYS)), F.weekday("forecast_date"))
     return new.withColumn("forecast_date", each_day(run.run_date, run.last_day)).select(

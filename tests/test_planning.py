@@ -6,10 +6,11 @@ from fractions import Fraction
 
 import pytest
 
+from branchcast.analytics.new_branches import meetings
 from branchcast.analytics.planning import apportion
 from branchcast.plans import demand, demand_sql
 from branchcast.schemas import BIGINT, INT, TEXT, schema_of
-from tests.support import assert_matches_sql, frame, order, write_folder
+from tests.support import bag, assert_matches_sql, frame, order, write_folder
 
 MEMBERS = schema_of(branch_id=BIGINT, city=TEXT, service_type_id=INT, recent_orders=BIGINT)
 TOTALS = schema_of(city=TEXT, service_type_id=INT, week_index=INT, city_total=BIGINT)
@@ -74,3 +75,10 @@ def test_pooling_branches_by_span_leaves_the_index_unchanged(spark, tangled_dir)
 def test_without_established_branches_there_is_no_forecast(spark, tmp_path):
     folder = write_folder(tmp_path, delivery_orders=[order(1, "2021-01-04 10:00")])
     assert demand.new_branch_forecast(spark, folder).isEmpty()
+
+
+def test_new_branches_of_one_city_meet_their_peers_in_many_tasks(spark):
+    new = spark.range(400).coalesce(1).selectExpr("id AS footprint", "'Arden' AS city")
+    peers = spark.range(50).selectExpr("id AS peer", "'Arden' AS city")
+    tasks = bag(meetings(new, peers).selectExpr("spark_partition_id()"))
+    assert tasks.total() == 400 * 50 and max(tasks.values()) < tasks.total() / 4
