@@ -26,7 +26,11 @@ from branchcast.schemas import (
     schema_of,
 )
 from branchcast.sources.scratch import materialize
-from branchcast.sources.tables import Table
+from branchcast.sources.tables import NO_PARTITION, Table
+
+# Neighbouring ids share a bucket, since a feed mostly concerns recent orders. Stored journals
+# depend on both numbers.
+IDS_PER_STRIPE, JOURNAL_BUCKETS = 32_768, 256
 
 
 @dataclass(frozen=True)
@@ -68,7 +72,7 @@ class CountTable(Table):
     """Order counts per branch, service and period, partitioned by week."""
 
     def __init__(self, spark: SparkSession, path: str, grain: Grain) -> None:
-        super().__init__(spark, path, grain.schema, week_start(grain.column))
+        super().__init__(spark, path, grain.schema, week_start(grain.column), rebalance=True)
         self.grain = grain
 
     def add(self, counts: DataFrame, batch: int, weeks: list[str] | None = None) -> None:
@@ -93,53 +97,67 @@ class NetDemand:
     entries. Old and repeated changes post nothing, so feeds may overlap and come in any order,
     and a stop between the two writes is made good by the next call.
 
+    The journal opens with the snapshot, which is read only once, and lies in buckets of order ids.
+    A feed reads just the buckets that it touches. The last entry's sums per period, which have no
+    order id, lie in a partition of their own.
+
     Args:
         snapshot: The order table that the feed starts from. It must not change afterwards.
     """
 
     def __init__(self, snapshot: DataFrame, folder: str, grain: Grain, since: date) -> None:
         spark = snapshot.sparkSession
-        postings = extended(grain.schema, order_id=BIGINT, change_seq=BIGINT, entry=BIGINT)
+        postings = extended(grain.schema, order_id=BIGINT, change_seq=BIGINT)
+        bucket = F.pmod(F.expr(f"order_id div {IDS_PER_STRIPE}"), F.lit(JOURNAL_BUCKETS))
         self.counts = CountTable(spark, f"{folder}/counts", grain)
-        self.journal = Table(spark, f"{folder}/journal", postings, F.col("entry"))
-        self._grain, self._since = grain, since
-        self._opening = self._units(snapshot)
+        self.journal = Table(spark, f"{folder}/journal", postings, bucket, rebalance=True)
+        self._snapshot, self._grain, self._since = snapshot, grain, since
 
     def settle(self) -> None:
-        """Bring the counts up to the journal, counting the snapshot first if that is still due."""
-        self.counts.add(self._opening, batch=0)
-        for entry in range(self.counts.current().last_batch, self.journal.current().number):
-            self.counts.add(self.journal.read([str(entry + 1)]), batch=entry + 1)
+        """Bring the counts up to the journal, posting the snapshot first if that is still due."""
+        if not self.journal.exists():
+            no_change = F.lit(None).cast("long")
+            self._post(self._units(self._snapshot).withColumn("change_seq", no_change))
+        self.counts.add(self._last_sums(), batch=self.journal.current().last_batch)
 
     def apply(self, changes: DataFrame) -> DataFrame:
         """Apply a feed; return the ``old_count`` and ``new_count`` wherever they differ."""
-        entry = self.journal.current().number + 1
-        posted = self.journal.append(self._postings(changes).withColumn("entry", F.lit(entry)))
         self.settle()
+        self._post(materialize(self._postings(changes)))
+        self.settle()
+        posted = self._last_sums()
         keys, new_count = self._grain.keys, or_zero("order_count")
         return (
-            net_counts(posted, *keys)
-            .withColumnRenamed("order_count", "moved")
+            posted.select(*keys, F.col("order_count").alias("moved"))
             .join(self.counts.read(), keys, "left")
             .select(
                 *keys, (new_count - F.col("moved")).alias("old_count"), new_count.alias("new_count")
             )
         )
 
+    def _last_sums(self) -> DataFrame:
+        return self.journal.read([NO_PARTITION])
+
+    def _post(self, postings: DataFrame) -> None:
+        sums = net_counts(postings, *self._grain.keys)
+        both = postings.unionByName(sums, allowMissingColumns=True)
+        self.journal.replace(both, [NO_PARTITION], batch=self.journal.current().last_batch + 1)
+
     def _units(self, orders: DataFrame) -> DataFrame:
         units = self._grain.units(demand_orders(orders, self._since))
         return units.select("order_id", *self._grain.schema.names)
 
     def _postings(self, changes: DataFrame) -> DataFrame:
         """Signed counts per order and period, and a row with the ``change_seq`` of each order."""
-        journal = self.journal.read()
-        applied = journal.groupBy("order_id").agg(F.max("change_seq").alias("applied_seq"))
-        fresh = materialize(
+        latest = materialize(
             latest_changes(changes.select("change_seq", "change_type", *ORDER_FACTS.names))
-            .join(applied, "order_id", "left")
-            .where(F.isnull("applied_seq") | (F.col("change_seq") > F.col("applied_seq")))
         )
-        counted = self._opening.unionByName(journal.select(*self._opening.columns))
+        journal = self.journal.read(self.journal.partitions_of(latest))
+        marks = journal.where(F.isnotnull("change_seq"))
+        applied = marks.groupBy("order_id").agg(F.max("change_seq").alias("applied_seq"))
+        is_newer = F.isnull("applied_seq") | (F.col("change_seq") > F.col("applied_seq"))
+        fresh = materialize(latest.join(applied, "order_id", "left").where(is_newer))
+        counted = journal.where(F.isnull("change_seq")).drop("change_seq")
         replaced = join_skewed(counted, fresh.select("order_id"), ["order_id"], "semi")
         taken_back = replaced.withColumn("order_count", -F.col("order_count"))
         moves = taken_back.unionByName(self._units(surviving_orders(fresh)))

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from branchcast.analytics.quality import faulty_orders, status_counts
 from branchcast.functions.dates import week_start
-from branchcast.operators.changes import latest_changes, surviving_orders
-from branchcast.operators.skew import join_skewed
+from branchcast.operators.changes import DELETE, latest_changes
 from branchcast.schemas import BRANCH_CITIES, ORDER_CHANGES, ORDERS, TEXT, extended
 from branchcast.settings import RunSettings
 from branchcast.sources.parquet import Source
@@ -36,17 +35,13 @@ def validate_orders(
 def merge_changes(orders: Table, changes: DataFrame, quarantine_path: str) -> None:
     """Let each order's latest change replace or delete all of its rows, in a single commit.
 
-    Only the weeks that lose a row are rewritten. Changes without an order id go to the
-    quarantine, each once. Merging the same feed again leaves both tables as they are.
+    The changes are stored as a delta, so the cost follows the feed and not the table;
+    ``Table.compact`` folds them in later. Changes without an order id go to the quarantine, each
+    once. Merging the same feed again leaves both tables as they are.
     """
     quarantine = Table(orders.spark, quarantine_path, ORDER_CHANGES)
     unusable = changes.where(F.col("order_id").isNull()).distinct()
     quarantine.append(unusable.join(quarantine.read(), "change_seq", "left_anti"))
 
-    latest = materialize(latest_changes(changes))
-    changed_ids = latest.select("order_id")
-    weeks = orders.partitions_of(
-        join_skewed(orders.read().select("order_id", "ready_ts"), changed_ids, ["order_id"], "semi")
-    )
-    kept = join_skewed(orders.read(weeks), changed_ids, ["order_id"], "anti")
-    orders.replace(kept.unionByName(surviving_orders(latest).select(*ORDERS.names)), weeks)
+    is_removed = (F.col("change_type") == DELETE).alias("is_removed")
+    orders.upsert(latest_changes(changes).select(*ORDERS.names, is_removed), "order_id")

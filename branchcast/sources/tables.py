@@ -7,6 +7,8 @@ lists it::
     <table>/data/<write>/part=<partition>/*.parquet
     <table>/commits/<number>.json       the folders that make up each partition
 
+Small writes to a partition are merged as they pile up, so a commit lists a number of folders that
+grows only with the logarithm of the writes. Changes by key are kept as a delta that readers apply.
 Nothing is ever deleted, so readers of an older commit are not disturbed. A table has one writing
 application at a time.
 """
@@ -14,7 +16,7 @@ application at a time.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from threading import Lock
 from typing import Protocol
@@ -25,18 +27,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from branchcast.errors import WriteError
-from branchcast.schemas import FORECAST, check_schema, conform
+from branchcast.operators.skew import join_skewed
+from branchcast.schemas import BOOLEAN, FORECAST, check_schema, conform, extended
 from branchcast.sources.files import SharedPath
 
+FOLDERS_PER_MERGE = 8
+# The partition of the rows whose partition expression is null.
+NO_PARTITION = "none"
+
 
 @dataclass(frozen=True)
 class Commit:
-    """One state of a table, and the last numbered input batch that it contains."""
+    """One state of a table, and the last numbered input batch that it contains.
+
+    The rows in the folder ``delta``, if there is one, override all others with their ``key``.
+    """
 
     number: int = 0
     last_batch: int = -1
     columns: str = ""
     folders: dict[str, list[str]] = field(default_factory=dict)
+    key: str | None = None
+    delta: str | None = None
+
+
+def _generation(folder: str) -> int:
+    """How many merges the rows in this folder have been through."""
+    return int(folder.split("/")[1].partition("-")[2] or 0)
 
 
 def _file_name(commit_number: int) -> str:
@@ -49,15 +66,23 @@ class Table:
     Args:
         partition: Expression with few values, such as a date or week. A partition can be read
             or replaced without touching the others. By default the table is one partition.
+        rebalance: Gather each partition's rows before writing them. Worth a shuffle where a write
+            touches many partitions, as every task would otherwise leave a file in each.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partition: Column | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition: Column | None = None,
+        rebalance: bool = False,
     ) -> None:
+        self._rebalance = rebalance
         self.spark = spark
         self.schema = schema
         self._root = SharedPath(spark, path)
-        self._partition = F.coalesce(F.lit(partition).cast("string"), F.lit("none"))
+        self._partition = F.coalesce(F.lit(partition).cast("string"), F.lit(NO_PARTITION))
         self._commits = self._root / "commits"
         self._commit_lock = Lock()
         self._known = Commit()
@@ -94,13 +119,21 @@ class Table:
 
     def folders(self, partitions: Iterable[str] | None = None) -> list[str]:
         """The Parquet folders that make up the table now, or some of its partitions."""
-        listed = self.current().folders
-        wanted = sorted(listed if partitions is None else set(partitions))
-        return [f"{self._root}/{folder}" for name in wanted for folder in listed.get(name, [])]
+        return self._paths(self.current(), partitions)
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows of the table as it stands now, or of some of its partitions."""
-        return self._scan(self.folders(partitions))
+        commit = self.current()
+        partitions = None if partitions is None else list(partitions)
+        stored = self._scan(self._paths(commit, partitions))
+        if commit.delta is None:
+            return stored
+        delta = self._delta(commit)
+        present = delta.where(~F.col("is_removed")).drop("is_removed")
+        if partitions is not None:
+            present = present.where(self._partition.isin(partitions))
+        unchanged = join_skewed(stored, delta.select(commit.key), [commit.key], "anti")
+        return present.unionByName(unchanged)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Add ``rows`` and return them as read back."""
@@ -122,6 +155,8 @@ class Table:
         Returns:
             The added rows, as read back.
         """
+        if partitions is not None and self.current().delta is not None:
+            raise WriteError(f"{self._root} has pending changes; compact it first")
         written = self._write(conform(rows, self.schema, str(self._root)))
         added = self._scan(f"{self._root}/{folder}" for folder in written.values())
         if check is not None:
@@ -133,23 +168,73 @@ class Table:
             for name, folder in written.items():
                 folders[name] = [*folders.get(name, []), folder]
             last_batch = old.last_batch if batch is None else batch
-            new = Commit(old.number + 1, last_batch, self.schema.toDDL(), folders)
-            self._commits.publish_json(_file_name(new.number), asdict(new))
+            self._publish(Commit(old.number + 1, last_batch, folders=self._merged(folders)))
         return added
 
+    def upsert(self, changes: DataFrame, key: str) -> None:
+        """Let each row of ``changes`` take the place of all rows with its ``key``, in one step.
+
+        ``changes`` has one row per key, with the table's columns and ``is_removed``. Only the
+        changes since the last ``compact`` are written; the other rows are not even read.
+        """
+        changes = conform(changes, extended(self.schema, is_removed=BOOLEAN), str(self._root))
+        with self._commit_lock:
+            old = self.current()
+            if old.key not in (None, key):
+                raise WriteError(f"{self._root} has pending changes by {old.key}; compact it first")
+            if old.delta is not None:
+                changes = changes.unionByName(self._delta(old).join(changes, key, "anti"))
+            folder = f"{self._new_folder()}/delta"
+            changes.write.parquet(str(self._root / folder))
+            self._publish(replace(old, number=old.number + 1, key=key, delta=folder))
+
+    def compact(self) -> None:
+        """Rewrite the table with its pending changes applied, which spares readers a join."""
+        if self.current().delta is not None:
+            self.replace(self.read())
+
     def unused_folders(self) -> list[str]:
         """Replaced or abandoned folders, which a retention job may remove while nothing runs."""
         data = self._root / "data"
         writes = [data / name for name in data.names()]
         found = {f"{write}/{part}" for write in writes for part in write.names()}
-        return sorted(found - set(self.folders()))
-
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+        return sorted(found - {*self.folders(), f"{self._root}/{self.current().delta}"})
+
+    def _publish(self, commit: Commit) -> None:
+        content = asdict(replace(commit, columns=self.schema.toDDL()))
+        self._commits.publish_json(_file_name(commit.number), content)
+
+    def _paths(self, commit: Commit, partitions: Iterable[str] | None) -> list[str]:
+        wanted = sorted(commit.folders if partitions is None else set(partitions))
+        return [f"{self._root}/{each}" for name in wanted for each in commit.folders.get(name, [])]
+
+    def _delta(self, commit: Commit) -> DataFrame:
+        schema = extended(self.schema, is_removed=BOOLEAN)
+        return self.spark.read.schema(schema).parquet(f"{self._root}/{commit.delta}")
+
+    def _merged(self, folders: dict[str, list[str]], generation: int = 0) -> dict[str, list[str]]:
+        """Turn each partition's last ``FOLDERS_PER_MERGE`` of one generation into one of the next."""
+        full = [generation] * FOLDERS_PER_MERGE
+        tails = {name: listed[-FOLDERS_PER_MERGE:] for name, listed in folders.items()}
+        due = [name for name, tail in tails.items() if list(map(_generation, tail)) == full]
+        if not due:
+            return folders
+        rows = self._scan(f"{self._root}/{folder}" for name in due for folder in tails[name])
+        written = self._write(rows, generation + 1)
+        shorter = {name: [*folders[name][:-FOLDERS_PER_MERGE], written[name]] for name in due}
+        return self._merged(folders | shorter, generation + 1)
+
+    def _new_folder(self, generation: int = 0) -> str:
         if set(self._root.names()) - {"commits", "data"}:
             raise WriteError(f"{self._root} holds other files; a table needs a folder of its own")
-        folder = f"data/{uuid4().hex}"
-        target = self._root / folder
-        rows.withColumn("part", self._partition).write.partitionBy("part").parquet(str(target))
+        return f"data/{uuid4().hex}-{generation}"
+
+    def _write(self, rows: DataFrame, generation: int = 0) -> dict[str, str]:
+        folder = self._new_folder(generation)
+        target, rows = self._root / folder, rows.withColumn("part", self._partition)
+        if self._rebalance:
+            rows = rows.hint("rebalance", "part")
+        rows.write.partitionBy("part").parquet(str(target))
         return {name.removeprefix("part="): f"{folder}/{name}" for name in target.names()}
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:
