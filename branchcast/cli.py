@@ -15,11 +15,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from branchcast import schemas
+from branchcast.analytics.attribution import attribute_changes
 from branchcast.errors import ForecastError, SettingsError
 from branchcast.jobs.compaction import compact_history
 from branchcast.jobs.counts import HOUR, NetDemand
 from branchcast.jobs.forecast import backfill, run_forecast
 from branchcast.jobs.orders import merge_changes, order_table, validate_orders
+from branchcast.jobs.release import release_forecast
 from branchcast.jobs.saved_model import run_saved_model, train_model
 from branchcast.session import build_session
 from branchcast.settings import ForestSettings, RunSettings
@@ -34,7 +36,8 @@ from branchcast.streaming.serving import LatestForecastJob, OverrunAlertJob
 
 DATE = {"type": date.fromisoformat, "required": True, "metavar": "YYYY-MM-DD"}
 OPTIONS = {
-    "run-date": {**DATE, "help": "first day to forecast"},
+    "run-date": {**DATE, "required": False, "help": "first day to forecast; today by default"},
+    "earlier": {**DATE, "help": "date of the run to compare with"},
     "since": {**DATE, "help": "ignore orders ready before this day"},
     "through": {**DATE, "help": "last run date to make up"},
     "horizon-days": {"type": int, "default": RunSettings.horizon_days},
@@ -47,6 +50,10 @@ OPTIONS = {
     "seed": {"type": int, "default": ForestSettings.seed},
     "baseline": {"action": "store_true", "help": "predict by seasonal means, without a forest"},
     "restart": {"action": "store_true", "help": "replace the rows stored for the run date"},
+    "compact": {"action": "store_true", "help": "also fold all changes so far into the table"},
+    "connections": {"type": int, "default": JdbcTable.connections, "help": "most per database"},
+    "holidays": {"help": "calendar of days whose effect is taken out of what is learned"},
+    "held": {"required": True, "help": "folder for runs that are held back"},
     "orders": {"required": True, "help": "the order table"},
     "cities": {"required": True, "help": "the branch-to-city lookup"},
     "history": {"required": True, "help": "the forecast history"},
@@ -63,27 +70,27 @@ PUBLISH_OPTIONS = f"cities history {RUN_OPTIONS} {FOREST_OPTIONS} baseline"
 STREAM_OPTIONS = "landing target every"
 
 
-def _database(location: str, split_by: str | None) -> JdbcTable:
+def _database(args: Namespace, location: str, split_by: str | None) -> JdbcTable:
     url, _, table = location.rpartition("#")
     if not (url and table):
         raise SettingsError("a database table is given as <jdbc url>#<table>")
-    return JdbcTable(url, table, split_by=split_by)
+    return JdbcTable(url, table, split_by=split_by, connections=args.connections)
 
 
-def _source(location: str, split_by: str | None = None) -> Source:
+def _source(args: Namespace, location: str, split_by: str | None = None) -> Source:
     if location.startswith("jdbc:"):
-        return _database(location, split_by)
+        return _database(args, location, split_by)
     return ParquetSource(location)
 
 
 def _history(spark: SparkSession, args: Namespace) -> ForecastHistory:
     if args.history.startswith("jdbc:"):
-        return JdbcHistory(spark, _database(args.history, "branch_id"))
+        return JdbcHistory(spark, _database(args, args.history, "branch_id"))
     return ParquetHistory(spark, args.history)
 
 
 def _inputs(args: Namespace) -> tuple[Source, Source]:
-    return _source(args.orders, "order_id"), _source(args.cities)
+    return _source(args, args.orders, "order_id"), _source(args, args.cities)
 
 
 def _run_settings(args: Namespace) -> RunSettings:
@@ -103,7 +110,23 @@ def _forest(args: Namespace) -> ForestSettings | None:
 def _forecast(spark: SparkSession, args: Namespace) -> None:
     """Train on all orders, forecast and append the run to the history."""
     run, history = _run_settings(args), _history(spark, args)
-    run_forecast(spark, run, *_inputs(args), history, _forest(args), args.restart)
+    holidays = _source(args, args.holidays) if args.holidays else None
+    run_forecast(spark, run, *_inputs(args), history, _forest(args), args.restart, holidays)
+
+
+def _release(spark: SparkSession, args: Namespace) -> None:
+    """Forecast, and append the run only if it fits last week's demand; else hold it back."""
+    run, history = _run_settings(args), _history(spark, args)
+    checks = release_forecast(spark, run, *_inputs(args), history, args.held, _forest(args))
+    if not checks.where("NOT is_released").isEmpty():
+        raise ForecastError(f"the run of {run.run_date} was held back in {args.held}")
+
+
+def _attribute(spark: SparkSession, args: Namespace) -> None:
+    """Write why the daily forecasts changed since an earlier run."""
+    orders, cities = _inputs(args)
+    tables = orders.read(spark, schemas.RECORDED_ORDERS), cities.read(spark, schemas.BRANCH_CITIES)
+    attribute_changes(*tables, _run_settings(args), args.earlier).write.parquet(args.target)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -113,7 +136,7 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 
 def _train(spark: SparkSession, args: Namespace) -> None:
-    """Train a forest of limited depth and save it."""
+    """Train a forest and save it."""
     train_model(spark, _run_settings(args), *_inputs(args), _forest(args), args.model)
 
 
@@ -133,22 +156,25 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
     """Merge a change feed into a stored order table, which starts as a copy of the orders."""
     table = order_table(spark, args.target)
     if not table.exists():
-        table.append(_source(args.orders, "order_id").read(spark, schemas.ORDERS))
-    changes = _source(args.changes, "change_seq").read(spark, schemas.ORDER_CHANGES)
+        table.append(_source(args, args.orders, "order_id").read(spark, schemas.ORDERS))
+    changes = _source(args, args.changes, "change_seq").read(spark, schemas.ORDER_CHANGES)
     merge_changes(table, changes, args.quarantine)
+    if args.compact:
+        table.compact()
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Bring the stored hourly counts of an order snapshot up to date with a change feed."""
     snapshot = ParquetSource(args.orders).read(spark, schemas.ORDER_FACTS)
-    changes = _source(args.changes, "change_seq").read(spark, schemas.ORDER_CHANGES)
+    changes = _source(args, args.changes, "change_seq").read(spark, schemas.ORDER_CHANGES)
     moved = NetDemand(snapshot, args.target, HOUR, args.since).apply(changes)
     print(f"changed hours\t{moved.count()}")
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Copy the history without the repeats that second runs left in it."""
-    compact_history(_source(args.history, "branch_id").read(spark, schemas.FORECAST), args.target)
+    history = _source(args, args.history, "branch_id").read(spark, schemas.FORECAST)
+    compact_history(history, args.target)
 
 
 def _stream_counts(spark: SparkSession, args: Namespace) -> None:
@@ -166,14 +192,14 @@ def _stream_changes(spark: SparkSession, args: Namespace) -> None:
 
 def _stream_trends(spark: SparkSession, args: Namespace) -> None:
     """Keep city trend lines current as orders land."""
-    lookup = _source(args.cities).read(spark, schemas.BRANCH_CITIES)
+    lookup = _source(args, args.cities).read(spark, schemas.BRANCH_CITIES)
     orders = landed_parquet(spark, args.landing, schemas.ORDER_FACTS)
     CityTrendJob(spark, args.target, _run_settings(args), lookup).follow(orders, args.every)
 
 
 def _stream_alerts(spark: SparkSession, args: Namespace) -> None:
     """Store an alert when landing orders run far past the forecast."""
-    history = _source(args.history, "branch_id").read(spark, schemas.FORECAST)
+    history = _source(args, args.history, "branch_id").read(spark, schemas.FORECAST)
     orders = landed_parquet(spark, args.landing, schemas.ORDER_FACTS)
     OverrunAlertJob(spark, args.target, args.since, history).follow(orders, args.every)
 
@@ -191,7 +217,7 @@ def _stream_exports(spark: SparkSession, args: Namespace) -> None:
 
 def _stream_retraining(spark: SparkSession, args: Namespace) -> None:
     """Publish a new run whenever landing orders drift from the forecast."""
-    lookup = _source(args.cities).read(spark, schemas.BRANCH_CITIES)
+    lookup = _source(args, args.cities).read(spark, schemas.BRANCH_CITIES)
     run, history = _run_settings(args), _history(spark, args)
     orders = landed_parquet(spark, args.landing, schemas.RECORDED_ORDERS)
     job = RetrainingJob(spark, args.target, run, lookup, history, _forest(args))
@@ -199,12 +225,14 @@ def _stream_retraining(spark: SparkSession, args: Namespace) -> None:
 
 
 COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], str]] = {
-    "forecast": (_forecast, f"orders {PUBLISH_OPTIONS} restart"),
+    "forecast": (_forecast, f"orders {PUBLISH_OPTIONS} restart holidays"),
+    "release": (_release, f"orders {PUBLISH_OPTIONS} held"),
+    "attribute": (_attribute, f"orders cities target {RUN_OPTIONS} earlier"),
     "backfill": (_backfill, f"orders {PUBLISH_OPTIONS} through"),
     "train": (_train, f"orders cities model {RUN_OPTIONS} {FOREST_OPTIONS}"),
     "score": (_score, f"orders cities model history {RUN_OPTIONS}"),
     "validate": (_validate, f"orders cities quarantine {RUN_OPTIONS}"),
-    "merge": (_merge, "orders changes target quarantine"),
+    "merge": (_merge, "orders changes target quarantine compact"),
     "refresh": (_refresh, "orders changes target since"),
     "compact": (_compact, "history target"),
     "stream-counts": (_stream_counts, f"{STREAM_OPTIONS} since"),
@@ -218,14 +246,15 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], str]] = {
 
 
 def build_parser() -> ArgumentParser:
-    """The parser for all subcommands."""
+    """The parser for all subcommands. This is the one place where the clock is read."""
+    today = date.today()
     parser = ArgumentParser(prog="branchcast", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (job, options) in COMMANDS.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        command.set_defaults(job=job)
-        for option in options.split():
+        for option in [*options.split(), "connections"]:
             command.add_argument(f"--{option}", **OPTIONS[option])
+        command.set_defaults(job=job, run_date=today)
     return parser
 
 

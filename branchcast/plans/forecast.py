@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchcast.analytics import backtests, coverage, planning
+from branchcast.analytics import attribution, backtests, calendar, coverage, planning
+from branchcast.jobs.holidays import store_adjusted_labels
 from branchcast.models.robust_trend import robust_trends
 from branchcast.models.seasonal import seasonal_mean_week
 from branchcast.operators import publish, trend
 from branchcast.operators.horizon import daily_totals, horizon_hours
 from branchcast.operators.lookup import attach_city
 from branchcast.operators.orders import live_orders, with_calendar_features
+from branchcast.operators.skew import join_skewed
 from branchcast.plans.defaults import RUN, load_panel
-from branchcast.schemas import CITY_SERVICE, SERIES
+from branchcast.schemas import CITY_SERVICE, RECORDED_ORDERS, SERIES
+from branchcast.session import run_concurrently
 from branchcast.settings import RunSettings
 from branchcast.sources.parquet import DataFolder
+from branchcast.sources.scratch import materialize, scratch_folder
 
 
 def live_orders_with_city(spark: SparkSession, data_dir: str, run: RunSettings = RUN) -> DataFrame:
@@ -114,3 +121,41 @@ def growth_factor_backtest(
 def hourly_rounding_loss(spark: SparkSession, data_dir: str, run: RunSettings = RUN) -> DataFrame:
     """The weekly demand that each series loses or gains because every hour is rounded."""
     return backtests.rounding_loss(seasonal_mean_week(load_panel(spark, data_dir, run)))
+
+
+def iso_week_demand_calendar(
+    spark: SparkSession, data_dir: str, run: RunSettings = RUN
+) -> DataFrame:
+    """Each series' demand by ISO year, week and weekday, with the matching day of the next year."""
+    return calendar.demand_calendar(load_panel(spark, data_dir, run))
+
+
+def holiday_effects(spark: SparkSession, data_dir: str, run: RunSettings = RUN) -> DataFrame:
+    """The training rows with holidays taken out of their labels, and the trend lines that follow."""
+    panel, holidays = load_panel(spark, data_dir, run), DataFolder(spark, data_dir).holidays()
+    rows = store_adjusted_labels(panel, holidays, scratch_folder(spark))
+    adjusted = panel.with_labels(rows, "adjusted_count")
+    weekly = trend.weekly_city_totals(adjusted, daily_totals(seasonal_mean_week(adjusted)))
+    line = [F.when(F.abs(c) > 1e-6, F.col(c)).otherwise(0.0).alias(c) for c in ("slope", "intercept")]
+    lines = materialize(trend.fit_trends(weekly).select(*CITY_SERVICE, *line))
+    measures = "is_holiday", "baseline", "effect", "adjusted_count", "slope", "intercept"
+    with_lines = join_skewed(rows, lines, CITY_SERVICE, "left")
+    return with_lines.select(*SERIES, "hour_ts", "order_count", *measures)
+
+
+def forecast_change_attribution(
+    spark: SparkSession,
+    data_dir: str,
+    run: RunSettings = RUN,
+    weeks_back: Sequence[int] = (8, 0),
+    days_apart: int = 14,
+) -> DataFrame:
+    """How much of each run's change over two weeks is due to series, predictions and growth."""
+    data = DataFolder(spark, data_dir)
+    orders, lookup = data.orders(RECORDED_ORDERS), data.lookup()
+
+    def compare(weeks: int) -> DataFrame:
+        later = run.on(run.day(-7 * weeks))
+        return attribution.attribute_changes(orders, lookup, later, later.day(-days_apart))
+
+    return reduce(DataFrame.unionByName, run_concurrently(spark, compare, weeks_back))

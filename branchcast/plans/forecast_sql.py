@@ -104,6 +104,14 @@ published AS (
 )"""
 
 
+def known_on(day: str) -> str:
+    """A subquery of the orders as they were known at 00:00 on ``day``."""
+    return f"""(
+        SELECT * REPLACE (if(cancel_ts < {day}, cancel_ts, NULL) AS cancel_ts)
+        FROM delivery_orders WHERE created_ts IS NULL OR created_ts < {day}
+    )"""
+
+
 LIVE_ORDERS_WITH_CITY = f"""{stages()}
 SELECT order_id, ready_ts, branch_id, city, service_type_id, hour_ts,
        iso_year, iso_week, weekday, hour
@@ -245,3 +253,99 @@ SELECT branch_id, city, service_type_id, sum(mean_count) AS unrounded_total,
        sum(mean_count) > 0 AND sum(predicted) = 0 AS is_erased
 FROM predictions WHERE city IS NOT NULL AND hour_ts < {RUN_DATE} + 7 GROUP BY ALL
 """
+
+ISO_WEEK_DEMAND_CALENDAR = f"""{stages()}
+SELECT branch_id, city, service_type_id, iso_year, iso_week, weekday, hour_ts::DATE AS ready_date,
+       CASE iso_week WHEN weekofyear(hour_ts::DATE + 364) THEN hour_ts::DATE + 364
+                     WHEN weekofyear(hour_ts::DATE + 371) THEN hour_ts::DATE + 371
+       END AS next_year_date,
+       sum(order_count)::BIGINT AS demand
+FROM training GROUP BY ALL
+"""
+
+HOLIDAY_EFFECTS = f"""{stages()},
+city_days AS (
+    SELECT *, EXISTS (
+        FROM holiday_calendar h WHERE holiday_date = day AND (h.city IS NULL OR h.city = d.city)
+    ) AS is_holiday
+    FROM (
+        SELECT city, service_type_id, hour_ts::DATE AS day, sum(order_count)::DOUBLE AS demand
+        FROM training GROUP BY ALL
+    ) d
+),
+compared AS (
+    SELECT city, service_type_id, a.day, b.day AS other_day, b.demand
+    FROM city_days a JOIN city_days b USING (city, service_type_id)
+    WHERE a.is_holiday AND NOT b.is_holiday AND abs(a.day - b.day) IN (7, 14, 21, 28)
+),
+baselines AS (
+    SELECT city, service_type_id, day, avg(demand) AS baseline, count(*) AS n_days
+    FROM compared GROUP BY ALL
+),
+usual AS (
+    SELECT branch_id, city, service_type_id, day, hour, sum(order_count) AS usual_total
+    FROM compared JOIN (SELECT *, hour_ts::DATE AS other_day FROM training)
+         USING (city, service_type_id, other_day)
+    GROUP BY ALL
+),
+adjusted AS (
+    SELECT *, demand / nullif(baseline, 0) AS effect,
+           CASE WHEN baseline IS NULL THEN order_count
+                WHEN demand > 0 THEN order_count * baseline / demand
+                ELSE coalesce(usual_total, 0) / n_days END AS adjusted_count
+    FROM (SELECT *, hour_ts::DATE AS day FROM training)
+    JOIN city_days USING (city, service_type_id, day)
+    LEFT JOIN baselines USING (city, service_type_id, day)
+    LEFT JOIN usual USING (branch_id, city, service_type_id, day, hour)
+),
+adjusted_weeks AS (
+    SELECT city, service_type_id, week_index, sum(adjusted_count) AS total
+    FROM (
+        SELECT city, service_type_id, week_index, weekday, adjusted_count FROM adjusted
+        UNION ALL
+        SELECT city, service_type_id, week_index, weekday, round_even(coalesce(level, 0), 0)
+        FROM predictions LEFT JOIN (
+            SELECT branch_id, service_type_id, weekday, hour, round(avg(adjusted_count), 6) AS level
+            FROM adjusted GROUP BY ALL
+        ) USING (branch_id, service_type_id, weekday, hour)
+        WHERE hour_ts < {RUN_DATE} + 7 AND city IS NOT NULL
+    ) GROUP BY ALL HAVING count(DISTINCT weekday) = 7
+),
+adjusted_lines AS (
+    SELECT city, service_type_id, if(count(*) = 1, 0, regr_slope(total, week_index)) AS rise,
+           if(count(*) = 1, max(total), regr_intercept(total, week_index)) AS start
+    FROM adjusted_weeks GROUP BY ALL
+)
+SELECT branch_id, city, service_type_id, hour_ts, order_count, is_holiday, baseline, effect,
+       adjusted_count, if(abs(rise) <= 1e-6, 0, rise) AS slope,
+       if(abs(start) <= 1e-6, 0, start) AS intercept
+FROM adjusted LEFT JOIN adjusted_lines USING (city, service_type_id)
+"""
+
+
+def _outlook_on(day: str) -> str:
+    return f"""({stages(day, known_on(day))}
+SELECT * FROM outlook LEFT JOIN (
+    SELECT branch_id, city, service_type_id, max(order_count) > 0 AS has_history
+    FROM training GROUP BY ALL
+) USING (branch_id, city, service_type_id))"""
+
+
+def _changes_up_to(day: str) -> str:
+    is_known = "(a.has_history AND b.has_history)"
+    rescaled = "round_even(round(b.base_forecast * a.factor, 6), 0)::BIGINT"
+    return f"""
+SELECT {day} AS run_date, branch_id, city, service_type_id, forecast_date,
+       a.forecast AS old_forecast, a.factor AS old_factor,
+       b.forecast AS new_forecast, b.factor AS new_factor,
+       coalesce(b.forecast, 0) - coalesce(a.forecast, 0) AS total_change,
+       if({is_known}, 0, total_change) AS series_effect,
+       if({is_known}, {rescaled} - a.forecast, 0) AS prediction_effect,
+       if({is_known}, b.forecast - {rescaled}, 0) AS growth_effect
+FROM {_outlook_on(f"({day} - 14)")} a
+FULL JOIN {_outlook_on(day)} b USING (branch_id, city, service_type_id, forecast_date)
+WHERE forecast_date BETWEEN {day} AND {day} + 17
+"""
+
+
+FORECAST_CHANGE_ATTRIBUTION = "UNION ALL".join(map(_changes_up_to, [f"({RUN_DATE} - 56)", RUN_DATE]))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from branchcast.analytics.backtests import replay_runs
 from branchcast.functions.dates import at_hour
 from branchcast.models import evaluation
+from branchcast.models.cancellations import cancellation_risk
 from branchcast.models.clusters import cluster_branches
 from branchcast.models.evaluation import Holdout
 from branchcast.models.forest import forest_week, train_forest
@@ -25,7 +26,7 @@ from branchcast.models.smoothing import smoothed_forecast
 from branchcast.operators.horizon import horizon_hours
 from branchcast.operators.orders import demand_orders
 from branchcast.plans.defaults import FULL_DEPTH_FOREST, QUICK_FOREST, RUN, load_panel
-from branchcast.schemas import SERIES
+from branchcast.schemas import RECORDED_ORDERS, SERIES
 from branchcast.settings import ForestSettings, RunSettings
 from branchcast.sources.parquet import DataFolder
 from branchcast.sources.scratch import scratch_folder
@@ -45,10 +46,13 @@ def forest_hourly_predictions(
 
 
 def full_depth_forest_predictions(
-    spark: SparkSession, data_dir: str, run: RunSettings = RUN
+    spark: SparkSession,
+    data_dir: str,
+    run: RunSettings = RUN,
+    trees: int = FULL_DEPTH_FOREST.trees,
 ) -> DataFrame:
-    """Every hour of the horizon, predicted by trees deep enough to tell all branches apart."""
-    return forest_hourly_predictions(spark, data_dir, run, FULL_DEPTH_FOREST)
+    """Every hour of the horizon, predicted by one forest of trees as deep as MLlib grows them."""
+    return forest_hourly_predictions(spark, data_dir, run, ForestSettings(trees))
 
 
 def forest_out_of_bag_score(
@@ -174,3 +178,11 @@ def branch_profile_clusters(
     """The branches in five groups that share a weekly pattern of demand."""
     orders = DataFolder(spark, data_dir).orders()
     return cluster_branches(demand_orders(orders, run.since, before=run.run_date))
+
+
+def order_cancellation_risk(
+    spark: SparkSession, data_dir: str, run: RunSettings = RUN, days_back: int = 14
+) -> DataFrame:
+    """The chance of being cancelled for the last two weeks' orders and all those booked ahead."""
+    orders = DataFolder(spark, data_dir).orders(RECORDED_ORDERS)
+    return cancellation_risk(orders, run.since, run.day(-days_back))

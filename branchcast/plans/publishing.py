@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from branchcast.jobs.compaction import compact_history
 from branchcast.jobs.forecast import backfill, run_forecast
+from branchcast.jobs.release import release_forecast
 from branchcast.operators.history import run_summary
 from branchcast.plans.defaults import QUICK_FOREST, RUN, copy_history
 from branchcast.settings import ForestSettings, RunSettings
@@ -61,3 +66,20 @@ def forecast_backfill(
 def forecast_history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history rewritten with one row per run and slot, and how many copies each replaces."""
     return compact_history(DataFolder(spark, data_dir).history(), scratch_folder(spark)).read()
+
+
+def scheduled_forecast_release(
+    spark: SparkSession, data_dir: str, run: RunSettings = RUN, days_later: Sequence[int] = (0, 7)
+) -> DataFrame:
+    """The checks of a run and of one a week later, on stale orders, and what each then stored."""
+    data = DataFolder(spark, data_dir)
+    history, held = copy_history(data), scratch_folder(spark)
+    runs, sources = [run.on(run.day(days)) for days in days_later], (data.order_source, data.city_source)
+    checks = [release_forecast(spark, each, *sources, history, held, forest=None) for each in runs]
+    key = ["run_date", "branch_id"]
+    stored = history.read(each.run_date for each in runs).groupBy(*key)
+    return (
+        reduce(DataFrame.unionByName, checks)
+        .join(stored.agg(F.count("*").alias("stored_rows")), key, "left")
+        .fillna({"stored_rows": 0})
+    )

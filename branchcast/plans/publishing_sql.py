@@ -1,15 +1,11 @@
 """What the history jobs leave in the table, in DuckDB SQL."""
 
 from branchcast.plans.defaults_sql import RUN_DATE
-from branchcast.plans.forecast_sql import stages
+from branchcast.plans.forecast_sql import known_on, stages
 
 
 def _run_if_missed(day: str) -> str:
-    known = f"""(
-        SELECT * REPLACE (if(cancel_ts < {day}, cancel_ts, NULL) AS cancel_ts)
-        FROM delivery_orders WHERE created_ts IS NULL OR created_ts < {day}
-    )"""
-    return f"""SELECT * FROM ({stages(day, known)} SELECT * FROM published)
+    return f"""SELECT * FROM ({stages(day, known_on(day))} SELECT * FROM published)
 WHERE run_date NOT IN (SELECT run_date FROM forecast_history)"""
 
 
@@ -34,3 +30,27 @@ SELECT branch_id, service_type_id, detail_level, forecast_date, hour, max(foreca
        run_date, count(*) AS n_copies
 FROM forecast_history GROUP BY ALL
 """
+
+
+def _release_on(day: str) -> str:
+    return f"""({stages(day)},
+checks AS (
+    SELECT *, forecast_total > 2 * recent_demand OR recent_demand > 2 * forecast_total AS is_suspect
+    FROM (
+        SELECT run_date, branch_id, count(*) AS n_rows,
+               (sum(forecast) FILTER (forecast_date <= {day} + 6))::BIGINT AS forecast_total,
+               (
+                   SELECT count(order_id) FROM live
+                   WHERE branch_id = p.branch_id AND ready_ts::DATE BETWEEN {day} - 7 AND {day} - 1
+               ) AS recent_demand
+        FROM published p GROUP BY run_date, branch_id
+    )
+)
+SELECT * EXCLUDE (n_rows), if(is_released, n_rows, 0) + (
+    SELECT count(*) FROM forecast_history WHERE branch_id = c.branch_id AND run_date = {day}
+) AS stored_rows
+FROM (SELECT *, avg(is_suspect::INT) OVER () <= 0.5 AS is_released FROM checks) c)
+"""
+
+
+SCHEDULED_FORECAST_RELEASE = "UNION ALL".join(map(_release_on, [RUN_DATE, f"({RUN_DATE} + 7)"]))

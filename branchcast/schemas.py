@@ -55,6 +55,7 @@ ORDER_CHANGES = extended(
     schema_of(change_seq=BIGINT, change_type=TEXT, changed_ts=LOCAL_TIME), ORDERS
 )
 BRANCH_CITIES = schema_of(branch_id=BIGINT, city=TEXT)
+HOLIDAYS = schema_of(holiday_date=DATE, city=TEXT)
 EXPORT_LINES = schema_of(line_id=BIGINT, file_name=TEXT, raw_line=TEXT)
 FORECAST = schema_of(
     branch_id=BIGINT,

@@ -77,5 +77,9 @@ class DataFolder:
         """The lines of order export files."""
         return self._source("order_export_lines").read(self.spark, schemas.EXPORT_LINES)
 
+    def holidays(self) -> DataFrame:
+        """The holiday calendar; a row without a city holds for the whole network."""
+        return self._source("holiday_calendar").read(self.spark, schemas.HOLIDAYS)
+
     def _source(self, table: str) -> ParquetSource:
         return ParquetSource(f"{self.path}/{table}.parquet")

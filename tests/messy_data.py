@@ -187,6 +187,13 @@ def messy_tables():
         "branch_cities": LOOKUP,
         "forecast_history": _history(rng),
         "order_changes": _changes(rng, orders),
+        "holiday_calendar": [
+            (None, None),
+            *[(date(2021, 1, 1), None)] * 2,
+            (date(2021, 1, 1), LOOKUP[0][1]),
+            (date(2020, 12, 25), "Nowhere"),
+            *[(date(2021, 1, 14) - timedelta(weeks=back), LOOKUP[0][1]) for back in range(6)],
+        ],
         "order_export_lines": [
             (number, files[number % 4], line) for number, line in enumerate(EXPORT_LINES * 2)
         ],

@@ -18,6 +18,7 @@ TABLES = {
     "forecast_history": schemas.FORECAST,
     "order_changes": schemas.ORDER_CHANGES,
     "order_export_lines": schemas.EXPORT_LINES,
+    "holiday_calendar": schemas.HOLIDAYS,
 }
 
 

@@ -6,12 +6,14 @@ import pytest
 
 from branchcast import NoTrainingRowsError, RunSettings, SchemaError, SettingsError, WriteError
 from branchcast.jobs import compaction
-from branchcast.jobs.counts import HOUR, NetDemand
+from branchcast.jobs.counts import HOUR, IDS_PER_STRIPE, NetDemand
 from branchcast.jobs.exports import ExportLoader
 from branchcast.jobs.forecast import backfill, run_forecast
 from branchcast.jobs.orders import FAULTY_ORDERS, merge_changes, order_table, validate_orders
+from branchcast.jobs.release import RELEASE_CHECKS, release_forecast
 from branchcast.operators.history import merge_copies
 from branchcast.schemas import EXPORT_LINES, FORECAST, ORDER_CHANGES
+from branchcast.settings import ForestSettings
 from branchcast.sources.files import SharedPath
 from branchcast.sources.parquet import DataFolder, ParquetSource
 from branchcast.sources.tables import ParquetHistory
@@ -75,8 +77,9 @@ def test_a_run_that_cannot_start_writes_nothing(spark, data, tmp_path):
     history = ParquetHistory(spark, str(tmp_path / "new"))
     with pytest.raises(SchemaError, match="city is missing"):
         run_forecast(spark, RUN, data.order_source, data.order_source, history)
+    too_short = RunSettings(date(2021, 1, 15), since=date(2021, 1, 13))
     with pytest.raises(NoTrainingRowsError):
-        run_baseline(data, history, RunSettings(date(2021, 1, 15), since=date(2021, 1, 13)))
+        run_forecast(spark, too_short, data.order_source, data.city_source, history)
     assert not (tmp_path / "new").exists()
 
 
@@ -142,9 +145,9 @@ def test_faulty_orders_are_quarantined_whole_and_once(spark, data, tmp_path):
 def test_a_merge_is_all_or_nothing_and_can_be_repeated(spark, tmp_path, monkeypatch):
     table, quarantine = order_table(spark, str(tmp_path / "orders")), str(tmp_path / "quarantine")
     table.append(frame(spark, ORDERS))
-    untouched, changes = table.folders(["2020-12-28"]), frame(spark, CHANGES, ORDER_CHANGES)
+    untouched, changes = table.folders(), frame(spark, CHANGES, ORDER_CHANGES)
 
-    stop_at(monkeypatch, table, "replace")
+    stop_at(monkeypatch, table, "_publish")
     with pytest.raises(Stopped):
         merge_changes(table, changes, quarantine)
     assert bag(table.read()) == bag(ORDERS)
@@ -154,7 +157,54 @@ def test_a_merge_is_all_or_nothing_and_can_be_repeated(spark, tmp_path, monkeypa
         merge_changes(table, changes, quarantine)
         assert bag(table.read()) == bag([*ORDERS[2:], CHANGES[0][3:], CHANGES[2][3:]])
         assert bag(ParquetSource(quarantine).read(spark, ORDER_CHANGES)) == bag(CHANGES[-1:])
-    assert table.folders(["2020-12-28"]) == untouched != []
+    assert table.folders() == untouched != []
+
+    merge_changes(table, frame(spark, [change(9, "delete", order(7, None))], ORDER_CHANGES), quarantine)
+    assert bag(table.read(["2021-01-04", "2021-01-18"])) == bag([CHANGES[0][3:]])
+    with pytest.raises(WriteError, match="compact"):
+        table.append(frame(spark, ORDERS))
+    table.compact()
+    assert table.current().delta is None
+    assert bag(table.read()) == bag([*ORDERS[2:], CHANGES[0][3:]])
+
+
+def test_a_small_feed_reads_neither_the_snapshot_nor_other_buckets(spark, tmp_path, monkeypatch):
+    snapshot = frame(spark, [order(n * IDS_PER_STRIPE, "2021-01-04 10:00") for n in range(5)])
+    NetDemand(snapshot, str(tmp_path), HOUR, RUN.since).settle()
+    unreadable = snapshot.where("assert_true(order_id < rand() - 1) IS NULL")
+    demand = NetDemand(unreadable, str(tmp_path), HOUR, RUN.since)
+    read, partitions = demand.journal.read, set()
+    monkeypatch.setattr(demand.journal, "read", lambda names: partitions.update(names) or read(names))
+    feed = frame(spark, [change(1, "delete", order(3 * IDS_PER_STRIPE, None))], ORDER_CHANGES)
+    assert bag(demand.apply(feed).select("old_count", "new_count")) == bag([(5, 4)])
+    assert partitions == {"3", "none"}
+
+
+def test_a_run_far_from_last_week_is_held_apart_from_the_history(spark, history, tmp_path):
+    days = [order(day, f"2021-01-{day:02} 10:00") for day in range(1, 15)]
+    folder = write_folder(tmp_path / "steady", delivery_orders=days, branch_cities=[(1, "Arden")])
+    data, held, stale = DataFolder(spark, folder), str(tmp_path / "held"), RUN.on(RUN.day(7))
+    checks = [
+        release_forecast(spark, run, data.order_source, data.city_source, history, held, None).first()
+        for run in (RUN, stale)
+    ]
+    assert checks == [(RUN.run_date, 1, 7, 7, False, True), (stale.run_date, 1, 7, 0, True, False)]
+    assert history.read().count() == len(OLDER_RUN + PARTIAL_RUN) + 285
+    assert ParquetHistory(spark, f"{held}/runs").read([stale.run_date]).count() == 285
+    assert ParquetSource(f"{held}/checks").read(spark, RELEASE_CHECKS).collect() == checks[1:]
+
+
+def test_a_run_with_a_calendar_does_not_learn_its_holidays(spark, history, tmp_path):
+    per_day = dict.fromkeys(range(1, 15), 2) | {12: 0, 13: 50}
+    days = [order(1, f"2021-01-{day:02} 10:00") for day, n in per_day.items() for _ in range(n)]
+    holidays = [(date(2021, 1, 12), None), (date(2021, 1, 13), "Arden")]
+    tables = {"delivery_orders": days, "branch_cities": [(1, "Arden")], "holiday_calendar": holidays}
+    data = DataFolder(spark, write_folder(tmp_path / "festive", **tables))
+    calendar, forest = ParquetSource(f"{data.path}/holiday_calendar.parquet"), ForestSettings(3, 3)
+    rows = run_forecast(
+        spark, RUN, data.order_source, data.city_source, history, forest, holidays=calendar
+    )
+    assert bag(rows.groupBy("forecast_date").sum("forecast").drop("forecast_date")) == {(2,): 32}
 
 
 def test_counts_follow_a_feed_once(spark, tmp_path):

@@ -152,3 +152,14 @@ def test_sketches_come_close_to_the_exact_distinct_counts(spark, request, tables
     truths = {row[:3]: row[3] for row in exact.itertuples(index=False)}
     estimates = {row[:3]: row[3] for row in demand.approx_distinct_orders(spark, folder).collect()}
     assert estimates == pytest.approx(truths, rel=0.03, abs=2)
+
+
+def test_cancellation_risk_beats_the_overall_share(spark, sample_dir):
+    rows = pandas_of(models.order_cancellation_risk(spark, sample_dir))
+    assert rows.cancel_probability.between(0, 1).all()
+    earlier = "FROM delivery_orders WHERE ready_ts BETWEEN '2020-09-21' AND '2021-01-01'"
+    share = run_sql(f"SELECT count(cancel_ts) / count(*) {earlier}", sample_dir)[0][0].as_py()
+    known = rows[rows.ready_ts < pd.Timestamp(RUN.run_date)]
+    misses = known.cancel_probability - known.is_cancelled
+    assert mean_square(misses) < mean_square(share - known.is_cancelled)
+    assert abs(misses.mean()) <= 0.02

@@ -40,6 +40,10 @@ STATEMENTS = {
     forecast.top_down_weekly_forecast: forecast_sql.TOP_DOWN_WEEKLY_FORECAST,
     forecast.growth_factor_backtest: forecast_sql.GROWTH_FACTOR_BACKTEST,
     forecast.hourly_rounding_loss: forecast_sql.HOURLY_ROUNDING_LOSS,
+    forecast.iso_week_demand_calendar: forecast_sql.ISO_WEEK_DEMAND_CALENDAR,
+    forecast.holiday_effects: forecast_sql.HOLIDAY_EFFECTS,
+    forecast.forecast_change_attribution: forecast_sql.FORECAST_CHANGE_ATTRIBUTION,
+    publishing.scheduled_forecast_release: publishing_sql.SCHEDULED_FORECAST_RELEASE,
     publishing.forecast_history_append: publishing_sql.FORECAST_HISTORY_APPEND,
     publishing.forecast_run_restart: publishing_sql.FORECAST_RUN_RESTART,
     publishing.forecast_backfill: publishing_sql.FORECAST_BACKFILL,
@@ -111,3 +115,20 @@ def test_when_orders_stop_days_before_the_run(spark, tmp_path, query):
 def test_without_live_orders(spark, tmp_path, query):
     folder = write_folder(tmp_path, delivery_orders=[order(1, "2000-01-01")])
     assert_matches_sql(query(spark, folder), STATEMENTS[query], folder)
+
+
+def test_seasonal_runs_are_published_when_no_branch_has_a_city(spark, tmp_path):
+    def compare(query):
+        assert_matches_sql(query(spark, folder), STATEMENTS[query], folder)
+
+    folder = write_folder(tmp_path, **messy_tables() | {"branch_cities": []})
+    jobs = publishing.forecast_history_append, publishing.forecast_run_restart
+    run_concurrently(spark, compare, [*jobs, publishing.forecast_backfill])
+
+
+@pytest.mark.parametrize(
+    ("query", "shuffles"),
+    [(forecast.training_table, 3), (history.latest_forecast, 1), (history.forecast_revisions, 1)],
+)
+def test_no_avoidable_shuffle(spark, messy_dir, query, shuffles):
+    assert physical_plan(query(spark, messy_dir)).count("Exchange hashpartitioning") == shuffles
