@@ -48,7 +48,7 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
-    """The path of a vocabulary file, by default under ``$TOKENIZER_DIR``; every machine reads it."""
+    """The path, on every machine, of a vocabulary file; by default under ``$TOKENIZER_DIR``."""
     folder = folder or os.environ.get("TOKENIZER_DIR")
     if not folder:
         raise SettingsError(f"name the folder that holds {name}, or set TOKENIZER_DIR")

@@ -139,7 +139,8 @@ class ByteBpe:
 
         bounds = np.flatnonzero(starts)
         buffers = [None, pa.py_buffer(texts.point_bytes[bounds]), pa.py_buffer(texts.data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).dictionary_encode()
+        words = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+        words = words.dictionary_encode()
         distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         return Words(bounds, distinct, words.indices.to_numpy(), classes, fused)
 
@@ -153,7 +154,7 @@ class ByteBpe:
         return ids, offsets_of(sizes)[np.searchsorted(words.bounds, texts.point_offsets)]
 
     def _classify(self, points: np.ndarray) -> np.ndarray:
-        """Ask the tokenizer about each new character, as its Unicode tables may differ from ours."""
+        """Ask the tokenizer about each new character, as it has Unicode tables of its own."""
         classes = self._classes.take(points)
         if classes.all():
             return classes

@@ -114,10 +114,9 @@ def _window_links(points: DataFrame, settings: ProjectionSettings) -> DataFrame:
         return spanning_links(ids[left], ids[right])
 
     keys = _sort_keys("embedding", settings.passes(points.count()), settings.seed)
-    keyed = points.select(
-        "point", "digest", F.size("embedding").alias("length"), F.posexplode(keys).alias("pass", "key")
-    )
-    ranked = running_total(materialize(keyed), ["length", "pass"], ["key", "digest"], F.lit(1), "rank")
+    length, each_pass = F.size("embedding").alias("length"), F.posexplode(keys).alias("pass", "key")
+    keyed = materialize(points.select("point", "digest", length, each_pass))
+    ranked = running_total(keyed, ["length", "pass"], ["key", "digest"], F.lit(1), "rank")
     # The first vectors of a block also end the windows of the block before it.
     place = F.col("rank") - 1
     first_block = F.floor(F.greatest(place - settings.window, F.lit(0)) / settings.block)
@@ -226,7 +225,9 @@ def embedding_components(
     )
     copied = points.where(F.col("copies") > 1).select("digest", F.col("copies") - 1, "vec_id")
     found = _linked_points(points, settings).union(copied).groupBy("digest")
-    found = found.agg(F.max("n_links").alias("n_links"), F.min("component_id").alias("component_id"))
+    found = found.agg(
+        F.max("n_links").alias("n_links"), F.min("component_id").alias("component_id")
+    )
     component = F.coalesce("component_id", "vec_id")
     return join_skewed(rows.drop("embedding"), materialize(found), ["digest"], "left").select(
         "vec_id",

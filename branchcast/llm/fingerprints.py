@@ -77,7 +77,9 @@ def _fingerprints(settings: FingerprintSettings, texts: TextBatch) -> list[list[
     return [[row.tobytes() for row in digests.astype(f"<u{SLOT_BYTES}")]]
 
 
-def fingerprint(text: Column | str, settings: FingerprintSettings = FingerprintSettings()) -> Column:
+def fingerprint(
+    text: Column | str, settings: FingerprintSettings = FingerprintSettings()
+) -> Column:
     """The text's fingerprint: four bytes per slot."""
     return per_text(partial(_fingerprints, settings), "value binary", text)["value"]
 

@@ -227,7 +227,7 @@ def _screened(sets: DataFrame, tiles: DataFrame, settings: JaccardSettings) -> D
 def _link_tiles(
     settings: JaccardSettings, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """For rows in tile order: each one's smallest linked id, and whether it reaches a settled row."""
+    """Per row, in tile order: its smallest linked id, and whether it reaches a settled row."""
 
     def members() -> Iterator[tuple]:
         for batch in batches:
@@ -301,18 +301,21 @@ def jaccard_components(docs: DataFrame, settings: JaccardSettings = JaccardSetti
     ).withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
-def drop_near_duplicates(docs: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, settings: JaccardSettings = JaccardSettings()
+) -> DataFrame:
     """Keep the document with the smallest id of each component, with all its columns.
 
     Rows that repeat both the id and the text of a kept one are reduced to one. Rows without an id
     all stay.
     """
-    fates = jaccard_components(docs, settings).where(F.isnotnull("doc_id")).groupBy("doc_id")
-    fates = fates.agg((F.min("component_id") == F.col("doc_id")).alias("stays"), F.count("*").alias("n"))
+    found = jaccard_components(docs, settings).where(F.isnotnull("doc_id"))
+    stays = F.min("component_id") == F.col("doc_id")
+    fates = found.groupBy("doc_id").agg(stays.alias("stays"), F.count("*").alias("n"))
     affected = materialize(fates.where(~F.col("stays") | (F.col("n") > 1)))
     kept = join_skewed(docs, affected.select("doc_id"), ["doc_id"], "left_anti")
     repeated = affected.where("stays").select("doc_id")
     if repeated.count():
-        once = join_skewed(docs, repeated, ["doc_id"], "left_semi").dropDuplicates(["doc_id", "text"])
-        kept = kept.union(once)
+        repeats = join_skewed(docs, repeated, ["doc_id"], "left_semi")
+        kept = kept.union(repeats.dropDuplicates(["doc_id", "text"]))
     return kept.to(docs.schema)

@@ -44,7 +44,9 @@ class LanguageModel:
     samples: tuple[str, ...]
 
 
-def learn_languages(labelled: DataFrame, passages: int = 256, max_languages: int = 64) -> LanguageModel:
+def learn_languages(
+    labelled: DataFrame, passages: int = 256, max_languages: int = 64
+) -> LanguageModel:
     """Sample each ``lang`` from the ``text`` of all its rows, alike however they are partitioned.
 
     Args:
@@ -87,7 +89,7 @@ def _folding() -> np.ndarray:
 
 
 def _letters(texts: TextBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The texts' words in lower case, with one space for whatever follows each, and their lengths."""
+    """The texts' words in lower case, with one space for each gap, and the texts' lengths."""
     folded = _folding().take(texts.points)
     is_letter = folded != 32
     follows_letter = np.append(False, is_letter)
@@ -169,9 +171,8 @@ def _predict(model: LanguageModel, texts: TextBatch) -> tuple[np.ndarray, ...]:
     padded[ranges(lane_offsets[:-1] * LANE, lengths)] = letters
     lanes = np.ascontiguousarray(padded.reshape(-1, LANE).T)
     parsers = _parsers(model)
-    bits = np.array(
-        [np.diff(offsets_of(each.phrases(lanes))[lane_offsets]) * each.phrase_bits for each in parsers]
-    )
+    phrases = [np.diff(offsets_of(each.phrases(lanes))[lane_offsets]) for each in parsers]
+    bits = np.array([counts * each.phrase_bits for counts, each in zip(phrases, parsers)])
     extra_phrases = (bits - bits.min(axis=0)) / max(each.phrase_bits for each in parsers)
     return (
         np.where(lengths > 0, np.array(model.languages, object)[bits.argmin(axis=0)], UNDETERMINED),
@@ -195,7 +196,9 @@ def language_of(text: Column | str, model: LanguageModel) -> Column:
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add the fields of ``language_of(text)`` as columns."""
     found = language_of("text", model)
-    return docs.withColumns({name: found[name] for name in ("lang_pred", "score", "bits_per_letter")})
+    return docs.withColumns(
+        {name: found[name] for name in ("lang_pred", "score", "bits_per_letter")}
+    )
 
 
 def keep_languages(

@@ -45,7 +45,7 @@ class PieceModel:
     def __init__(self, path: str) -> None:
         library = SentencePieceProcessor(model_file=path)
         self.size = len(library)
-        self.byte_ids = np.array([library.piece_to_id(f"<0x{b:02X}>") for b in range(256)], np.int32)
+        self.byte_ids = np.array([library[f"<0x{byte:02X}>"] for byte in range(256)], np.int32)
         others = (library.is_byte, library.is_control, library.is_unknown, library.is_unused)
         pieces = {
             library.id_to_piece(id_).replace("▁", " "): id_
@@ -108,7 +108,9 @@ class PieceModel:
 class _Merger:
     """The symbols of a batch as a linked list, cut into runs that no piece can cross."""
 
-    def __init__(self, model: PieceModel, texts: TextBatch, keys: np.ndarray, dropout: float) -> None:
+    def __init__(
+        self, model: PieceModel, texts: TextBatch, keys: np.ndarray, dropout: float
+    ) -> None:
         self.model = model
         self.symbols = model.character_ids.take(texts.points)
         self.following = np.arange(1, len(self.symbols) + 2)
@@ -154,7 +156,8 @@ class _Merger:
             pair_at[left] = pair = model.pairs.get_indexer(spelled)
             slot = left - starts[run]
             is_open = (pair >= 0) & self._survives(self.sites[left], pair.view(np.uint64))
-            agendas[slot, run] = np.where(is_open, model.ranks[pair] * SHORT_RUN + slot, _EMPTY_SLOT)
+            entry = model.ranks[pair] * SHORT_RUN + slot
+            agendas[slot, run] = np.where(is_open, entry, _EMPTY_SLOT)
 
         offer(np.repeat(np.arange(len(starts)), sizes - 1), ranges(starts, sizes - 1))
         while len(run := np.flatnonzero((best := agendas.min(axis=0)) < _EMPTY_SLOT)):
@@ -165,8 +168,9 @@ class _Merger:
             left = start + slot
             agendas[slot, run] = agendas[self.following[left] - start, run] = _EMPTY_SLOT
             self._join(left, pair_at[left])
-            inner, not_first = np.flatnonzero(self.following[left] < ends[run]), np.flatnonzero(slot)
-            offer(run[inner], left[inner])
+            not_last = np.flatnonzero(self.following[left] < ends[run])
+            not_first = np.flatnonzero(slot)
+            offer(run[not_last], left[not_last])
             offer(run[not_first], self.preceding[left[not_first]])
 
     def _merge_from_heap(self, start: int, end: int) -> None:

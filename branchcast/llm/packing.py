@@ -99,8 +99,10 @@ class _Stock:
         if room % 2 == 0:
             has_complement[room // 2] = counts[room // 2] > 1
         # The most even pair spares the shortest pieces for the narrow gaps that only they can fill.
-        upper_half = has_complement[(room + 1) // 2 :]
-        return (room + 1) // 2 + int(upper_half.argmax()) if upper_half.any() else self.longest(room)
+        half = (room + 1) // 2
+        if has_complement.any():
+            return half + int(has_complement[half:].argmax())
+        return self.longest(room)
 
 
 def fill_windows(lengths: list[int], tiers: tuple[int, ...]) -> Iterator[Window]:
@@ -144,8 +146,8 @@ def _place(settings: PackingSettings, pool: pa.Table) -> pa.Table:
 
 def _token_bytes(path: str, end_id: int, texts: TextBatch) -> list[pa.Array]:
     ids, offsets = load_byte_bpe(path).encode(texts)
-    closed = np.insert(ids, offsets[1:], end_id)
-    buffers = [None, pa.py_buffer(ID_BYTES * offsets_of(np.diff(offsets) + 1)), pa.py_buffer(closed)]
+    ids, offsets = np.insert(ids, offsets[1:], end_id), offsets_of(np.diff(offsets) + 1)
+    buffers = [None, pa.py_buffer(ID_BYTES * offsets), pa.py_buffer(ids)]
     return [pa.Array.from_buffers(pa.large_binary(), len(texts), buffers)]
 
 

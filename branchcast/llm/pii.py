@@ -179,7 +179,8 @@ def _mentions(text: Column, words: Sequence[str]) -> Column:
 
 def _detect(text: Column, has_digit: Column, detector: Detector, rank: int) -> Column:
     def scored(match: Column) -> Column:
-        votes = _mentions(match["around"], detector.context) - _mentions(match["around"], DOUBT_WORDS)
+        nearby = match["around"]
+        votes = _mentions(nearby, detector.context) - _mentions(nearby, DOUBT_WORDS)
         score = F.round(detector.score + CONTEXT_WEIGHT * votes, 6)
         return F.struct(
             F.lit(detector.kind).alias("kind"),
@@ -225,7 +226,8 @@ def personal_spans(
             ),
         )
 
-    likely = F.filter(let(whole_text(text), search), lambda s: s["always"] | (s["score"] >= min_score))
+    found = let(whole_text(text), search)
+    likely = F.filter(found, lambda span: span["always"] | (span["score"] >= min_score))
     ordered = spans.sorted_by(_without_nested(likely), lambda s: [s["rank"], s["start"]])
     return F.transform(ordered, lambda span: span.dropFields("rank", "always"))
 

@@ -86,7 +86,7 @@ def document_token_counts(
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page is allowed or blocked, by ``SITE_RULES`` or else by the words in its URL."""
+    """Whether each page is allowed or blocked, by ``SITE_RULES`` or else by its URL's words."""
     judged = judge_urls(read_table(spark, data_dir, "pages"), SITE_RULES)
     terms = F.array_join(F.concat("strict_terms", "soft_terms"), ",").alias("terms")
     return judged.select("page_id", "host", "path", "rule", "verdict", terms, "soft_weight")
@@ -112,5 +112,6 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_plan(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of up to 2,048 tokens."""
-    docs, path = read_table(spark, data_dir, "documents"), tokenizer_file(BYTE_BPE_FILE, tokenizer_dir)
+    docs = read_table(spark, data_dir, "documents")
+    path = tokenizer_file(BYTE_BPE_FILE, tokenizer_dir)
     return pack_documents(docs, path, carry=F.crc32).withColumnRenamed("ids", "ids_crc32")

@@ -74,16 +74,13 @@ RULES = (
 )
 
 
-def _blob(text: Column) -> Column:
-    return F.unhex(F.sha2(text, 256))
-
-
 def _hits(text: Column, rule: Rule) -> Column:
     def hit(match: Column) -> Column:
         start, end = match["start"].alias("start"), match["end"].alias("end")
         return F.struct(F.lit(rule.version).alias("version"), start, end)
 
-    confirmed = F.filter(spans.matches(text, rule.pattern), lambda m: m["value"].rlike(rule.confirm))
+    proposed = spans.matches(text, rule.pattern)
+    confirmed = F.filter(proposed, lambda match: match["value"].rlike(rule.confirm))
     may_match = F.exists(F.lit(list(rule.needs_any)), lambda needle: text.contains(needle))
     is_due = F.array_contains("versions", rule.version)
     return F.when(is_due & may_match, F.transform(confirmed, hit))
@@ -113,8 +110,9 @@ class SecretLedger:
             start and then in the order of the rules.
         """
         text = whole_text("text")
-        places = materialize(files.select(F.struct(*keys).alias("place"), _blob(text).alias("blob")))
-        contents = files.select(_blob(text).alias("blob"), text.alias("text"))
+        blob = F.unhex(F.sha2(text, 256)).alias("blob")
+        places = materialize(files.select(F.struct(*keys).alias("place"), blob))
+        contents = files.select(blob, text.alias("text"))
         self.table.append(self._search(self._due(contents, places)))
         return join_skewed(places, materialize(self._findings()), ["blob"], "left").select(
             "place.*",
@@ -129,8 +127,9 @@ class SecretLedger:
             seen = F.flatten(F.collect_list("versions")).alias("seen")
             history = self.table.read().groupBy("blob").agg(seen)
             unseen = F.array_except(self._versions, F.coalesce("seen", F.array())).alias("versions")
-            due = places.select("blob").distinct().join(history, "blob", "left").select("blob", unseen)
-            contents = join_skewed(contents, materialize(due.where(F.size("versions") > 0)), ["blob"])
+            blobs = places.select("blob").distinct().join(history, "blob", "left")
+            due = materialize(blobs.select("blob", unseen).where(F.size("versions") > 0))
+            contents = join_skewed(contents, due, ["blob"])
         else:
             contents = contents.withColumn("versions", self._versions)
         return contents.dropDuplicates(["blob"])

@@ -82,7 +82,7 @@ class PrefixCounter:
             tails = TextBatch([texts.joined[a:b] for a, b in zip(starts.tolist(), ends.tolist())])
             tail_counts = self._running_counts(tails, self._bpe.split(tails))[tails.point_offsets]
             counts[ends] = counts[starts] + np.diff(tail_counts)
-        return [counts[start : end + 1] - counts[start] for start, end in pairwise(offsets.tolist())]
+        return [counts[start : end + 1] - counts[start] for start, end in pairwise(offsets)]
 
 
 @lru_cache(maxsize=2)
@@ -108,7 +108,7 @@ def prefix_counts(text: Column | str, tokenizer_path: str) -> Column:
 
 
 def chars_within(table: Column | str, budget: Column | int) -> Column:
-    """The length of the longest prefix of at most ``budget`` tokens, from stored ``prefix_counts``."""
+    """From ``prefix_counts``, the length of the longest prefix of at most ``budget`` tokens."""
     return F.array_max(F.transform(table, lambda count, chars: F.when(count <= budget, chars)))
 
 

@@ -57,7 +57,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
     Every row is packed, repeated or not. A null or empty text is its end token alone.
     """
-    return pack_documents(docs, tokenizer_file(BYTE_BPE_FILE)).withColumn("ids_crc32", F.crc32("ids"))
+    pieces = pack_documents(docs, tokenizer_file(BYTE_BPE_FILE))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
@@ -69,7 +70,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, each reading the Parquet of the one before."""
+    """Apply the stages to the folder's ``documents``, with a Parquet table after each."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))

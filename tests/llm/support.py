@@ -50,4 +50,6 @@ def byte_bpe_path():
 
 
 def sample_texts(spark, sample_dir):
-    return dict(spark.read.parquet(f"{sample_dir}/documents.parquet").select("doc_id", "text").collect())
+    return dict(
+        spark.read.parquet(f"{sample_dir}/documents.parquet").select("doc_id", "text").collect()
+    )

@@ -29,7 +29,9 @@ def all_pairs(matrix):
 def test_groups_far_larger_than_the_window_get_exact_counts(spark):
     rng = np.random.default_rng(0)
     shapes = [(400, 0.05), (200, 0.17), (60, 0.0), (3, 0.1), (300, 9.0)]
-    groups = [units(rng.normal(size=(1, 32))) + rng.normal(0, s / 32**0.5, (n, 32)) for n, s in shapes]
+    groups = [
+        units(rng.normal(size=(1, 32))) + rng.normal(0, s / 32**0.5, (n, 32)) for n, s in shapes
+    ]
     angles = np.arange(0, 2 * math.pi, 0.1)
     ring = np.pad(np.stack([np.cos(angles), np.sin(angles)], axis=1), [(0, 0), (0, 30)])
     matrix = rng.permutation(np.concatenate([*groups, groups[1][:20], ring]))
@@ -53,7 +55,9 @@ def test_lone_pairs_just_above_the_threshold_are_found_and_none_below(spark):
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [*enumerate(unusable), (None, [1.0, 1.0]), (20, [1.0, 1.0]), (20, [1.0, 1.0])]
-    rows += [(21, [1e300, 1e300]), (22, [1e-300, 1e-300]), (23, [1.0, 1.0, 0.0]), (24, [-1.0, -1.0])]
+    rows += [
+        (21, [1e300, 1e300]), (22, [1e-300, 1e-300]), (23, [1.0, 1.0, 0.0]), (24, [-1.0, -1.0])
+    ]
     assert bag(embedding_components(embeddings(spark, rows))) == bag(
         [(i, 0, i, True) for i in [*range(12), None, 23, 24]]
         + [(i, 3, 20, i == 20) for i in (20, 20, 21, 22)]

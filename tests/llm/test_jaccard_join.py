@@ -32,7 +32,7 @@ def plain_components(texts, width=5, percent=80):
 
 
 def edited_families(seed):
-    """Families of all sizes whose members lie on both sides of the threshold, and share passages."""
+    """Families whose members lie on both sides of the threshold, some with a shared passage."""
     rng = random.Random(seed)
 
     def words(count):
@@ -51,11 +51,15 @@ def edited_families(seed):
 
 
 def test_hashed_sets_match_plain_sets():
-    parts = ["a", "A", "É", "é", " ", "\t", "\x0b", "\xa0", "\x1c", "\x00", "longer-than-eight", "\n"]
+    parts = [
+        "a", "A", "É", "é", " ", "\t", "\x0b", "\xa0", "\x1c", "\x00", "longer-than-eight", "\n"
+    ]
     texts = jumbles(parts, 300, 30)
     hashed = [set(each.tolist()) for each in shingles.shingle_sets(TextBatch(texts), 3)]
     plain = [plain_set(text, 3) for text in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    assert [len(a & b) for a in hashed for b in hashed] == [
+        len(a & b) for a in plain for b in plain
+    ]
 
 
 def test_bitmaps_spare_unlike_sets_their_intersection(monkeypatch):
@@ -117,7 +121,9 @@ def test_odd_rows(spark):
 
 
 def test_one_document_of_each_group_stays_with_its_columns(spark):
-    docs = documents(spark, [(2, "a b"), (1, "A b"), (1, "A b"), (3, None), (4, None), (None, "a b")])
+    docs = documents(
+        spark, [(2, "a b"), (1, "A b"), (1, "A b"), (3, None), (4, None), (None, "a b")]
+    )
     docs = docs.select(*reversed(docs.columns))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

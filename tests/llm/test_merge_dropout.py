@@ -13,7 +13,9 @@ from branchcast.llm.merge_dropout import decode_pieces, encode_pieces, load_piec
 from branchcast.llm.queries import PIECE_MODEL_FILE, sampled_segmentations
 from tests.llm.support import documents, jumbles, sample_texts, table
 
-PARTS = [*"  \n\t\0aeint1=é世😀Ａ", " the", "international", " " * 20, "=" * 20, "<s>", "<0x41>", "при"]
+PARTS = [
+    *"  \n\t\0aeint1=é世😀Ａ", " the", "international", " " * 20, "=" * 20, "<s>", "<0x41>", "при"
+]
 TEXTS = jumbles(PARTS, 2000, 12)
 
 

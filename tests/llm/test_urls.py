@@ -9,7 +9,9 @@ from tests.llm.support import table
 
 
 def judged(spark, urls, *settings):
-    pages = table(spark, [(url, "clash", "clash") for url in urls], "url string, host string, rule string")
+    pages = table(
+        spark, [(url, "clash", "clash") for url in urls], "url string, host string, rule string"
+    )
     return judge_urls(pages, *settings).collect()
 
 
@@ -69,4 +71,6 @@ def test_settings_are_checked():
 def test_the_report(spark, sample_dir):
     rows = url_verdicts(spark, sample_dir).collect()
     assert len(rows) == read_table(spark, sample_dir, "pages").count()
-    assert {(r.rule, r.verdict) for r in rows if r.rule} == {(r.name, r.verdict) for r in SITE_RULES}
+    assert {(r.rule, r.verdict) for r in rows if r.rule} == {
+        (r.name, r.verdict) for r in SITE_RULES
+    }
