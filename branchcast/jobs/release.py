@@ -30,7 +30,7 @@ log = logging.getLogger(__name__)
 
 
 def branch_checks(panel: DemandPanel, rows: DataFrame) -> DataFrame:
-    """Each branch's coming week beside its last. It is suspect if either is over twice the other."""
+    """Each branch's coming week beside its last: suspect if either is over twice the other."""
     run = panel.run
     coming = rows.where(F.col("forecast_date") <= run.day(6)).groupBy("run_date", "branch_id")
     last = panel.past_days.where(F.col("ready_date") >= run.day(-7)).groupBy("branch_id")

@@ -41,16 +41,16 @@ def _scaled(rows: DataFrame, factors: DataFrame, view: str) -> DataFrame:
 
 
 def cancellation_risk(orders: DataFrame, since: date, scored_from: date) -> DataFrame:
-    """``cancel_probability`` of the orders ready from ``scored_from`` on, learned from earlier ones."""
-    usable = _with_views(
-        orders.dropna(subset=["order_id", *BRANCH_SERVICE]).where(F.col("ready_ts") >= midnight(since))
-    ).withColumn("is_cancelled", F.isnotnull("cancel_ts"))
+    """Give the orders from ``scored_from`` on a ``cancel_probability`` learned before it."""
+    known = orders.dropna(subset=["order_id", *BRANCH_SERVICE])
+    usable = _with_views(known.where(F.col("ready_ts") >= midnight(since)))
+    usable = usable.withColumn("is_cancelled", F.isnotnull("cancel_ts"))
     is_scored = F.col("ready_ts") >= midnight(scored_from)
     counts = F.count("*").alias("orders"), F.count_if("is_cancelled").alias("cancelled")
     cells = materialize(usable.where(~is_scored).groupBy(*VIEWS).agg(*counts))
     n_orders, n_cancelled = cells.agg(or_zero(F.sum("orders")), F.sum("cancelled")).first()
     if n_orders == 0:
-        raise NoTrainingRowsError(f"no training rows: no order is ready from {since} to {scored_from}")
+        raise NoTrainingRowsError(f"no training rows: no order from {since} to {scored_from}")
 
     share = F.lit(n_cancelled / n_orders)
     cells, scored = (rows.withColumn("chance", share) for rows in (cells, usable.where(is_scored)))

@@ -40,8 +40,9 @@ def _best_splits(sampled: DataFrame, min_leaf_rows: int) -> DataFrame:
     by_value = Window.partitionBy(*NODE, "feature").orderBy("value")
     so_far = by_value.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    each_feature = F.posexplode(_feature_values()).alias("feature", "value")
     cuts = (
-        sampled.select(*NODE, "draws", LABEL, F.posexplode(_feature_values()).alias("feature", "value"))
+        sampled.select(*NODE, "draws", LABEL, each_feature)
         .groupBy(*NODE, "feature", "value")
         .agg(F.sum("draws").alias("rows"), F.sum(F.col("draws") * F.col(LABEL)).alias("total"))
         .withColumns(

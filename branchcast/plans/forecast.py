@@ -131,12 +131,14 @@ def iso_week_demand_calendar(
 
 
 def holiday_effects(spark: SparkSession, data_dir: str, run: RunSettings = RUN) -> DataFrame:
-    """The training rows with holidays taken out of their labels, and the trend lines that follow."""
+    """The training rows and the city trend lines, with the effect of holidays taken out."""
     panel, holidays = load_panel(spark, data_dir, run), DataFolder(spark, data_dir).holidays()
     rows = store_adjusted_labels(panel, holidays, scratch_folder(spark))
     adjusted = panel.with_labels(rows, "adjusted_count")
     weekly = trend.weekly_city_totals(adjusted, daily_totals(seasonal_mean_week(adjusted)))
-    line = [F.when(F.abs(c) > 1e-6, F.col(c)).otherwise(0.0).alias(c) for c in ("slope", "intercept")]
+    line = [
+        F.when(F.abs(c) > 1e-6, F.col(c)).otherwise(0.0).alias(c) for c in ("slope", "intercept")
+    ]
     lines = materialize(trend.fit_trends(weekly).select(*CITY_SERVICE, *line))
     measures = "is_holiday", "baseline", "effect", "adjusted_count", "slope", "intercept"
     with_lines = join_skewed(rows, lines, CITY_SERVICE, "left")

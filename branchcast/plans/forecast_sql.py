@@ -348,4 +348,6 @@ WHERE forecast_date BETWEEN {day} AND {day} + 17
 """
 
 
-FORECAST_CHANGE_ATTRIBUTION = "UNION ALL".join(map(_changes_up_to, [f"({RUN_DATE} - 56)", RUN_DATE]))
+FORECAST_CHANGE_ATTRIBUTION = "UNION ALL".join(
+    map(_changes_up_to, [f"({RUN_DATE} - 56)", RUN_DATE])
+)

@@ -74,7 +74,8 @@ def scheduled_forecast_release(
     """The checks of a run and of one a week later, on stale orders, and what each then stored."""
     data = DataFolder(spark, data_dir)
     history, held = copy_history(data), scratch_folder(spark)
-    runs, sources = [run.on(run.day(days)) for days in days_later], (data.order_source, data.city_source)
+    runs = [run.on(run.day(days)) for days in days_later]
+    sources = data.order_source, data.city_source
     checks = [release_forecast(spark, each, *sources, history, held, forest=None) for each in runs]
     key = ["run_date", "branch_id"]
     stored = history.read(each.run_date for each in runs).groupBy(*key)

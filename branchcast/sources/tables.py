@@ -213,7 +213,7 @@ class Table:
         return self.spark.read.schema(schema).parquet(f"{self._root}/{commit.delta}")
 
     def _merged(self, folders: dict[str, list[str]], generation: int = 0) -> dict[str, list[str]]:
-        """Turn each partition's last ``FOLDERS_PER_MERGE`` of one generation into one of the next."""
+        """Merge a partition's last ``FOLDERS_PER_MERGE`` wherever they are of one generation."""
         full = [generation] * FOLDERS_PER_MERGE
         tails = {name: listed[-FOLDERS_PER_MERGE:] for name, listed in folders.items()}
         due = [name for name, tail in tails.items() if list(map(_generation, tail)) == full]

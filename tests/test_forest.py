@@ -175,7 +175,7 @@ def test_a_large_city_is_fitted_as_one(spark):
     counts += [(129, 1, ends[0] + timedelta(hours=n), 130) for n in range(840)]
     city = counted_panel(spark, counts, [(branch, "Arden") for branch in range(130)])
     scored = evaluation.city_holdout(Holdout(city), ForestSettings(trees=3, min_leaf_rows=60_000))
-    ((rows, prediction),) = scored.select("city_training_rows", "raw_prediction").distinct().collect()
+    ((rows, prediction),) = bag(scored.select("city_training_rows", "raw_prediction"))
     assert rows == 130 * 840 > 100_000
     assert prediction == pytest.approx(1, abs=0.08)
 
@@ -188,12 +188,16 @@ def test_city_trees_equal_those_of_an_exhaustive_search(spark):
         cuts = [(f, (a + b) / 2) for f in FEATURES for a, b in pairwise(sorted(set(rows[f])))]
         if depth == 0 or not cuts:
             return rows.order_count.mean()
-        name, cut = min(cuts, key=lambda c: sum(spread(g) for _, g in rows.groupby(rows[c[0]] <= c[1])))
+        name, cut = min(
+            cuts, key=lambda c: sum(spread(g) for _, g in rows.groupby(rows[c[0]] <= c[1]))
+        )
         return predict(rows[(rows[name] <= cut) == (asked[name] <= cut)], asked, depth - 1)
 
     values = [F.pmod(F.hash("id", F.lit(name)), F.lit(4)).alias(name) for name in FEATURES]
     label = F.pmod(F.hash("id"), F.lit(100_000)).alias("order_count")
-    rows = spark.range(400).select("id", (F.col("id") % 2).cast("string").alias("city"), *values, label)
+    rows = spark.range(400).select(
+        "id", (F.col("id") % 2).cast("string").alias("city"), *values, label
+    )
     settings = ForestSettings(trees=1, max_depth=2)
     sample = pandas_of(rows.withColumn("draws", draws(0, settings)))
     sample = sample.loc[sample.index.repeat(sample.draws)].reset_index()

@@ -159,7 +159,9 @@ def test_a_merge_is_all_or_nothing_and_can_be_repeated(spark, tmp_path, monkeypa
         assert bag(ParquetSource(quarantine).read(spark, ORDER_CHANGES)) == bag(CHANGES[-1:])
     assert table.folders() == untouched != []
 
-    merge_changes(table, frame(spark, [change(9, "delete", order(7, None))], ORDER_CHANGES), quarantine)
+    merge_changes(
+        table, frame(spark, [change(9, "delete", order(7, None))], ORDER_CHANGES), quarantine
+    )
     assert bag(table.read(["2021-01-04", "2021-01-18"])) == bag([CHANGES[0][3:]])
     with pytest.raises(WriteError, match="compact"):
         table.append(frame(spark, ORDERS))
@@ -174,7 +176,9 @@ def test_a_small_feed_reads_neither_the_snapshot_nor_other_buckets(spark, tmp_pa
     unreadable = snapshot.where("assert_true(order_id < rand() - 1) IS NULL")
     demand = NetDemand(unreadable, str(tmp_path), HOUR, RUN.since)
     read, partitions = demand.journal.read, set()
-    monkeypatch.setattr(demand.journal, "read", lambda names: partitions.update(names) or read(names))
+    monkeypatch.setattr(
+        demand.journal, "read", lambda names: partitions.update(names) or read(names)
+    )
     feed = frame(spark, [change(1, "delete", order(3 * IDS_PER_STRIPE, None))], ORDER_CHANGES)
     assert bag(demand.apply(feed).select("old_count", "new_count")) == bag([(5, 4)])
     assert partitions == {"3", "none"}
@@ -184,10 +188,8 @@ def test_a_run_far_from_last_week_is_held_apart_from_the_history(spark, history,
     days = [order(day, f"2021-01-{day:02} 10:00") for day in range(1, 15)]
     folder = write_folder(tmp_path / "steady", delivery_orders=days, branch_cities=[(1, "Arden")])
     data, held, stale = DataFolder(spark, folder), str(tmp_path / "held"), RUN.on(RUN.day(7))
-    checks = [
-        release_forecast(spark, run, data.order_source, data.city_source, history, held, None).first()
-        for run in (RUN, stale)
-    ]
+    tables = data.order_source, data.city_source, history, held
+    checks = [release_forecast(spark, run, *tables, forest=None).first() for run in (RUN, stale)]
     assert checks == [(RUN.run_date, 1, 7, 7, False, True), (stale.run_date, 1, 7, 0, True, False)]
     assert history.read().count() == len(OLDER_RUN + PARTIAL_RUN) + 285
     assert ParquetHistory(spark, f"{held}/runs").read([stale.run_date]).count() == 285
@@ -198,7 +200,9 @@ def test_a_run_with_a_calendar_does_not_learn_its_holidays(spark, history, tmp_p
     per_day = dict.fromkeys(range(1, 15), 2) | {12: 0, 13: 50}
     days = [order(1, f"2021-01-{day:02} 10:00") for day, n in per_day.items() for _ in range(n)]
     holidays = [(date(2021, 1, 12), None), (date(2021, 1, 13), "Arden")]
-    tables = {"delivery_orders": days, "branch_cities": [(1, "Arden")], "holiday_calendar": holidays}
+    tables = {
+        "delivery_orders": days, "branch_cities": [(1, "Arden")], "holiday_calendar": holidays
+    }
     data = DataFolder(spark, write_folder(tmp_path / "festive", **tables))
     calendar, forest = ParquetSource(f"{data.path}/holiday_calendar.parquet"), ForestSettings(3, 3)
     rows = run_forecast(

@@ -10,7 +10,7 @@ from branchcast.analytics.new_branches import meetings
 from branchcast.analytics.planning import apportion
 from branchcast.plans import demand, demand_sql
 from branchcast.schemas import BIGINT, INT, TEXT, schema_of
-from tests.support import bag, assert_matches_sql, frame, order, write_folder
+from tests.support import assert_matches_sql, bag, frame, order, write_folder
 
 MEMBERS = schema_of(branch_id=BIGINT, city=TEXT, service_type_id=INT, recent_orders=BIGINT)
 TOTALS = schema_of(city=TEXT, service_type_id=INT, week_index=INT, city_total=BIGINT)

@@ -172,7 +172,8 @@ def test_the_forest_is_retrained_only_when_demand_drifts(spark, state, landing,
 
 
 def test_a_batch_without_recording_times_still_leaves_a_check(spark, state, landing, tmp_path):
-    history, lookup = ParquetHistory(spark, str(tmp_path / "history")), frame(spark, [], BRANCH_CITIES)
+    history = ParquetHistory(spark, str(tmp_path / "history"))
+    lookup = frame(spark, [], BRANCH_CITIES)
     job = RetrainingJob(spark, state, RunSettings(date(2021, 1, 5), SINCE), lookup, history)
     checks = Feed(job, landing, ORDERS).deliver([order(1, "2021-01-04 10:00")])
     assert checks == bag([(0, None, None, None, None, "no_clock", 0)])
