@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from branchcast.llm.batches import TextBatch, eight_bytes_at, mix, offsets_of, ranges
+from branchcast.llm.batches import TextBatch, eight_bytes_at, mix, ranges
 
 BITMAP_BITS_PER_SHINGLE = 4
 

@@ -51,7 +51,8 @@ def test_fingerprints_match_the_plain_version(spark):
 
 def test_likeness_falls_with_the_number_of_edits(spark):
     edited = [
-        "".join("#" if i % step == 1 else c for i, c in enumerate(TEXT)) for step in (400, 50, 15, 4)
+        "".join("#" if i % step == 1 else c for i, c in enumerate(TEXT))
+        for step in (400, 50, 15, 4)
     ]
     found = likenesses(spark, [(TEXT, other) for other in [TEXT, *edited]])
     assert found == sorted(set(found), reverse=True)
