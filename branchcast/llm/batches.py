@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import gc
 import io
 import os
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from contextvars import Context
-from functools import cached_property
+from functools import cached_property, wraps
 from itertools import pairwise
 from pathlib import Path
 from threading import Lock
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -25,13 +28,46 @@ from branchcast.sources.files import SharedPath
 from branchcast.sources.scratch import scratch_folder
 
 BATCH_BYTES = 1 << 20
+ARROW_BATCH_BYTES = 8 << 20
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+Model = TypeVar("Model")
 
 _shipped_to: set[str] = set()
 _shipping = Lock()
+_models: dict[tuple, tuple[int | None, Any]] = {}
+
+
+def kept_for_stage(build: Callable[..., Model]) -> Callable[..., Model]:
+    """Build a model once per process, and first drop the models of earlier stages.
+
+    Python workers outlive their stages, and would otherwise end up holding a whole pipeline's.
+    """
+
+    @wraps(build)
+    def get(*arguments: object) -> Model:
+        task, key = TaskContext.get(), (build, *arguments)
+        stage = task and task.stageId()
+        _, model = _models.get(key, (None, None))
+        if model is None:
+            for other in [name for name, (used_in, _) in list(_models.items()) if used_in != stage]:
+                del _models[other]
+            gc.collect()
+            model = build(*arguments)
+        _models[key] = stage, model
+        return model
+
+    return get
+
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Let the executors import this library, also where it is not installed on them.
 
-def ship_package(spark: SparkSession) -> None:
-    """Let the executors import this library, also where it is not installed on them."""
+    Unless the session has a limit of its own, it also gets a low one on the size of Arrow batches,
+    since a task holds several copies of a batch outside the heap.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
     package, context = Path(__file__).parents[1], spark.sparkContext
     with _shipping:
         if context.applicationId in _shipped_to or not package.is_dir():
@@ -140,7 +176,7 @@ def per_text(
     batch_bytes: int = BATCH_BYTES,
 ) -> Column:
     """A struct with the DDL ``fields``, one array each from ``kernel(TextBatch, *others)``."""
-    ship_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
     schema = StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_type(schema))
 
@@ -151,6 +187,7 @@ def per_text(
             results = zip(kernel(TextBatch(texts), *rest), arrow_fields, strict=True)
             arrays = [pa.array(values, field.type) for values, field in results]
             parts.append(pa.StructArray.from_arrays(arrays, fields=arrow_fields))
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays(parts)
 
     return F.arrow_udf(run, schema)(whole_text(text), *others)

@@ -10,7 +10,6 @@ import json
 import re
 import sys
 from collections.abc import Callable
-from functools import lru_cache
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -19,7 +18,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from branchcast.errors import SettingsError
-from branchcast.llm.batches import TextBatch, offsets_of, ranges
+from branchcast.llm.batches import TextBatch, kept_for_stage, offsets_of, ranges
 
 WORD_BATCH_BYTES = 2 << 20
 MEMO_WORDS = 1 << 19
@@ -166,7 +165,7 @@ class ByteBpe:
         return self._classes.take(points)
 
 
-@lru_cache(maxsize=2)
+@kept_for_stage
 def load_byte_bpe(path: str) -> ByteBpe:
     """The tokenizer in this file, read once per process. Raises if it is of another kind."""
     return ByteBpe(path)

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from branchcast.llm.batches import ship_package
+from branchcast.llm.batches import prepare_workers
 from branchcast.operators.skew import join_skewed
 from branchcast.sources.scratch import materialize
 
@@ -46,7 +46,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     pointers jump one level up. So long chains shrink geometrically, and no task needs to hold a
     whole component.
     """
-    ship_package(links.sparkSession)
+    prepare_workers(links.sparkSession)
     while True:
         links = materialize(links.hint("rebalance", "other").mapInArrow(_contract, LINK_COLUMNS))
         parents = materialize(

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from branchcast.errors import SettingsError
 from branchcast.functions.numbers import or_zero
-from branchcast.llm.batches import list_array, ship_package
+from branchcast.llm.batches import list_array, prepare_workers
 from branchcast.llm.components import LINK_COLUMNS, connected_components, open_tiles, spanning_links
 from branchcast.llm.spans import let
 from branchcast.operators.skew import join_skewed, running_total, spread
@@ -202,7 +202,7 @@ def embedding_components(
     ``n_links`` counts the other rows linked directly, ``component_id`` is the smallest id that
     links lead to, and the row with that id is ``kept``.
     """
-    ship_package(embeddings.sparkSession)
+    prepare_workers(embeddings.sparkSession)
     vector = F.col("embedding")
     is_usable = (
         F.isnotnull("vec_id")

@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from branchcast.errors import SettingsError
-from branchcast.llm.batches import TextBatch, per_text, ship_package, text_slices, whole_text
+from branchcast.llm.batches import TextBatch, per_text, prepare_workers, text_slices, whole_text
 from branchcast.llm.components import connected_components, open_tiles
 from branchcast.llm.shingles import bitmap, label_linked, may_link, shingle_sets
 from branchcast.operators.skew import join_skewed, spread
@@ -276,7 +276,7 @@ def _near_links(texts: DataFrame, sets: DataFrame, settings: JaccardSettings) ->
 def jaccard_components(docs: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
     """(doc_id, n_shingles, component_id): the smallest id that each document reaches by links."""
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     rows = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
     texts = rows.where(F.isnotnull("doc_id"))
     common = spark.sparkContext.broadcast(_common_shingles(texts, settings))

@@ -16,14 +16,21 @@ import math
 import sys
 from collections.abc import Collection
 from dataclasses import dataclass
-from functools import cache, lru_cache, partial
+from functools import cache, partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from branchcast.errors import SettingsError
-from branchcast.llm.batches import TextBatch, offsets_of, per_text, ranges, whole_text
+from branchcast.llm.batches import (
+    TextBatch,
+    kept_for_stage,
+    offsets_of,
+    per_text,
+    ranges,
+    whole_text,
+)
 
 UNDETERMINED = "und"
 PASSAGE_CHARS = 256
@@ -85,7 +92,7 @@ def learn_languages(
 def _folding() -> np.ndarray:
     """For each code point: its lower case if it is a letter, else a space."""
     characters = map(chr, range(sys.maxunicode + 1))
-    return np.array([ord(c.lower()[0]) if c.isalpha() else 32 for c in characters], np.int32)
+    return np.fromiter((ord(c.lower()[0]) if c.isalpha() else 32 for c in characters), np.int32)
 
 
 def _letters(texts: TextBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -159,7 +166,7 @@ class CrossParser:
         return counts
 
 
-@lru_cache(maxsize=1)
+@kept_for_stage
 def _parsers(model: LanguageModel) -> list[CrossParser]:
     return [CrossParser(sample) for sample in model.samples]
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import heapq
 import sys
-from functools import lru_cache, partial
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -28,7 +28,15 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from branchcast.errors import SettingsError
-from branchcast.llm.batches import TextBatch, list_array, mix, per_text, ranges, ship_package
+from branchcast.llm.batches import (
+    TextBatch,
+    kept_for_stage,
+    list_array,
+    mix,
+    per_text,
+    prepare_workers,
+    ranges,
+)
 
 ENCODING_BATCH_BYTES = 1 << 18
 # Runs of up to so many characters are merged side by side, and longer ones each from a heap.
@@ -197,7 +205,7 @@ class _Merger:
                 offer(self.preceding.item(left))
 
 
-@lru_cache(maxsize=2)
+@kept_for_stage
 def load_piece_model(path: str) -> PieceModel:
     """The model in this file, read once per process. Raises if it is of another kind."""
     return PieceModel(path)
@@ -232,7 +240,7 @@ def encode_pieces(
 
 def decode_pieces(ids: Column | str, model_path: str) -> Column:
     """The text that a list of ids spells. Bytes that form no character become U+FFFD."""
-    ship_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     def decode(id_lists: pa.Array) -> pa.Array:
         return load_piece_model(model_path).decode(id_lists)

@@ -22,7 +22,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from branchcast.errors import SettingsError
-from branchcast.llm.batches import TextBatch, list_array, offsets_of, per_text, ranges
+from branchcast.llm.batches import (
+    TextBatch,
+    kept_for_stage,
+    list_array,
+    offsets_of,
+    per_text,
+    ranges,
+)
 from branchcast.llm.byte_bpe import SPACE, WORD_BATCH_BYTES, Memo, Words, load_byte_bpe
 
 REMEMBERED_PAIRS = 1 << 18
@@ -85,7 +92,7 @@ class PrefixCounter:
         return [counts[start : end + 1] - counts[start] for start, end in pairwise(offsets)]
 
 
-@lru_cache(maxsize=2)
+@kept_for_stage
 def _counter(path: str) -> PrefixCounter:
     return PrefixCounter(path)
 
