@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from branchcast.cli import main
+from branchcast.cli import build_parser, main
 from branchcast.schemas import FORECAST
 from branchcast.sources.parquet import ParquetSource
 from branchcast.sources.tables import ParquetHistory
@@ -38,15 +38,29 @@ def test_forecast_backfill_and_compact(spark, run, tmp_path):
     assert ParquetSource(f"{tmp_path}/compact").read(spark, FORECAST).count() == 2 * 265
 
 
+def test_the_run_date_is_today_unless_given():
+    line = "release --orders a --cities b --history c --held d --since 2021-01-04"
+    before = date.today()
+    assert before <= build_parser().parse_args(line.split()).run_date <= date.today()
+
+
+def test_release_and_attribute(spark, run, tmp_path, capsys):
+    folders = "--history {out}/history --held {out}/held"
+    assert run(f"release {INPUTS} {DATES} {folders} --baseline") == 1
+    assert "was held back" in capsys.readouterr().err
+    assert run(f"attribute {INPUTS} {DATES} --earlier 2021-01-08 --target {{out}}/why") == 0
+    assert spark.read.parquet(f"{tmp_path}/why").count() == 25
+
+
 def test_train_and_score(spark, run, tmp_path):
-    assert run(f"train {INPUTS} {DATES} --model {{out}}/model --trees 2 --max-depth 3") == 0
+    assert run(f"train {INPUTS} {DATES} --model {{out}}/model --trees 2") == 0
     assert run(f"score {INPUTS} {DATES} --model {{out}}/model --history {{out}}/history") == 0
     assert ParquetHistory(spark, f"{tmp_path}/history").run_dates() == {date(2021, 1, 15)}
 
 
 def test_merge_refresh_and_validate(run, capsys):
     feed = "--orders {data}/delivery_orders.parquet --changes {data}/order_changes.parquet"
-    assert run(f"merge {feed} --target {{out}}/orders --quarantine {{out}}/changes") == 0
+    assert run(f"merge {feed} --target {{out}}/orders --quarantine {{out}}/q --compact") == 0
     assert run(f"refresh {feed} --target {{out}}/counts --since 2021-01-04") == 0
     assert run(f"validate {INPUTS} {DATES} --orders {{out}}/orders --quarantine {{out}}/bad") == 0
     assert capsys.readouterr().out == "changed hours\t1\nno_ready_time\t1\ntrained\t5\n"
