@@ -83,7 +83,7 @@ class Forest:
 
 
 def train_forest(panel: DemandPanel, settings: ForestSettings) -> Forest:
-    """Fit one forest to the whole training table with MLlib. The driver must hold all its nodes."""
+    """Fit one forest to the whole training table with MLlib, which keeps it on one machine."""
     training = with_features(panel.training_table(repeatable=True))
     settings = as_mllib_grows(settings)
     report_settings(panel, settings)

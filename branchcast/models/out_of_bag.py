@@ -37,7 +37,7 @@ def out_of_bag_score(panel: DemandPanel, settings: ForestSettings) -> DataFrame:
     """Every training row as predicted by the trees whose samples lack it, with their ``r2``.
 
     MLlib's forest hides its samples, so its trees are fitted singly to known ones. They vote and
-    are dropped a few at a time, which keeps the plan and the driver small for any number of trees.
+    are dropped a few at a time, which bounds the plan and the memory for any number of trees.
     """
     training = materialize(panel.training_table(repeatable=True))
     settings = as_mllib_grows(settings)
