@@ -1,8 +1,9 @@
 """Near-duplicate vectors, by sorted passes over random projections.
 
-Each pass hashes a vector to the signs of 63 random projections and sorts by these bits, which puts
+Each pass hashes a vector to the signs of random projections and sorts by these bits, which puts
 close vectors near each other (Charikar, 2002). Every vector is compared with a bounded window of
-its successors, and the verified pairs of all passes are united into components.
+its successors, and the verified pairs of all passes are united into components. The passes move
+32-byte sketches of further signs; a vector follows only into windows that hold a similar sketch.
 
 A window cannot show all partners of a vector in a large group, so links are then counted exactly
 within each component. Members within half the threshold's angle of its centre all link with each
@@ -17,8 +18,10 @@ empty table gives an empty result. Only ``vec_id`` and ``embedding`` are read, s
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -27,14 +30,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from branchcast.errors import SettingsError
-from branchcast.functions.numbers import or_zero
-from branchcast.llm.batches import list_array, prepare_workers
+from branchcast.functions.numbers import constant_array, or_zero
+from branchcast.llm.batches import list_array, offsets_of, prepare_workers
 from branchcast.llm.components import LINK_COLUMNS, connected_components, open_tiles, spanning_links
 from branchcast.llm.spans import let
-from branchcast.operators.skew import join_skewed, running_total, spread
+from branchcast.operators.skew import join_skewed, spread
 from branchcast.sources.scratch import materialize
 
-KEY_BITS = 63
+WORD_BITS = 63
+SKETCH_WORDS = 4
+# The chance that the sketches of a pair just at the threshold differ too much for it to be tried.
+SKETCH_MISS = 1e-6
 # Keeps rounding from placing a vector in a component's core when it lies on the core's very edge.
 CORE_MARGIN = 1e-9
 
@@ -74,6 +80,12 @@ class ProjectionSettings:
         meets = same_bit ** (math.log2(n_vectors / self.window) + 1)
         return math.ceil(math.log(1 - self.recall) / math.log(1 - meets))
 
+    def sketch_limit(self) -> int:
+        """The most bits in which the sketches of a linked pair differ, but for ``SKETCH_MISS``."""
+        bits, flip = SKETCH_WORDS * WORD_BITS, math.acos(self.min_cosine) / math.pi
+        chances = (math.comb(bits, n) * flip**n * (1 - flip) ** (bits - n) for n in range(bits))
+        return sum(at_most < 1 - SKETCH_MISS for at_most in accumulate(chances))
+
 
 def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Vectors of one length as a matrix of unit rows."""
@@ -83,48 +95,108 @@ def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 @lru_cache(maxsize=2)
-def _planes(dimensions: int, passes: int, seed: int) -> np.ndarray:
-    return np.random.default_rng(seed).standard_normal((passes, dimensions, KEY_BITS))
+def _planes(dimensions: int, n_words: int, seed: int) -> np.ndarray:
+    return np.random.default_rng(seed).standard_normal((n_words, dimensions, WORD_BITS))
 
 
-def _sort_keys(vector: str, passes: int, seed: int) -> Column:
-    """For each pass, the signs of the vector's projections as one integer."""
+def _sign_words(vector: str, n_words: int, seed: int) -> Column:
+    """The signs of the vector's projections, as integers of ``WORD_BITS`` each."""
 
-    def keys(vectors: pa.Array) -> pa.Array:
+    def words(vectors: pa.Array) -> pa.Array:
         lengths = pc.list_value_length(vectors).to_numpy()
-        found, bit_values = np.empty((len(vectors), passes), np.int64), 1 << np.arange(KEY_BITS)
+        found, bit_values = np.empty((len(vectors), n_words), np.int64), 1 << np.arange(WORD_BITS)
         for length in np.unique(lengths).tolist():
             rows = np.flatnonzero(lengths == length)
             units = _unit_rows(vectors.take(rows))
-            for number, planes in enumerate(_planes(length, passes, seed)):
+            for number, planes in enumerate(_planes(length, n_words, seed)):
                 found[rows, number] = (units @ planes > 0) @ bit_values
-        return list_array(found.ravel(), passes * np.arange(len(vectors) + 1))
+        return list_array(found.ravel(), n_words * np.arange(len(vectors) + 1))
+
+    return F.arrow_udf(words, "array<long>")(vector)
+
+
+def _sorted_sketches(points: DataFrame, settings: ProjectionSettings) -> DataFrame:
+    """(point, sketch) in the order of each pass, one pass after the other, cut into slices."""
+    passes = settings.passes(points.count())
+    words = _sign_words("embedding", SKETCH_WORDS + passes, settings.seed)
+    each_pass = F.posexplode(F.slice("words", SKETCH_WORDS + 1, passes)).alias("pass", "signs")
+    # Spark sorts fastest by one leading integer, so the pass takes the top bits of the key.
+    pass_bits = passes.bit_length()
+    top = F.shiftleft(F.col("pass").cast("long"), WORD_BITS - pass_bits)
+    order = ["key", "sketch", "point"]
+    return (
+        points.select("point", words.alias("words"))
+        .select("point", F.slice("words", 1, SKETCH_WORDS).alias("sketch"), each_pass)
+        .select((top + F.shiftright("signs", pass_bits)).alias("key"), "sketch", "point")
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .select("point", "sketch")
+    )
 
-    return F.arrow_udf(keys, "array<long>")(vector)
+
+def screen_slice(
+    settings: ProjectionSettings, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """(point, place) for the rows of a sorted slice that have a similar sketch within a window.
+
+    The rows of the first and the last window all stay, as their partners may lie in other slices.
+    """
+    window, limit, start = settings.window, settings.sketch_limit(), 0
+    points, stays = np.empty(0, np.int64), np.empty(0, bool)
+    sketches = np.empty((SKETCH_WORDS, 0), np.uint64)
+    for batch in batches:
+        words = batch["sketch"].flatten().to_numpy().view(np.uint64).reshape(-1, SKETCH_WORDS)
+        sketches = np.ascontiguousarray(np.hstack([sketches, words.T]))
+        points = np.append(points, batch["point"].to_numpy())
+        stays = np.append(stays, start + np.arange(len(stays), len(points)) < window)
+        for lag in range(1, min(window + 1, len(points))):
+            apart = np.bitwise_count(sketches[:, lag:] ^ sketches[:, :-lag])
+            is_similar = apart.sum(axis=0, dtype=np.uint16) <= limit
+            stays[lag:] |= is_similar
+            stays[:-lag] |= is_similar
+        done = max(len(points) - window, 0)
+        if len(at := np.flatnonzero(stays[:done])):
+            yield pa.record_batch({"point": points[at], "place": start + at})
+        points, stays, sketches = points[done:], stays[done:], sketches[:, done:]
+        start += done
+    if len(points):
+        yield pa.record_batch({"point": points, "place": start + np.arange(len(points))})
+
+
+def _candidates(points: DataFrame, settings: ProjectionSettings) -> DataFrame:
+    """(point, rank) wherever, in the order of all passes, a point may have a partner nearby."""
+    screened = materialize(
+        _sorted_sketches(points, settings)
+        .mapInArrow(partial(screen_slice, settings), "point long, place long")
+        .withColumn("slice", F.spark_partition_id())
+    )
+    sizes = dict(screened.groupBy("slice").agg(F.max("place") + 1).collect())
+    starts = offsets_of([sizes.get(number, 0) for number in range(max(sizes, default=0))])
+    rank = constant_array(starts.tolist(), "long")[F.col("slice")] + F.col("place")
+    return screened.select("point", rank.alias("rank"))
 
 
 def _window_links(points: DataFrame, settings: ProjectionSettings) -> DataFrame:
-    """Links that connect the verified pairs of all windows. Only keys are sorted, not vectors."""
+    """Links that connect the verified pairs of all windows."""
 
     def compare(block: pa.Table) -> pa.Table:
-        block = block.sort_by("rank")
-        units, ids = _unit_rows(block["embedding"]), block["point"].to_numpy()
-        is_close = units[: settings.block] @ units.T >= settings.min_cosine
-        left, right = np.nonzero(np.tril(np.triu(is_close, 1), settings.window))
+        units = _unit_rows(block["embedding"])
+        ids, ranks = block["point"].to_numpy(), block["rank"].to_numpy()
+        follows = (ranks > ranks[:, None]) & (ranks <= ranks[:, None] + settings.window)
+        left, right = np.nonzero(follows & (units @ units.T >= settings.min_cosine))
         return spanning_links(ids[left], ids[right])
 
-    keys = _sort_keys("embedding", settings.passes(points.count()), settings.seed)
-    length, each_pass = F.size("embedding").alias("length"), F.posexplode(keys).alias("pass", "key")
-    keyed = materialize(points.select("point", "digest", length, each_pass))
-    ranked = running_total(keyed, ["length", "pass"], ["key", "digest"], F.lit(1), "rank")
     # The first vectors of a block also end the windows of the block before it.
-    place = F.col("rank") - 1
-    first_block = F.floor(F.greatest(place - settings.window, F.lit(0)) / settings.block)
-    blocks = F.explode(F.sequence(first_block, F.floor(place / settings.block))).alias("block")
-    dealt = ranked.select("point", "length", "pass", "rank", blocks)
-    block_key = ["length", "pass", "block"]
-    filled = spread(dealt.join(points.select("point", "embedding"), "point"), block_key)
-    return filled.groupBy(*block_key).applyInArrow(compare, LINK_COLUMNS)
+    rank = F.col("rank")
+    first_block = F.floor(F.greatest(rank - settings.window, F.lit(0)) / settings.block)
+    blocks = F.explode(F.sequence(first_block, F.floor(rank / settings.block)))
+    filled = (
+        _candidates(points, settings)
+        .join(points.select("point", "embedding"), "point")
+        .withColumns({"length": F.size("embedding"), "block": blocks})
+    )
+    block_key = ["length", "block"]
+    return spread(filled, block_key).groupBy(*block_key).applyInArrow(compare, LINK_COLUMNS)
 
 
 def _dot(left: Column, right: Column) -> Column:

@@ -3,10 +3,11 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from branchcast import SettingsError
-from branchcast.llm.embedding_dedup import ProjectionSettings, embedding_components
+from branchcast.llm.embedding_dedup import ProjectionSettings, embedding_components, screen_slice
 from branchcast.llm.queries import near_duplicate_embeddings, read_table
 from tests.llm.support import smallest_reachable, table, with_clashes
 from tests.support import bag
@@ -52,6 +53,28 @@ def test_lone_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     assert len(linked) / 4000 > 0.99
 
 
+@pytest.mark.parametrize("batch_rows", [1, 7, 1000])
+def test_only_the_ends_of_a_slice_and_similar_neighbours_need_their_vectors(batch_rows):
+    settings = ProjectionSettings(window=10)
+    sketches = np.random.default_rng(2).integers(0, 2**63, (200, 4))
+    limit = settings.sketch_limit()
+    for one, other, flips in [(30, 40, limit), (60, 71, 0), (90, 91, limit + 1), (5, 15, 0)]:
+        sketches[other] = sketches[one] ^ [0, (1 << flips) - 1, 0, 0]
+    rows = pa.table({"point": 1000 + np.arange(200), "sketch": sketches.tolist()})
+    kept = pa.Table.from_batches(screen_slice(settings, rows.to_batches(batch_rows))).to_pydict()
+    places = [*range(10), 15, 30, 40, *range(190, 200)]
+    assert kept == {"point": [1000 + place for place in places], "place": places}
+
+
+def test_windows_reach_across_slices_shorter_than_themselves(spark):
+    sliced = spark.newSession()
+    sliced.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rng = np.random.default_rng(3)
+    matrix = np.tile(units(rng.normal(size=(100, 32))), (2, 1)) + rng.normal(0, 0.035, (200, 32))
+    found = embedding_components(embeddings(sliced, enumerate(matrix.tolist())))
+    assert bag(found) == all_pairs(matrix)
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [*enumerate(unusable), (None, [1.0, 1.0]), (20, [1.0, 1.0]), (20, [1.0, 1.0])]
