@@ -27,6 +27,25 @@ DOUBT_WORDS = ("order", "invoice", "serial", "version", "isbn", "sku", "tracking
 CARD_WORDS = ("card", "credit", "debit", "visa", "mastercard", "amex", "karte", "carte", "tarjeta")
 PHONE_WORDS = ("phone", "call", "mobile", "tel", "fax", "telefon", "téléphone", "teléfono")
 
+# The length of an international bank account number, and the European countries that use it.
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG DE GB GE IE ME RS VA",
+    23: "GI",
+    24: "AD CZ ES MD RO SE SK",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC SM",
+    28: "AL AZ BY CY HU PL",
+    29: "UA",
+    31: "MT",
+}
+
 
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
@@ -58,6 +77,20 @@ def passes_mod_97(value: Column) -> Column:
     return (F.length(rotated) >= 15) & (F.aggregate(F.split(rotated, ""), F.lit(0), step) == 1)
 
 
+def _iban_pattern() -> str:
+    """Account numbers, in groups of four or in one piece.
+
+    Where the country's length is known, a match ends there. Otherwise it would take in a word
+    such as BIC or EUR that follows, and the whole number would fail its check.
+    """
+    known = [
+        f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in IBAN_LENGTHS.items()
+    ]
+    any_length = "[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
+    return rf"(?=[A-Z]{{2}}[0-9]{{2}})\b(?:{'|'.join([*known, any_length])})\b"
+
+
 def _is_ip_address(value: Column) -> Column:
     is_octet = "^0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])$"
     return F.forall(F.split(value, r"\."), lambda part: part.rlike(is_octet))
@@ -131,7 +164,7 @@ DETECTORS = (
     *CORE_DETECTORS,
     Detector(
         "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
+        _iban_pattern(),
         passes_mod_97,
         score=0.8,
         context=("iban", "account", "bank", "konto", "compte", "cuenta"),

@@ -71,6 +71,19 @@ def test_checksums_and_context_decide_on_the_further_kinds(spark):
     assert dict(zip(expected, found)) == expected
 
 
+def test_an_account_number_ends_before_the_capitals_and_digits_that_follow(spark):
+    expected = {
+        "BE68 5390 0754 7034 BIC EXAMPLEX": "<IBAN> BIC EXAMPLEX",
+        "AT611904300234573201 EUR 100": "<IBAN> EUR 100",
+        "ES91 2100 0418 4502 0005 1332 2021": "<IBAN> 2021",
+        "NO93 8601 1117 947 DE89370400440532013000": "<IBAN> <IBAN>",
+        "to SA03 8000 0000 6080 1016 7519.": "to <IBAN>.",
+        "BE69 5390 0754 7034 BIC": "BE69 5390 0754 7034 BIC",
+    }
+    redacted = redact_personal_data(documents(spark, enumerate(expected)))
+    assert [row.text for row in redacted.collect()] == list(expected.values())
+
+
 def test_redaction_changes_the_spans_and_nothing_else(spark):
     expected = {
         None: None,
