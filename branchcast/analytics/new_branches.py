@@ -15,7 +15,7 @@ from branchcast.functions.dates import each_day, iso_weekday, midnight
 from branchcast.functions.numbers import or_zero
 from branchcast.operators.lookup import city_members
 from branchcast.operators.orders import demand_orders
-from branchcast.operators.skew import join_skewed, spread, with_each_value
+from branchcast.operators.skew import join_skewed, spread, store_and_join, with_each_value
 from branchcast.schemas import BRANCH_SERVICE
 from branchcast.settings import RunSettings
 from branchcast.sources.scratch import materialize
@@ -70,7 +70,7 @@ def _surplus_counts(places: DataFrame) -> DataFrame:
     """
     several = places.where(F.col("n_cities") > 1)
     peers = several.where(~F.col("is_new")).select(F.col("footprint").alias("peer"), "city")
-    new = join_skewed(several.where("is_new"), materialize(peers.groupBy("city").count()), ["city"])
+    new = store_and_join(several.where("is_new"), peers.groupBy("city").count(), ["city"])
     crowded = new.groupBy("footprint").agg(F.max(F.struct("count", "city")).city.alias("crowded"))
     in_crowded = peers.select("peer", F.col("city").alias("crowded"), F.lit(1).alias("in_crowded"))
     elsewhere = new.join(crowded, "footprint").where(F.col("city") != F.col("crowded"))
@@ -89,7 +89,7 @@ def _peer_totals(established: DataFrame, places: DataFrame) -> DataFrame:
     """Per new footprint and service, the measures summed over its peers, each taken once."""
     by_footprint = _totals(established, "footprint")
     by_city = _totals(by_footprint.join(places.where(~F.col("is_new")), "footprint"), "city")
-    counted = join_skewed(places.where("is_new"), materialize(by_city), ["city"])
+    counted = store_and_join(places.where("is_new"), by_city, ["city"])
     overcounted = _surplus_counts(places).join(
         by_footprint.withColumnRenamed("footprint", "peer"), "peer"
     )
@@ -117,8 +117,8 @@ def new_branch_forecast(
     in_network = _totals(established).select("service_type_id", measures.alias("in_network"))
 
     new = demand.where("is_new").select(*BRANCH_SERVICE, "footprint")
-    new = join_skewed(new, materialize(in_city), ["footprint", "service_type_id"], "left")
-    new = join_skewed(new, materialize(in_network), ["service_type_id"])
+    new = store_and_join(new, in_city, ["footprint", "service_type_id"], "left")
+    new = store_and_join(new, in_network, ["service_type_id"])
     peers = F.coalesce("in_city", "in_network")
     orders_that_day = F.get(F.array(*(peers[day] for day in WEEKDAYS)), F.weekday("forecast_date"))
     return new.withColumn("forecast_date", each_day(run.run_date, run.last_day)).select(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from branchcast.functions.numbers import exact
 from branchcast.models.bootstrap import draws
 from branchcast.models.features import FEATURES, LABEL
-from branchcast.operators.skew import join_skewed
+from branchcast.operators.skew import store_and_join
 from branchcast.settings import ForestSettings
 from branchcast.sources.scratch import materialize
 
@@ -89,7 +89,7 @@ def score_by_city(training: DataFrame, asked: DataFrame, settings: ForestSetting
         sampled, is_last = rows.where(F.isnotnull("draws")), depth == settings.max_depth
         nodes = _leaves(sampled) if is_last else _best_splits(sampled, settings.min_leaf_rows)
         placed = materialize(
-            join_skewed(rows, materialize(nodes), NODE)
+            store_and_join(rows, nodes, NODE)
             .where(goes_on | is_asked)
             .withColumn("node", F.xxhash64("node", goes_left))
             .withColumn("vote", F.when(~goes_on, F.col("mean")))

@@ -15,7 +15,7 @@ from branchcast.models.city_forest import score_by_city
 from branchcast.models.features import LABEL
 from branchcast.models.forest import report_settings, score_forest, train_forest
 from branchcast.operators.panel import DemandPanel
-from branchcast.operators.skew import join_skewed
+from branchcast.operators.skew import store_and_join
 from branchcast.schemas import BIGINT, BOOLEAN, DOUBLE, INT, SERIES, TEXT, schema_of, small_table
 from branchcast.session import run_concurrently
 from branchcast.settings import ForestSettings
@@ -81,7 +81,7 @@ def city_holdout(holdout: Holdout, settings: ForestSettings) -> DataFrame:
     sizes = earlier.located_series.groupBy("city").agg(
         (F.count("*") * earlier.training_hours).alias("city_training_rows")
     )
-    scored = join_skewed(scored, materialize(sizes), ["city"])
+    scored = store_and_join(scored, sizes, ["city"])
     return scored.select(*OBSERVATION, "city_training_rows", "raw_prediction")
 
 

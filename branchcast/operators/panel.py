@@ -23,7 +23,6 @@ from branchcast.functions.dates import (
     hours_of,
     iso_parts,
     iso_weekday,
-    midnight,
     week_index,
     week_index_of,
 )
@@ -31,10 +30,10 @@ from branchcast.functions.hours import HOURS_PER_DAY, each_hour, sum_by_hour, su
 from branchcast.functions.numbers import or_zero
 from branchcast.operators.lookup import city_listings
 from branchcast.operators.orders import live_orders
-from branchcast.operators.skew import spread, with_each_value
+from branchcast.operators.skew import repeat_and_count, spread
 from branchcast.schemas import BRANCH_SERVICE, SERIES
 from branchcast.settings import RunSettings
-from branchcast.sources.scratch import materialize
+from branchcast.sources.scratch import materialize, materialize_measured
 
 CALENDAR_COLUMNS = ["iso_year", "iso_week", "weekday", "hour", "week_index"]
 TRAINING_COLUMNS = [*SERIES, "hour_ts", *CALENDAR_COLUMNS, "order_count"]
@@ -125,21 +124,24 @@ class DemandPanel:
     def from_days(cls, days: DataFrame, lookup: DataFrame, run: RunSettings) -> DemandPanel:
         """Start from the output of ``pack_days``."""
         days = materialize(days)
-        branches = materialize(distinct_branches(days, lookup))
-        series = with_each_value(branches, days.select("service_type_id"))
-        extent = series.agg(
-            F.coalesce(F.min("first_day"), F.lit(run.run_date)).alias("first_day"),
-            F.coalesce(F.max("last_hour"), midnight(run.run_date)).alias("last_hour"),
-            F.count_distinct("service_type_id").alias("n_services"),
-            F.count("*").alias("n_series"),
-            F.count("city").alias("n_located_series"),
+        branches, extent = materialize_measured(
+            distinct_branches(days, lookup),
+            first_day=F.min("first_day"),
+            last_hour=F.max("last_hour"),
+            listings=F.count("*"),
+            located=F.count("city"),
         )
+        series, n_services = repeat_and_count(branches, days.select("service_type_id"))
         return cls(
             run=run,
             days=days,
             branches=branches.select("branch_id", "city", "lookup_rows"),
             series=series.select(*SERIES, "lookup_rows"),
-            **extent.first().asDict(),
+            first_day=extent["first_day"] or run.run_date,
+            last_hour=extent["last_hour"] or datetime.combine(run.run_date, time()),
+            n_services=n_services,
+            n_series=extent["listings"] * n_services,
+            n_located_series=extent["located"] * n_services,
         )
 
     def on(self, run_date: date) -> DemandPanel:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from branchcast.functions.numbers import whole_orders
 from branchcast.operators.horizon import daily_totals, repeat_weekly
 from branchcast.operators.panel import DemandPanel
-from branchcast.operators.skew import join_skewed
+from branchcast.operators.skew import store_and_join
 from branchcast.operators.trend import CITY_WEEK, horizon_growth
 from branchcast.schemas import BRANCH_SERVICE, FORECAST, SERIES
 from branchcast.settings import RunSettings
@@ -25,7 +25,7 @@ def apply_growth(days: DataFrame, growth: DataFrame, run: RunSettings) -> DataFr
     """
     is_scaled = F.col("forecast_date") >= run.day(run.hourly_days)
     return (
-        join_skewed(days, materialize(growth.select(*CITY_WEEK, "growth")), CITY_WEEK, "left")
+        store_and_join(days, growth.select(*CITY_WEEK, "growth"), CITY_WEEK, "left")
         .withColumn("factor", F.coalesce(F.when(is_scaled, F.col("growth")), F.lit(1.0)))
         .withColumn("forecast", whole_orders(F.col("base_forecast") * F.col("factor")))
     )

@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 from branchcast.functions.numbers import or_zero
 from branchcast.schemas import small_table
-from branchcast.sources.scratch import materialize
+from branchcast.sources.scratch import materialize, materialize_measured
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 MAX_INLINE_VALUES = 1024
@@ -48,10 +48,13 @@ def _width(value: Column, kind: DataType) -> Column | int:
     return or_zero(F.octet_length(value)) + 8 if isinstance(kind, StringType | BinaryType) else 8
 
 
-def _measured_bytes(rows: DataFrame) -> int:
+def _total_bytes(rows: DataFrame) -> Column:
     """In-memory size of a table of numbers, times, texts and bytes, and of nests of them."""
-    row_width = F.lit(_width(F.struct(*rows.columns), rows.schema))
-    return rows.agg(or_zero(F.sum(row_width))).first()[0]
+    return or_zero(F.sum(F.lit(_width(F.struct(*rows.columns), rows.schema))))
+
+
+def _measured_bytes(rows: DataFrame) -> int:
+    return rows.agg(_total_bytes(rows)).first()[0]
 
 
 def _hot_values(rows: DataFrame, value: Column) -> list[int]:
@@ -71,8 +74,21 @@ def join_skewed(
     is, so that their rows are joined where they lie and just the other keys are shuffled. The
     sample that finds hot keys decides the route of a row, never whether it is kept.
     """
-    keys = list(keys)
-    if _measured_bytes(side) <= MAX_BROADCAST_BYTES:
+    return _join_by_size(rows, side, _measured_bytes(side), list(keys), how)
+
+
+def store_and_join(
+    rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """``join_skewed`` for a costly ``side``, which is computed once and measured on the way."""
+    side, measured = materialize_measured(side, size=_total_bytes(side))
+    return _join_by_size(rows, side, measured["size"], list(keys), how)
+
+
+def _join_by_size(
+    rows: DataFrame, side: DataFrame, side_bytes: int, keys: list[str], how: str
+) -> DataFrame:
+    if side_bytes <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(side), keys, how)
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     hot_hashes = _hot_values(rows, key_hash)
@@ -85,7 +101,13 @@ def join_skewed(
 
 
 def with_each_value(rows: DataFrame, values: DataFrame) -> DataFrame:
-    """Repeat every row once per distinct value of the one-column table ``values``.
+    """Repeat every row once per distinct value of the one-column table ``values``."""
+    repeated, _ = repeat_and_count(rows, values)
+    return repeated
+
+
+def repeat_and_count(rows: DataFrame, values: DataFrame) -> tuple[DataFrame, int]:
+    """``with_each_value``, and the number of distinct values.
 
     A short list, such as the network's services, becomes an array literal and needs no join.
     A longer one is copied to each shuffle partition of ``rows``.
@@ -95,11 +117,11 @@ def with_each_value(rows: DataFrame, values: DataFrame) -> DataFrame:
     listed = [row[0] for row in values.limit(MAX_INLINE_VALUES + 1).collect()]
     if len(listed) <= MAX_INLINE_VALUES:
         literal = F.lit(sorted(listed)).cast(f"array<{field.dataType.simpleString()}>")
-        return rows.withColumn(field.name, F.explode(literal))
+        return rows.withColumn(field.name, F.explode(literal)), len(listed)
     lanes = _shuffle_partitions(rows)
     dealt = rows.withColumn("lane", F.pmod(F.hash(*rows.columns), F.lit(lanes)))
     copied = values.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    return dealt.join(copied, "lane").drop("lane")
+    return dealt.join(copied, "lane").drop("lane"), values.count()
 
 
 def _carried_over(sliced: DataFrame, groups: Sequence[str], value: Column) -> DataFrame:

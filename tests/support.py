@@ -105,3 +105,11 @@ def stop_at(monkeypatch, owner, method):
 
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def jobs_of(spark, action):
+    """How many Spark jobs ``action()`` starts."""
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    before = scheduler.numTotalJobs()
+    action()
+    return scheduler.numTotalJobs() - before

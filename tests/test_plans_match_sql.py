@@ -22,7 +22,7 @@ from branchcast.plans import (
 )
 from branchcast.session import run_concurrently
 from tests.messy_data import messy_tables
-from tests.support import assert_matches_sql, at, order, physical_plan, write_folder
+from tests.support import assert_matches_sql, at, jobs_of, order, physical_plan, write_folder
 
 STATEMENTS = {
     forecast.live_orders_with_city: forecast_sql.LIVE_ORDERS_WITH_CITY,
@@ -132,3 +132,7 @@ def test_seasonal_runs_are_published_when_no_branch_has_a_city(spark, tmp_path):
 )
 def test_no_avoidable_shuffle(spark, messy_dir, query, shuffles):
     assert physical_plan(query(spark, messy_dir)).count("Exchange hashpartitioning") == shuffles
+
+
+def test_sizes_and_bounds_cost_a_forecast_no_jobs_of_their_own(spark, messy_dir):
+    assert jobs_of(spark, lambda: forecast.trend_adjusted_forecast(spark, messy_dir).collect()) < 26

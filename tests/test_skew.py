@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from branchcast.operators import skew
-from branchcast.operators.skew import join_skewed, running_total, with_each_value
+from branchcast.operators.skew import join_skewed, repeat_and_count, running_total, store_and_join
 from branchcast.plans import demand, forecast, history, orders
-from tests.support import assert_matches_sql, bag, physical_plan
+from tests.support import assert_matches_sql, bag, jobs_of, physical_plan
 from tests.test_plans_match_sql import STATEMENTS, name_of
 
 
@@ -83,11 +83,29 @@ def test_a_side_that_measures_small_is_broadcast(rows, side):
     assert "BroadcastHashJoin" in physical_plan(join_skewed(rows, side, ["key"]))
 
 
+@pytest.mark.parametrize("spare_bytes", [0, -1])
+def test_a_stored_side_is_broadcast_only_if_it_fits(rows, side, limits, spare_bytes):
+    limits(MAX_BROADCAST_BYTES=skew._measured_bytes(side) + spare_bytes)
+    joined = store_and_join(rows, side, ["key"])
+    assert bag(joined) == bag(rows.join(side, "key"))
+    assert ("Broadcast" in physical_plan(joined)) == (spare_bytes == 0)
+
+
+def test_a_stored_side_is_measured_by_the_job_that_writes_it(spark, rows, side):
+    assert jobs_of(spark, lambda: store_and_join(rows, side, ["key"])) == 1
+
+
+def test_a_stored_side_may_be_empty(rows, side):
+    for empty in (side.limit(0), side.where("key < 0").distinct()):
+        assert store_and_join(rows, empty, ["key"], "left").count() == 4000
+
+
 @pytest.mark.parametrize("max_inline", [2, 3])
 def test_every_row_meets_every_value_however_long_the_list(cluster_like, limits, max_inline):
     limits(MAX_INLINE_VALUES=max_inline)
     values = cluster_like.range(9).selectExpr("id % 3 AS value")
-    paired = with_each_value(cluster_like.range(20), values)
+    paired, n_values = repeat_and_count(cluster_like.range(20), values)
+    assert n_values == 3
     assert bag(paired) == bag([(row, value) for row in range(20) for value in range(3)])
     assert ("Join" in physical_plan(paired)) == (max_inline < 3)
 
