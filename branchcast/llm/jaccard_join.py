@@ -77,6 +77,10 @@ class JaccardSettings:
         """The size below which no set can link with one of this size."""
         return F.floor((size * self.percent + 99) / 100)
 
+    def bands(self, size: Column) -> Column:
+        """The size bands, by powers of two, in which a set meets partners no larger than itself."""
+        return F.sequence(*(F.length(F.bin(n)) for n in (self.smallest_partner(size), size)))
+
     def capacity(self, band: Column) -> Column:
         """Documents on one side of a tile, for sets of fewer than ``2 ** band`` shingles."""
         fitting = F.ceil(self.tile_shingles / F.pow(F.lit(2), band))
@@ -162,10 +166,9 @@ def _cell_members(sets: DataFrame, settings: JaccardSettings) -> DataFrame:
         .select(F.min("doc_id").over(Window.partitionBy("shingle")), "doc_id", size, "rarity")
     )
     through_common = sets.select(F.explode("hubs").alias("hub"), "doc_id", size, "rarity")
-    bands = F.sequence(*(F.length(F.bin(n)) for n in (settings.smallest_partner(size), size)))
     return (
         through_common.union(through_rare)
-        .select("hub", F.explode(bands).alias("band"), "doc_id", "rarity")
+        .select("hub", F.explode(settings.bands(size)).alias("band"), "doc_id", "rarity")
         .distinct()
     )
 

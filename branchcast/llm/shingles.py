@@ -68,6 +68,13 @@ def bitmap(shingles: np.ndarray, least_bits: int) -> np.ndarray:
     return np.packbits(flips.astype(np.uint8) & 1).view(np.uint64)
 
 
+def _signatures(sets: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The sizes of a tile's sets, and their bitmaps at one width."""
+    sizes = np.array([len(shingles) for shingles in sets])
+    least_bits = BITMAP_BITS_PER_SHINGLE * int(sizes.max())
+    return sizes, np.array([bitmap(shingles, least_bits) for shingles in sets])
+
+
 def _needed_overlap(both_sizes: np.ndarray, percent: int) -> np.ndarray:
     return np.maximum(-(-percent * both_sizes // (100 + percent)), 1)
 
@@ -100,15 +107,25 @@ def overlap(left: np.ndarray, right: np.ndarray) -> int:
     return np.count_nonzero(right.take(right.searchsorted(left), mode="clip") == left)
 
 
+def linked_pairs(sets: Sequence[np.ndarray], asked: np.ndarray, percent: int) -> np.ndarray:
+    """Those pairs of the square mask ``asked`` that have a Jaccard similarity of ``percent``."""
+    sizes, bitmaps = _signatures(sets)
+    linked = np.zeros_like(asked)
+    for one in np.flatnonzero(asked.any(axis=1)).tolist():
+        others = _hopeful(bitmaps, sizes, one, np.flatnonzero(asked[one]), percent)
+        shared = [overlap(sets[one], sets[other]) for other in others.tolist()]
+        linked[one, others] = shared >= _needed_overlap(sizes[others] + sizes[one], percent)
+    return linked
+
+
 def label_linked(sets: Sequence[np.ndarray], labels: np.ndarray, percent: int) -> np.ndarray:
     """Merge ``labels`` until any two sets with a Jaccard similarity of ``percent`` share one.
 
     Pairs that share a label already are skipped. For the others, sizes and bit counts bound the
     overlap from above, and only those that could still reach the threshold are intersected.
     """
-    labels, sizes = labels.copy(), np.array([len(shingles) for shingles in sets])
-    least_bits = BITMAP_BITS_PER_SHINGLE * int(sizes.max())
-    bitmaps = np.array([bitmap(shingles, least_bits) for shingles in sets])
+    labels = labels.copy()
+    sizes, bitmaps = _signatures(sets)
     for one in range(len(sets) - 1):
         others = one + 1 + np.flatnonzero(labels[one + 1 :] != labels[one])
         if not len(others):
