@@ -27,23 +27,26 @@ DOUBT_WORDS = ("order", "invoice", "serial", "version", "isbn", "sku", "tracking
 CARD_WORDS = ("card", "credit", "debit", "visa", "mastercard", "amex", "karte", "carte", "tarjeta")
 PHONE_WORDS = ("phone", "call", "mobile", "tel", "fax", "telefon", "téléphone", "teléfono")
 
-# The length of an international bank account number, and the European countries that use it.
+# The length of an international bank account number, and the countries that use it.
 IBAN_LENGTHS = {
     15: "NO",
     16: "BE",
-    18: "DK FI FO GL NL",
+    18: "DK FI FK FO GL NL SD",
     19: "MK SI",
-    20: "AT BA EE LT LU XK",
+    20: "AT BA EE KZ LT LU MN XK",
     21: "CH HR LI LV",
-    22: "BG DE GB GE IE ME RS VA",
-    23: "GI",
-    24: "AD CZ ES MD RO SE SK",
-    25: "PT",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
     26: "IS TR",
-    27: "FR GR IT MC SM",
-    28: "AL AZ BY CY HU PL",
-    29: "UA",
-    31: "MT",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
 }
 
 

@@ -78,6 +78,8 @@ def test_an_account_number_ends_before_the_capitals_and_digits_that_follow(spark
         "ES91 2100 0418 4502 0005 1332 2021": "<IBAN> 2021",
         "NO93 8601 1117 947 DE89370400440532013000": "<IBAN> <IBAN>",
         "to SA03 8000 0000 6080 1016 7519.": "to <IBAN>.",
+        "SA03 8000 0000 6080 1016 7519 SAR 20": "<IBAN> SAR 20",
+        "PK36 SCBL 0000 0011 2345 6702 PKR": "<IBAN> PKR",
         "BE69 5390 0754 7034 BIC": "BE69 5390 0754 7034 BIC",
     }
     redacted = redact_personal_data(documents(spark, enumerate(expected)))
