@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from branchcast.functions.numbers import or_zero
 
+BLOCK_CHARS = 256
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once; Spark would repeat it inside every lambda."""
@@ -96,25 +98,34 @@ def count_of(spans: Column, kind: str) -> Column:
     return F.size(F.filter(spans, lambda span: span["kind"] == kind)).cast("long")
 
 
+def _blocks(text: Column) -> Column:
+    """The text in blocks of ``BLOCK_CHARS``, since ``substring`` walks a text from its start."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK_CHARS}}}+"), 0)
+
+
+def _between(blocks: Column, start: Column, end: Column) -> Column:
+    """The code points from ``start`` to ``end``, read from just the blocks that hold them."""
+    first, last = ((place / BLOCK_CHARS).cast("int") for place in (start, end))
+    around = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+    return F.substring(around, start % BLOCK_CHARS + 1, end - start)
+
+
 def masked(text: Column, spans: Column) -> Column:
     """The text with ``<KIND>`` in place of each span. Overlapping spans share the first's mark."""
 
-    def rebuilt(characters: Column, ordered: Column, reach: Column) -> Column:
-        def between(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(characters, start + 1, end - start), "")
-
+    def rebuilt(blocks: Column, ordered: Column, reach: Column) -> Column:
         def through(span: Column, i: Column) -> Column:
             mark = F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))
             is_first = span["start"] >= reach[i]
-            return F.when(is_first, F.concat(between(reach[i], span["start"]), mark))
+            return F.when(is_first, F.concat(_between(blocks, reach[i], span["start"]), mark))
 
-        tail = between(F.element_at(reach, -1), F.size(characters))
+        tail = _between(blocks, F.element_at(reach, -1), F.size(blocks) * BLOCK_CHARS)
         return F.concat(F.array_join(F.transform(ordered, through), ""), tail)
 
     def with_marks(ordered: Column) -> Column:
         return let(
             covered_until(ordered),
-            lambda reach: let(F.split(text, ""), lambda chars: rebuilt(chars, ordered, reach)),
+            lambda reach: let(_blocks(text), lambda blocks: rebuilt(blocks, ordered, reach)),
         )
 
     return let(
