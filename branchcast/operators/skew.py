@@ -71,8 +71,9 @@ def join_skewed(
     """Inner, left, semi or anti join in which any key may hold a large share of ``rows``.
 
     ``side`` is measured and broadcast if it is small. Otherwise only its part for the hot keys
-    is, so that their rows are joined where they lie and just the other keys are shuffled. The
-    sample that finds hot keys decides the route of a row, never whether it is kept.
+    is, so that their rows are joined where they lie and just the other keys are shuffled. If even
+    that part is too large, the hot keys are salted. The sample that finds hot keys decides the
+    route of a row, never whether it is kept.
     """
     return _join_by_size(rows, side, _measured_bytes(side), list(keys), how)
 
@@ -92,12 +93,27 @@ def _join_by_size(
         return rows.join(F.broadcast(side), keys, how)
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     hot_hashes = _hot_values(rows, key_hash)
-    is_hot = key_hash.isin(hot_hashes)
-    if not hot_hashes or _measured_bytes(side.where(is_hot)) > MAX_BROADCAST_BYTES:
-        # A key that is hot on both sides is left to adaptive execution, which splits both.
+    if not hot_hashes:
         return rows.join(side, keys, how)
-    in_place = rows.where(is_hot).join(F.broadcast(side.where(is_hot)), keys, how)
-    return in_place.unionByName(rows.where(~is_hot).join(side.where(~is_hot), keys, how))
+    is_hot = key_hash.isin(hot_hashes)
+    if _measured_bytes(side.where(is_hot)) <= MAX_BROADCAST_BYTES:
+        hot = rows.where(is_hot).join(F.broadcast(side.where(is_hot)), keys, how)
+    else:
+        hot = _join_salted(rows.where(is_hot), side.where(is_hot), keys, how)
+    return hot.unionByName(rows.where(~is_hot).join(side.where(~is_hot), keys, how))
+
+
+def _join_salted(rows: DataFrame, side: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join each share of ``rows`` with its own copy of ``side``.
+
+    A row's salt is the partition that it lies in. Unlike a hash this parts exact copies, and
+    unlike a random number it is the same when a task is repeated.
+    """
+    n_salts = _shuffle_partitions(rows)
+    salt = "salt".ljust(1 + max(map(len, [*rows.columns, *side.columns])), "_")
+    salted = rows.withColumn(salt, F.spark_partition_id() % n_salts)
+    copied = side.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
+    return salted.join(copied, [*keys, salt], how).drop(salt)
 
 
 def with_each_value(rows: DataFrame, values: DataFrame) -> DataFrame:

@@ -79,6 +79,18 @@ def test_nothing_too_large_is_broadcast(rows, side, limits):
     assert "Broadcast" not in physical_plan(joined)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_key_that_is_hot_on_both_sides_is_salted(cluster_like, only_hot_keys_fit, how):
+    rows = cluster_like.range(1600, numPartitions=16).selectExpr(
+        "IF(id % 10 = 0, nullif(id, 10), 0) AS key", "'clash' AS salt"
+    )
+    side = cluster_like.range(50).selectExpr("IF(id < 40, 0, id) AS key", "id AS label")
+    joined = join_skewed(rows, side, ["key"], how)
+    assert bag(joined) == bag(rows.join(side, "key", how))
+    assert "Broadcast" not in physical_plan(joined)
+    assert largest_partition_share(joined) < 0.5
+
+
 def test_a_side_that_measures_small_is_broadcast(rows, side):
     assert "BroadcastHashJoin" in physical_plan(join_skewed(rows, side, ["key"]))
 
