@@ -5,6 +5,10 @@ close vectors near each other (Charikar, 2002). Every vector is compared with a
 its successors, and the verified pairs of all passes are united into components. The passes move
 32-byte sketches of further signs; a vector follows only into windows that hold a similar sketch.
 
+The passes are so many that a linked pair shares its leading bits in one of them, with the wanted
+recall. Rows that share these bits form a *run*. Where vectors are crowded a run outgrows the
+window, and is then compared whole, in tiles. So the recall holds however the vectors are spread.
+
 A window cannot show all partners of a vector in a large group, so links are then counted exactly
 within each component. Members within half the threshold's angle of its centre all link with each
 other, by the triangle inequality. Only the other members are compared with the rest, in tiles.
@@ -34,7 +38,7 @@ from branchcast.functions.numbers import constant_array, or_zero
 from branchcast.llm.batches import list_array, offsets_of, prepare_workers
 from branchcast.llm.components import LINK_COLUMNS, connected_components, open_tiles, spanning_links
 from branchcast.llm.spans import let
-from branchcast.operators.skew import join_skewed, spread
+from branchcast.operators.skew import join_skewed, spread, store_and_join
 from branchcast.sources.scratch import materialize
 
 WORD_BITS = 63
@@ -69,15 +73,16 @@ class ProjectionSettings:
         if not 1 <= self.window <= self.block:
             raise SettingsError("window must be at least 1 and at most block")
 
-    def passes(self, n_vectors: int) -> int:
-        """Passes that reach ``recall`` among so many evenly spread vectors.
+    def run_bits(self, n_vectors: int) -> int:
+        """Leading bits that cut so many vectors into runs of at most half a window on average."""
+        return math.ceil(math.log2(max(n_vectors / self.window, 1))) + 1
 
-        A pair meets if it agrees in enough leading bits to leave a window's worth of others.
-        """
+    def passes(self, n_vectors: int) -> int:
+        """Passes after which a pair at ``min_cosine`` has shared a run, with chance ``recall``."""
         if n_vectors <= self.window:
             return 1
         same_bit = 1 - math.acos(self.min_cosine) / math.pi
-        meets = same_bit ** (math.log2(n_vectors / self.window) + 1)
+        meets = same_bit ** self.run_bits(n_vectors)
         return math.ceil(math.log(1 - self.recall) / math.log(1 - meets))
 
     def sketch_limit(self) -> int:
@@ -115,25 +120,30 @@ def _sign_words(vector: str, n_words: int, seed: int) -> Column:
     return F.arrow_udf(words, "array<long>")(vector)
 
 
-def _sorted_sketches(points: DataFrame, settings: ProjectionSettings) -> DataFrame:
-    """(point, sketch) in the order of each pass, one pass after the other, cut into slices."""
-    passes = settings.passes(points.count())
+def _pass_keys(points: DataFrame, settings: ProjectionSettings) -> DataFrame:
+    """(key, sketch, point, run) once per pass. A run is the pass and the leading signs of a key."""
+    n_points = points.count()
+    passes = settings.passes(n_points)
     words = _sign_words("embedding", SKETCH_WORDS + passes, settings.seed)
     each_pass = F.posexplode(F.slice("words", SKETCH_WORDS + 1, passes)).alias("pass", "signs")
     # Spark sorts fastest by one leading integer, so the pass takes the top bits of the key.
     pass_bits = passes.bit_length()
     top = F.shiftleft(F.col("pass").cast("long"), WORD_BITS - pass_bits)
-    order = ["key", "sketch", "point"]
     return (
-        points.select("point", words.alias("words"))
+        materialize(points.select("point", words.alias("words")))
         .select("point", F.slice("words", 1, SKETCH_WORDS).alias("sketch"), each_pass)
         .select((top + F.shiftright("signs", pass_bits)).alias("key"), "sketch", "point")
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .select("point", "sketch")
+        .withColumn("run", F.shiftright("key", WORD_BITS - pass_bits - settings.run_bits(n_points)))
     )
 
 
+def _sorted_sketches(keys: DataFrame) -> DataFrame:
+    """(point, sketch) in the order of each pass, one pass after the other, cut into slices."""
+    order = ["key", "sketch", "point"]
+    ordered = keys.select(*order).repartitionByRange(*order).sortWithinPartitions(*order)
+    return ordered.select("point", "sketch")
+
+
 def screen_slice(
     settings: ProjectionSettings, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -163,10 +173,10 @@ def screen_slice(
         yield pa.record_batch({"point": points, "place": start + np.arange(len(points))})
 
 
-def _candidates(points: DataFrame, settings: ProjectionSettings) -> DataFrame:
+def _candidates(keys: DataFrame, settings: ProjectionSettings) -> DataFrame:
     """(point, rank) wherever, in the order of all passes, a point may have a partner nearby."""
     screened = materialize(
-        _sorted_sketches(points, settings)
+        _sorted_sketches(keys)
         .mapInArrow(partial(screen_slice, settings), "point long, place long")
         .withColumn("slice", F.spark_partition_id())
     )
@@ -176,7 +186,7 @@ def _candidates(points: DataFrame, settings: ProjectionSettings) -> DataFrame:
     return screened.select("point", rank.alias("rank"))
 
 
-def _window_links(points: DataFrame, settings: ProjectionSettings) -> DataFrame:
+def _window_links(points: DataFrame, keys: DataFrame, settings: ProjectionSettings) -> DataFrame:
     """Links that connect the verified pairs of all windows."""
 
     def compare(block: pa.Table) -> pa.Table:
@@ -191,7 +201,7 @@ def _window_links(points: DataFrame, settings: ProjectionSettings) -> DataFrame:
     first_block = F.floor(F.greatest(rank - settings.window, F.lit(0)) / settings.block)
     blocks = F.explode(F.sequence(first_block, F.floor(rank / settings.block)))
     filled = (
-        _candidates(points, settings)
+        _candidates(keys, settings)
         .join(points.select("point", "embedding"), "point")
         .withColumns({"length": F.size("embedding"), "block": blocks})
     )
@@ -199,6 +209,56 @@ def _window_links(points: DataFrame, settings: ProjectionSettings) -> DataFrame:
     return spread(filled, block_key).groupBy(*block_key).applyInArrow(compare, LINK_COLUMNS)
 
 
+def _crowded_members(
+    keys: DataFrame, children: DataFrame, settings: ProjectionSettings
+) -> DataFrame:
+    """(run, point, group, settled) for the runs that no window spans.
+
+    The members of a run's largest group are ``settled``, as they are connected already.
+    """
+    crowded = keys.groupBy("run").count().where(F.col("count") > settings.window + 1)
+    members = materialize(
+        store_and_join(keys.select("run", "point"), crowded.select("run"), ["run"], "left_semi")
+        .join(children, "point", "left")
+        .withColumn("group", F.coalesce("group", "point"))
+    )
+    sizes = members.groupBy("run", "group").count()
+    largest = sizes.groupBy("run").agg(F.max(F.struct("count", "group"))["group"].alias("largest"))
+    settled = (F.col("group") == F.col("largest")).alias("settled")
+    return store_and_join(members, largest, ["run"]).select("run", "point", "group", settled)
+
+
+def _run_links(points: DataFrame, members: DataFrame, settings: ProjectionSettings) -> DataFrame:
+    """Links between the groups that any verified pair of a crowded run connects."""
+
+    def compare(tile: pa.Table) -> pa.Table:
+        units, groups = _unit_rows(tile["embedding"]), tile["group"].to_numpy()
+        chunk, low, high = (tile[name].to_numpy() for name in ("chunk", "low", "high"))
+        left, right = chunk == low, chunk == high
+        linked = units[left] @ units[right].T >= settings.min_cosine
+        one, other = np.nonzero(linked & (groups[left, None] != groups[right]))
+        return spanning_links(groups[left][one], groups[right][other])
+
+    filled = (
+        open_tiles(members, ["run"], "point", F.lit(settings.block))
+        .join(points.select("point", "embedding"), "point")
+        .select("run", "low", "high", "chunk", "group", "embedding")
+        .withColumn("length", F.size("embedding"))
+    )
+    tile_key = ["length", "run", "low", "high"]
+    return spread(filled, tile_key).groupBy(*tile_key).applyInArrow(compare, LINK_COLUMNS)
+
+
+def _children(points: DataFrame, settings: ProjectionSettings) -> DataFrame:
+    """(point, group) for every linked point but the smallest of each group."""
+    keys = _pass_keys(points, settings)
+    children = connected_components(_window_links(points, keys, settings)).toDF("point", "group")
+    missed = materialize(_run_links(points, _crowded_members(keys, children, settings), settings))
+    if missed.count():
+        return connected_components(missed.union(children)).toDF("point", "group")
+    return children
+
+
 def _dot(left: Column, right: Column) -> Column:
     return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
 
@@ -250,7 +310,7 @@ def _rim_links(members: DataFrame, settings: ProjectionSettings) -> DataFrame:
 
 def _linked_points(points: DataFrame, settings: ProjectionSettings) -> DataFrame:
     """(digest, n_links, component_id) for the distinct vectors that link with another one."""
-    children = connected_components(_window_links(points, settings)).toDF("point", "group")
+    children = _children(points, settings)
     roots = children.select(F.col("group").alias("point"), "group").distinct()
     members = materialize(points.join(children.union(roots), "point"))
     members = materialize(_with_core(members, settings))

@@ -21,6 +21,13 @@ def units(matrix):
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def turned(rng, vectors, cosine):
+    """Each unit vector turned in a random direction, to the given cosine with itself."""
+    other = rng.normal(size=vectors.shape)
+    sideways = units(other - vectors * (vectors * other).sum(axis=1, keepdims=True))
+    return cosine * vectors + math.sqrt(1 - cosine**2) * sideways
+
+
 def all_pairs(matrix):
     linked = units(matrix) @ units(matrix).T >= 0.95
     roots = smallest_reachable(range(len(matrix)), linked.item)
@@ -53,6 +60,27 @@ def test_lone_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     assert len(linked) / 4000 > 0.99
 
 
+def test_lone_pairs_inside_a_loose_cluster_are_found(spark):
+    rng = np.random.default_rng(4)
+    cluster = turned(rng, np.tile(units(rng.normal(size=(1, 64))), (1200, 1)), 0.88**0.5)
+    partners = turned(rng, cluster[:300], 0.9501)
+    matrix = np.concatenate([cluster, partners, rng.normal(size=(500, 64))])
+    settings = ProjectionSettings(window=4, block=128)
+    found = embedding_components(embeddings(spark, enumerate(matrix.tolist())), settings)
+    assert bag(found) == all_pairs(matrix)
+
+
+def test_a_vector_finds_its_only_partner_inside_a_tight_group(spark):
+    rng = np.random.default_rng(5)
+    centre = units(rng.normal(size=(1, 64)))
+    sideways = turned(rng, np.tile(centre, (600, 1)), 0)
+    inner, outer = (math.cos(angle) * centre + math.sin(angle) * sideways for angle in (0.1, 0.4))
+    matrix = np.concatenate([inner, outer[:50]])
+    settings = ProjectionSettings(window=4, block=128)
+    found = embedding_components(embeddings(spark, enumerate(matrix.tolist())), settings)
+    assert bag(found) == all_pairs(matrix)
+
+
 @pytest.mark.parametrize("batch_rows", [1, 7, 1000])
 def test_only_the_ends_of_a_slice_and_similar_neighbours_need_their_vectors(batch_rows):
     settings = ProjectionSettings(window=10)
