@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from branchcast.errors import SettingsError
 from branchcast.llm.batches import TextBatch, per_text, whole_text
+from branchcast.llm.url_terms import SOFT_TERMS, STRICT_TERMS
 
 
 @dataclass(frozen=True)
@@ -47,39 +48,19 @@ class UrlRule:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Terms that speak against a URL. The defaults are a starter list for adult and spam sites.
+    """Terms that speak against a URL. With the defaults, any two different soft terms block it.
 
     Attributes:
         strict: Terms of which one is enough.
         soft: Terms that are harmless alone, each with its weight.
         min_soft_terms: Different soft terms needed to block.
-        min_soft_weight: The weight that they must have together.
+        min_soft_weight: The weight that they must have together. Raise it to let weak ones pass.
     """
 
-    strict: tuple[str, ...] = ("porn", "porno", "hentai", "camgirl", "sexcam", "warez", "keygen")
-    soft: tuple[tuple[str, float], ...] = (
-        ("xxx", 0.75),
-        ("sex", 0.5),
-        ("nude", 0.5),
-        ("escort", 0.5),
-        ("adult", 0.25),
-        ("casino", 0.75),
-        ("poker", 0.5),
-        ("slots", 0.5),
-        ("jackpot", 0.5),
-        ("bonus", 0.25),
-        ("viagra", 0.75),
-        ("pills", 0.5),
-        ("payday", 0.5),
-        ("loans", 0.5),
-        ("replica", 0.5),
-        ("backlinks", 0.5),
-        ("spam", 0.5),
-        ("cheap", 0.25),
-        ("free", 0.25),
-    )
+    strict: tuple[str, ...] = STRICT_TERMS
+    soft: tuple[tuple[str, float], ...] = SOFT_TERMS
     min_soft_terms: int = 2
-    min_soft_weight: float = 1.0
+    min_soft_weight: float = 0.5
 
     def __post_init__(self) -> None:
         terms = [*self.strict, *dict(self.soft)]

@@ -43,13 +43,42 @@ def test_one_strict_term_or_several_soft_ones_block(spark):
         "http://a.example/warezé": "allow",
         "http://casino.example/casino/casino": "allow",
         "http://casino24.example/?q=bonus": "block",
-        "http://a.example/cheap-free": "allow",
+        "http://a.example/cheap-free": "block",
         "http://essex.example/poker": "allow",
         "http://a.example/" + "x/" * 500_000 + "keygen": "block",
     }
     assert [row.verdict for row in judged(spark, expected)] == list(expected.values())
 
 
+def test_every_soft_term_blocks_with_the_lightest_other_one_and_none_alone(spark):
+    weights = dict(Vocabulary().soft)
+    lightest, *others = sorted(weights, key=weights.get)
+    assert {row.verdict for row in judged(spark, weights)} == {"allow"}
+    pairs = [f"http://{term}.example/{lightest}" for term in others]
+    assert {row.verdict for row in judged(spark, pairs)} == {"block"}
+
+
+def test_a_higher_floor_lets_weak_terms_pass(spark):
+    urls = ["http://a.example/cheap-free", "http://a.example/casino-bonus"]
+    rows = judged(spark, urls, (), Vocabulary(min_soft_weight=1.0))
+    assert [row.verdict for row in rows] == ["allow", "block"]
+
+
+def test_the_default_terms_cover_each_topic_and_spare_its_harmless_uses(spark):
+    expected = {
+        "http://sportsbook.example/betting": "block",
+        "http://roulette.example/freispiele": "block",
+        "http://meds.example/cialis": "block",
+        "http://erotic.example/webcams": "block",
+        "http://make-money.example/forex": "block",
+        "http://college.example/adult-education": "allow",
+        "http://hospital.example/pharmacy/specialist": "allow",
+        "http://mail.example/help/spam-filter": "allow",
+        "http://alphabet.example/odds-ratio": "allow",
+    }
+    assert [row.verdict for row in judged(spark, expected)] == list(expected.values())
+
+
 def test_overlapping_terms_and_tied_rules(spark):
     vocabulary = Vocabulary(strict=(), soft=(("a-b", 0.5), ("b", 0.25), ("B-c", 0.25)))
     rules = [UrlRule("allow", "a.b", "/"), UrlRule("block", "b", "/a-")]
