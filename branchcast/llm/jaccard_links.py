@@ -40,18 +40,16 @@ def _distinct_sets(members: DataFrame, settings: JaccardSettings) -> DataFrame:
     """Each set once, with its ``copies``. Those that are ``settled`` all link with each other.
 
     A component's centre is the set with the most copies, or else that of its first document.
+    Sets and centres are picked by their ``row`` numbers, so that no shingles move for the choice.
     """
-    sets = materialize(
+    firsts = materialize(
         members.where(F.col("n_shingles") > 0)
-        .groupBy(*COMPONENT, "digest", "n_shingles")
-        .agg(
-            F.count("*").alias("copies"),
-            F.min("doc_id").alias("doc_id"),
-            F.any_value("shingles").alias("shingles"),
-        )
+        .groupBy(*COMPONENT, "digest")
+        .agg(F.count("*").alias("copies"), F.min("doc_id").alias("id"), F.min("row").alias("row"))
     )
-    best = F.min(F.struct(-F.col("copies"), "doc_id", "digest"))["digest"].alias("digest")
-    centres = sets.join(sets.groupBy(*COMPONENT).agg(best), "digest", "left_semi")
+    sets = join_skewed(members, firsts.select("row", "copies"), ["row"]).drop("row")
+    best = F.min(F.struct(-F.col("copies"), "id", "digest", "row"))["row"].alias("row")
+    centres = store_and_join(members, firsts.groupBy(*COMPONENT).agg(best).select("row"), ["row"])
     shared = F.size(F.array_intersect("shingles", "centre")).cast("long")
     either = F.col("n_shingles") + F.size("centre") - shared
     is_near = 200 * shared >= (100 + settings.percent) * either
@@ -97,6 +95,7 @@ def count_links(docs: DataFrame, settings: JaccardSettings = JaccardSettings())
         store_and_join(texts, grouped.distinct(), ["doc_id"])
         .select("doc_id", *COMPONENT, shingles.alias("shingles"))
         .withColumns({"n_shingles": F.size("shingles").cast("long"), "digest": digest})
+        .withColumn("row", F.monotonically_increasing_id())
     )
     links = _set_links(materialize(_distinct_sets(members, settings)), settings)
     counted = store_and_join(members.drop("shingles"), links, ["digest"], "left")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from branchcast.llm import pii, secret_scan, spans
 from branchcast.llm.batches import tokenizer_file, whole_text
 from branchcast.llm.embedding_dedup import embedding_components
-from branchcast.llm.jaccard_join import jaccard_components
+from branchcast.llm.jaccard_links import count_links
 from branchcast.llm.language import identify_languages, learn_languages
 from branchcast.llm.merge_dropout import decode_pieces, encode_pieces
 from branchcast.llm.packing import pack_documents
@@ -65,8 +65,8 @@ def secret_report(spark: SparkSession, data_dir: str, ledger_path: str | None =
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group, where sharing 80% of five-word shingles links two documents."""
-    return jaccard_components(read_table(spark, data_dir, "documents"))
+    """Each document's group and number of links, where two link at 80% of five-word shingles."""
+    return count_links(read_table(spark, data_dir, "documents"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import random
 import re
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -140,5 +142,11 @@ def test_settings_are_checked():
 
 
 def test_the_report(spark, sample_dir):
-    expected = plain_components(sample_texts(spark, sample_dir))
-    assert bag(near_duplicate_documents(spark, sample_dir)) == expected
+    texts = sample_texts(spark, sample_dir)
+    sets, links = {i: plain_set(text) for i, text in texts.items()}, Counter()
+    for a, b in combinations(sets, 2):
+        shared = len(sets[a] & sets[b])
+        if shared and 100 * shared >= 80 * (len(sets[a]) + len(sets[b]) - shared):
+            links.update((a, b))
+    expected = bag((*row, links[row[0]]) for row in plain_components(texts))
+    assert links and bag(near_duplicate_documents(spark, sample_dir)) == expected
