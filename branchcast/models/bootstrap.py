@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from branchcast.models.features import FEATURES
+from branchcast.functions.hours import HOURS_PER_DAY
+from branchcast.models.features import FEATURES, HOUR
 from branchcast.settings import ForestSettings
 
+_XXH64_PRIMES = 0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5
+
 
 def poisson_limits(rate: float) -> list[float]:
     """The chances of at most 0, 1, 2 … draws, for as long as doubles can tell them apart."""
@@ -19,12 +23,49 @@ def poisson_limits(rate: float) -> list[float]:
     return limits
 
 
+def lot(tree: Column | int, settings: ForestSettings) -> Column:
+    """The number from 0 to below 1 that decides how often a tree draws a training row."""
+    key = F.xxhash64(F.lit(settings.seed), F.lit(tree), "city", *FEATURES)
+    return F.shiftrightunsigned(key, 11) * 2.0**-53
+
+
+def is_left_out(tree: Column | int, settings: ForestSettings) -> Column:
+    """Whether the sample of a tree lacks a training row."""
+    return lot(tree, settings) < poisson_limits(settings.sample_fraction)[0]
+
+
 def draws(tree: Column | int, settings: ForestSettings) -> Column:
     """How often the sample of a tree holds a training row."""
-    key = F.xxhash64(F.lit(settings.seed), F.lit(tree), "city", *FEATURES)
-    uniform = F.shiftrightunsigned(key, 11) / 2**53
+    uniform = lot(tree, settings)
     limits = poisson_limits(settings.sample_fraction)
     count = F.when(uniform < limits[0], 0)
     for number, limit in enumerate(limits[1:], start=1):
         count = count.when(uniform < limit, number)
     return count.otherwise(len(limits))
+
+
+def day_key(tree: int, settings: ForestSettings) -> Column:
+    """The hash behind ``lot``, up to the feature before the hour."""
+    return F.xxhash64(F.lit(settings.seed), F.lit(tree), "city", *FEATURES[:HOUR])
+
+
+def _xxh64(numbers: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """The XXH64 hash of 32-bit numbers."""
+    first, second, third, fifth = _XXH64_PRIMES
+    key = (seeds + (fifth + 4)) ^ (numbers.astype(np.uint32).astype(np.uint64) * first)
+    key = (key << 23 | key >> 41) * second + third
+    for shift, prime in (33, second), (29, third):
+        key ^= key >> shift
+        key *= prime
+    return key ^ key >> 32
+
+
+def day_draws(day_keys: np.ndarray, weeks: np.ndarray, settings: ForestSettings) -> np.ndarray:
+    """``draws`` for all hours of each day, from its ``day_key`` and ``week_index``."""
+    key = _xxh64(np.arange(HOURS_PER_DAY), day_keys.view(np.uint64)[:, None])
+    lots = (_xxh64(weeks[:, None], key) >> 11).view(np.int64) * 2.0**-53
+    count, highest = np.zeros(lots.shape, np.int8), lots.max(initial=0)
+    for limit in poisson_limits(settings.sample_fraction):
+        if limit <= highest:
+            count += lots >= limit
+    return count

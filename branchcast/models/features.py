@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 # Ids are ordered numbers to the trees, not categories. The city is not a feature.
 FEATURES = ["branch_id", "service_type_id", "weekday", "hour", "week_index"]
+HOUR = FEATURES.index("hour")
+DAY_FEATURES = [name for name in FEATURES if name != "hour"]
 LABEL = "order_count"
 
 

@@ -6,50 +6,30 @@ import logging
 from dataclasses import dataclass, replace
 from datetime import date, datetime
 
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from branchcast.functions.dates import monday_of
-from branchcast.functions.hours import HOURS_PER_DAY
-from branchcast.models.features import FEATURES, LABEL, with_features
+from branchcast.functions.numbers import or_zero, quotient
+from branchcast.models.features import FEATURES
+from branchcast.models.trees import Trees, grow_trees
+from branchcast.models.votes import with_votes
 from branchcast.operators.horizon import with_rounded_prediction
 from branchcast.operators.panel import DemandPanel
 from branchcast.settings import ForestSettings
 
-MLLIB_MAX_DEPTH = 30
-# MLlib finds split points in a sample of bins squared rows, and holds that number in 32 bits.
-MLLIB_MAX_EXACT_BINS = 46_340
+MAX_DEPTH = 30
+NETWORK = "network"
 
 log = logging.getLogger(__name__)
 
 
-def as_mllib_grows(settings: ForestSettings) -> ForestSettings:
-    """The settings within MLlib's limit on depth. Lowering them is logged."""
-    if settings.max_depth is not None and settings.max_depth <= MLLIB_MAX_DEPTH:
+def within_depth_limit(settings: ForestSettings) -> ForestSettings:
+    """The settings within the limit on depth. Lowering them is logged."""
+    if settings.max_depth is not None and settings.max_depth <= MAX_DEPTH:
         return settings
-    log.warning("Lowering the depth to %d, the most that MLlib grows", MLLIB_MAX_DEPTH)
-    return replace(settings, max_depth=MLLIB_MAX_DEPTH)
-
-
-def tree_parameters(panel: DemandPanel, settings: ForestSettings) -> dict[str, object]:
-    """MLlib's parameters for a tree.
-
-    With MLlib's default of 32 bins no split could tell neighbouring branches apart, so there is
-    a bin per value of the richest feature.
-    """
-    n_branches = panel.n_series // panel.n_services
-    n_weeks = panel.week_of(panel.trained_through.date())
-    bins = max(n_branches, panel.n_services, n_weeks, HOURS_PER_DAY) + 1
-    if bins > MLLIB_MAX_EXACT_BINS:
-        log.warning("MLlib may not tell all of %d feature values apart", bins - 1)
-    return {
-        "labelCol": LABEL,
-        "maxDepth": settings.max_depth,
-        "minInstancesPerNode": settings.min_leaf_rows,
-        "maxBins": bins,
-        "cacheNodeIds": True,
-        "seed": settings.seed,
-    }
+    log.warning("Lowering the depth to %d, the most that the network's forest grows", MAX_DEPTH)
+    return replace(settings, max_depth=MAX_DEPTH)
 
 
 def report_settings(panel: DemandPanel, settings: ForestSettings) -> None:
@@ -60,40 +40,35 @@ def report_settings(panel: DemandPanel, settings: ForestSettings) -> None:
 
 @dataclass(frozen=True)
 class Forest:
-    """A fitted MLlib forest, with what is needed to use it on a later day.
+    """A fitted forest, with what is needed to use it on a later day.
 
     Attributes:
         first_week: The Monday of the week that has ``week_index`` 1.
         trained_through: The last hour that it learned from.
     """
 
-    model: RandomForestRegressionModel
+    model: Trees
     settings: ForestSettings
     first_week: date
     trained_through: datetime
 
     def score(self, rows: DataFrame, name: str = "raw_prediction") -> DataFrame:
         """Add the trees' mean prediction as column ``name``."""
-        scored = self.model.transform(with_features(rows))
-        return scored.withColumnRenamed("prediction", name).drop("features")
+        voted = with_votes(rows, self.model, F.lit(NETWORK), self.settings)
+        mean = or_zero(quotient(F.col("vote_total"), F.col("n_votes")))
+        return voted.withColumn(name, mean).drop("n_votes", "vote_total")
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the squared error that splits remove, averaged over trees."""
-        return dict(zip(FEATURES, self.model.featureImportances.toArray().tolist()))
+        return dict(zip(FEATURES, self.model.importances()))
 
 
 def train_forest(panel: DemandPanel, settings: ForestSettings) -> Forest:
-    """Fit one forest to the whole training table with MLlib, which keeps it on one machine."""
-    training = with_features(panel.training_table(repeatable=True))
-    settings = as_mllib_grows(settings)
+    """Fit one forest to the whole training table."""
+    training = panel.training_arrays(["branch_id"])
+    settings = within_depth_limit(settings)
     report_settings(panel, settings)
-    estimator = RandomForestRegressor(
-        numTrees=settings.trees,
-        subsamplingRate=settings.sample_fraction,
-        featureSubsetStrategy="all",
-        **tree_parameters(panel, settings),
-    )
-    model = estimator.fit(training)
+    model = grow_trees(training, F.lit(NETWORK), settings)
     return Forest(model, settings, monday_of(panel.first_day), panel.trained_through)
 
 

@@ -2,62 +2,26 @@
 
 from __future__ import annotations
 
-from itertools import batched
-
-from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from branchcast.functions.numbers import or_zero, quotient
-from branchcast.models.bootstrap import draws
+from branchcast.functions.numbers import quotient
 from branchcast.models.evaluation import OBSERVATION, with_r2
-from branchcast.models.features import with_features
-from branchcast.models.forest import as_mllib_grows, report_settings, tree_parameters
+from branchcast.models.forest import NETWORK, train_forest
+from branchcast.models.votes import with_votes
 from branchcast.operators.panel import DemandPanel
-from branchcast.session import run_concurrently
 from branchcast.settings import ForestSettings
-from branchcast.sources.scratch import materialize
-
-TREES_AT_ONCE = 20
-
-
-def _with_vote(
-    rows: DataFrame, tree: int, model: DecisionTreeRegressionModel, settings: ForestSettings
-) -> DataFrame:
-    """Add one tree's predictions to the running totals of the rows that its sample lacks."""
-    vote = F.when(draws(tree, settings) == 0, F.col("prediction"))
-    totals = {
-        "oob_trees": F.col("oob_trees") + F.isnotnull("vote").cast("int"),
-        "oob_total": F.col("oob_total") + or_zero("vote"),
-    }
-    return model.transform(rows).withColumn("vote", vote).withColumns(totals).select(*rows.columns)
 
 
 def out_of_bag_score(panel: DemandPanel, settings: ForestSettings) -> DataFrame:
-    """Every training row as predicted by the trees whose samples lack it, with their ``r2``.
-
-    MLlib's forest hides its samples, so its trees are fitted singly to known ones. They vote and
-    are dropped a few at a time, which bounds the plan and the memory for any number of trees.
-    """
-    training = materialize(panel.training_table(repeatable=True))
-    settings = as_mllib_grows(settings)
-    report_settings(panel, settings)
-
-    def fit(tree: int) -> DecisionTreeRegressionModel:
-        sample = training.withColumn("draws", draws(tree, settings)).where(F.col("draws") > 0)
-        estimator = DecisionTreeRegressor(weightCol="draws", **tree_parameters(panel, settings))
-        return estimator.fit(with_features(sample))
-
-    scored = training.withColumns({"oob_trees": F.lit(0), "oob_total": F.lit(0.0)})
-    for trees in batched(range(settings.trees), TREES_AT_ONCE):
-        scored = with_features(scored)
-        for tree, model in zip(trees, run_concurrently(panel.spark, fit, trees)):
-            scored = _with_vote(scored, tree, model, settings)
-        scored = materialize(scored.drop("features"))
-    scored = scored.select(
+    """Every training row as predicted by the trees whose samples lack it, with their ``r2``."""
+    forest = train_forest(panel, settings)
+    rows = panel.training_table(together=["branch_id"]).drop("iso_year", "iso_week")
+    voted = with_votes(rows, forest.model, F.lit(NETWORK), forest.settings, out_of_bag=True)
+    scored = voted.select(
         *OBSERVATION,
-        "oob_trees",
-        quotient(F.col("oob_total"), F.col("oob_trees")).alias("oob_prediction"),
+        F.col("n_votes").alias("oob_trees"),
+        quotient(F.col("vote_total"), F.col("n_votes")).alias("oob_prediction"),
         F.lit(settings.trees).alias("n_trees"),
     )
     return with_r2(scored, "oob_prediction")

@@ -7,13 +7,13 @@ from datetime import date, datetime
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from branchcast.errors import ModelError
 from branchcast.functions.dates import week_index
 from branchcast.models.features import FEATURES
 from branchcast.models.forest import Forest
+from branchcast.models.trees import Trees
 from branchcast.operators.horizon import with_rounded_prediction
 from branchcast.operators.panel import DemandPanel
 from branchcast.settings import ForestSettings
@@ -33,7 +33,7 @@ def save_forest(spark: SparkSession, forest: Forest, path: str) -> None:
         "features": FEATURES,
         "first_week": forest.first_week.isoformat(),
         "trained_through": forest.trained_through.isoformat(),
-        "nodes": forest.model.totalNumNodes,
+        "nodes": forest.model.count_nodes(),
     }
     folder.publish_json(CARD, card)
 
@@ -47,15 +47,16 @@ def load_forest(spark: SparkSession, path: str) -> Forest:
     try:
         card = (folder / CARD).read_json()
         forest = Forest(
-            RandomForestRegressionModel.load(str(folder / TREES)),
+            Trees.load(spark, str(folder / TREES)),
             ForestSettings(**card["settings"]),
             date.fromisoformat(card["first_week"]),
             datetime.fromisoformat(card["trained_through"]),
         )
         features, nodes = card["features"], card["nodes"]
+        stored_nodes = forest.model.count_nodes()
     except (KeyError, ValueError, PySparkException, Py4JJavaError) as error:
         raise ModelError(f"the model at {path} is damaged") from error
-    if forest.model.totalNumNodes != nodes:
+    if stored_nodes != nodes:
         raise ModelError(f"the model at {path} is damaged: its trees do not match its card")
     if features != FEATURES:
         raise ModelError(f"the model at {path} was trained on {features}, not on {FEATURES}")
