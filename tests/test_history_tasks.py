@@ -33,3 +33,9 @@ def shuffle_sizes(rows):
 def test_the_latest_forecast_is_sized_by_rows(spark, data, tasks):
     assert shuffle_sizes(merge_copies(data.history())) == [tasks]
     assert shuffle_sizes(history.latest_forecast(spark, data.path)) == [tasks]
+
+
+def test_the_copy_and_its_summary_are_sized_by_rows(data, tasks):
+    copied = copy_history(data).read()
+    assert len(copied.inputFiles()) > tasks / 2 and bag(copied) == bag(data.history())
+    assert shuffle_sizes(run_summary(copied))[-1] == tasks
