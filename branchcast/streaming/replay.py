@@ -28,15 +28,17 @@ def replay(job: StreamJob, rows: DataFrame, arrived: str, deliveries: int = 3) -
     """Stream all ``rows`` through ``job`` in order of column ``arrived``, and return its result.
 
     Each delivery lands as one folder of files and becomes one micro-batch. Rows without an
-    arrival time come first.
+    arrival time come first. Deliveries are written one by one, because a partitioned write would
+    sort all the rows that a task reads.
     """
     scratch = SharedPath(job.spark, scratch_folder(job.spark))
     waiting, landing = scratch / "waiting", scratch.new_temporary_folder("landing")
-    delivery = F.lit(0)
-    for number, start in enumerate(delivery_starts(rows, arrived, deliveries), start=1):
+    delivery, starts = F.lit(0), delivery_starts(rows, arrived, deliveries)
+    for number, start in enumerate(starts, start=1):
         delivery = F.when(F.to_date(arrived) >= start, number).otherwise(delivery)
-    numbered = rows.withColumn("delivery", F.lpad(delivery.cast("string"), 6, "0"))
-    numbered.write.partitionBy("delivery").parquet(str(waiting))
+    if starts or not rows.isEmpty():
+        for number in range(len(starts) + 1):
+            rows.where(delivery == number).write.parquet(str(waiting / f"delivery={number:06d}"))
 
     stream = landed_parquet(job.spark, str(landing), rows.schema)
     query = job.start(stream, every="50 milliseconds")

@@ -39,3 +39,8 @@ def test_the_copy_and_its_summary_are_sized_by_rows(data, tasks):
     copied = copy_history(data).read()
     assert len(copied.inputFiles()) > tasks / 2 and bag(copied) == bag(data.history())
     assert shuffle_sizes(run_summary(copied))[-1] == tasks
+
+
+def test_the_serving_table_is_written_by_many_tasks(spark, data, tasks):
+    served = streams.stream_latest_forecast(spark, data.path)
+    assert len(served.inputFiles()) > tasks / 2 and bag(served) == bag(data.history())
