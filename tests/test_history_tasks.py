@@ -44,3 +44,8 @@ def test_the_copy_and_its_summary_are_sized_by_rows(data, tasks):
 def test_the_serving_table_is_written_by_many_tasks(spark, data, tasks):
     served = streams.stream_latest_forecast(spark, data.path)
     assert len(served.inputFiles()) > tasks / 2 and bag(served) == bag(data.history())
+
+
+def test_the_compacted_history_is_written_by_many_tasks(spark, data, tasks):
+    compacted = publishing.forecast_history_compaction(spark, data.path)
+    assert len(compacted.inputFiles()) > tasks / 2
