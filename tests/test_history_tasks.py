@@ -49,3 +49,7 @@ def test_the_serving_table_is_written_by_many_tasks(spark, data, tasks):
 def test_the_compacted_history_is_written_by_many_tasks(spark, data, tasks):
     compacted = publishing.forecast_history_compaction(spark, data.path)
     assert len(compacted.inputFiles()) > tasks / 2
+
+
+def test_standing_forecasts_take_one_shuffle_sized_by_rows(data, tasks):
+    assert shuffle_sizes(standing_hourly_forecasts(data.history())) == [tasks]
