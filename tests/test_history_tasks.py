@@ -53,3 +53,7 @@ def test_the_compacted_history_is_written_by_many_tasks(spark, data, tasks):
 
 def test_standing_forecasts_take_one_shuffle_sized_by_rows(data, tasks):
     assert shuffle_sizes(standing_hourly_forecasts(data.history())) == [tasks]
+
+
+def test_revisions_are_sized_by_rows(spark, data, tasks):
+    assert shuffle_sizes(history.forecast_revisions(spark, data.path)) == [tasks]
