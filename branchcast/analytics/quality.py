@@ -11,11 +11,11 @@ from branchcast.functions.dates import midnight
 from branchcast.functions.hours import HOURS_PER_DAY
 from branchcast.functions.numbers import or_zero
 from branchcast.functions.text import canonical_spelling
-from branchcast.operators.history import RUN_SLOT, is_hourly
+from branchcast.operators.history import RUN_SERIES, RUN_SLOT, is_hourly
 from branchcast.operators.lookup import city_listings, home_cities
 from branchcast.operators.orders import is_demand, is_live
 from branchcast.operators.publish import DAILY
-from branchcast.operators.skew import join_skewed
+from branchcast.operators.skew import join_skewed, spread_by_size
 from branchcast.schemas import BRANCH_SERVICE, ORDER_FACTS
 from branchcast.settings import RunSettings
 from branchcast.sources.scratch import materialize
@@ -179,13 +179,14 @@ def history_audit(history: DataFrame, run: RunSettings) -> DataFrame:
     )
     fits, copies = fits_hourly | fits_daily, F.col("copies")
     return (
-        history.groupBy(*RUN_SLOT)
+        spread_by_size(history, RUN_SERIES)
+        .groupBy(*RUN_SLOT)
         .agg(
             F.count("*").alias("copies"),
             (F.min("forecast") < F.max("forecast")).alias("conflicts"),
             F.count_if(F.col("forecast") < 0).alias("negatives"),
         )
-        .groupBy("run_date", *BRANCH_SERVICE)
+        .groupBy(*RUN_SERIES)
         .agg(
             F.sum(copies).alias("n_rows"),
             (run.hourly_days * HOURS_PER_DAY - F.count_if(fits_hourly)).alias("missing_hourly"),

@@ -57,3 +57,7 @@ def test_standing_forecasts_take_one_shuffle_sized_by_rows(data, tasks):
 
 def test_revisions_are_sized_by_rows(spark, data, tasks):
     assert shuffle_sizes(history.forecast_revisions(spark, data.path)) == [tasks]
+
+
+def test_the_audit_takes_one_shuffle_sized_by_rows(spark, data, tasks):
+    assert shuffle_sizes(history.forecast_history_audit(spark, data.path)) == [tasks]
