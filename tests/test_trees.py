@@ -1,5 +1,6 @@
 """Trees are exact, and the same however the work is divided among tasks."""
 
+from dataclasses import replace
 from datetime import datetime
 from itertools import pairwise
 
@@ -8,12 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from branchcast import ForestSettings
-from branchcast.models import trees, votes
+from branchcast.models import evaluation, trees, votes
 from branchcast.models.bootstrap import draws
 from branchcast.models.features import FEATURES
 from branchcast.models.forest import train_forest
+from branchcast.models.out_of_bag import out_of_bag_score
+from branchcast.models.saved import load_forest, save_forest
 from branchcast.schemas import SERIES
-from tests.support import bag, pandas_of
+from tests.support import bag, jobs_of, pandas_of
 from tests.test_forest import counted_panel
 
 SETTINGS = ForestSettings(trees=2, max_depth=5, min_leaf_rows=3)
@@ -92,3 +95,14 @@ def test_trees_grown_in_turns_on_fractions_are_exact(panel, monkeypatch):
     halved = panel.training_table().withColumn("half", F.col("order_count") / 2)
     fractions = panel.with_labels(halved, "half")
     assert_is_exact(train_forest(fractions, SETTINGS), fractions)
+
+
+def test_importance_goes_to_branches_however_close_their_ids(spark):
+    counts = [
+        (branch, 1, datetime(2024, 2, 11, hour), count)
+        for branch, count in zip(BRANCHES[2:], (1, 9))
+        for hour in range(24)
+    ]
+    close = counted_panel(spark, counts, [(branch, "Arden") for branch in BRANCHES])
+    shares = {row[0]: row[1] for row in evaluation.feature_importance(close, SETTINGS).collect()}
+    assert shares == dict.fromkeys(FEATURES, 0) | {"branch_id": 1}
