@@ -106,3 +106,12 @@ def test_importance_goes_to_branches_however_close_their_ids(spark):
     close = counted_panel(spark, counts, [(branch, "Arden") for branch in BRANCHES])
     shares = {row[0]: row[1] for row in evaluation.feature_importance(close, SETTINGS).collect()}
     assert shares == dict.fromkeys(FEATURES, 0) | {"branch_id": 1}
+
+
+def test_out_of_bag_votes_come_from_the_forest_itself(panel):
+    rows, predictions, _ = exhaustive_trees(panel, SETTINGS)
+    left_out = rows[["draws_0", "draws_1"]].to_numpy().T == 0
+    scored = rows.merge(pandas_of(out_of_bag_score(panel, SETTINGS)), how="left")
+    assert list(scored.oob_trees) == list(left_out.sum(axis=0))
+    totals = scored.oob_prediction.fillna(0) * scored.oob_trees
+    assert list(totals) == pytest.approx(list((predictions * left_out).sum(axis=0)))
