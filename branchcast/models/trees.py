@@ -208,8 +208,9 @@ def _split_level(tallies: DataFrame, min_leaf_rows: int) -> DataFrame:
 
 def _grow_trunks(chunks: DataFrame, trees: Sequence[int], settings: ForestSettings) -> dict:
     """Feature, threshold, mean and gain of every node that is too large for one task."""
-    sizes = chunks.select(F.inline("sizes")).groupBy("forest").agg(F.sum("rows").alias("rows"))
-    forests = sizes.where(F.col("rows") * settings.sample_fraction > ROWS_PER_SUBTREE).collect()
+    sampled = (F.sum("rows") * HOURS_PER_DAY * settings.sample_fraction).alias("sampled")
+    sizes = chunks.select(F.inline("sizes")).groupBy("forest").agg(sampled)
+    forests = sizes.where(F.col("sampled") > ROWS_PER_SUBTREE).collect()
     large, trunks = {(row.forest, tree, "") for row in forests for tree in trees}, {}
     while large:
         above = {(forest, tree, path[:n]) for forest, tree, path in large for n in range(len(path))}

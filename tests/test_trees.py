@@ -115,3 +115,11 @@ def test_out_of_bag_votes_come_from_the_forest_itself(panel):
     assert list(scored.oob_trees) == list(left_out.sum(axis=0))
     totals = scored.oob_prediction.fillna(0) * scored.oob_trees
     assert list(totals) == pytest.approx(list((predictions * left_out).sum(axis=0)))
+
+
+def test_a_saved_forest_keeps_its_trunks_and_subtrees(spark, panel, tmp_path, monkeypatch):
+    monkeypatch.setattr(trees, "ROWS_PER_SUBTREE", 1000)
+    save_forest(spark, train_forest(panel, SETTINGS), str(tmp_path))
+    loaded = load_forest(spark, str(tmp_path))
+    assert loaded.model.trunks.count() and loaded.model.subtrees.count()
+    assert_is_exact(loaded, panel)
