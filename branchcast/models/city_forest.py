@@ -1,106 +1,25 @@
-"""One random forest per city, all grown together by aggregation.
+"""One random forest per city, all grown together.
 
-MLlib has no grouped fit. Here a level of every tree of every city is one aggregate, keyed by city,
-tree, node, feature and value, and one join that sends the rows on to the children. The rows of a
-city stay spread over the tasks, and no step loops over cities or trees. Splits are exact.
+Nodes are keyed by city and tree. The rows of a large city stay spread over the tasks, and no Spark
+job is started per city. Splits are exact.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import count
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from branchcast.functions.numbers import exact
-from branchcast.models.bootstrap import draws
-from branchcast.models.features import FEATURES, LABEL
-from branchcast.operators.skew import store_and_join
+from branchcast.models.trees import grow_trees
+from branchcast.models.votes import with_votes
 from branchcast.settings import ForestSettings
-from branchcast.sources.scratch import materialize
-
-NODE = ["city", "tree", "node"]
-
-
-def _feature_values() -> Column:
-    return F.array(*(F.col(name).cast("long") for name in FEATURES))
-
-
-def _leaves(sampled: DataFrame) -> DataFrame:
-    """Each node's ``mean``, without a ``split``."""
-    return sampled.groupBy(*NODE).agg(
-        (F.sum(F.col("draws") * F.col(LABEL)) / F.sum("draws")).alias("mean"),
-        F.lit(None).cast("struct<feature: int, threshold: long>").alias("split"),
-    )
-
-
-def _best_splits(sampled: DataFrame, min_leaf_rows: int) -> DataFrame:
-    """Each node's ``mean``, and the ``split`` that removes the most squared error, if any does."""
-    by_value = Window.partitionBy(*NODE, "feature").orderBy("value")
-    so_far = by_value.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    each_feature = F.posexplode(_feature_values()).alias("feature", "value")
-    cuts = (
-        sampled.select(*NODE, "draws", LABEL, each_feature)
-        .groupBy(*NODE, "feature", "value")
-        .agg(F.sum("draws").alias("rows"), F.sum(F.col("draws") * F.col(LABEL)).alias("total"))
-        .withColumns(
-            {
-                "left_rows": F.sum("rows").over(so_far),
-                "left_total": F.sum("total").over(so_far),
-                "node_rows": F.sum("rows").over(whole),
-                "node_total": F.sum("total").over(whole),
-                "next_value": F.lead("value").over(by_value),
-            }
-        )
-    )
-    left, rows, low, high = map(F.col, ("left_rows", "node_rows", "value", "next_value"))
-    imbalance = exact(F.col("left_total")) * rows - exact(F.col("node_total")) * left
-    loss = -F.pow(imbalance.cast("double"), 2) / left / (rows - left)
-    midpoint = low.bitwiseAND(high) + F.shiftright(low.bitwiseXOR(high), 1)
-    split = F.struct("feature", midpoint.alias("threshold")).alias("split")
-    is_allowed = (F.least(left, rows - left) >= min_leaf_rows) & (imbalance != 0)
-    return cuts.groupBy(*NODE).agg(
-        F.max(F.col("node_total") / rows).alias("mean"),
-        F.min(F.when(is_allowed, F.struct(loss, split)))["split"].alias("split"),
-    )
 
 
 def score_by_city(training: DataFrame, asked: DataFrame, settings: ForestSettings) -> DataFrame:
-    """Add to the distinct rows ``asked`` the ``raw_prediction`` of their own city's forest.
-
-    They travel down the trees with the training rows, but weigh nothing.
-    """
-    trees = F.explode(F.sequence(F.lit(0), F.lit(settings.trees - 1))).alias("tree")
-    rows = (
-        training.select("city", *FEATURES, LABEL, trees)
-        .withColumn("draws", draws(F.col("tree"), settings))
-        .where(F.col("draws") > 0)
-        .unionByName(
-            asked.select("city", *FEATURES, F.struct("*").alias("asked"), trees),
-            allowMissingColumns=True,
-        )
-        .withColumn("node", F.lit(0).cast("long"))
+    """Add to the rows ``asked`` the ``raw_prediction`` of their own city's forest."""
+    city = F.col("city")
+    model = grow_trees(training.where(city.isNotNull()), city, settings)
+    return (
+        with_votes(asked.where(city.isNotNull()), model, city, settings)
+        .where(F.col("n_votes") > 0)
+        .select(*asked.columns, (F.col("vote_total") / settings.trees).alias("raw_prediction"))
     )
-    is_asked, goes_on, votes = F.isnotnull("asked"), F.isnotnull("split"), []
-    goes_left = _feature_values()[F.col("split.feature")] <= F.col("split.threshold")
-    for depth in count():
-        sampled, is_last = rows.where(F.isnotnull("draws")), depth == settings.max_depth
-        nodes = _leaves(sampled) if is_last else _best_splits(sampled, settings.min_leaf_rows)
-        placed = materialize(
-            store_and_join(rows, nodes, NODE)
-            .where(goes_on | is_asked)
-            .withColumn("node", F.xxhash64("node", goes_left))
-            .withColumn("vote", F.when(~goes_on, F.col("mean")))
-            .drop("split", "mean")
-        )
-        votes.append(placed.where(F.isnotnull("vote")).select("asked", "tree", "vote"))
-        rows = placed.where(F.isnull("vote")).drop("vote")
-        if is_last or rows.isEmpty():
-            break
-    # Added up in the order of the trees, so that reruns agree to the last digit.
-    in_order = F.sort_array(F.collect_list(F.struct("tree", "vote")))["vote"]
-    mean = F.aggregate(in_order, F.lit(0.0), lambda total, vote: total + vote) / settings.trees
-    scored = reduce(DataFrame.union, votes).groupBy("asked").agg(mean.alias("raw_prediction"))
-    return scored.select("asked.*", "raw_prediction")

@@ -48,9 +48,9 @@ class Holdout:
         """The panel whose training rows end where the held-out days begin."""
         return self.panel.on(self.panel.run.day(-self.days))
 
-    def rows(self) -> DataFrame:
+    def rows(self, together: Sequence[str] = ()) -> DataFrame:
         """The held-out rows of the training table."""
-        return self.panel.training_table(first=self.earlier.run.run_date)
+        return self.panel.training_table(first=self.earlier.run.run_date, together=together)
 
 
 def squared_error(prediction: Column | str) -> Column:
@@ -77,7 +77,8 @@ def city_holdout(holdout: Holdout, settings: ForestSettings) -> DataFrame:
     """The held-out rows as predicted by a forest that has seen only their own city."""
     earlier = holdout.earlier
     report_settings(earlier, settings)
-    scored = score_by_city(earlier.training_table(), holdout.rows(), settings)
+    together = ["city", "branch_id"]
+    scored = score_by_city(earlier.training_arrays(together), holdout.rows(together), settings)
     sizes = earlier.located_series.groupBy("city").agg(
         (F.count("*") * earlier.training_hours).alias("city_training_rows")
     )

@@ -123,3 +123,11 @@ def test_a_saved_forest_keeps_its_trunks_and_subtrees(spark, panel, tmp_path, mo
     loaded = load_forest(spark, str(tmp_path))
     assert loaded.model.trunks.count() and loaded.model.subtrees.count()
     assert_is_exact(loaded, panel)
+
+
+def test_deeper_forests_of_small_cities_take_no_more_passes(spark, panel):
+    def jobs(depth):
+        holdout, settings = evaluation.Holdout(panel), replace(SETTINGS, max_depth=depth)
+        return jobs_of(spark, lambda: evaluation.city_holdout(holdout, settings))
+
+    assert jobs(12) <= jobs(1) + 2
