@@ -51,7 +51,7 @@ def full_depth_forest_predictions(
     run: RunSettings = RUN,
     trees: int = FULL_DEPTH_FOREST.trees,
 ) -> DataFrame:
-    """Every hour of the horizon, predicted by one forest of trees as deep as MLlib grows them."""
+    """Every hour of the horizon, predicted by one forest of trees of up to 30 levels."""
     return forest_hourly_predictions(spark, data_dir, run, ForestSettings(trees))
 
 

@@ -131,3 +131,7 @@ def test_deeper_forests_of_small_cities_take_no_more_passes(spark, panel):
         return jobs_of(spark, lambda: evaluation.city_holdout(holdout, settings))
 
     assert jobs(12) <= jobs(1) + 2
+
+
+def test_trees_of_full_depth_are_exact(panel):
+    assert_is_exact(train_forest(panel, ForestSettings(trees=1)), panel)
