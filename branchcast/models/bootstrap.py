@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+from functools import cache
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from branchcast.models.features import FEATURES, HOUR
 from branchcast.settings import ForestSettings
 
 _XXH64_PRIMES = 0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5
+_LEADING_BITS = 16
 
 
 def poisson_limits(rate: float) -> list[float]:
@@ -49,23 +52,51 @@ def day_key(tree: int, settings: ForestSettings) -> Column:
     return F.xxhash64(F.lit(settings.seed), F.lit(tree), "city", *FEATURES[:HOUR])
 
 
-def _xxh64(numbers: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """The XXH64 hash of 32-bit numbers."""
-    first, second, third, fifth = _XXH64_PRIMES
-    key = (seeds + (fifth + 4)) ^ (numbers.astype(np.uint32).astype(np.uint64) * first)
-    key = (key << 23 | key >> 41) * second + third
+def _rotated(key: np.ndarray) -> np.ndarray:
+    return key << 23 | key >> 41
+
+
+def _seed_part(seeds: np.ndarray) -> np.ndarray:
+    return _rotated(seeds + (_XXH64_PRIMES[3] + 4))
+
+
+def _number_part(numbers: np.ndarray) -> np.ndarray:
+    return _rotated(numbers.astype(np.uint32).astype(np.uint64) * _XXH64_PRIMES[0])
+
+
+def _mixed(key: np.ndarray) -> np.ndarray:
+    """XXH64 of a 32-bit number from its two parts, but for a last step that keeps the high bits."""
+    _, second, third, _ = _XXH64_PRIMES
+    key *= second
+    key += third
     for shift, prime in (33, second), (29, third):
         key ^= key >> shift
         key *= prime
+    return key
+
+
+def _finished(key: np.ndarray) -> np.ndarray:
     return key ^ key >> 32
 
 
+@cache
+def _draws_by_leading_bits(rate: float) -> np.ndarray:
+    """The draws of all lots that begin with the same bits, or -1 where they differ."""
+    edges = np.searchsorted(poisson_limits(rate), np.linspace(0, 1, 2**_LEADING_BITS + 1), "right")
+    return np.where(edges[:-1] == edges[1:], edges[1:], -1).astype(np.int8)
+
+
 def day_draws(day_keys: np.ndarray, weeks: np.ndarray, settings: ForestSettings) -> np.ndarray:
-    """``draws`` for all hours of each day, from its ``day_key`` and ``week_index``."""
-    key = _xxh64(np.arange(HOURS_PER_DAY), day_keys.view(np.uint64)[:, None])
-    lots = (_xxh64(weeks[:, None], key) >> 11).view(np.int64) * 2.0**-53
-    count, highest = np.zeros(lots.shape, np.int8), lots.max(initial=0)
-    for limit in poisson_limits(settings.sample_fraction):
-        if limit <= highest:
-            count += lots >= limit
-    return count
+    """``draws`` as a matrix of hours by days, from each day's ``day_key`` and ``week_index``."""
+    limits = poisson_limits(settings.sample_fraction)
+    known = _draws_by_leading_bits(settings.sample_fraction)
+    which, keys = pd.factorize(day_keys)
+    hours, weeks = _number_part(np.arange(HOURS_PER_DAY))[:, None], _number_part(weeks)
+    hour_keys = _finished(_mixed(_seed_part(keys.view(np.uint64)) ^ hours))
+    counts = np.empty((HOURS_PER_DAY, len(weeks)), np.int8)
+    for count, seeds in zip(counts, _seed_part(hour_keys)):
+        key = _mixed(seeds.take(which) ^ weeks)
+        count[:] = known.take((key >> 64 - _LEADING_BITS).view(np.int64))
+        close = np.flatnonzero(count < 0)
+        count[close] = np.searchsorted(limits, (_finished(key[close]) >> 11) * 2.0**-53, "right")
+    return counts

@@ -54,7 +54,7 @@ def narrowed(rows: pa.Table, names: Iterable[str]) -> pa.Table:
     return rows
 
 
-def _gathered(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
+def gathered(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
     """The batches as tables of about ``n_rows``."""
     waiting, size = [], 0
     for batch in batches:
@@ -75,7 +75,7 @@ def by_forest(rows: pa.Table) -> Iterator[tuple[str, np.ndarray]]:
 
 
 def chunked(
-    rows: DataFrame, n_rows: int, prepare: Callable[[pa.RecordBatch], pa.RecordBatch] | None = None
+    rows: DataFrame, n_rows: int, prepare: Callable[[pa.Table], pa.Table] | None = None
 ) -> DataFrame:
     """The rows of each partition as ``CHUNKS`` of about ``n_rows``."""
     prepare_workers(rows.sparkSession)
@@ -83,13 +83,13 @@ def chunked(
 
     def encoded(batch: pa.RecordBatch) -> pa.RecordBatch:
         forests = batch[FOREST].dictionary_encode()
-        batch = batch.drop_columns(FOREST).append_column(FOREST, forests)
-        return prepare(batch) if prepare else batch
+        return batch.drop_columns(FOREST).append_column(FOREST, forests)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _gathered(map(encoded, batches), n_rows):
+        for chunk in gathered(map(encoded, batches), n_rows):
             sizes = [(forest, len(positions)) for forest, positions in by_forest(chunk)]
-            yield pa.record_batch([[pack(narrowed(chunk, FEATURES))], [sizes]], schema=schema)
+            packed = pack(prepare(chunk) if prepare else narrowed(chunk, FEATURES))
+            yield pa.record_batch([[packed], [sizes]], schema=schema)
 
     return rows.mapInArrow(run, CHUNKS)
 

@@ -2,27 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
-from branchcast.models.features import FEATURES, LABEL
+from branchcast.models.days import Grid, run_starts
+from branchcast.models.features import FEATURES
 
 LEAF = -1
 TALLY = ["node", "value", "rows", "total"]
-
-
-def ranked_features(rows: pa.Table, names: Iterable[str] = FEATURES) -> tuple[list, list]:
-    """For each feature, every row's rank among its distinct values, and those values."""
-    ranked = [pd.factorize(rows[name].to_numpy(), sort=True) for name in names]
-    ranks = [rank.astype(np.min_scalar_type(len(values))) for rank, values in ranked]
-    return ranks, [values.astype(np.int64) for _, values in ranked]
-
-
-def _run_starts(keys: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+# Nodes that average fewer rows are cheaper to tally all together than box by box.
+ROWS_PER_BOX = 2_000
 
 
 def tally(
@@ -37,7 +30,7 @@ def tally(
         rows, total = rows[key], total[key]
     else:
         order = np.argsort(key, kind="stable")
-        first = _run_starts(key := key[order])
+        first = run_starts(key := key[order])
         key, rows, total = key[first], *(np.add.reduceat(x[order], first) for x in (rows, total))
     node = key // len(values)
     return node, values[key - node * len(values)], rows, total
@@ -50,7 +43,7 @@ def best_splits(tallies: Iterable[tuple], min_leaf_rows: int) -> dict[str, np.nd
     """
     best = {}
     for feature, (node, value, rows, total) in enumerate(tallies):
-        first = _run_starts(node)
+        first = run_starts(node)
         node_rows, node_total = np.add.reduceat(rows, first), np.add.reduceat(total, first)
         left = rows.cumsum() - (node_rows.cumsum() - node_rows)[node]
         left_total = total.cumsum() - (node_total.cumsum() - node_total)[node]
@@ -58,7 +51,7 @@ def best_splits(tallies: Iterable[tuple], min_leaf_rows: int) -> dict[str, np.nd
         score = (left_total * whole - node_total[node] * left) ** 2 / left / np.maximum(right, 1)
         score *= np.minimum(left, right) >= min_leaf_rows
         cut = np.flatnonzero(score == np.maximum.reduceat(score, first)[node])
-        cut = cut[_run_starts(node[cut])]
+        cut = cut[run_starts(node[cut])]
         low, high = value[cut], value.take(cut + 1, mode="clip")
         found = {
             "score": score[cut],
@@ -72,22 +65,64 @@ def best_splits(tallies: Iterable[tuple], min_leaf_rows: int) -> dict[str, np.nd
     return {"gain": best.pop("score") / node_rows, "rows": node_rows, "total": node_total, **best}
 
 
+def _row_levels(
+    node: np.ndarray,
+    ranks: Sequence[np.ndarray],
+    rows: np.ndarray,
+    total: np.ndarray,
+    values: Sequence[np.ndarray],
+    min_leaf_rows: int,
+) -> Iterator[dict]:
+    """``_levels`` from ``Grid.drawn_rows``, with all nodes of a level in one pass."""
+    while len(node):
+        tallies = (tally(node, *feature, rows, total) for feature in zip(ranks, values))
+        yield (best := best_splits(tallies, min_leaf_rows))
+        feature, threshold = best["feature"], best["threshold"]
+        splits = feature != LEAF
+        sizes, goes_left = np.diff(run_starts(node), append=len(node)), np.zeros(len(node), bool)
+        for used in np.unique(feature[splits]):
+            limit = values[used].searchsorted(threshold, "right") * (feature == used)
+            goes_left |= ranks[used] < limit.astype(ranks[used].dtype).repeat(sizes)
+        left, right = np.flatnonzero(goes_left), np.flatnonzero(splits.repeat(sizes) & ~goes_left)
+        node = (splits.cumsum() - 1).take(node.take(kept := np.concatenate([left, right])))
+        node[len(left) :] += splits.sum()
+        ranks, rows, total = [rank.take(kept) for rank in ranks], rows.take(kept), total.take(kept)
+
+
+def _levels(
+    grid: Grid, draws: np.ndarray, labels: np.ndarray, min_leaf_rows: int
+) -> Iterator[dict]:
+    """The ``best_splits`` of each level, on which all left children come before all right ones.
+
+    Of two siblings only the smaller is tallied; the other has the rest of their parent's sums.
+    """
+    boxes, parents = [grid.whole], None
+    while sizes := [math.prod(map(len, box)) for box in boxes]:
+        if sum(sizes) < len(boxes) * max(ROWS_PER_BOX, sum(map(len, grid.values))):
+            drawn = grid.drawn_rows(draws, labels, boxes)
+            yield from _row_levels(*drawn, grid.values, min_leaf_rows)
+            return
+        if parents is None:
+            sums = grid.sums(draws, labels, grid.whole)[None]
+        else:
+            sums = np.concatenate([parents, parents])
+            for left in range(len(parents)):
+                small, large = sorted([left, left + len(parents)], key=sizes.__getitem__)
+                sums[small] = grid.sums(draws, labels, boxes[small])
+                sums[large] -= sums[small]
+        yield (best := best_splits(grid.tallies(sums), min_leaf_rows))
+        splits = zip(boxes, best["feature"].tolist(), best["threshold"].tolist())
+        halves = [grid.halves(*split) for split in splits if split[1] != LEAF]
+        boxes = [half[side] for side in (0, 1) for half in halves]
+        parents = sums[best["feature"] != LEAF]
+
+
 def grow_subtree(
-    sample: pa.Table, levels: float, min_leaf_rows: int
+    grid: Grid, draws: np.ndarray, labels: np.ndarray, levels: int | None, min_leaf_rows: int
 ) -> tuple[pa.Table, np.ndarray]:
-    """The nodes from a small node's ``sample`` down, and the error that each feature removes."""
-    ranks, values = ranked_features(sample)
-    rows = sample["draws"].to_numpy().astype(float)
-    total = rows * sample[LABEL].to_numpy()
-    kept, node = np.argsort(ranks[0], kind="stable"), np.zeros(len(rows), np.int64)
+    """The nodes from a small node's sample down, and the error that each feature removes."""
     grown, gains, n_nodes = [], np.zeros(len(FEATURES)), 0
-    while len(kept):
-        ranks, rows, total = [rank[kept] for rank in ranks], rows[kept], total[kept]
-        if len(grown) < levels:
-            tallies = (tally(node, *feature, rows, total) for feature in zip(ranks, values))
-        else:
-            tallies = [tally(node, 0, np.zeros(1, np.int64), rows, total)]
-        best = best_splits(tallies, min_leaf_rows)
+    for best in islice(_levels(grid, draws, labels, min_leaf_rows), levels):
         feature, threshold = best["feature"], best["threshold"]
         splits = feature != LEAF
         n_nodes, child, n_splits = n_nodes + len(splits), splits.cumsum() - 1, splits.sum()
@@ -99,15 +134,14 @@ def grow_subtree(
             "to_right": n_splits * splits,
             "mean": best["total"] / best["rows"] * ~splits,
         }
-        grown.append(pa.table(level))
-        sizes, goes_left = np.diff(_run_starts(node), append=len(node)), np.zeros(len(node), bool)
-        for used in np.unique(feature[splits]):
-            limit = values[used].searchsorted(threshold, "right") * (feature == used)
-            goes_left |= ranks[used] < limit.astype(ranks[used].dtype).repeat(sizes)
-        left, right = np.flatnonzero(goes_left), np.flatnonzero(splits.repeat(sizes) & ~goes_left)
-        node = child[node[kept := np.concatenate([left, right])]]
-        node[len(left) :] += n_splits
-    return pa.concat_tables(grown), gains
+        grown.append(level)
+    rows, total = (
+        np.concatenate([best[left][splits], (best[whole] - best[left])[splits]])
+        for whole, left in (("rows", "left_rows"), ("total", "left_total"))
+    )
+    zeros = np.zeros(len(rows), np.int64)
+    grown.append(dict.fromkeys(level, zeros) | {"feature": zeros + LEAF, "mean": total / rows})
+    return pa.table({name: np.concatenate([x[name] for x in grown]) for name in level}), gains
 
 
 def subtree_votes(nodes: pa.Table, rows: pa.Table) -> np.ndarray:

@@ -1,29 +1,31 @@
 """Growing exact regression trees on tables of any size.
 
 The large nodes of all trees, their *trunks*, are split a level at a time: every task tallies its
-own rows, and the tallies are grouped by node. The rows of all smaller nodes are then shuffled once,
-and each such node is finished as a *subtree*. Both steps choose splits by the same rule from exact
-sums, so the trees depend neither on where one step ends nor on how the rows are partitioned.
+own rows of the smaller of two siblings, and the other has the rest of their parent's stored tally.
+The rows of all smaller nodes are then shuffled once, and each such node is finished as a *subtree*.
+Both steps choose splits by the same rule from exact sums, so the trees depend neither on where one
+step ends nor on how the rows are partitioned.
 
-Rows are held a day at a time, since a node always has the same hours of all of its days. A node is
-named by its path from the root, such as ``"LRR"``. Subtrees stay in a stored table.
+Rows are held and shuffled as grids, of which a node is always a slice. A node is named by its path
+from the root, such as ``"LRR"``. Subtrees stay in a stored table.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, BinaryType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegralType, StructType
 
 from branchcast.functions.hours import HOURS_PER_DAY
 from branchcast.functions.numbers import or_zero, quotient
@@ -32,24 +34,25 @@ from branchcast.models.chunks import (
     FOREST,
     by_forest,
     chunked,
-    chunked_rows,
     map_chunks,
-    merged,
     narrow,
     narrowed,
     pack,
     unpack,
 )
-from branchcast.models.features import DAY_FEATURES, FEATURES, HOUR, LABEL
-from branchcast.models.splits import LEAF, best_splits, grow_subtree, ranked_features, tally
+from branchcast.models.days import Box, Grid, cells, joined, lay_out, read_grids
+from branchcast.models.features import DAY_FEATURES, FEATURES, LABEL
+from branchcast.models.splits import LEAF, best_splits, grow_subtree
 from branchcast.operators.skew import spread
 from branchcast.schemas import BIGINT, DOUBLE, INT, TEXT, extended, schema_of, small_table
 from branchcast.settings import ForestSettings
-from branchcast.sources.scratch import materialize_measured, scratch_folder, scratch_scope
+from branchcast.sources.scratch import materialize, scratch_folder, scratch_scope
 
 DAYS_PER_CHUNK = 100_000
 ROWS_PER_SUBTREE = 1_500_000
 TREES_AT_ONCE = 20
+# So many packed hours take about the room of one ordinary row.
+HOURS_PER_ROW = 8
 # Fractions of labels are held in steps this small, whose sums are exact in any order.
 LABEL_STEP = 2.0**-20
 
@@ -57,6 +60,8 @@ NODE = schema_of(forest=TEXT, tree=INT, node=TEXT)
 PIECES = extended(NODE, packed=BinaryType())
 TRUNKS = extended(NODE, feature=INT, threshold=BIGINT, mean=DOUBLE, gain=DOUBLE)
 SPLITS = extended(TRUNKS, rows=DOUBLE, total=DOUBLE, left_rows=DOUBLE, left_total=DOUBLE)
+SHARES = extended(PIECES, parent=TEXT)
+LEVEL = extended(SPLITS, packed=BinaryType())
 SUBTREES = extended(PIECES, n_nodes=BIGINT, gains=ArrayType(DOUBLE))
 TALLIED = np.dtype([("feature", "i1"), ("value", "<i8"), ("rows", "<f8"), ("total", "<f8")])
 
@@ -119,135 +124,152 @@ def children(node: Node) -> list[Node]:
     return [(*node[:2], node[2] + side) for side in "LR"]
 
 
-def _with_draws(
-    days: pa.RecordBatch, trees: Sequence[int], settings: ForestSettings
-) -> pa.RecordBatch:
-    """Give each day 24 labels, and 24 draws per tree. Hours without a row are never drawn."""
-    offset = np.arange(HOURS_PER_DAY) - days["hour"].to_numpy()[:, None]
-    has_row = (offset >= 0) & (offset < days[LABEL].value_lengths().to_numpy()[:, None])
-    labels, weeks = np.zeros(has_row.shape), days["week_index"].to_numpy()
-    labels[has_row] = np.rint(days[LABEL].flatten().to_numpy() / LABEL_STEP) * LABEL_STEP
-    by_hour = {LABEL: labels}
+def descend(grid: Grid, root: Node, splits: dict[Node, tuple]) -> Iterator[tuple[Node, Box]]:
+    """The nodes at which a grid leaves the ``splits`` below ``root``, with their boxes."""
+    waiting = [(root, grid.whole)]
+    while waiting:
+        node, box = waiting.pop()
+        feature, threshold, *_ = splits.get(node, (LEAF, 0))
+        if feature == LEAF:
+            yield node, box
+        else:
+            sides = zip(children(node), grid.halves(box, feature, threshold))
+            waiting += [(child, half) for child, half in sides if half[feature]]
+
+
+def _as_grids(days: pa.Table, trees: Sequence[int], settings: ForestSettings) -> pa.Table:
+    """A grid per forest, with layers of labels and of each tree's draws. Gaps are never drawn."""
+    counts, weeks = days[LABEL].combine_chunks(), days["week_index"].to_numpy()
+    first, hours = days["hour"].to_numpy(), np.arange(HOURS_PER_DAY, dtype=np.int32)[:, None]
+    has_row = (hours >= first) & (hours < first + counts.value_lengths().to_numpy())
+    counts = counts.flatten().to_numpy()
+    if counts.dtype.kind == "f":
+        counts = np.rint(counts / LABEL_STEP) * LABEL_STEP
+    labels = np.zeros(has_row.shape, (counts := narrow(counts)).dtype)
+    labels.T[has_row.T] = counts
+    by_hour, grids = {LABEL: labels}, {}
     for tree in map(str, trees):
         by_hour[tree] = day_draws(days[tree].to_numpy(), weeks, settings) * has_row
-    columns = {name: days[name] for name in (FOREST, *DAY_FEATURES)}
-    for name, values in by_hour.items():
-        columns[name] = pa.FixedSizeListArray.from_arrays(values.ravel(), HOURS_PER_DAY)
-    return pa.record_batch(columns)
-
-
-def _descend(chunk: pa.Table, trunks: dict[Node, tuple], trees: Sequence[int]) -> Iterator[tuple]:
-    """The nodes at which a chunk leaves the splits of ``trunks``.
-
-    With each come its days, its hours, and the draws and labels of all days at those hours.
-    """
-
-    def by_hour(name: str) -> np.ndarray:
-        values = chunk[name].combine_chunks().flatten().to_numpy()
-        return narrow(values).reshape(-1, HOURS_PER_DAY).T.copy()
-
-    values = {FEATURES.index(name): chunk[name].to_numpy() for name in DAY_FEATURES}
-    forests, labels = list(by_forest(chunk)), by_hour(LABEL)
-    for tree in trees:
-        draws = by_hour(str(tree))
-        waiting = [((forest, tree, ""), days, range(HOURS_PER_DAY)) for forest, days in forests]
-        while waiting:
-            node, days, hours = waiting.pop()
-            feature, threshold, *_ = trunks.get(node, (LEAF, 0))
-            if not len(days):
-                continue
-            if feature == LEAF:
-                yield node, days, hours, *(x[hours.start : hours.stop] for x in (draws, labels))
-            elif feature == HOUR:
-                cut = threshold + 1 - hours.start
-                waiting += zip(children(node), (days, days), (hours[:cut], hours[cut:]))
-            else:
-                left = values[feature].take(days) <= threshold
-                waiting += zip(children(node), (days[left], days[~left]), (hours, hours))
+    features = [days[name].to_numpy() for name in DAY_FEATURES]
+    for forest, at in by_forest(days):
+        grid, places, n_places = lay_out([values.take(at) for values in features])
+        day, is_day = np.zeros(n_places, np.intp), np.zeros(n_places, bool)
+        day[places], is_day[places] = at, True
+        layers = {name: grid.layer(x.take(day, axis=1) * is_day) for name, x in by_hour.items()}
+        grids[forest] = grid.cut_out(grid.whole, layers)
+    return pa.concat_tables(grids.values()).append_column(FOREST, [list(grids)])
+
+
+def _reached(record: dict, trunks: dict[Node, tuple], trees: Sequence[int]) -> Iterator[tuple]:
+    """``descend`` for all trees of a chunk. With each node come its grid, draws and labels."""
+    chunk = unpack(record["packed"])
+    grids = read_grids(chunk, [LABEL, *map(str, trees)])
+    for forest, (grid, (labels, *samples)) in zip(chunk[FOREST].to_pylist(), grids):
+        for tree, draws in zip(trees, samples):
+            for node, box in descend(grid, (forest, tree, ""), trunks):
+                yield node, box, grid, draws, labels
 
 
 def _tallies(record: dict, level: Broadcast, trees: Sequence[int]) -> Iterator[tuple]:
-    """A chunk's share of each large node, as sampled rows and label totals per feature value."""
-    trunks, large = level.value
-    chunk = unpack(record["packed"])
-    ranks, values = ranked_features(chunk, DAY_FEATURES)
-    sizes = list(map(len, values))
-    values.insert(HOUR, np.arange(HOURS_PER_DAY))
-    tallied = np.zeros(sum(map(len, values)), TALLIED)
-    tallied["feature"] = np.arange(len(values)).repeat(list(map(len, values)))
-    tallied["value"] = np.concatenate(values)
-    for node, days, hours, draws, labels in _descend(chunk, trunks, trees):
-        if node in large:
-            rows = draws.take(days, axis=1).astype(float)
-            keys = [rank.take(days).astype(np.intp) for rank in ranks]
-            for name, cells in ("rows", rows), ("total", rows * labels.take(days, axis=1)):
-                per_day, per_hour = cells.sum(axis=0), cells.sum(axis=1)
-                sums = [np.bincount(key, per_day, size) for key, size in zip(keys, sizes)]
-                sums.insert(HOUR, np.bincount(hours, per_hour, HOURS_PER_DAY))
-                tallied[name] = np.concatenate(sums)
-            yield *node, tallied[tallied["rows"] > 0].tobytes()
-
-
-def _split_level(tallies: DataFrame, min_leaf_rows: int) -> DataFrame:
-    schema = to_arrow_schema(SPLITS)
-
-    def choose(shares: pa.Table) -> pa.Table:
-        tallied = np.frombuffer(b"".join(shares["packed"].to_pylist()), TALLIED)
-
-        def summed(feature: int) -> tuple:
-            own = tallied[tallied["feature"] == feature]
-            values, rank = np.unique(own["value"], return_inverse=True)
-            return tally(np.zeros_like(rank), rank, values, own["rows"], own["total"])
-
-        best = best_splits(map(summed, range(len(FEATURES))), min_leaf_rows)
-        key = {name: shares[name][:1] for name in NODE.names}
-        return pa.table({**key, **best, "mean": best["total"] / best["rows"]}, schema)
-
-    return tallies.groupBy(*NODE.names).applyInArrow(choose, SPLITS)
-
-
-def _grow_trunks(chunks: DataFrame, trees: Sequence[int], settings: ForestSettings) -> dict:
-    """Feature, threshold, mean and gain of every node that is too large for one task."""
-    sampled = (F.sum("rows") * HOURS_PER_DAY * settings.sample_fraction).alias("sampled")
-    sizes = chunks.select(F.inline("sizes")).groupBy("forest").agg(sampled)
-    forests = sizes.where(F.col("sampled") > ROWS_PER_SUBTREE).collect()
-    large, trunks = {(row.forest, tree, "") for row in forests for tree in trees}, {}
+    """A chunk's share of each counted node, as sampled rows and label totals per feature value."""
+    trunks, counted, _ = level.value
+    for node, box, grid, draws, labels in _reached(record, trunks, trees):
+        if node in counted:
+            tallied = np.empty(sum(sizes := list(map(len, grid.values))), TALLIED)
+            tallied["feature"] = np.arange(len(sizes)).repeat(sizes)
+            tallied["value"] = np.concatenate(grid.values)
+            tallied["rows"], tallied["total"] = grid.sums(draws, labels, box)
+            yield *node, tallied.compress(tallied["rows"] > 0).tobytes(), node[2][:-1]
+
+
+def _summed(tallied: np.ndarray, signs: np.ndarray) -> np.ndarray:
+    """One entry per feature and value that has sampled rows, from entries in that order."""
+    feature, value = tallied["feature"], tallied["value"]
+    is_new = np.concatenate([[True], (feature[1:] != feature[:-1]) | (value[1:] != value[:-1])])
+    summed = tallied.take(first := np.flatnonzero(is_new))
+    for name in "rows", "total":
+        summed[name] = np.add.reduceat(tallied[name] * signs, first)
+    return summed.compress(summed["rows"] > 0)
+
+
+def _best_split(tallied: np.ndarray, min_leaf_rows: int) -> dict:
+    per_feature = np.split(tallied, tallied["feature"].searchsorted(range(1, len(FEATURES))))
+    tallies = ((np.zeros(len(x), int), x["value"], x["rows"], x["total"]) for x in per_feature)
+    best = {name: found.item() for name, found in best_splits(tallies, min_leaf_rows).items()}
+    return {**best, "mean": best["total"] / best["rows"], "packed": tallied.tobytes()}
+
+
+def _split_level(shares: DataFrame, level: Broadcast, min_leaf_rows: int) -> DataFrame:
+    """Split the large nodes, from the tallies of their parents and of one child of each."""
+    schema = to_arrow_schema(LEVEL)
+
+    def choose(key: tuple, family: pa.Table) -> pa.Table:
+        parent, (*_, large), chosen = tuple(part.as_py() for part in key), level.value, []
+        if not (nodes := [node for node in (parent, *children(parent)) if node in large]):
+            return schema.empty_table()
+        paths, pieces = family["node"].to_pylist(), family["packed"].to_pylist()
+        tallied, counted = np.frombuffer(b"".join(pieces), TALLIED), max(paths, key=len)
+        sizes = [len(piece) // TALLIED.itemsize for piece in pieces]
+        tallied = tallied.take(order := np.lexsort((tallied["value"], tallied["feature"])))
+        is_counted = np.repeat([path == counted for path in paths], sizes).take(order)
+        for node in nodes:
+            signs = is_counted if node[2] == counted else np.where(is_counted, -1, 1)
+            split = _best_split(_summed(tallied, signs), min_leaf_rows)
+            chosen.append(dict(zip(NODE.names, node)) | split)
+        return pa.Table.from_pylist(chosen, schema)
+
+    return shares.groupBy("forest", "tree", "parent").applyInArrow(choose, LEVEL)
+
+
+def _sides(split: Row) -> Iterator[tuple[Node, float, float]]:
+    """The children of a row of ``SPLITS``, each with its sampled rows and label total."""
+    if split.feature != LEAF:
+        left, right = children(split[:3])
+        yield left, split.left_rows, split.left_total
+        yield right, split.rows - split.left_rows, split.total - split.left_total
+
+
+@scratch_scope()
+def _split_trunks(chunks: DataFrame, roots: set[Node], settings: ForestSettings) -> list[Row]:
+    """The ``SPLITS`` of every node that is too large for one task."""
+    large, counted, found, parents = roots, roots, {}, None
     while large:
         above = {(forest, tree, path[:n]) for forest, tree, path in large for n in range(len(path))}
-        level = chunks.sparkSession.sparkContext.broadcast(({n: trunks[n] for n in above}, large))
+        splits = {node: (found[node].feature, found[node].threshold) for node in above}
+        level = chunks.sparkSession.sparkContext.broadcast((splits, counted, large))
         growing = F.lit(sorted({forest for forest, _, _ in large}))
         step = partial(_tallies, level=level, trees=sorted({tree for _, tree, _ in large}))
-        tallies = map_chunks(chunks.where(F.arrays_overlap("sizes.forest", growing)), step, PIECES)
-        large = set()
-        for row in _split_level(tallies, settings.min_leaf_rows).collect():
-            trunks[row[:3]] = row.feature, row.threshold, row.mean, row.gain
-            if row.feature == LEAF:
-                continue
-            left = row.left_rows, row.left_total
-            right = row.rows - row.left_rows, row.total - row.left_total
-            for child, (rows, total) in zip(children(row[:3]), (left, right)):
-                if len(child[2]) == settings.max_depth or total == 0:
-                    trunks[child] = LEAF, 0, total / rows, 0.0
-                elif rows > ROWS_PER_SUBTREE:
+        shares = map_chunks(chunks.where(F.arrays_overlap("sizes.forest", growing)), step, SHARES)
+        if parents is not None:
+            shares = shares.union(parents.select(*PIECES.names, F.col("node").alias("parent")))
+        parents = materialize(_split_level(shares, level, settings.min_leaf_rows))
+        large, counted = set(), set()
+        for split in parents.select(*SPLITS.names).collect():
+            found[split[:3]] = split
+            for child, rows, total in _sides(split):
+                if len(child[2]) != settings.max_depth and total and rows > ROWS_PER_SUBTREE:
                     large.add(child)
+                    counted.add(min(_sides(split), key=itemgetter(1))[0])
+    return list(found.values())
+
+
+def _trunks(splits: Iterable[Row], max_depth: int | None) -> dict:
+    """Feature, threshold, mean and gain of the splits above ``max_depth``, and of their leaves."""
+    trunks = {}
+    for split in splits:
+        if len(split.node) < (max_depth or math.inf):
+            trunks[split[:3]] = split.feature, split.threshold, split.mean, split.gain
+            for child, rows, total in _sides(split):
+                if len(child[2]) == max_depth or total == 0:
+                    trunks[child] = LEAF, 0, total / rows, 0.0
     return trunks
 
 
 def _samples(record: dict, trunks: Broadcast, trees: Sequence[int]) -> Iterator[tuple]:
     """A chunk's share of the sample of each small node."""
-    chunk = unpack(record["packed"])
-    values = {name: chunk[name].to_numpy() for name in DAY_FEATURES}
-    for node, days, hours, draws, labels in _descend(chunk, trunks.value, trees):
-        if node in trunks.value:
-            continue
-        cells = {
-            **{name: each.take(days).repeat(len(hours)) for name, each in values.items()},
-            "hour": np.tile(np.array(hours, np.int8), len(days)),
-            "draws": draws.take(days, axis=1).T.ravel(),
-            LABEL: labels.take(days, axis=1).T.ravel(),
-        }
-        if len(drawn := np.flatnonzero(cells["draws"] > 0)):
-            yield *node, pack(pa.table({name: each.take(drawn) for name, each in cells.items()}))
+    for node, box, grid, draws, labels in _reached(record, trunks.value, trees):
+        if node not in trunks.value and cells(draws, box).any():
+            yield *node, pack(grid.cut_out(box, {"draws": draws, LABEL: labels}))
 
 
 def _grow_subtrees(samples: DataFrame, settings: ForestSettings) -> DataFrame:
@@ -255,9 +277,10 @@ def _grow_subtrees(samples: DataFrame, settings: ForestSettings) -> DataFrame:
 
     def grow(shares: pa.Table) -> pa.Table:
         (key,) = shares.select(NODE.names).slice(0, 1).to_pylist()
-        sample = merged(map(unpack, shares["packed"].to_pylist()))
-        levels = (settings.max_depth or math.inf) - len(key["node"])
-        nodes, gains = grow_subtree(sample, levels, settings.min_leaf_rows)
+        pieces = map(unpack, shares["packed"].to_pylist())
+        grid, layers = joined([next(read_grids(piece, ["draws", LABEL])) for piece in pieces])
+        levels = settings.max_depth and settings.max_depth - len(key["node"])
+        nodes, gains = grow_subtree(grid, *layers, levels, settings.min_leaf_rows)
         packed = pack(narrowed(nodes, ["feature", "threshold", "left", "to_right"]))
         grown = {**key, "packed": packed, "n_nodes": len(nodes), "gains": gains}
         return pa.Table.from_pylist([grown], schema)
@@ -265,29 +288,46 @@ def _grow_subtrees(samples: DataFrame, settings: ForestSettings) -> DataFrame:
     return samples.groupBy(*NODE.names).applyInArrow(grow, SUBTREES)
 
 
+def _grow(
+    chunks: DataFrame,
+    n_rows: dict[str, int],
+    trees: Sequence[int],
+    settings: ForestSettings,
+    folder: str,
+) -> dict:
+    """Grow some trees of every forest. Their subtrees go to ``folder``; the trunks are returned."""
+    large = (name for name, n in n_rows.items() if n * settings.sample_fraction > ROWS_PER_SUBTREE)
+    roots = {(name, tree, "") for name in large for tree in trees}
+    trunks = _trunks(_split_trunks(chunks, roots, settings), settings.max_depth)
+    step = partial(_samples, trunks=chunks.sparkSession.sparkContext.broadcast(trunks), trees=trees)
+    n_packed = sum(n_rows.values()) * len(trees) // HOURS_PER_ROW
+    samples = spread(map_chunks(chunks, step, PIECES), NODE.names, n_packed)
+    _grow_subtrees(samples, settings).write.mode("append").parquet(folder)
+    return trunks
+
+
 def grow_trees(training: DataFrame, forest: Column, settings: ForestSettings) -> Trees:
     """Fit a forest to the rows of each value of ``forest``, a text that is never null.
 
     A row's label is a count, or an array of the counts of its day from its ``hour`` on. Counts are
     never negative. The work is least for whole days, and where a branch's days lie together.
     """
-    is_day = isinstance(training.schema[LABEL].dataType, ArrayType)
-    labels = (F.col(LABEL) if is_day else F.array(LABEL)).cast("array<double>").alias(LABEL)
+    kind = training.schema[LABEL].dataType
+    is_day = isinstance(kind, ArrayType)
+    labels = F.col(LABEL) if is_day else F.array(LABEL)
+    if not isinstance(kind.elementType if is_day else kind, IntegralType):
+        labels = labels.cast("array<double>")
     spark, trunks = training.sparkSession, {}
     folder = scratch_folder(spark)
     for trees in batched(range(settings.trees), TREES_AT_ONCE):
         keys = (day_key(tree, settings).alias(str(tree)) for tree in trees)
-        days = training.select(forest.alias(FOREST), *FEATURES, labels, *keys)
-        packed = chunked(days, DAYS_PER_CHUNK, partial(_with_draws, trees=trees, settings=settings))
+        days = training.select(forest.alias(FOREST), *FEATURES, labels.alias(LABEL), *keys)
+        packed = chunked(days, DAYS_PER_CHUNK, partial(_as_grids, trees=trees, settings=settings))
         with scratch_scope():
-            chunks, measured = materialize_measured(packed, n_rows=chunked_rows() * HOURS_PER_DAY)
-            grown = _grow_trunks(chunks, trees, settings)
-            step = partial(_samples, trunks=spark.sparkContext.broadcast(grown), trees=trees)
-            samples = map_chunks(chunks, step, PIECES)
-            n_sampled = measured["n_rows"] * len(trees) * -math.expm1(-settings.sample_fraction)
-            subtrees = _grow_subtrees(spread(samples, NODE.names, int(n_sampled)), settings)
-            subtrees.write.mode("append").parquet(folder)
-        trunks |= grown
+            chunks = materialize(packed)
+            sizes = chunks.select(F.inline("sizes")).groupBy("forest")
+            n_rows = dict(sizes.agg(F.sum("rows") * HOURS_PER_DAY).collect())
+            trunks |= _grow(chunks, n_rows, trees, settings, folder)
     return Trees(
         small_table(spark, [(*node, *found) for node, found in trunks.items()], TRUNKS),
         spark.read.schema(SUBTREES).parquet(folder),
