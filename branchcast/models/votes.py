@@ -1,4 +1,8 @@
-"""Predicting with stored trees: rows travel to their subtrees, so no machine holds a forest."""
+"""Predicting with stored trees.
+
+A model of few nodes is sent to the rows. For a larger one the rows travel to their subtrees, so no
+machine has to hold it. Both routes give the same votes.
+"""
 
 from __future__ import annotations
 
@@ -14,14 +18,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from branchcast.llm.batches import prepare_workers
 from branchcast.models.bootstrap import is_left_out
 from branchcast.models.chunks import (
     FOREST,
     by_forest,
     chunked,
     chunked_rows,
+    gathered,
     map_chunks,
     merged,
+    narrowed,
     pack,
     unpack,
 )
@@ -31,11 +38,36 @@ from branchcast.models.trees import NODE, PIECES, TREES_AT_ONCE, Node, Trees, ch
 from branchcast.operators.skew import spread
 from branchcast.schemas import BIGINT, extended
 from branchcast.settings import ForestSettings
-from branchcast.sources.scratch import materialize_measured
+from branchcast.sources.scratch import materialize, materialize_measured
 
 BALLOTS = extended(PIECES, chunk=BIGINT, n_rows=BIGINT)
 ROWS_PER_CHUNK = 1_000_000
 ROWS_PER_BATCH = 10_000
+MAX_BROADCAST_NODES = 100_000
+
+
+def is_small(model: Trees) -> bool:
+    """Whether every task can be given the whole model."""
+    return model.count_nodes() <= MAX_BROADCAST_NODES
+
+
+def _trunk_nodes(model: Trees) -> dict[Node, tuple]:
+    return {row[:3]: row[3:] for row in model.trunks.collect()}
+
+
+def all_nodes(model: Trees) -> Broadcast:
+    """Feature, threshold and mean of every node of a model that ``is_small``."""
+    nodes = _trunk_nodes(model)
+    for *root, packed in model.subtrees.select(*PIECES.names).collect():
+        subtree = list(zip(*(column.to_pylist() for column in unpack(packed).columns)))
+        waiting = [(tuple(root), 0)]
+        while waiting:
+            node, position = waiting.pop()
+            feature, threshold, left, to_right, mean = subtree[position]
+            nodes[node] = feature, threshold, mean
+            if feature != LEAF:
+                waiting += zip(children(node), (left, left + to_right))
+    return model.trunks.sparkSession.sparkContext.broadcast(nodes)
 
 
 def _routes(
@@ -53,7 +85,7 @@ def _routes(
                 yield node, at
             elif len(at):
                 left = values[feature].take(at) <= threshold
-                waiting += zip(children(node), (at[left], at[~left]))
+                waiting += zip(children(node), (at.compress(left), at.compress(~left)))
 
 
 def _ballots(record: dict, trunks: Broadcast, trees: Sequence[int]) -> Iterator[tuple]:
@@ -79,6 +111,24 @@ def _fill_in(ballots: pa.Table, subtree: pa.Table) -> pa.Table:
     return ballots.set_column(BALLOTS.names.index("packed"), field, pa.array(filled, field.type))
 
 
+def _counted(
+    chunk: pa.Table, votes: dict, trunks: Broadcast, trees: Sequence[int], schema: pa.Schema
+) -> pa.Table:
+    """A chunk's rows with the votes of the trunks' leaves and the ``votes`` of subtrees added."""
+    n_votes, total = (chunk[name].to_numpy().copy() for name in ("n_votes", "vote_total"))
+    for node, at in _routes(chunk, trunks, trees):
+        if node in votes:
+            total[at] += unpack(votes[node])["vote"].to_numpy()
+        elif node in trunks.value:
+            total[at] += trunks.value[node][2]
+        else:
+            continue
+        n_votes[at] += 1
+    columns = {name: chunk[name] for name in schema.names}
+    counted = pa.table(columns | {"n_votes": n_votes, "vote_total": total})
+    return pa.Table.from_batches(counted.to_batches(ROWS_PER_BATCH)).cast(schema)
+
+
 def _count_votes(
     chunks: DataFrame,
     filled: DataFrame,
@@ -89,25 +139,27 @@ def _count_votes(
     arrow_schema = to_arrow_schema(schema)
 
     def count(stored: pa.Table, ballots: pa.Table) -> pa.Table:
-        chunk = unpack(stored["packed"][0].as_py())
         nodes = zip(*(ballots[name].to_pylist() for name in NODE.names))
         votes = dict(zip(nodes, ballots["packed"].to_pylist()))
-        n_votes, total = (chunk[name].to_numpy().copy() for name in ("n_votes", "vote_total"))
-        for node, at in _routes(chunk, trunks, trees):
-            if node in votes:
-                total[at] += unpack(votes[node])["vote"].to_numpy()
-            elif node in trunks.value:
-                total[at] += trunks.value[node][2]
-            else:
-                continue
-            n_votes[at] += 1
-        columns = {name: chunk[name] for name in schema.names}
-        counted = pa.table(columns | {"n_votes": n_votes, "vote_total": total})
-        return pa.Table.from_batches(counted.to_batches(ROWS_PER_BATCH)).cast(arrow_schema)
+        return _counted(unpack(stored["packed"][0].as_py()), votes, trunks, trees, arrow_schema)
 
     return chunks.groupBy("chunk").cogroup(filled.groupBy("chunk")).applyInArrow(count, schema)
 
 
+def _vote_in_place(
+    asked: DataFrame, nodes: Broadcast, trees: Sequence[int], schema: StructType
+) -> DataFrame:
+    prepare_workers(asked.sparkSession)
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in gathered(batches, ROWS_PER_CHUNK):
+            chunk = narrowed(chunk, FEATURES)
+            yield from _counted(chunk, {}, nodes, trees, arrow_schema).to_batches()
+
+    return asked.mapInArrow(run, schema)
+
+
 def with_votes(
     rows: DataFrame,
     model: Trees,
@@ -122,13 +174,18 @@ def with_votes(
     Args:
         out_of_bag: Ask only the trees whose samples lack the row.
     """
-    splits = {row[:3]: row[3:] for row in model.trunks.collect()}
-    trunks = rows.sparkSession.sparkContext.broadcast(splits)
+    in_place, context = is_small(model), rows.sparkSession.sparkContext
+    trunks = all_nodes(model) if in_place else context.broadcast(_trunk_nodes(model))
     rows = rows.withColumns({"n_votes": F.lit(0), "vote_total": F.lit(0.0)})
     for trees in batched(range(settings.trees), TREES_AT_ONCE):
         asks = (is_left_out(tree, settings) if out_of_bag else F.lit(True) for tree in trees)
         voters = sum(F.shiftleft(ask.cast("int"), bit) for bit, ask in enumerate(asks))
-        packed = chunked(rows.withColumns({FOREST: forest, "voters": voters}), ROWS_PER_CHUNK)
+        asked = rows.withColumns({FOREST: forest, "voters": voters})
+        if in_place:
+            rows = _vote_in_place(asked, trunks, trees, rows.schema)
+            rows = materialize(rows) if trees[-1] + 1 < settings.trees else rows
+            continue
+        packed = chunked(asked, ROWS_PER_CHUNK)
         chunks, measured = materialize_measured(
             packed.withColumn("chunk", F.monotonically_increasing_id()), n_rows=chunked_rows()
         )
