@@ -60,7 +60,11 @@ def squared_error(prediction: Column | str) -> Column:
 
 def with_r2(scored: DataFrame, prediction: str) -> DataFrame:
     """Add ``r2`` over the rows that have a prediction; null if their counts are all equal."""
-    scored = materialize(scored)
+    return with_stored_r2(materialize(scored), prediction)
+
+
+def with_stored_r2(scored: DataFrame, prediction: str) -> DataFrame:
+    """``with_r2`` for rows that are cheap to read twice."""
     unexplained = quotient(F.avg(squared_error(prediction)), F.var_pop(LABEL))
     r2 = F.when(F.min(LABEL) < F.max(LABEL), 1 - unexplained)
     (value,) = scored.where(F.col(prediction).isNotNull()).agg(r2).first()

@@ -2,26 +2,93 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType
 
+from branchcast.functions.dates import hours_of
+from branchcast.functions.hours import HOURS_PER_DAY
 from branchcast.functions.numbers import quotient
-from branchcast.models.evaluation import OBSERVATION, with_r2
-from branchcast.models.forest import NETWORK, train_forest
-from branchcast.models.votes import with_votes
+from branchcast.models.bootstrap import day_draws, day_key
+from branchcast.models.chunks import gathered
+from branchcast.models.days import cells, lay_out
+from branchcast.models.evaluation import OBSERVATION, with_stored_r2
+from branchcast.models.features import DAY_FEATURES, LABEL
+from branchcast.models.forest import NETWORK, Forest, train_forest
+from branchcast.models.trees import DAYS_PER_CHUNK, TREES_AT_ONCE, descend
+from branchcast.models.votes import ROWS_PER_BATCH, all_nodes, is_small, with_votes
 from branchcast.operators.panel import DemandPanel
+from branchcast.schemas import DOUBLE, INT, extended
 from branchcast.settings import ForestSettings
+from branchcast.sources.scratch import materialize
+
+VOTES = ["n_votes", "vote_total"]
+
+
+def _day_votes(chunk: pa.Table, nodes: dict, settings: ForestSettings) -> pa.Table:
+    """Add ``VOTES`` as arrays like the labels. Each leaf votes at once for its whole box."""
+    grid, places, n_places = lay_out([chunk[name].to_numpy() for name in DAY_FEATURES])
+    by_hour, weeks = np.empty((HOURS_PER_DAY, n_places)), chunk["week_index"].to_numpy()
+    n_votes, total = (np.zeros((HOURS_PER_DAY, len(chunk)), kind) for kind in (np.int32, float))
+    votes = grid.layer(by_hour)
+    for tree in range(settings.trees):
+        if (root := (NETWORK, tree, "")) in nodes:
+            for leaf, box in descend(grid, root, nodes):
+                cells(votes, box).fill(nodes[leaf][2])
+            is_left_out = day_draws(chunk[str(tree)].to_numpy(), weeks, settings) == 0
+            n_votes += is_left_out
+            for hour in range(HOURS_PER_DAY):
+                total[hour] += by_hour[hour].take(places) * is_left_out[hour]
+    lengths = chunk[LABEL].combine_chunks().value_lengths().to_numpy()
+    offset = np.arange(HOURS_PER_DAY, dtype=np.int32) - chunk["hour"].to_numpy()[:, None]
+    has_row = (offset >= 0) & (offset < lengths[:, None])
+    starts = np.concatenate([[0], lengths.cumsum()]).astype(np.int32)
+    for name, values in zip(VOTES, (n_votes, total)):
+        chunk = chunk.append_column(name, pa.ListArray.from_arrays(starts, values.T[has_row]))
+    return chunk
+
+
+def _voted_by_day(panel: DemandPanel, forest: Forest) -> DataFrame:
+    """Vote on whole days and store them; they are expanded to hours only when they are read."""
+    days, settings = panel.training_arrays(["branch_id"]), forest.settings
+    schema = extended(days.schema, n_votes=ArrayType(INT), vote_total=ArrayType(DOUBLE))
+    nodes, arrow_schema = all_nodes(forest.model), to_arrow_schema(schema)
+    n_days = DAYS_PER_CHUNK * TREES_AT_ONCE // max(settings.trees, TREES_AT_ONCE)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in gathered(batches, n_days):
+            voted = _day_votes(chunk, nodes.value, settings).select(schema.names)
+            yield from voted.cast(arrow_schema).to_batches(ROWS_PER_BATCH)
+
+    keys = {str(tree): day_key(tree, settings) for tree in range(settings.trees)}
+    day = F.date_add(F.lit(forest.first_week), (F.col("week_index") - 1) * 7 + F.col("weekday") - 1)
+    hours = F.slice(hours_of(day), F.col("hour") + 1, F.size(LABEL))
+    return (
+        materialize(days.withColumns(keys).mapInArrow(run, schema))
+        .select("*", F.posexplode(hours).alias("position", "hour_ts"))
+        .withColumns({name: F.get(name, F.col("position")) for name in (LABEL, *VOTES)})
+    )
+
+
+def _voted_by_hour(panel: DemandPanel, forest: Forest) -> DataFrame:
+    rows = panel.training_table(together=["branch_id"]).drop("iso_year", "iso_week")
+    voted = with_votes(rows, forest.model, F.lit(NETWORK), forest.settings, out_of_bag=True)
+    return materialize(voted.select(*OBSERVATION, *VOTES))
 
 
 def out_of_bag_score(panel: DemandPanel, settings: ForestSettings) -> DataFrame:
     """Every training row as predicted by the trees whose samples lack it, with their ``r2``."""
     forest = train_forest(panel, settings)
-    rows = panel.training_table(together=["branch_id"]).drop("iso_year", "iso_week")
-    voted = with_votes(rows, forest.model, F.lit(NETWORK), forest.settings, out_of_bag=True)
-    scored = voted.select(
+    vote = _voted_by_day if is_small(forest.model) else _voted_by_hour
+    scored = vote(panel, forest).select(
         *OBSERVATION,
         F.col("n_votes").alias("oob_trees"),
         quotient(F.col("vote_total"), F.col("n_votes")).alias("oob_prediction"),
         F.lit(settings.trees).alias("n_trees"),
     )
-    return with_r2(scored, "oob_prediction")
+    return with_stored_r2(scored, "oob_prediction")

@@ -51,3 +51,12 @@ def test_a_small_forest_votes_without_a_shuffle_and_like_a_large_one(panel, monk
     travelled = fitted.score(rows)
     assert "CoGroups" in physical_plan(travelled)
     assert sorted(in_place.collect()) == sorted(travelled.collect())
+
+
+def test_out_of_bag_votes_are_stored_by_day(spark, panel, monkeypatch):
+    by_day = out_of_bag_score(panel, SETTINGS)
+    assert spark.read.parquet(*by_day.inputFiles()).count() == 3 * 10
+    monkeypatch.setattr(votes, "MAX_BROADCAST_NODES", 0)
+    by_hour = out_of_bag_score(panel, SETTINGS)
+    assert bag(by_day.drop("r2")) == bag(by_hour.drop("r2"))
+    assert by_day.first().r2 == pytest.approx(by_hour.first().r2, abs=1e-12)
