@@ -12,8 +12,14 @@ from pyspark.sql import functions as F
 from branchcast.errors import NoTrainingRowsError
 from branchcast.functions.numbers import or_zero, quotient
 from branchcast.models.city_forest import score_by_city
-from branchcast.models.features import LABEL
-from branchcast.models.forest import report_settings, score_forest, train_forest
+from branchcast.models.features import FEATURES, LABEL
+from branchcast.models.forest import (
+    Forest,
+    report_settings,
+    score_forest,
+    train_forest,
+    train_forests,
+)
 from branchcast.operators.panel import DemandPanel
 from branchcast.operators.skew import store_and_join
 from branchcast.schemas import BIGINT, BOOLEAN, DOUBLE, INT, SERIES, TEXT, schema_of, small_table
@@ -113,20 +119,20 @@ def settings_search(
     """The held-out error of each pair of depth and leaf size. Ties go to the simpler forest."""
     earlier, spark = holdout.earlier, holdout.panel.spark
     earlier.require_training_rows()
-    test = materialize(holdout.rows())
+    test = materialize(holdout.rows().select(*FEATURES, LABEL))
     mean_label = F.lit(label_total(earlier) / earlier.training_rows)
     n_test, baseline = test.agg(F.count("*"), F.sqrt(F.avg(squared_error(mean_label)))).first()
     if n_test == 0:
         raise NoTrainingRowsError(f"no rows to test on from {earlier.run.run_date} on")
 
-    def rmse(pair: tuple[int, int]) -> float:
-        candidate = replace(settings, max_depth=pair[0], min_leaf_rows=pair[1])
-        scored = score_forest(earlier, test, candidate)
+    def rmse(forest: Forest) -> float:
+        scored = forest.score(test)
         # Rounded, so that the order of summation cannot break a tie between equal forests.
         return round(scored.agg(F.sqrt(F.avg(squared_error("raw_prediction")))).first()[0], 12)
 
     pairs = list(product(depths, leaf_sizes))
-    errors = dict(zip(pairs, run_concurrently(spark, rmse, pairs)))
+    shapes = [replace(settings, max_depth=depth, min_leaf_rows=rows) for depth, rows in pairs]
+    errors = dict(zip(pairs, run_concurrently(spark, rmse, train_forests(earlier, shapes))))
     best = min(errors, key=lambda pair: (errors[pair], pair[0], -pair[1]))
     rows = [
         (*pair, earlier.training_rows, n_test, error, baseline, pair == best)

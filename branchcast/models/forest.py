@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from branchcast.functions.dates import monday_of
 from branchcast.functions.numbers import or_zero, quotient
 from branchcast.models.features import FEATURES
-from branchcast.models.trees import Trees, grow_trees
+from branchcast.models.trees import Trees, grow_shapes
 from branchcast.models.votes import with_votes
 from branchcast.operators.horizon import with_rounded_prediction
 from branchcast.operators.panel import DemandPanel
@@ -65,11 +66,20 @@ class Forest:
 
 def train_forest(panel: DemandPanel, settings: ForestSettings) -> Forest:
     """Fit one forest to the whole training table."""
+    (forest,) = train_forests(panel, [settings])
+    return forest
+
+
+def train_forests(panel: DemandPanel, shapes: Sequence[ForestSettings]) -> list[Forest]:
+    """``train_forest`` for each of some settings that differ only in depth and leaf size."""
     training = panel.training_arrays(["branch_id"])
-    settings = within_depth_limit(settings)
-    report_settings(panel, settings)
-    model = grow_trees(training, F.lit(NETWORK), settings)
-    return Forest(model, settings, monday_of(panel.first_day), panel.trained_through)
+    shapes = list(map(within_depth_limit, shapes))
+    for settings in shapes:
+        report_settings(panel, settings)
+    return [
+        Forest(model, settings, monday_of(panel.first_day), panel.trained_through)
+        for model, settings in zip(grow_shapes(training, F.lit(NETWORK), shapes), shapes)
+    ]
 
 
 def score_forest(panel: DemandPanel, rows: DataFrame, settings: ForestSettings) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import batched
 from operator import itemgetter
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, IntegralType, StructType
 
+from branchcast.errors import SettingsError
 from branchcast.functions.hours import HOURS_PER_DAY
 from branchcast.functions.numbers import or_zero, quotient
 from branchcast.models.bootstrap import day_draws, day_key
@@ -45,6 +46,7 @@ from branchcast.models.features import DAY_FEATURES, FEATURES, LABEL
 from branchcast.models.splits import LEAF, best_splits, grow_subtree
 from branchcast.operators.skew import spread
 from branchcast.schemas import BIGINT, DOUBLE, INT, TEXT, extended, schema_of, small_table
+from branchcast.session import run_concurrently
 from branchcast.settings import ForestSettings
 from branchcast.sources.scratch import materialize, scratch_folder, scratch_scope
 
@@ -292,17 +294,24 @@ def _grow(
     chunks: DataFrame,
     n_rows: dict[str, int],
     trees: Sequence[int],
-    settings: ForestSettings,
-    folder: str,
-) -> dict:
-    """Grow some trees of every forest. Their subtrees go to ``folder``; the trunks are returned."""
-    large = (name for name, n in n_rows.items() if n * settings.sample_fraction > ROWS_PER_SUBTREE)
-    roots = {(name, tree, "") for name in large for tree in trees}
-    trunks = _trunks(_split_trunks(chunks, roots, settings), settings.max_depth)
-    step = partial(_samples, trunks=chunks.sparkSession.sparkContext.broadcast(trunks), trees=trees)
+    folders: dict[ForestSettings, str],
+    min_leaf_rows: int,
+) -> dict[ForestSettings, dict]:
+    """Grow some trees for the settings with one leaf size: store subtrees, and return trunks.
+
+    A split does not depend on the levels below it, so the deepest trunks contain all the others.
+    """
+    trunks = {each: {} for each in folders if each.min_leaf_rows == min_leaf_rows}
+    deepest = max(trunks, key=lambda each: each.max_depth or math.inf)
+    large = (name for name, n in n_rows.items() if n * deepest.sample_fraction > ROWS_PER_SUBTREE)
+    splits = _split_trunks(chunks, {(name, tree, "") for name in large for tree in trees}, deepest)
     n_packed = sum(n_rows.values()) * len(trees) // HOURS_PER_ROW
-    samples = spread(map_chunks(chunks, step, PIECES), NODE.names, n_packed)
-    _grow_subtrees(samples, settings).write.mode("append").parquet(folder)
+    for settings in trunks:
+        trunks[settings] = _trunks(splits, settings.max_depth)
+        shared = chunks.sparkSession.sparkContext.broadcast(trunks[settings])
+        samples = map_chunks(chunks, partial(_samples, trunks=shared, trees=trees), PIECES)
+        subtrees = _grow_subtrees(spread(samples, NODE.names, n_packed), settings)
+        subtrees.write.mode("append").parquet(folders[settings])
     return trunks
 
 
@@ -312,13 +321,23 @@ def grow_trees(training: DataFrame, forest: Column, settings: ForestSettings) ->
     A row's label is a count, or an array of the counts of its day from its ``hour`` on. Counts are
     never negative. The work is least for whole days, and where a branch's days lie together.
     """
+    (trees,) = grow_shapes(training, forest, [settings])
+    return trees
+
+
+def grow_shapes(
+    training: DataFrame, forest: Column, shapes: Sequence[ForestSettings]
+) -> list[Trees]:
+    """``grow_trees`` for settings that differ only in depth and leaf size, and so share samples."""
+    if len({replace(each, max_depth=None, min_leaf_rows=1) for each in shapes}) != 1:
+        raise SettingsError("give one or more settings that differ only in depth and leaf size")
     kind = training.schema[LABEL].dataType
     is_day = isinstance(kind, ArrayType)
     labels = F.col(LABEL) if is_day else F.array(LABEL)
     if not isinstance(kind.elementType if is_day else kind, IntegralType):
         labels = labels.cast("array<double>")
-    spark, trunks = training.sparkSession, {}
-    folder = scratch_folder(spark)
+    spark, settings, trunks = training.sparkSession, shapes[0], {each: [] for each in shapes}
+    folders = {each: scratch_folder(spark) for each in trunks}
     for trees in batched(range(settings.trees), TREES_AT_ONCE):
         keys = (day_key(tree, settings).alias(str(tree)) for tree in trees)
         days = training.select(forest.alias(FOREST), *FEATURES, labels.alias(LABEL), *keys)
@@ -327,8 +346,9 @@ def grow_trees(training: DataFrame, forest: Column, settings: ForestSettings) ->
             chunks = materialize(packed)
             sizes = chunks.select(F.inline("sizes")).groupBy("forest")
             n_rows = dict(sizes.agg(F.sum("rows") * HOURS_PER_DAY).collect())
-            trunks |= _grow(chunks, n_rows, trees, settings, folder)
-    return Trees(
-        small_table(spark, [(*node, *found) for node, found in trunks.items()], TRUNKS),
-        spark.read.schema(SUBTREES).parquet(folder),
-    )
+            grow = partial(_grow, chunks, n_rows, trees, folders)
+            for grown in run_concurrently(spark, grow, {each.min_leaf_rows for each in shapes}):
+                for each, nodes in grown.items():
+                    trunks[each] += [(*node, *found) for node, found in nodes.items()]
+    subtrees = {each: spark.read.schema(SUBTREES).parquet(path) for each, path in folders.items()}
+    return [Trees(small_table(spark, trunks[each], TRUNKS), subtrees[each]) for each in shapes]

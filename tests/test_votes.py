@@ -60,3 +60,20 @@ def test_out_of_bag_votes_are_stored_by_day(spark, panel, monkeypatch):
     by_hour = out_of_bag_score(panel, SETTINGS)
     assert bag(by_day.drop("r2")) == bag(by_hour.drop("r2"))
     assert by_day.first().r2 == pytest.approx(by_hour.first().r2, abs=1e-12)
+
+
+def test_the_search_draws_its_samples_once(panel, monkeypatch):
+    calls, chunked = [], trees.chunked
+    monkeypatch.setattr(trees, "chunked", lambda *args: calls.append(args) or chunked(*args))
+    found = evaluation.settings_search(evaluation.Holdout(panel), SETTINGS, [1, 3], [1, 20])
+    assert found.count() == 4 and len(calls) == 1
+
+
+def test_forests_that_share_their_trunks_are_exact(panel, monkeypatch):
+    monkeypatch.setattr(trees, "ROWS_PER_SUBTREE", 200)
+    pairs = (2, 1), (4, 1), (3, 60)
+    shapes = [replace(SETTINGS, max_depth=depth, min_leaf_rows=rows) for depth, rows in pairs]
+    fitted = forest.train_forests(panel, shapes)
+    assert [each.settings for each in fitted] == shapes
+    for each in fitted:
+        assert_is_exact(each, panel)
