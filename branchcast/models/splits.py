@@ -14,6 +14,7 @@ from branchcast.models.features import FEATURES
 
 LEAF = -1
 TALLY = ["node", "value", "rows", "total"]
+NO_TALLY = ((),) * len(TALLY)
 # Nodes that average fewer rows are cheaper to tally all together than box by box.
 ROWS_PER_BOX = 2_000
 
@@ -29,9 +30,12 @@ def tally(
         key = np.flatnonzero(rows > 0)
         rows, total = rows[key], total[key]
     else:
-        order = np.argsort(key, kind="stable")
-        first = run_starts(key := key[order])
-        key, rows, total = key[first], *(np.add.reduceat(x[order], first) for x in (rows, total))
+        if (key[1:] < key[:-1]).any():
+            order = np.argsort(key, kind="stable")
+            key, rows, total = key.take(order), rows.take(order), total.take(order)
+        last = np.append(run_starts(key)[1:], len(key)) - 1
+        rows, total = (np.diff(x.cumsum().take(last), prepend=0) for x in (rows, total))
+        key = key.take(last)
     node = key // len(values)
     return node, values[key - node * len(values)], rows, total
 
@@ -40,9 +44,12 @@ def best_splits(tallies: Iterable[tuple], min_leaf_rows: int) -> dict[str, np.nd
     """From a ``tally`` per feature, the split of each node that removes the most squared error.
 
     Ties go to the first feature and the lowest threshold. ``feature`` is ``LEAF`` if none helps.
+    After the first, a feature that varies in no node is passed over, and may have ``NO_TALLY``.
     """
     best = {}
     for feature, (node, value, rows, total) in enumerate(tallies):
+        if best and len(node) <= len(best["score"]):
+            continue
         first = run_starts(node)
         node_rows, node_total = np.add.reduceat(rows, first), np.add.reduceat(total, first)
         left = rows.cumsum() - (node_rows.cumsum() - node_rows)[node]
@@ -75,7 +82,10 @@ def _row_levels(
 ) -> Iterator[dict]:
     """``_levels`` from ``Grid.drawn_rows``, with all nodes of a level in one pass."""
     while len(node):
-        tallies = (tally(node, *feature, rows, total) for feature in zip(ranks, values))
+        tallies = (
+            tally(node, rank, own, rows, total) if len(own) > 1 or not feature else NO_TALLY
+            for feature, (rank, own) in enumerate(zip(ranks, values))
+        )
         yield (best := best_splits(tallies, min_leaf_rows))
         feature, threshold = best["feature"], best["threshold"]
         splits = feature != LEAF

@@ -70,3 +70,15 @@ def test_draws_by_day_are_those_of_each_hour(spark):
     expected = hours.select(draws(3, settings)).toArrow()[0].to_numpy()
     found = day_draws(*(column.to_numpy() for column in keys.columns), settings)
     assert (found.T.ravel() == expected).all()
+
+
+def test_features_with_one_value_are_not_tallied(monkeypatch):
+    n_values, tally = set(), splits.tally
+
+    def counting(node, rank, values, rows, total):
+        n_values.add(len(values))
+        return tally(node, rank, values, rows, total)
+
+    monkeypatch.setattr(splits, "tally", counting)
+    nodes, _ = grown(*sample(services=[1], hours=[9]), levels=None)
+    assert n_values == {20, 7, 4} and set(nodes["feature"]) == {splits.LEAF, 0, 2, 4}
