@@ -77,3 +77,8 @@ def test_forests_that_share_their_trunks_are_exact(panel, monkeypatch):
     assert [each.settings for each in fitted] == shapes
     for each in fitted:
         assert_is_exact(each, panel)
+
+
+def test_replayed_runs_predict_in_place(panel, rows_stay_in_place):
+    model = partial(forest.forest_week, settings=SETTINGS)
+    assert replay_runs(panel, [RUN.day(-4), RUN.day(-3)], model).count() == 2 * 3 * 32
