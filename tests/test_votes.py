@@ -82,3 +82,13 @@ def test_forests_that_share_their_trunks_are_exact(panel, monkeypatch):
 def test_replayed_runs_predict_in_place(panel, rows_stay_in_place):
     model = partial(forest.forest_week, settings=SETTINGS)
     assert replay_runs(panel, [RUN.day(-4), RUN.day(-3)], model).count() == 2 * 3 * 32
+
+
+def test_retraining_predicts_in_place(spark, tmp_path, rows_stay_in_place):
+    ready, recorded = datetime(2024, 2, 10, 9), datetime(2024, 2, 12, 9)
+    order = dict(order_id=1, branch_id=1, service_type_id=1, ready_ts=ready, created_ts=recorded)
+    orders = frame(spark, [tuple(map(order.get, RECORDED_ORDERS.names))], RECORDED_ORDERS)
+    lookup, history = frame(spark, LOOKUP, BRANCH_CITIES), ParquetHistory(spark, f"{tmp_path}/runs")
+    job = RetrainingJob(spark, f"{tmp_path}/job", RUN, lookup, history, SETTINGS)
+    job.process(orders, 0)
+    assert job.result().first().run_rows == 264 + 21
