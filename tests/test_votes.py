@@ -92,3 +92,7 @@ def test_retraining_predicts_in_place(spark, tmp_path, rows_stay_in_place):
     job = RetrainingJob(spark, f"{tmp_path}/job", RUN, lookup, history, SETTINGS)
     job.process(orders, 0)
     assert job.result().first().run_rows == 264 + 21
+
+
+def test_the_daily_run_predicts_in_place(panel, rows_stay_in_place):
+    assert forecast_demand(panel, SETTINGS).count() == 3 * (264 + 21)
