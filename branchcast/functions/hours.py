@@ -24,6 +24,12 @@ def sum_hour_arrays(hours: str) -> Column:
     return F.expr(f"array({', '.join(sums)})")
 
 
+def weighted_hours(hours: str, weight: str) -> Column:
+    """The array in column ``hours`` times column ``weight``. Unlike ``transform``, it compiles."""
+    products = ", ".join(f"`{hours}`[{h}] * `{weight}`" for h in range(HOURS_PER_DAY))
+    return F.expr(f"if(`{weight}` = 1 OR `{hours}` IS NULL, `{hours}`, array({products}))")
+
+
 def each_hour() -> Column:
     """Generate a row for each hour from 0 to 23."""
     return F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1)))

@@ -7,6 +7,8 @@ and a tally is a few sums over a slice. No cell has to carry its features.
 
 from __future__ import annotations
 
+import math
+import pickle
 from bisect import bisect_right
 from collections.abc import Iterator, Mapping, Sequence
 
@@ -19,6 +21,8 @@ from branchcast.models.features import FEATURES, HOUR
 
 Box = tuple[range, ...]
 
+_SIZE_BYTES = 8
+
 
 def _branches_last(per_feature: Sequence) -> tuple:
     return *per_feature[1:], per_feature[0]
@@ -34,6 +38,34 @@ def cells(layer: np.ndarray, box: Box) -> np.ndarray:
     return layer[_branches_last([slice(side.start, side.stop) for side in box])]
 
 
+def _paired(layer: np.ndarray) -> np.ndarray:
+    """A flat layer, with one-byte numbers split into halves and stored two halves to a byte.
+
+    Small random numbers compress several times faster so. Upper halves are kept if any is set.
+    """
+    if layer.dtype != np.int8:
+        return layer.ravel()
+    flat = np.zeros(layer.size + layer.size % 2, np.uint8)
+    flat[: layer.size].reshape(layer.shape)[...] = layer.view(np.uint8)
+    first, second = flat.reshape(2, -1)
+    lower = first & 15 | second * 16
+    return lower if flat.max() < 16 else np.concatenate([lower, first >> 4 | second & 240])
+
+
+def _unpaired(stored: np.ndarray, shape: Sequence[int]) -> np.ndarray:
+    """The layer that ``_paired`` was given. Layers are signed, so only pairs are unsigned."""
+    if stored.dtype != np.uint8:
+        return stored.reshape(shape)
+    half = ((size := math.prod(shape)) + 1) // 2
+    lower, upper, halves = stored[:half], stored[half:], np.empty((2, half), np.uint8)
+    np.bitwise_and(lower, 15, out=halves[0])
+    np.right_shift(lower, 4, out=halves[1])
+    if len(upper):
+        halves[0] |= upper * 16
+        halves[1] |= upper & 240
+    return halves.ravel()[:size].view(np.int8).reshape(shape)
+
+
 class Grid:
     """The ascending ``axes`` of the ``FEATURES``. A *layer* is an array with a number per cell.
 
@@ -66,10 +98,16 @@ class Grid:
     def cut_out(self, box: Box, layers: Mapping[str, np.ndarray]) -> pa.Table:
         """The axes and layers of a box as one row, which ``read_grids`` reads."""
         parts = {name: axis[x.start : x.stop] for name, axis, x in zip(FEATURES, self.axes, box)}
-        parts |= {name: cells(layer, box).ravel() for name, layer in layers.items()}
+        parts |= {name: _paired(cells(layer, box)) for name, layer in layers.items()}
         lists = [pa.ListArray.from_arrays(np.int32([0, len(x)]), x) for x in parts.values()]
         return pa.table(lists, names=list(parts))
 
+    def piece(self, box: Box, layers: Sequence[np.ndarray]) -> bytes:
+        """A box as one value for ``read_piece``, at less cost than a table where boxes are many."""
+        axes = [axis[side.start : side.stop] for axis, side in zip(self.axes, box)]
+        content = pickle.dumps((axes, [_paired(cells(layer, box)) for layer in layers]), protocol=5)
+        return len(content).to_bytes(_SIZE_BYTES) + pa.compress(content, "zstd", asbytes=True)
+
     def sums(self, draws: np.ndarray, labels: np.ndarray, box: Box) -> np.ndarray:
         """The sampled rows of a box and their label total, for all ``values`` one after another."""
         rows, labels, sums = cells(draws, box), cells(labels, box), []
@@ -128,7 +166,15 @@ def read_grids(rows: pa.Table, layers: Sequence[str]) -> Iterator[tuple[Grid, li
     for row in range(len(rows)):
         parts = [column[row].values.to_numpy() for column in columns]
         grid = Grid(parts[: len(FEATURES)])
-        yield grid, [part.reshape(grid.shape) for part in parts[len(FEATURES) :]]
+        yield grid, [_unpaired(part, grid.shape) for part in parts[len(FEATURES) :]]
+
+
+def read_piece(piece: bytes) -> tuple[Grid, list[np.ndarray]]:
+    """The grid and layers of a ``Grid.piece`` that the same job has made."""
+    content = pa.decompress(piece[_SIZE_BYTES:], int.from_bytes(piece[:_SIZE_BYTES]), "zstd")
+    axes, layers = pickle.loads(content)
+    grid = Grid(axes)
+    return grid, [_unpaired(layer, grid.shape) for layer in layers]
 
 
 def joined(pieces: Sequence[tuple[Grid, list[np.ndarray]]]) -> tuple[Grid, list[np.ndarray]]:

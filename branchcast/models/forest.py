@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from branchcast.functions.dates import monday_of
+from branchcast.functions.hours import each_hour
 from branchcast.functions.numbers import or_zero, quotient
 from branchcast.models.features import FEATURES
 from branchcast.models.trees import Trees, grow_shapes
-from branchcast.models.votes import with_votes
+from branchcast.models.votes import is_small, with_day_means, with_votes
 from branchcast.operators.horizon import with_rounded_prediction
 from branchcast.operators.panel import DemandPanel
 from branchcast.settings import ForestSettings
@@ -59,6 +60,13 @@ class Forest:
         mean = or_zero(quotient(F.col("vote_total"), F.col("n_votes")))
         return voted.withColumn(name, mean).drop("n_votes", "vote_total")
 
+    def score_days(self, days: DataFrame) -> DataFrame:
+        """``score`` every ``hour`` of some days. A small forest votes before they are expanded."""
+        if not is_small(self.model):
+            return self.score(days.withColumn("hour", each_hour()))
+        voted = with_day_means(days, self.model, NETWORK, self.settings)
+        return voted.select(*days.columns, F.posexplode("means").alias("hour", "raw_prediction"))
+
     def importances(self) -> dict[str, float]:
         """Each feature's share of the squared error that splits remove, averaged over trees."""
         return dict(zip(FEATURES, self.model.importances()))
@@ -89,4 +97,5 @@ def score_forest(panel: DemandPanel, rows: DataFrame, settings: ForestSettings)
 
 def forest_week(panel: DemandPanel, settings: ForestSettings) -> DataFrame:
     """Predict the first week of the horizon for every series."""
-    return with_rounded_prediction(score_forest(panel, panel.first_week_hours(), settings))
+    forest = train_forest(panel, settings)
+    return with_rounded_prediction(forest.score_days(panel.first_week_days()))

@@ -41,7 +41,7 @@ from branchcast.models.chunks import (
     pack,
     unpack,
 )
-from branchcast.models.days import Box, Grid, cells, joined, lay_out, read_grids
+from branchcast.models.days import Box, Grid, cells, joined, lay_out, read_grids, read_piece
 from branchcast.models.features import DAY_FEATURES, FEATURES, LABEL
 from branchcast.models.splits import LEAF, best_splits, grow_subtree
 from branchcast.operators.skew import spread
@@ -53,6 +53,8 @@ from branchcast.sources.scratch import materialize, scratch_folder, scratch_scop
 DAYS_PER_CHUNK = 100_000
 ROWS_PER_SUBTREE = 1_500_000
 TREES_AT_ONCE = 20
+# Starting a task costs more than tallying a chunk, so a task reads many, one after another.
+ROWS_PER_PASS = 40_000_000
 # So many packed hours take about the room of one ordinary row.
 HOURS_PER_ROW = 8
 # Fractions of labels are held in steps this small, whose sums are exact in any order.
@@ -271,7 +273,7 @@ def _samples(record: dict, trunks: Broadcast, trees: Sequence[int]) -> Iterator[
     """A chunk's share of the sample of each small node."""
     for node, box, grid, draws, labels in _reached(record, trunks.value, trees):
         if node not in trunks.value and cells(draws, box).any():
-            yield *node, pack(grid.cut_out(box, {"draws": draws, LABEL: labels}))
+            yield *node, grid.piece(box, [draws, labels])
 
 
 def _grow_subtrees(samples: DataFrame, settings: ForestSettings) -> DataFrame:
@@ -279,8 +281,7 @@ def _grow_subtrees(samples: DataFrame, settings: ForestSettings) -> DataFrame:
 
     def grow(shares: pa.Table) -> pa.Table:
         (key,) = shares.select(NODE.names).slice(0, 1).to_pylist()
-        pieces = map(unpack, shares["packed"].to_pylist())
-        grid, layers = joined([next(read_grids(piece, ["draws", LABEL])) for piece in pieces])
+        grid, layers = joined(list(map(read_piece, shares["packed"].to_pylist())))
         levels = settings.max_depth and settings.max_depth - len(key["node"])
         nodes, gains = grow_subtree(grid, *layers, levels, settings.min_leaf_rows)
         packed = pack(narrowed(nodes, ["feature", "threshold", "left", "to_right"]))
@@ -346,7 +347,9 @@ def grow_shapes(
             chunks = materialize(packed)
             sizes = chunks.select(F.inline("sizes")).groupBy("forest")
             n_rows = dict(sizes.agg(F.sum("rows") * HOURS_PER_DAY).collect())
-            grow = partial(_grow, chunks, n_rows, trees, folders)
+            cores = spark.sparkContext.defaultParallelism
+            waves = max(1, math.ceil(sum(n_rows.values()) / ROWS_PER_PASS / cores))
+            grow = partial(_grow, chunks.coalesce(waves * cores), n_rows, trees, folders)
             for grown in run_concurrently(spark, grow, {each.min_leaf_rows for each in shapes}):
                 for each, nodes in grown.items():
                     trunks[each] += [(*node, *found) for node, found in nodes.items()]

@@ -16,8 +16,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
+from branchcast.functions.hours import HOURS_PER_DAY
 from branchcast.llm.batches import prepare_workers
 from branchcast.models.bootstrap import is_left_out
 from branchcast.models.chunks import (
@@ -32,11 +33,12 @@ from branchcast.models.chunks import (
     pack,
     unpack,
 )
-from branchcast.models.features import FEATURES
+from branchcast.models.days import cells, lay_out
+from branchcast.models.features import DAY_FEATURES, FEATURES
 from branchcast.models.splits import LEAF, subtree_votes
-from branchcast.models.trees import NODE, PIECES, TREES_AT_ONCE, Node, Trees, children
+from branchcast.models.trees import NODE, PIECES, TREES_AT_ONCE, Node, Trees, children, descend
 from branchcast.operators.skew import spread
-from branchcast.schemas import BIGINT, extended
+from branchcast.schemas import BIGINT, DOUBLE, extended
 from branchcast.settings import ForestSettings
 from branchcast.sources.scratch import materialize, materialize_measured
 
@@ -160,6 +162,35 @@ def _vote_in_place(
     return asked.mapInArrow(run, schema)
 
 
+def with_day_means(
+    days: DataFrame, model: Trees, forest: str, settings: ForestSettings
+) -> DataFrame:
+    """Add ``means``: for each hour of a day, the mean vote of a model that ``is_small``, or 0.
+
+    A leaf votes for a whole box of the days' grid at once, in the same order as ``with_votes``.
+    """
+    prepare_workers(days.sparkSession)
+    nodes, schema = all_nodes(model), extended(days.schema, means=ArrayType(DOUBLE))
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in gathered(batches, ROWS_PER_CHUNK // HOURS_PER_DAY):
+            grid, places, n_places = lay_out([chunk[name].to_numpy() for name in DAY_FEATURES])
+            total, n_votes = np.zeros((HOURS_PER_DAY, n_places)), 0
+            layer = grid.layer(total)
+            for tree in range(settings.trees):
+                if (root := (forest, tree, "")) in nodes.value:
+                    n_votes += 1
+                    for leaf, box in descend(grid, root, nodes.value):
+                        cells(layer, box)[...] += nodes.value[leaf][2]
+            means = total.T[places].ravel() / max(n_votes, 1)
+            by_day = pa.FixedSizeListArray.from_arrays(means, HOURS_PER_DAY)
+            voted = chunk.append_column("means", by_day).cast(arrow_schema)
+            yield from voted.to_batches(ROWS_PER_BATCH)
+
+    return days.mapInArrow(run, schema)
+
+
 def with_votes(
     rows: DataFrame,
     model: Trees,

@@ -27,11 +27,17 @@ from branchcast.functions.dates import (
     week_index,
     week_index_of,
 )
-from branchcast.functions.hours import HOURS_PER_DAY, each_hour, sum_by_hour, sum_hour_arrays
+from branchcast.functions.hours import (
+    HOURS_PER_DAY,
+    each_hour,
+    sum_by_hour,
+    sum_hour_arrays,
+    weighted_hours,
+)
 from branchcast.functions.numbers import or_zero
 from branchcast.operators.lookup import city_listings
 from branchcast.operators.orders import live_orders
-from branchcast.operators.skew import repeat_and_count, spread
+from branchcast.operators.skew import join_skewed, repeat_and_count, spread
 from branchcast.schemas import BRANCH_SERVICE, SERIES
 from branchcast.settings import RunSettings
 from branchcast.sources.scratch import materialize, materialize_measured
@@ -131,7 +137,11 @@ class DemandPanel:
     @classmethod
     def from_days(cls, days: DataFrame, lookup: DataFrame, run: RunSettings) -> DemandPanel:
         """Start from the output of ``pack_days``."""
-        days = materialize(days)
+        return cls.from_stored_days(materialize(days), lookup, run)
+
+    @classmethod
+    def from_stored_days(cls, days: DataFrame, lookup: DataFrame, run: RunSettings) -> DemandPanel:
+        """``from_days`` for a stored table that will not change, and so needs no copy."""
         branches, extent = materialize_measured(
             distinct_branches(days, lookup),
             first_day=F.min("first_day"),
@@ -261,6 +271,26 @@ class DemandPanel:
         days = _laid_out(self.training_days(first), together, "ready_date", n_hours)
         return self.fill_hours(days, self.trained_through).select(*TRAINING_COLUMNS)
 
+    def _ordered_days(self, together: Sequence[str]) -> DataFrame:
+        """``by_hour`` of the ``training_days``, laid out in order with one shuffle of the counts.
+
+        All series have the same days, so the ranges are cut on the series alone, and empty days
+        are filled in where they are needed.
+        """
+        self.require_training_rows()
+        first, last = self.first_day, self.trained_through.date()
+        tasks, order = _tasks_for(self.training_rows), list(dict.fromkeys([*together, *SERIES]))
+        ranges = self.located_series.repartitionByRange(tasks, *order)
+        series = materialize(ranges.withColumn("slice", F.spark_partition_id()))
+        days = self.days.where(F.col("ready_date").between(first, last))
+        counts = join_skewed(days, series.drop("lookup_rows"), BRANCH_SERVICE)
+        key = ["slice", *order, "ready_date"]
+        return (
+            series.repartitionById(tasks, "slice")
+            .withColumn("ready_date", each_day(first, last))
+            .join(counts.repartitionById(tasks, "slice").hint("merge"), key, "left")
+        )
+
     def training_arrays(self, together: Sequence[str] = ()) -> DataFrame:
         """``training_table`` by day: ``order_count`` is an array of the hours from ``hour`` on."""
         day, through = F.col("ready_date"), self.trained_through
@@ -271,14 +301,16 @@ class DemandPanel:
                 .groupBy(*SERIES, F.to_date("hour_ts").alias("ready_date"))
                 .agg(F.min("hour").alias("hour"), hours["order_count"].alias("by_hour"))
             )
+            days = _laid_out(days, together, "ready_date", self.training_rows)
             counts = F.col("by_hour")
         else:
-            days = self.training_days().withColumn("hour", F.lit(0))
-            weighted = F.transform("by_hour", lambda count: count * F.col("lookup_rows"))
-            filled = F.coalesce(weighted, F.array_repeat(F.lit(0), HOURS_PER_DAY))
-            length = F.when(day < through.date(), HOURS_PER_DAY).otherwise(through.hour + 1)
-            counts = F.slice(filled, 1, length)
-        return _laid_out(days, together, "ready_date", self.training_rows).select(
+            days = self._ordered_days(together).withColumn("hour", F.lit(0))
+            no_orders = F.array_repeat(F.lit(0).cast("long"), HOURS_PER_DAY)
+            counts = F.coalesce(weighted_hours("by_hour", "lookup_rows"), no_orders)
+            if through.hour + 1 < HOURS_PER_DAY:
+                last_day = F.slice(counts, 1, through.hour + 1)
+                counts = F.when(day < through.date(), counts).otherwise(last_day)
+        return days.select(
             *SERIES,
             iso_weekday(day).alias("weekday"),
             "hour",

@@ -6,9 +6,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from branchcast.operators.history import RUN_SERIES
 from branchcast.operators.panel import DemandPanel
-from branchcast.operators.skew import spread_by_size
 from branchcast.settings import ForestSettings, RunSettings
 from branchcast.sources.parquet import DataFolder
 from branchcast.sources.scratch import scratch_folder
@@ -31,5 +29,5 @@ def load_panel(spark: SparkSession, data_dir: str, run: RunSettings) -> DemandPa
 def copy_history(data: DataFolder) -> ParquetHistory:
     """A writable copy of a folder's forecast history."""
     history = ParquetHistory(data.spark, scratch_folder(data.spark))
-    history.append(spread_by_size(data.history(), RUN_SERIES))
+    history.append_stored(data.history())
     return history

@@ -15,7 +15,7 @@ application at a time.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from threading import Lock
@@ -27,11 +27,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from branchcast.errors import WriteError
-from branchcast.operators.skew import join_skewed
-from branchcast.schemas import BOOLEAN, FORECAST, check_schema, conform, extended
+from branchcast.operators import skew
+from branchcast.schemas import BOOLEAN, BRANCH_SERVICE, FORECAST, check_schema, conform, extended
+from branchcast.session import run_concurrently
 from branchcast.sources.files import SharedPath
 
 FOLDERS_PER_MERGE = 8
+# Up to so many runs, a filtered scan for each costs less than shuffling and sorting them all.
+MAX_SEPARATE_RUNS = 16
 # The partition of the rows whose partition expression is null.
 NO_PARTITION = "none"
 
@@ -132,7 +135,7 @@ class Table:
         present = delta.where(~F.col("is_removed")).drop("is_removed")
         if partitions is not None:
             present = present.where(self._partition.isin(partitions))
-        unchanged = join_skewed(stored, delta.select(commit.key), [commit.key], "anti")
+        unchanged = skew.join_skewed(stored, delta.select(commit.key), [commit.key], "anti")
         return present.unionByName(unchanged)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
@@ -155,22 +158,29 @@ class Table:
         Returns:
             The added rows, as read back.
         """
-        if partitions is not None and self.current().delta is not None:
-            raise WriteError(f"{self._root} has pending changes; compact it first")
+        if partitions is not None:
+            self._require_no_delta()
         written = self._write(conform(rows, self.schema, str(self._root)))
         added = self._scan(f"{self._root}/{folder}" for folder in written.values())
         if check is not None:
             check(added)
-        with self._commit_lock:
-            old = self.current()
-            dropped = set(old.folders if partitions is None else partitions)
-            folders = {name: kept for name, kept in old.folders.items() if name not in dropped}
-            for name, folder in written.items():
-                folders[name] = [*folders.get(name, []), folder]
-            last_batch = old.last_batch if batch is None else batch
-            self._publish(Commit(old.number + 1, last_batch, folders=self._merged(folders)))
+        self._commit(written, partitions, batch)
         return added
 
+    def append_partitions(self, parts: Mapping[str, DataFrame]) -> None:
+        """In one step, add rows that are given by partition, and so need no shuffle or sort."""
+        self._require_no_delta()
+        folder = self._new_folder()
+
+        def write(name: str) -> str:
+            writer = conform(parts[name], self.schema, str(self._root)).write
+            target = f"{folder}/part={name}"
+            writer.option("maxRecordsPerFile", skew.HELD_ROWS_PER_TASK)
+            writer.parquet(str(self._root / target))
+            return target
+
+        self._commit(dict(zip(parts, run_concurrently(self.spark, write, parts))), [], None)
+
     def upsert(self, changes: DataFrame, key: str) -> None:
         """Let each row of ``changes`` take the place of all rows with its ``key``, in one step.
 
@@ -200,6 +210,22 @@ class Table:
         found = {f"{write}/{part}" for write in writes for part in write.names()}
         return sorted(found - {*self.folders(), f"{self._root}/{self.current().delta}"})
 
+    def _require_no_delta(self) -> None:
+        if self.current().delta is not None:
+            raise WriteError(f"{self._root} has pending changes; compact it first")
+
+    def _commit(
+        self, written: dict[str, str], partitions: Iterable[str] | None, batch: int | None
+    ) -> None:
+        with self._commit_lock:
+            old = self.current()
+            dropped = set(old.folders if partitions is None else partitions)
+            folders = {name: kept for name, kept in old.folders.items() if name not in dropped}
+            for name, folder in written.items():
+                folders[name] = [*folders.get(name, []), folder]
+            last_batch = old.last_batch if batch is None else batch
+            self._publish(Commit(old.number + 1, last_batch, folders=self._merged(folders)))
+
     def _publish(self, commit: Commit) -> None:
         content = asdict(replace(commit, columns=self.schema.toDDL()))
         self._commits.publish_json(_file_name(commit.number), content)
@@ -275,6 +301,16 @@ class ParquetHistory:
         """Add rows and return them as read back."""
         return self.table.append(rows)
 
+    def append_stored(self, rows: DataFrame) -> None:
+        """Add all runs of a stored table, which is read several times, in one step."""
+        listed = rows.select("run_date").distinct().take(MAX_SEPARATE_RUNS + 1)
+        if len(listed) > MAX_SEPARATE_RUNS:
+            self.append(skew.spread_by_size(rows, ["run_date", *BRANCH_SERVICE]))
+            return
+        is_on = F.col("run_date").eqNullSafe
+        runs = {str(day or NO_PARTITION): rows.where(is_on(day)) for (day,) in listed}
+        self.table.append_partitions(runs)
+
     def replace_run(self, rows: DataFrame, run_date: date) -> DataFrame:
         """Swap one run's rows and return the new ones as read back."""
         return self.table.replace(rows, [str(run_date)])
