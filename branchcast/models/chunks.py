@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,8 @@ from branchcast.schemas import BIGINT, TEXT, schema_of
 FOREST = "forest_key"
 CHUNKS = schema_of(packed=BinaryType(), sizes=ArrayType(schema_of(forest=TEXT, rows=BIGINT)))
 
+Members = Callable[[pa.Table], Iterator[tuple[str, np.ndarray]]]
+
 
 def pack(rows: pa.Table) -> bytes:
     """The rows as one compressed value."""
@@ -74,8 +76,20 @@ def by_forest(rows: pa.Table) -> Iterator[tuple[str, np.ndarray]]:
     return zip(forests.dictionary.to_pylist(), positions)
 
 
+def by_nested_forest(rows: pa.Table, forests: Sequence[str]) -> Iterator[tuple[str, np.ndarray]]:
+    """``by_forest`` where each of the ``forests`` also has the rows of those before it."""
+    own, is_member = dict(by_forest(rows)), np.zeros(len(rows), bool)
+    for forest in forests:
+        is_member[own.get(forest, [])] = True
+        if is_member.any():
+            yield forest, np.flatnonzero(is_member)
+
+
 def chunked(
-    rows: DataFrame, n_rows: int, prepare: Callable[[pa.Table], pa.Table] | None = None
+    rows: DataFrame,
+    n_rows: int,
+    prepare: Callable[[pa.Table], pa.Table] | None = None,
+    members: Members = by_forest,
 ) -> DataFrame:
     """The rows of each partition as ``CHUNKS`` of about ``n_rows``."""
     prepare_workers(rows.sparkSession)
@@ -87,7 +101,7 @@ def chunked(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in gathered(map(encoded, batches), n_rows):
-            sizes = [(forest, len(positions)) for forest, positions in by_forest(chunk)]
+            sizes = [(forest, len(positions)) for forest, positions in members(chunk)]
             packed = pack(prepare(chunk) if prepare else narrowed(chunk, FEATURES))
             yield pa.record_batch([[packed], [sizes]], schema=schema)
 

@@ -6,6 +6,8 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime
+from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 from branchcast.functions.dates import monday_of
 from branchcast.functions.hours import each_hour
 from branchcast.functions.numbers import or_zero, quotient
+from branchcast.models.chunks import by_nested_forest
 from branchcast.models.features import FEATURES
 from branchcast.models.trees import Trees, grow_shapes
 from branchcast.models.votes import is_small, with_day_means, with_votes
@@ -22,6 +25,8 @@ from branchcast.settings import ForestSettings
 
 MAX_DEPTH = 30
 NETWORK = "network"
+# A chunk holds a grid for each of the runs that are fitted together.
+RUNS_AT_ONCE = 4
 
 log = logging.getLogger(__name__)
 
@@ -67,6 +72,10 @@ class Forest:
         voted = with_day_means(days, self.model, NETWORK, self.settings)
         return voted.select(*days.columns, F.posexplode("means").alias("hour", "raw_prediction"))
 
+    def predict_week(self, panel: DemandPanel) -> DataFrame:
+        """The first week of the horizon for every series of the panel that it learned from."""
+        return with_rounded_prediction(self.score_days(panel.first_week_days()))
+
     def importances(self) -> dict[str, float]:
         """Each feature's share of the squared error that splits remove, averaged over trees."""
         return dict(zip(FEATURES, self.model.importances()))
@@ -90,6 +99,26 @@ def train_forests(panel: DemandPanel, shapes: Sequence[ForestSettings]) -> list[
     ]
 
 
+def train_forests_on(
+    panel: DemandPanel, run_dates: Sequence[date], settings: ForestSettings
+) -> dict[date, Forest]:
+    """``train_forest`` as on each of some run dates. The days that runs share are prepared once."""
+    settings, first_week, forests = within_depth_limit(settings), monday_of(panel.first_day), {}
+    day = F.date_add(F.lit(first_week), (F.col("week_index") - 1) * 7 + F.col("weekday") - 1)
+    for dates in batched(sorted(set(run_dates)), RUNS_AT_ONCE):
+        for earlier in map(panel.on, dates):
+            earlier.require_training_rows()
+            report_settings(earlier, settings)
+        training = panel.on(dates[-1]).training_arrays(["branch_id"])
+        first_run = F.coalesce(*(F.when(day < each, str(each)) for each in dates))
+        members = partial(by_nested_forest, forests=list(map(str, dates)))
+        (grown,) = grow_shapes(training, first_run, [settings], members)
+        for each in dates:
+            model = grown.only(str(each), NETWORK)
+            forests[each] = Forest(model, settings, first_week, panel.on(each).trained_through)
+    return forests
+
+
 def score_forest(panel: DemandPanel, rows: DataFrame, settings: ForestSettings) -> DataFrame:
     """Learn from the panel and add ``raw_prediction`` to ``rows``."""
     return train_forest(panel, settings).score(rows)
@@ -97,5 +126,4 @@ def score_forest(panel: DemandPanel, rows: DataFrame, settings: ForestSettings)
 
 def forest_week(panel: DemandPanel, settings: ForestSettings) -> DataFrame:
     """Predict the first week of the horizon for every series."""
-    forest = train_forest(panel, settings)
-    return with_rounded_prediction(forest.score_days(panel.first_week_days()))
+    return train_forest(panel, settings).predict_week(panel)

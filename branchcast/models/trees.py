@@ -33,6 +33,7 @@ from branchcast.functions.numbers import or_zero, quotient
 from branchcast.models.bootstrap import day_draws, day_key
 from branchcast.models.chunks import (
     FOREST,
+    Members,
     by_forest,
     chunked,
     map_chunks,
@@ -92,6 +93,11 @@ class Trees:
             spark.read.parquet(f"{path}/subtrees").select(*SUBTREES.names),
         )
 
+    def only(self, forest: str, new_name: str) -> Trees:
+        """The trees of one forest, under another name."""
+        tables = (each.where(F.col("forest") == forest) for each in (self.trunks, self.subtrees))
+        return Trees(*(each.withColumn("forest", F.lit(new_name)) for each in tables))
+
     def count_nodes(self) -> int:
         """The nodes of all trees, leaves included."""
         return self.trunks.count() + self.subtrees.agg(or_zero(F.sum("n_nodes"))).first()[0]
@@ -141,7 +147,9 @@ def descend(grid: Grid, root: Node, splits: dict[Node, tuple]) -> Iterator[tuple
             waiting += [(child, half) for child, half in sides if half[feature]]
 
 
-def _as_grids(days: pa.Table, trees: Sequence[int], settings: ForestSettings) -> pa.Table:
+def _as_grids(
+    days: pa.Table, trees: Sequence[int], settings: ForestSettings, members: Members
+) -> pa.Table:
     """A grid per forest, with layers of labels and of each tree's draws. Gaps are never drawn."""
     counts, weeks = days[LABEL].combine_chunks(), days["week_index"].to_numpy()
     first, hours = days["hour"].to_numpy(), np.arange(HOURS_PER_DAY, dtype=np.int32)[:, None]
@@ -155,7 +163,7 @@ def _as_grids(days: pa.Table, trees: Sequence[int], settings: ForestSettings) ->
     for tree in map(str, trees):
         by_hour[tree] = day_draws(days[tree].to_numpy(), weeks, settings) * has_row
     features = [days[name].to_numpy() for name in DAY_FEATURES]
-    for forest, at in by_forest(days):
+    for forest, at in members(days):
         grid, places, n_places = lay_out([values.take(at) for values in features])
         day, is_day = np.zeros(n_places, np.intp), np.zeros(n_places, bool)
         day[places], is_day[places] = at, True
@@ -327,9 +335,16 @@ def grow_trees(training: DataFrame, forest: Column, settings: ForestSettings) ->
 
 
 def grow_shapes(
-    training: DataFrame, forest: Column, shapes: Sequence[ForestSettings]
+    training: DataFrame,
+    forest: Column,
+    shapes: Sequence[ForestSettings],
+    members: Members = by_forest,
 ) -> list[Trees]:
-    """``grow_trees`` for settings that differ only in depth and leaf size, and so share samples."""
+    """``grow_trees`` for settings that differ only in depth and leaf size, and so share samples.
+
+    Args:
+        members: Picks each forest's rows of a chunk. Rows that forests share are drawn once.
+    """
     if len({replace(each, max_depth=None, min_leaf_rows=1) for each in shapes}) != 1:
         raise SettingsError("give one or more settings that differ only in depth and leaf size")
     kind = training.schema[LABEL].dataType
@@ -342,7 +357,8 @@ def grow_shapes(
     for trees in batched(range(settings.trees), TREES_AT_ONCE):
         keys = (day_key(tree, settings).alias(str(tree)) for tree in trees)
         days = training.select(forest.alias(FOREST), *FEATURES, labels.alias(LABEL), *keys)
-        packed = chunked(days, DAYS_PER_CHUNK, partial(_as_grids, trees=trees, settings=settings))
+        as_grids = partial(_as_grids, trees=trees, settings=settings, members=members)
+        packed = chunked(days, DAYS_PER_CHUNK, as_grids, members)
         with scratch_scope():
             chunks = materialize(packed)
             sizes = chunks.select(F.inline("sizes")).groupBy("forest")

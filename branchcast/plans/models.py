@@ -6,7 +6,6 @@ Unless they are given other settings, these queries grow the small ``QUICK_FORES
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +15,7 @@ from branchcast.models import evaluation
 from branchcast.models.cancellations import cancellation_risk
 from branchcast.models.clusters import cluster_branches
 from branchcast.models.evaluation import Holdout
-from branchcast.models.forest import forest_week, train_forest
+from branchcast.models.forest import forest_week, train_forest, train_forests_on
 from branchcast.models.intervals import interval_holdout
 from branchcast.models.lagged import lagged_holdout
 from branchcast.models.leaderboard import leaderboard
@@ -131,8 +130,13 @@ def forest_rolling_backtest(
 ) -> DataFrame:
     """The forest-and-trend forecast of earlier run dates, day by day, beside what happened."""
     run_dates = [run.day(-7 * weeks) for weeks in weeks_back]
-    model = partial(forest_week, settings=forest)
-    return replay_runs(load_panel(spark, data_dir, run), run_dates, model).select(
+    panel = load_panel(spark, data_dir, run)
+    forests = train_forests_on(panel, run_dates, forest)
+
+    def model(earlier: DemandPanel) -> DataFrame:
+        return forests[earlier.run.run_date].predict_week(earlier)
+
+    return replay_runs(panel, run_dates, model).select(
         "run_date", *SERIES, "forecast_date", "lead_days", "forecast", "actual"
     )
 
