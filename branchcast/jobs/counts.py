@@ -8,12 +8,13 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
-from branchcast.functions.dates import floor_hour, week_start
+from branchcast.functions.dates import at_hour, floor_hour, week_start
 from branchcast.functions.numbers import or_zero
 from branchcast.operators.changes import latest_changes, surviving_orders
 from branchcast.operators.orders import demand_orders
+from branchcast.operators.panel import pack_days
 from branchcast.operators.skew import join_skewed
 from branchcast.schemas import (
     BIGINT,
@@ -60,6 +61,14 @@ class Grain:
 
 HOUR = Grain("hour_ts", LOCAL_TIME, floor_hour)
 DAY = Grain("ready_date", DATE, F.to_date)
+PACKED_DAYS = schema_of(
+    branch_id=BIGINT,
+    service_type_id=INT,
+    ready_date=DATE,
+    day_count=BIGINT,
+    by_hour=ArrayType(BIGINT),
+    last_hour=INT,
+)
 
 
 def net_counts(counts: DataFrame, *keys: str) -> DataFrame:
@@ -89,6 +98,28 @@ class CountTable(Table):
         self.replace(net_counts(both, *self.grain.keys), weeks, batch)
 
 
+class PackedDayTable(Table):
+    """Hourly order counts as the rows of ``pack_days``, partitioned by week."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path, PACKED_DAYS, week_start("ready_date"), rebalance=True)
+
+    def add(self, demand: DataFrame, batch: int) -> None:
+        """Count order rows, once per ``batch``. Only the weeks that they touch are rewritten."""
+        if self.has_batch(batch):
+            return
+        units = DAY.units(demand)
+        weeks = self.partitions_of(units) if self.exists() else []
+        ready = at_hour(F.col("ready_date"), F.col("hour")).alias("ready_ts")
+        stored = (
+            self.read(weeks)
+            .select("*", F.posexplode("by_hour").alias("hour", "order_count"))
+            .where(F.col("order_count") != 0)
+            .select(*BRANCH_SERVICE, ready, "order_count")
+        )
+        self.replace(pack_days(stored.unionByName(units.select(*stored.columns))), weeks, batch)
+
+
 class NetDemand:
     """Counts of an order snapshot that follow the change feed, as in double-entry bookkeeping.
 

@@ -63,6 +63,10 @@ def _file_name(commit_number: int) -> str:
     return f"{commit_number:012d}.json"
 
 
+def _partition_name(value: Column) -> Column:
+    return F.coalesce(value.cast("string"), F.lit(NO_PARTITION))
+
+
 class Table:
     """A stored table, created by its first write and empty until then.
 
@@ -85,7 +89,8 @@ class Table:
         self.spark = spark
         self.schema = schema
         self._root = SharedPath(spark, path)
-        self._partition = F.coalesce(F.lit(partition).cast("string"), F.lit(NO_PARTITION))
+        self._partition_value = F.lit(partition)
+        self._partition = _partition_name(self._partition_value)
         self._commits = self._root / "commits"
         self._commit_lock = Lock()
         self._known = Commit()
@@ -118,7 +123,8 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong to."""
-        return sorted(row[0] for row in rows.select(self._partition).distinct().collect())
+        values = rows.select(self._partition_value.alias("value")).distinct()
+        return sorted({row[0] for row in values.select(_partition_name(F.col("value"))).collect()})
 
     def folders(self, partitions: Iterable[str] | None = None) -> list[str]:
         """The Parquet folders that make up the table now, or some of its partitions."""

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from branchcast.schemas import BIGINT, LOCAL_TIME
 from branchcast.sources.files import SharedPath
 from branchcast.sources.scratch import scratch_folder
 from branchcast.streaming.job import StreamJob, landed_parquet
@@ -24,6 +25,13 @@ def delivery_starts(rows: DataFrame, arrived: str, deliveries: int) -> list[date
     return starts
 
 
+def _write_delivery(rows: DataFrame, folder: SharedPath) -> None:
+    """Store ids and times as differences, which is faster and smaller than their dictionaries."""
+    wide = (field.name for field in rows.schema if field.dataType in (BIGINT, LOCAL_TIME))
+    options = {f"parquet.enable.dictionary#{name}": False for name in wide}
+    rows.write.option("parquet.writer.version", "v2").options(**options).parquet(str(folder))
+
+
 def replay(job: StreamJob, rows: DataFrame, arrived: str, deliveries: int = 3) -> DataFrame:
     """Stream all ``rows`` through ``job`` in order of column ``arrived``, and return its result.
 
@@ -38,7 +46,7 @@ def replay(job: StreamJob, rows: DataFrame, arrived: str, deliveries: int = 3) -
         delivery = F.when(F.to_date(arrived) >= start, number).otherwise(delivery)
     if starts or not rows.isEmpty():
         for number in range(len(starts) + 1):
-            rows.where(delivery == number).write.parquet(str(waiting / f"delivery={number:06d}"))
+            _write_delivery(rows.where(delivery == number), waiting / f"delivery={number:06d}")
 
     stream = landed_parquet(job.spark, str(landing), rows.schema)
     query = job.start(stream, every="50 milliseconds")

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from branchcast.functions.dates import date_range, monday_of
 from branchcast.functions.numbers import or_zero, quotient
-from branchcast.jobs.counts import HOUR, CountTable
+from branchcast.jobs.counts import PackedDayTable
 from branchcast.jobs.forecast import forecast_demand
 from branchcast.operators.history import FORECAST_DAY, newest_day_forecasts
 from branchcast.operators.orders import demand_orders
-from branchcast.operators.panel import DemandPanel, pack_days
-from branchcast.schemas import BIGINT, BRANCH_SERVICE, DATE, DOUBLE, TEXT, schema_of, small_table
+from branchcast.operators.panel import DemandPanel
+from branchcast.schemas import BIGINT, DATE, DOUBLE, TEXT, schema_of, small_table
 from branchcast.settings import ForestSettings, RunSettings
 from branchcast.sources.tables import ForecastHistory, Table
 from branchcast.streaming.job import StreamJob
@@ -78,13 +78,13 @@ class RetrainingJob(StreamJob):
         super().__init__(spark, folder)
         self.run, self.lookup, self.history = run, lookup, history
         self.forest, self.rule = forest, rule
-        self.counts = CountTable(spark, f"{folder}/counts", HOUR)
+        self.counts = PackedDayTable(spark, f"{folder}/counts")
         self.checks = Table(spark, f"{folder}/checks", DRIFT_CHECKS)
 
     def process(self, rows: DataFrame, batch: int) -> None:
         if self.checks.has_batch(batch):
             return
-        self.counts.add(HOUR.units(demand_orders(rows, self.run.since)), batch)
+        self.counts.add(demand_orders(rows, self.run.since), batch)
         today = self._advance_clock(rows)
         outcome = (None, None, None, "no_clock", 0) if today is None else self._check(today)
         self.checks.append(small_table(self.spark, [(batch, today, *outcome)], DRIFT_CHECKS), batch)
@@ -117,8 +117,8 @@ class RetrainingJob(StreamJob):
         forecasts = newest_day_forecasts(self.history.read(runs).where(is_recent))
         actuals = (
             self.counts.read(str(monday_of(day)) for day in days)
-            .groupBy(*BRANCH_SERVICE, F.to_date("hour_ts").alias("forecast_date"))
-            .agg(F.sum("order_count").alias("actual"))
+            .withColumnsRenamed({"ready_date": "forecast_date", "day_count": "actual"})
+            .select(*FORECAST_DAY, "actual")
             .where(is_recent)
         )
         missed = F.sum(F.abs(or_zero("forecast") - or_zero("actual")))
@@ -135,8 +135,8 @@ class RetrainingJob(StreamJob):
 
     def _retrain(self, today: date) -> int:
         if today not in self.history.run_dates():
-            counts = self.counts.read().withColumnRenamed("hour_ts", "ready_ts")
-            panel = DemandPanel.from_days(pack_days(counts), self.lookup, self.run.on(today))
+            days = self.counts.read()
+            panel = DemandPanel.from_stored_days(days, self.lookup, self.run.on(today))
             if panel.training_rows:
                 self.history.append(forecast_demand(panel, self.forest))
         return self.history.read([today]).count()
